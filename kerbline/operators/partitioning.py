@@ -1,0 +1,12 @@
+"""Parallelism for inputs that are too small to provide their own."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal freshly scanned rows out to all cores if the scan would leave most of them idle.
+
+    Worth it before expensive work on each row. A large input already has enough splits and is not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_join
-from kerbline.sources.folders import settle
+from kerbline.sources.folders import settle, settle_measured
 
 CELL = ["cell_lat", "cell_lon"]
 CELLS_PER_DEGREE = 100
@@ -111,11 +111,10 @@ def _least_linked_cells(links: DataFrame, by: Sequence[str], tile_widths: Sequen
     of steps does not depend on how long the chains are.
     """
     width, *wider = tile_widths
-    crosses = _tile("_cell", width) != _tile("_other", width)
-    seen = Observation()
-    links = settle(links.observe(seen, F.count_if(crosses).alias("crossing")))
-    groups = _merge_within_tiles(links.where(~crosses), by, width)
-    if not seen.get["crossing"]:
+    crosses = f"{_tile('_cell', width)} != {_tile('_other', width)}"
+    links, (crossing,) = settle_measured(links, f"count_if({crosses})")
+    groups = _merge_within_tiles(links.where(f"NOT {crosses}"), by, width)
+    if not crossing:
         return groups
 
     groups = settle(groups)
@@ -127,8 +126,8 @@ def _least_linked_cells(links: DataFrame, by: Sequence[str], tile_widths: Sequen
     return groups.join(merged, [*by, "_least"], "left").select(*by, "_cell", F.coalesce("_merged", "_least").alias("_least"))
 
 
-def _tile(cell: str, width: int) -> Column:
-    return F.expr(f"array({cell} div {_NUMBERS_PER_ROW * width}, {cell} % {_NUMBERS_PER_ROW} div {width})")
+def _tile(cell: str, width: int) -> str:
+    return f"array({cell} div {_NUMBERS_PER_ROW * width}, {cell} % {_NUMBERS_PER_ROW} div {width})"
 
 
 def _merge_within_tiles(links: DataFrame, by: Sequence[str], width: int) -> DataFrame:
@@ -143,4 +142,5 @@ def _merge_within_tiles(links: DataFrame, by: Sequence[str], width: int) -> Data
         return pa.table({**keys, "_cell": cells, "_least": cells[least]})
 
     schema = links.select(*by, "_cell", F.col("_other").alias("_least")).schema
-    return links.withColumn("_tile", _tile("_cell", width)).groupBy(*by, "_tile").applyInArrow(union_find, schema)
+    tiled = links.withColumn("_tile", F.expr(_tile("_cell", width)))
+    return tiled.groupBy(*by, "_tile").applyInArrow(union_find, schema)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbline.sources.folders import settle
+from kerbline.sources.folders import settle, settle_measured
 
 # The session setting for the largest side table that is sent to every executor, in uncompressed bytes.
 BROADCAST_LIMIT_SETTING = "spark.kerbline.broadcastLimitBytes"
@@ -29,15 +29,15 @@ class Lookup:
 
     rows: DataFrame
     keys: list[str]
+    row_count: int
     size_bytes: int
 
     @classmethod
     def of(cls, side: DataFrame, keys: Sequence[str]) -> "Lookup":
         """Compute a side table, measuring it in the same pass."""
         row_bytes = " + ".join([f"{_BYTES_PER_ROW}L", *map(_field_bytes, side.schema)])
-        measure = Observation()
-        rows = settle(side.dropna(subset=list(keys)).observe(measure, F.expr(f"sum({row_bytes}) AS bytes")))
-        return cls(rows, list(keys), measure.get["bytes"] or 0)
+        rows, size = settle_measured(side.dropna(subset=list(keys)), "count(*)", f"zeroifnull(sum({row_bytes}))")
+        return cls(rows, list(keys), *size)
 
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(rows, keys, how)`` for an inner, left, semi or anti join."""

@@ -61,15 +61,16 @@ def sample_exact(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     return expand_copies(lookup_join(marked, picks, ["_row"]).drop("_row").distinct())
 
 
-def hold_out(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
-    """Split rows at random, giving each the chance ``fraction`` of being ``held_out``.
+def hold_out(counted: DataFrame, fraction: float, seed: int = SEED, flag: str = HELD_OUT) -> DataFrame:
+    """Split distinct rows with their ``copies`` at random, giving each copy the chance ``fraction`` of a true flag.
 
-    The result has the distinct rows of either part with their ``copies``, which estimators take as weights.
+    A row comes once for each part in which it has copies, so estimators can take those as weights.
     """
     copies = F.col(COPIES)
-    held = _share_of_copies(fraction, uniform(seed, *rows.columns))
-    parts = F.stack(F.lit(2), F.lit(True), held, F.lit(False), copies - held).alias(HELD_OUT, COPIES)
-    return count_copies(rows).select(*rows.columns, parts).where(copies > 0)
+    values = [name for name in counted.columns if name != COPIES]
+    held = _share_of_copies(fraction, uniform(seed, F.lit(flag), *values))
+    parts = F.stack(F.lit(2), F.lit(True), held, F.lit(False), copies - held).alias(flag, COPIES)
+    return counted.select(*values, parts).where(copies > 0)
 
 
 def _share_of_copies(fraction: float, draw: Column) -> Column:

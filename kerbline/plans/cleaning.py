@@ -14,7 +14,7 @@ from kerbline.operators.categories import RARE_BELOW, collapse_rare, level_count
 from kerbline.operators.partitioning import spread
 from kerbline.plans.ingest import untyped
 from kerbline.schemas import MERGED_CLOCK_COLUMNS, STREET_CODE_COLUMNS
-from kerbline.sources.folders import settle
+from kerbline.sources.folders import settle_measured
 from kerbline.sources.sinks import store
 from kerbline.sources.tables import read_tickets
 
@@ -81,9 +81,7 @@ def collapse_rare_makes(spark: SparkSession, data_dir: str, *, rare_below: int =
     makes = read_tickets(spark, data_dir).select(
         "summons_number", "vehicle_make", F.upper("vehicle_make").alias("collapsed_make")
     )
-    seen = Observation()
-    figures = F.count("*").alias("makes"), F.count_if(F.col("row_count") < rare_below).alias("rare")
-    counts = settle(level_counts(makes, ["collapsed_make"]).observe(seen, *figures))
-    total, rare = seen.get["makes"], seen.get["rare"]
+    counts = level_counts(makes, ["collapsed_make"])
+    counts, (total, rare) = settle_measured(counts, "count(*)", f"count_if(row_count < {rare_below:d})")
     log.info("%d of %d vehicle makes are rare (%.1f%%)", rare, total, 100 * rare / max(total, 1))
     return collapse_rare(makes, counts, "collapsed_make", rare_below)

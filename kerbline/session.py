@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_MOST_JOBS_AT_ONCE = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Master, memory and parallelism are left to ``spark-submit`` by default."""
@@ -45,7 +47,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs for a few independent items at once, so that none leaves the cluster idle."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

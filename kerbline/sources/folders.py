@@ -4,7 +4,8 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_in(folder: str, *names: str) -> str:
@@ -54,6 +55,15 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """`settle` the rows, and return with them the values of some SQL aggregates taken in the same pass."""
+    seen = Observation()
+    named = {f"figure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    settled = settle(rows.observe(seen, *(F.expr(f"{aggregate} AS {name}") for name, aggregate in named.items())))
+    figures = seen.get
+    return settled, [figures[name] for name in named]
+
+
 def _statuses(spark: SparkSession, pattern: str) -> list:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ())

@@ -14,11 +14,14 @@ LATEST_DATE = "2262-04-11"
 
 _NUMBER = r"-?\d{1,18}(?:\.0)?"
 _DECIMAL = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
+# Any month and day that exist in some year, with {0} between them.
+_MONTH_AND_DAY = r"(?!02{0}3|(?:0[469]|11){0}31)(?:0[1-9]|1[0-2]){0}(?:[12]\d|0[1-9]|3[01])"
+_ISO_DATE = rf"\d{{4}}-{_MONTH_AND_DAY.format('-')}"
 _ISO_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ISO_MOMENT = rf"{_ISO_DATE}(?:[T ]{_ISO_TIME}(?:\.\d{{3}})?)?"
-_US_MOMENT = r"\d\d/\d\d/\d{4}(?: (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M)?"
+_US_MOMENT = rf"{_MONTH_AND_DAY.format('/')}/\d{{4}}(?: (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M)?"
 _CLOCK = r"(1[0-2]|0[1-9]|[1-9])([0-5]\d|\d)[APap]"
+_FOUR_DIGIT_CLOCK = r"(?:0\d|1[0-2])[0-5]\d[APap]"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -33,7 +36,7 @@ def number(text: Column) -> Column:
 
 def nonzero(value: Column) -> Column:
     """The number, unless it is the 0 that stands for "unknown"."""
-    return F.nullifzero(value)
+    return F.nullif(value, F.lit(0))
 
 
 def decimal_number(text: Column) -> Column:
@@ -73,7 +76,7 @@ def plain_moment(text: Column) -> Column:
 def compact_date(text: Column) -> Column:
     """A date written as ``yyyyMMdd``."""
     in_range = text.between(EARLIEST_DATE.replace("-", ""), LATEST_DATE.replace("-", ""))
-    plausible = matches(text, r"\d{4}(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])")
+    plausible = matches(text, rf"\d{{4}}{_MONTH_AND_DAY.format('')}")
     iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
     return F.when(in_range & plausible, iso).try_cast("date")
 
@@ -86,8 +89,10 @@ def is_clock(text: Column) -> Column:
 def clock_minutes(text: Column) -> Column:
     """Minutes since midnight of a ticket clock: ``0143P`` and ``143p`` are 13:43, ``0030A`` is 00:30."""
     clock = _zero_hour_as_twelve(text)
-    hour = _hour_of_day(F.regexp_extract(clock, _CLOCK, 1), text.endswith("P") | text.endswith("p"))
-    return F.when(matches(clock, _CLOCK), hour * 60 + F.regexp_extract(clock, _CLOCK, 2).try_cast("int"))
+    padded = F.concat(*(F.lpad(F.regexp_extract(clock, _CLOCK, part), 2, "0") for part in (1, 2)))
+    four_digits = F.when(matches(text, _FOUR_DIGIT_CLOCK), F.substring(text, 1, 4)).when(matches(clock, _CLOCK), padded)
+    hhmm = four_digits.cast("int")
+    return _hour_of_day(hhmm / 100, text.endswith("P") | text.endswith("p")) * 60 + hhmm % 100
 
 
 def at_clock(day: Column, clock: Column) -> Column:
@@ -97,7 +102,9 @@ def at_clock(day: Column, clock: Column) -> Column:
 
 def clock_text(clock: Column) -> Column:
     """A ticket clock as ``HH:mm:00``, which sorts and compares like a time."""
-    return F.substring(at_clock(F.lit("1970-01-01"), clock).cast("string"), 12, 8)
+    minutes = clock_minutes(clock)
+    hour, minute = (F.lpad(part.cast("string"), 2, "0") for part in (F.floor(minutes / 60), minutes % 60))
+    return F.concat(hour, F.lit(":"), minute, F.lit(":00"))
 
 
 def _zero_hour_as_twelve(clock: Column) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.evaluation import cores
+
 COPIES = "copies"
 COPIES_PER_CHUNK = 100_000
 
@@ -21,7 +23,7 @@ def expand_copies(counted: DataFrame, number_as: str | None = None, chunk_size:
     chunks = (
         counted.where(f"{COPIES} > {chunk_size}")
         .withColumn("_first", F.expr(f"explode(sequence(1, {COPIES}, {chunk_size}))"))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism)
+        .repartition(cores(counted))
     )
     numbers = F.expr(f"explode(sequence(_first, least(_first + {chunk_size - 1}, {COPIES})))")
     rows = few.unionByName(chunks).withColumn(number_as or "_number", numbers)

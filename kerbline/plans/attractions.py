@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import streets
 from kerbline.functions.text import contains_all
+from kerbline.operators.evaluation import computed_once
 from kerbline.operators.joins import lookup_join
 from kerbline.operators.similarity import THRESHOLD
 from kerbline.plans.corrections import with_fixed_address
@@ -34,13 +35,12 @@ def attraction_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     before_word = F.coalesce(F.split_part("address", "word", F.lit(1)), address)
     spelt_out = streets.rewrite(F.lower(before_word), streets.ATTRACTION_REWRITES)
-    fixes = read_source(spark, data_dir, "address_fixes")
-    return with_fixed_address(sights, fixes, "attraction", "tourist_spot").select(
-        *_SIGHT,
-        streets.borough_of_word(F.col("word")).alias("borough"),
-        streets.without_house_number(F.coalesce("fixed_address", spelt_out)).alias("street_text"),
-        F.isnotnull("fixed_address").alias("corrected"),
-    )
+    fixed = with_fixed_address(sights, read_source(spark, data_dir, "address_fixes"), "attraction", "tourist_spot")
+    parts = {
+        "borough": streets.borough_of_word(F.col("word")),
+        "street_text": streets.without_house_number(F.coalesce("fixed_address", spelt_out)),
+    }
+    return computed_once(fixed, parts).select(*_SIGHT, *_ADDRESS, F.isnotnull("fixed_address").alias("corrected"))
 
 
 def located_attractions(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.boroughs import borough_from
 from kerbline.functions.streets import standard_name
+from kerbline.operators.evaluation import computed_once
 from kerbline.plans.dictionary import ENTRY, NAME_IN_BOROUGH, read_entries
 from kerbline.sources.sinks import store
 from kerbline.sources.tables import read_source
@@ -45,9 +46,8 @@ def _active_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_name_in_borough(licences: DataFrame) -> DataFrame:
-    return licences.withColumns(
-        {
-            "borough": borough_from(F.col("borough_code"), "digit"),
-            "address_name": standard_name(F.col("address_street_name")),
-        }
-    )
+    keys = {
+        "borough": borough_from(F.col("borough_code"), "digit"),
+        "address_name": standard_name(F.col("address_street_name")),
+    }
+    return computed_once(licences, keys)

@@ -11,7 +11,7 @@ from kerbline.functions.boroughs import lenient_county
 from kerbline.functions.parsing import clock_text, compact_date, nonzero, number
 from kerbline.functions.text import listed, unlisted
 from kerbline.operators.categories import RARE_BELOW, collapse_rare, level_counts
-from kerbline.operators.partitioning import spread
+from kerbline.operators.evaluation import spread
 from kerbline.plans.ingest import untyped
 from kerbline.schemas import MERGED_CLOCK_COLUMNS, STREET_CODE_COLUMNS
 from kerbline.sources.folders import settle_measured

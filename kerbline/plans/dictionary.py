@@ -11,7 +11,7 @@ from kerbline.functions.boroughs import borough_from
 from kerbline.functions.parsing import matches
 from kerbline.functions.streets import standard_name
 from kerbline.functions.text import fold, unlisted
-from kerbline.operators.partitioning import spread
+from kerbline.operators.evaluation import computed_once, cores, spread
 from kerbline.operators.similarity import THRESHOLD, similarity_join
 from kerbline.sources.tables import read_source
 
@@ -28,19 +28,23 @@ STREET_NAME_COLUMNS = {"tickets": "street_name", "businesses": "address_street_n
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The entry, ``borough_digit`` and ``name_flag`` of every line that has a name, a borough and a code."""
-    name, flag, digit, code = (F.substring("line_text", *place) for place in LAYOUT.values())
-    return lines.where(name.rlike(r"\S") & matches(F.concat(digit, code), r"[1-5]\d{5}")).select(
-        borough_from(digit, "digit").alias("borough"),
-        code.try_cast("long").alias("street_code"),
-        F.trim(fold(name)).alias("address_name"),
-        digit.try_cast("int").alias("borough_digit"),
-        unlisted(flag, [" "]).alias("name_flag"),
-    )
+    fields = computed_once(lines, {field: F.substring("line_text", *place) for field, place in LAYOUT.items()})
+    name, flag, digit, code = map(F.col, LAYOUT)
+    valid = fields.where(name.rlike(r"\S") & matches(F.concat(digit, code), r"[1-5]\d{5}"))
+    entry = {
+        "borough": borough_from(digit, "digit"),
+        "street_code": code.cast("long"),
+        "address_name": F.trim(fold(name)),
+    }
+    extras = digit.cast("int").alias("borough_digit"), unlisted(flag, [" "]).alias("name_flag")
+    return computed_once(valid, entry).select(*ENTRY, *extras)
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary's distinct entries."""
-    return valid_lines(spread(read_source(spark, data_dir, "street_dictionary"))).select(ENTRY).distinct()
+    lines = valid_lines(spread(read_source(spark, data_dir, "street_dictionary")))
+    # A stated partition count keeps the matching that follows on all cores, though the entries are few.
+    return lines.select(ENTRY).repartition(cores(lines), *ENTRY).distinct()
 
 
 def similar_entries(rows: DataFrame, entries: DataFrame, text: str, threshold: int = THRESHOLD) -> DataFrame:

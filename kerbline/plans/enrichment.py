@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import Lookup, lookup_join
-from kerbline.operators.partitioning import spread
+from kerbline.operators.evaluation import spread
 from kerbline.operators.sampling import SEED, stored_position, uniform, with_identity
 from kerbline.plans.cleaning import CLEANED_TICKETS, cleaned
 from kerbline.plans.sides import SIDES, Side, sides_named

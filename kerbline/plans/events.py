@@ -8,7 +8,7 @@ from kerbline.functions.calendar import time_text
 from kerbline.functions.parsing import moment, moment_date
 from kerbline.functions.streets import event_place, standard_name
 from kerbline.functions.text import before
-from kerbline.operators.partitioning import spread
+from kerbline.operators.evaluation import computed_once, spread
 from kerbline.operators.ranking import first_rows
 from kerbline.operators.sampling import SEED, sample_exact
 from kerbline.plans.corrections import with_fixed_address
@@ -66,13 +66,12 @@ def earliest_events(spark: SparkSession, data_dir: str, *, limit: int = 100) ->
 
 def build_park_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the park events a date, a time and the street code of their venue, and store them."""
-    events = read_source(spark, data_dir, "park_events").withColumns(
-        {
-            **_date_and_time(F.col("date_and_time")),
-            "borough": borough_from(F.col("borough"), "name"),
-            "venue": standard_name(F.col("venue")),
-        }
-    )
+    parsed = {
+        "starts": moment(F.col("date_and_time")),
+        "borough": borough_from(F.col("borough"), "name"),
+        "venue": standard_name(F.col("venue")),
+    }
+    events = _with_date_and_time(computed_once(read_source(spark, data_dir, "park_events"), parsed))
     located = (
         with_fixed_address(events, read_source(spark, data_dir, "address_fixes"), "venue", "venue")
         .withColumn("address_name", F.coalesce("fixed_address", "venue"))
@@ -82,20 +81,20 @@ def build_park_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _one_day_permits(spark: SparkSession, data_dir: str) -> DataFrame:
-    permits = spread(read_source(spark, data_dir, "permitted_events")).withColumns(
-        {
-            **_date_and_time(F.col("start_date_time")),
-            "end_date": moment_date(F.col("end_date_time")),
-            "borough": borough_from(F.col("event_borough"), "name"),
-            "place": event_place(F.col("event_location")),
-        }
-    )
+    parsed = {
+        "starts": moment(F.col("start_date_time")),
+        "end_date": moment_date(F.col("end_date_time")),
+        "borough": borough_from(F.col("event_borough"), "name"),
+        "place": event_place(F.col("event_location")),
+    }
+    permits = _with_date_and_time(computed_once(spread(read_source(spark, data_dir, "permitted_events")), parsed))
     return permits.where(f"event_date = end_date AND year(event_date) >= {FIRST_EVENT_YEAR}")
 
 
 def _locate(permits: DataFrame, place: Column, entries: DataFrame) -> DataFrame:
-    return permits.withColumn("address_name", standard_name(place)).join(entries, NAME_IN_BOROUGH)
+    return computed_once(permits, {"address_name": standard_name(place)}).join(entries, NAME_IN_BOROUGH)
 
 
-def _date_and_time(text: Column) -> dict[str, Column]:
-    return {"event_date": moment_date(text), "event_time": time_text(moment(text))}
+def _with_date_and_time(events: DataFrame) -> DataFrame:
+    starts = F.col("starts")
+    return events.withColumns({"event_date": starts.cast("date"), "event_time": time_text(starts)})

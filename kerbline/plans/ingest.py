@@ -11,7 +11,7 @@ from kerbline.functions.csv_lines import csv_fields, name_key, title_key
 from kerbline.functions.parsing import moment, number
 from kerbline.functions.tickets import number_or_zero
 from kerbline.operators.joins import lookup_join
-from kerbline.operators.partitioning import spread
+from kerbline.operators.evaluation import spread
 from kerbline.schemas import NUMERIC_TEXT_COLUMNS, TICKETS, check_schema
 from kerbline.sources.deliveries import read_lines
 from kerbline.sources.folders import output_folder, path_in, settle

@@ -7,6 +7,7 @@ from kerbline.functions import tickets as ticket
 from kerbline.functions.boroughs import lenient_county
 from kerbline.functions.parsing import compact_date, is_clock, nonzero, number
 from kerbline.functions.text import unlisted
+from kerbline.operators.evaluation import computed_once
 from kerbline.operators.profiling import distinct_counts, filled_counts, longest_texts
 from kerbline.operators.ranking import value_counts
 from kerbline.operators.sampling import SEED, sample_exact
@@ -111,12 +112,8 @@ def approx_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_street_day_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each borough's median and upper quantiles of tickets per street and day."""
-    street_days = (
-        read_tickets(spark, data_dir)
-        .groupBy(ticket.borough().alias("borough"), ticket.street_code().alias("street"), ticket.issue_day().alias("day"))
-        .count()
-        .dropna()
-    )
+    keys = {"borough": ticket.borough(), "street": ticket.street_code(), "day": ticket.issue_day()}
+    street_days = computed_once(read_tickets(spark, data_dir), keys).groupBy(*keys).count().dropna()
     quantiles = F.percentile_approx("count", list(_QUANTILES.values()))
     return street_days.groupBy("borough").agg(
         F.count("*").alias("street_days"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.boroughs import borough_from
 from kerbline.functions.streets import school_street
+from kerbline.operators.evaluation import computed_once
 from kerbline.operators.similarity import THRESHOLD
 from kerbline.plans.dictionary import ENTRY, STREET, read_entries, similar_entries
 from kerbline.sources.folders import output_folder, path_in, settle
@@ -63,11 +64,11 @@ def school_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _schools_and_matches(spark: SparkSession, data_dir: str, threshold: int = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    schools = read_source(spark, data_dir, "schools").select(
-        *_DETAILS,
-        borough_from(F.col("boro"), "letter", "name", "code").alias("borough"),
-        school_street(F.col("primary_address_line_1")).alias("street_text"),
-    )
+    address = {
+        "borough": borough_from(F.col("boro"), "letter", "name", "code"),
+        "street_text": school_street(F.col("primary_address_line_1")),
+    }
+    schools = computed_once(read_source(spark, data_dir, "schools"), address)
     return schools, similar_entries(schools, read_entries(spark, data_dir), "street_text", threshold)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import tickets as ticket
 from kerbline.functions.text import token_count
+from kerbline.operators.evaluation import computed_once
 from kerbline.operators.ranking import first_rows, largest_first
 from kerbline.plans.dictionary import STREET
 from kerbline.plans.locations import street_centres, with_position
@@ -30,7 +31,8 @@ _RAW_TICKET_KEYS = {
 def tickets_per_key(spark: SparkSession, data_dir: str, keys: Iterable[str]) -> DataFrame:
     """The number of ``tickets`` with a borough for each value of some join keys, null included."""
     tickets = read_tickets(spark, data_dir).where(ticket.has_borough())
-    return tickets.groupBy(*(_RAW_TICKET_KEYS[key]().alias(key) for key in keys)).agg(F.count("*").alias("tickets"))
+    values = {key: _RAW_TICKET_KEYS[key]() for key in keys}
+    return computed_once(tickets, values).groupBy(*values).agg(F.count("*").alias("tickets"))
 
 
 def top_industries(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:

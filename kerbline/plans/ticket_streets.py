@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import tickets as ticket
 from kerbline.functions.streets import standard_name, ticket_street_name
+from kerbline.operators.evaluation import computed_once
 from kerbline.operators.joins import Lookup
 from kerbline.operators.similarity import THRESHOLD
 from kerbline.plans.dictionary import NAME_IN_BOROUGH, read_entries, similar_entries
@@ -31,7 +32,7 @@ def recover_street_codes(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     read, matched = Observation(), Observation()
     tickets_in_all = F.zeroifnull(F.sum("tickets")).alias("tickets")
-    named = _spellings(spark, data_dir).withColumn("address_name", ticket_street_name(F.col("street_name")))
+    named = _with_match_name(_spellings(spark, data_dir))
     looked_up = settle(
         named.observe(read, tickets_in_all)
         .join(read_entries(spark, data_dir), NAME_IN_BOROUGH, "left")
@@ -50,7 +51,7 @@ def recover_street_codes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def unmatched_ticket_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ticket street names that the dictionary lacks, with the number of tickets each one costs."""
-    named = _spellings(spark, data_dir).withColumn("address_name", ticket_street_name(F.col("street_name")))
+    named = _with_match_name(_spellings(spark, data_dir))
     return _missing_names(named.join(read_entries(spark, data_dir), NAME_IN_BOROUGH, "left_anti"))
 
 
@@ -75,6 +76,10 @@ def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.groupBy(ticket.borough().alias("borough"), "street_name").agg(F.count("*").alias("tickets"))
 
 
+def _with_match_name(spellings: DataFrame) -> DataFrame:
+    return computed_once(spellings, {"address_name": ticket_street_name(F.col("street_name"))})
+
+
 def _missing_names(spellings: DataFrame) -> DataFrame:
     names = spellings.dropna(subset=_SPELLING).groupBy("borough", F.col("address_name").alias("match_name"))
     return names.agg(F.sum("tickets").alias("tickets"), F.count("*").alias("spellings"))

@@ -20,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# The JVM only interprets a method of more than 8000 bytes, and the code generated for a whole ticket row is longer.
+# With this limit Spark splits such a stage into smaller methods, which more than doubles its speed.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _MOST_JOBS_AT_ONCE = 16
 
 
@@ -32,10 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block, and then put back what was there."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
+    current = {key: spark.conf.get(key, None) for key in settings}
+    previous = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in previous:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in previous.items():

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.session import session_settings
+from kerbline.session import COMPILABLE_METHODS, session_settings
 from kerbline.sources.folders import is_complete, output_folder, path_in
 
 COMPRESSIONS = ("snappy", "gzip", "zstd", "lz4", "none")
@@ -35,9 +35,10 @@ def write_table(
     """
     check_compression(compression)
     overwrite_mode = "dynamic" if keep_other_partitions else "static"
-    rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-        path, mode="overwrite", partitionBy=list(partition_by), compression=compression
-    )
+    with session_settings(rows.sparkSession, COMPILABLE_METHODS):
+        rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
+            path, mode="overwrite", partitionBy=list(partition_by), compression=compression
+        )
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 

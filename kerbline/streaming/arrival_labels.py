@@ -104,7 +104,7 @@ def stream_label_on_arrival(
         with cached(batch) as points:
             cells.update(spark, batch_id, lambda stored: label_and_learn(stored, points, batch_id))
 
-    run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
+    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
     return labels.read(spark).drop("batch")
 
 

@@ -80,7 +80,7 @@ def stream_micro_clusters(
     def add_batch(points: DataFrame, batch_id: int) -> None:
         cells.update(spark, batch_id, lambda stored: add_points(stored, points, decay))
 
-    run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
+    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
     is_core = (F.col("weight") >= CORE_WEIGHT).alias("is_core")
     return current_cells(cells.read(spark), decay).select(*CELL, "points", "weight", "latitude", "longitude", is_core)
 
@@ -99,7 +99,7 @@ def stream_hotspots(
         hotspots.replace(found.observe(seen, F.expr("zeroifnull(sum(1 / hotspot_cells)) AS hotspots")))
         log.info("%.0f hotspots after micro-batch %d", seen.get["hotspots"], batch_id)
 
-    run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
+    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
     return hotspots.read(spark)
 
 
@@ -126,5 +126,5 @@ def stream_assign_hotspots(
             kept = recent.update(spark, batch_id, lambda stored: most_recent(stored, points))
         labelled.replace(with_nearest_hotspot(kept, hotspot_cells(current_cells(summaries, decay))))
 
-    run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
+    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
     return labelled.read(spark)

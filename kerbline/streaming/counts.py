@@ -89,7 +89,7 @@ def stream_top_streets(spark: SparkSession, data_dir: str, out_dir: str | None =
         ranking.replace(statistics.leading_scopes(totals).select("scope_kind", "rank_no", scope_key(), "total"))
 
     streets = _counted_fields(spark, data_dir, feed).groupBy("borough", "street_code").agg(F.count("*").alias("tickets"))
-    run(streets.writeStream.outputMode("complete").foreachBatch(publish), ranking.out_dir, ranking.job, feed)
+    run(spark, streets.writeStream.outputMode("complete").foreachBatch(publish), ranking.out_dir, ranking.job, feed)
     return ranking.read(spark)
 
 
@@ -150,7 +150,7 @@ def _start_counting(
         if publish:
             publish(updated)
 
-    return start(_counted_fields(spark, data_dir, feed).writeStream.foreachBatch(add_batch), counts.out_dir, counts.job, feed)
+    return start(spark, _counted_fields(spark, data_dir, feed).writeStream.foreachBatch(add_batch), counts.out_dir, counts.job, feed)
 
 
 def _touched_years(stored: DataFrame | None, new: DataFrame) -> DataFrame:

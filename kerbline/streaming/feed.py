@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.schemas import SOURCE_SCHEMAS
+from kerbline.session import COMPILABLE_METHODS, session_settings
 from kerbline.sources.folders import find, is_folder, path_in
 from kerbline.sources.tables import parquet_path, read_source
 
@@ -85,10 +86,11 @@ def checkpoint_folder(out_dir: str, job: str) -> str:
     return path_in(out_dir, "checkpoints", job)
 
 
-def start(writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> StreamingQuery:
     """Start a query, from where the job last stopped if it has run in this folder before."""
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_folder(out_dir, job)).trigger(**trigger).start()
+    with session_settings(spark, COMPILABLE_METHODS):
+        return writer.option("checkpointLocation", checkpoint_folder(out_dir, job)).trigger(**trigger).start()
 
 
 def wait_for(*queries: StreamingQuery, on_metrics: Callable[[Mapping[str, Row]], None] | None = None) -> None:
@@ -112,9 +114,9 @@ def wait_for(*queries: StreamingQuery, on_metrics: Callable[[Mapping[str, Row]],
             query.stop()
 
 
-def run(writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> None:
+def run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> None:
     """`start` a query and `wait_for` it."""
-    wait_for(start(writer, out_dir, job, feed))
+    wait_for(start(spark, writer, out_dir, job, feed))
 
 
 def _subscription(feed: Feed) -> dict[str, str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.boroughs import borough_from
 from kerbline.functions.parsing import decimal_number, nonzero, number, plain_moment
+from kerbline.operators.evaluation import computed_once
 from kerbline.schemas import MESSAGE_FIELDS
 from kerbline.sources.folders import output_folder, path_in
 from kerbline.streaming.feed import CATCH_UP, Feed, read_messages, run
@@ -60,7 +61,7 @@ def stream_decode_messages(
     out_dir = output_folder(spark, out_dir)
     path = path_in(out_dir, DECODED_MESSAGES)
     records = decode(read_messages(spark, data_dir, feed)).withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
-    run(records.writeStream.format("parquet").partitionBy("status").option("path", path), out_dir, DECODED_MESSAGES, feed)
+    run(spark, records.writeStream.format("parquet").partitionBy("status").option("path", path), out_dir, DECODED_MESSAGES, feed)
     shown = "summons_number issue_date borough street_code latitude longitude violation_code plate_id street_name"
     return spark.read.schema(records.schema).parquet(path).select("message_id", "status", *shown.split())
 
@@ -71,8 +72,7 @@ def _with_field_texts(messages: DataFrame, fields: list[str]) -> DataFrame:
     wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
     record_type = ", ".join(f"{name} string" for name in fields)
     values = F.from_json(wrapped, f"array<struct<{record_type}>>", _JSON_OPTIONS)
-    # The optimizer pushes no filter through a generator, so a payload is parsed once and not once per condition.
-    parsed = messages.withColumn("_values", F.explode(F.array(values)))
+    parsed = computed_once(messages, {"_values": values})
     records = parsed.withColumn("_record", F.expr("if(array_size(_values) = 2, get(_values, 0), NULL)")).drop("_values")
     return records.selectExpr("*", *map(_field_text, fields))
 
@@ -98,7 +98,7 @@ def _typed(texts: DataFrame) -> DataFrame:
         "latitude": decimal_number,
         "longitude": decimal_number,
     }
-    typed = texts.withColumns({name: read(F.col(name)) for name, read in readers.items() if name in texts.columns})
+    typed = computed_once(texts, {name: read(F.col(name)) for name, read in readers.items() if name in texts.columns})
     if "violation_county" in texts.columns:
         digit = number(F.col("violation_county")).cast("string")
         typed = typed.withColumn("borough", digit).withColumn("borough", borough_from(F.col("borough"), "digit"))

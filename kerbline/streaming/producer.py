@@ -145,7 +145,7 @@ def stream_intake_counts(
     table = RunningTable(output_folder(spark, out_dir), "intake_counts", "outcomes", "outcome string, row_count bigint")
     tickets = with_outcome(read_source_stream(spark, data_dir, "tickets", feed), _positions(spark, data_dir, locations_csv))
     counts = tickets.groupBy("outcome").agg(F.count("*").alias("row_count"))
-    run(counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)), table.out_dir, table.job, feed)
+    run(spark, counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)), table.out_dir, table.job, feed)
     stored = table.read(spark)
     return stored.withColumn("percent_of_rows", 100 * F.col("row_count") / stored.agg(F.sum("row_count")).scalar())
 
@@ -157,4 +157,4 @@ def _positions(spark: SparkSession, data_dir: str, locations_csv: str | None) ->
 
 def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> StreamingQuery:
     with session_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}):
-        return start(writer, out_dir, job, feed)
+        return start(spark, writer, out_dir, job, feed)

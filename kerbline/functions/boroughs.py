@@ -1,41 +1,35 @@
 """Conversions between the ways in which the sources name a borough."""
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbline.codes import BOROUGHS, COUNTY_SPELLINGS, DOUBTFUL_BROOKLYN, MEANINGLESS_COUNTIES
-from kerbline.functions.text import unlisted
+from kerbline.functions.text import recode, unlisted
+
+_BOROUGH_BY_COUNTY = {spelling: code for code, spellings in COUNTY_SPELLINGS.items() for spelling in spellings}
 
 
 def borough_from(value: Column, *forms: str) -> Column:
     """The code of the borough that the value names in one of the forms, which are `Borough` fields."""
-    return _recode(value, {borough.code: [getattr(borough, form) for form in forms] for borough in BOROUGHS})
+    return recode(value, {getattr(borough, form): borough.code for form in forms for borough in BOROUGHS})
 
 
 def borough_as(code: Column, form: str) -> Column:
     """A borough code written in another form, such as ``digit`` or ``name``."""
-    return _recode(code, {getattr(borough, form): [borough.code] for borough in BOROUGHS})
+    return recode(code, {borough.code: getattr(borough, form) for borough in BOROUGHS})
 
 
 def county_borough(county: Column) -> Column:
     """The borough code of a county as written on a ticket; null for an unknown spelling."""
-    return _recode(county, COUNTY_SPELLINGS)
+    return recode(county, _BOROUGH_BY_COUNTY)
 
 
 def names_borough(county: Column) -> Column:
     """Whether `county_borough` knows the spelling, as a plain list test that Parquet scans accept."""
-    return county.isin(*(spelling for spellings in COUNTY_SPELLINGS.values() for spelling in spellings))
+    return county.isin(*_BOROUGH_BY_COUNTY)
 
 
 def lenient_county(county: Column) -> Column:
     """Like `county_borough`, but a spelling passes unchanged unless it is known to mean nothing."""
     doubtful = F.when(county == DOUBTFUL_BROOKLYN, "K")
     return F.coalesce(county_borough(county), doubtful, unlisted(county, MEANINGLESS_COUNTIES))
-
-
-def _recode(value: Column, spellings_by_result: Mapping[str, Iterable[str]]) -> Column:
-    return F.coalesce(
-        *(F.when(value.isin(*spellings), result) for result, spellings in spellings_by_result.items())
-    )

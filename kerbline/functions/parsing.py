@@ -61,7 +61,7 @@ def moment(text: Column) -> Column:
     us_hour = _hour_of_day(F.substring(text, 12, 2), text.endswith("PM"))
     time = (
         F.when(F.length(text) == 10, "00:00")
-        .when(text.endswith("M"), F.concat(us_hour.cast("string"), F.substring(text, 14, 6)))
+        .when(matches(text, _US_MOMENT), F.concat(us_hour.cast("string"), F.substring(text, 14, 6)))
         .otherwise(F.substring(text, 12, 12))
     )
     return F.concat(moment_date(text).cast("string"), F.lit(" "), time).try_cast("timestamp_ntz")
@@ -91,8 +91,8 @@ def clock_minutes(text: Column) -> Column:
     clock = _zero_hour_as_twelve(text)
     padded = F.concat(*(F.lpad(F.regexp_extract(clock, _CLOCK, part), 2, "0") for part in (1, 2)))
     four_digits = F.when(matches(text, _FOUR_DIGIT_CLOCK), F.substring(text, 1, 4)).when(matches(clock, _CLOCK), padded)
-    hhmm = four_digits.cast("int")
-    return _hour_of_day(hhmm / 100, text.endswith("P") | text.endswith("p")) * 60 + hhmm % 100
+    hour = _hour_of_day(F.substring(four_digits, 1, 2), text.endswith("P") | text.endswith("p"))
+    return hour * 60 + F.substring(four_digits, 3, 2).cast("int")
 
 
 def at_clock(day: Column, clock: Column) -> Column:
@@ -112,7 +112,7 @@ def _zero_hour_as_twelve(clock: Column) -> Column:
 
 
 def _hour_of_day(dial_hour: Column, after_noon: Column) -> Column:
-    return dial_hour.try_cast("int") % 12 + after_noon.cast("int") * 12
+    return dial_hour.cast("int") % 12 + after_noon.cast("int") * 12
 
 
 def _date_in_range(iso: Column) -> Column:

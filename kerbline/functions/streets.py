@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbline.functions.text import before, fold
+from kerbline.functions.text import before, fold, recode
 
 # A regular expression and its replacement. Each runs once, in the order listed, on lower-case text.
 Rewrite = tuple[str, str]
@@ -128,7 +128,7 @@ def borough_word(address: Column) -> Column:
 
 def borough_of_word(word: Column) -> Column:
     """The borough code for a result of `borough_word`."""
-    return F.coalesce(*(F.when(word == known, code) for known, code in BOROUGH_WORDS.items()))
+    return recode(word, BOROUGH_WORDS)
 
 
 def without_house_number(address: Column) -> Column:

@@ -1,7 +1,7 @@
 """Case, white space and tokens of free text."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,6 +39,12 @@ def contains_all(text: Column, terms: Iterable[str]) -> Column:
     return reduce(operator.and_, (lowered.contains(term.lower()) for term in terms), text.isNotNull())
 
 
+def recode(text: Column, replacements: Mapping[str, str]) -> Column:
+    """What a short table gives for the text; null if it is not in the table."""
+    table = "\n".join(f"{old}\t{new}" for old, new in replacements.items())
+    return F.try_element_at(F.str_to_map(F.lit(table), F.lit("\n"), F.lit("\t")), text)
+
+
 def listed(text: Column, values: Iterable[str]) -> Column:
     """The text if it is one of the values, else null."""
     return F.when(text.isin(*values), text)

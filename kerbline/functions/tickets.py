@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.codes import PLATE_TYPES, WEEKDAYS
 from kerbline.functions.boroughs import county_borough, names_borough
-from kerbline.functions.parsing import at_clock, clock_minutes, compact_date, is_clock, matches, moment_date, number
+from kerbline.functions.parsing import at_clock, clock_minutes, compact_date, is_clock, matches, moment_date, nonzero, number
 
 LATEST_MODEL_YEAR = 2024
 UNKNOWN_PLATE_TYPE = " "
@@ -66,8 +66,8 @@ def plate_category() -> Column:
 
 def vehicle_year(latest: int = LATEST_MODEL_YEAR) -> Column:
     """The model year, unless it is unknown or lies in the future."""
-    year = number(F.col("vehicle_year"))
-    return F.when((year != 0) & (year <= latest), year)
+    year = nonzero(number(F.col("vehicle_year")))
+    return F.when(year <= latest, year)
 
 
 def number_or_zero(name: str) -> Column:

@@ -28,3 +28,16 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     names = ", ".join(f"`{name}`" for name in columns)
     return rows.withColumns(dict(columns)).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
+
+
+def compiled_apart(column: Column) -> Column:
+    """The same value from a generated method of its own, which Spark gives any expression that occurs twice.
+
+    That keeps the main method for a wide row short enough for the JVM to compile.
+    """
+    return F.greatest(column, column)
+
+
+def compiled_so_far(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with the steps that follow generated as a method of their own."""
+    return rows.coalesce(2**31 - 1)

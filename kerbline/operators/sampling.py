@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.copies import COPIES, count_copies, expand_copies
+from kerbline.operators.evaluation import computed_once
 from kerbline.operators.joins import lookup_join
 
 SEED = 42
@@ -34,8 +35,11 @@ def with_identity(rows: DataFrame, name: str) -> DataFrame:
 
 
 def fingerprint(columns: list[str]) -> Column:
-    """A SHA-256 digest that is equal for equal rows, and tells null from empty text in any column."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    """A 128-bit hash of a row. Among a trillion rows, the chance that two different ones share it is 10^-15."""
+    # xxhash64 skips nulls, so where they are has to be hashed too.
+    parts = [part for name in columns for part in (f"`{name}`", f"isnull(`{name}`)")]
+    halves = (f"lpad(hex(xxhash64({half}, {', '.join(parts)})), 16, '0')" for half in (1, 2))
+    return F.expr(f"unhex({' || '.join(halves)})")
 
 
 def sample_exact(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
@@ -49,7 +53,7 @@ def sample_exact(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
         return rows
     rate = min(1.0, (size + 10 * math.sqrt(size) + 100) / total)
 
-    marked = rows.withColumn("_row", fingerprint(rows.columns))
+    marked = computed_once(rows, {"_row": fingerprint(rows.columns)})
     kept = _share_of_copies(rate, uniform(seed, "_row"))
     candidates = (
         count_copies(marked.select("_row"))

@@ -11,7 +11,7 @@ from kerbline.functions.boroughs import lenient_county
 from kerbline.functions.parsing import clock_text, compact_date, nonzero, number
 from kerbline.functions.text import listed, unlisted
 from kerbline.operators.categories import RARE_BELOW, collapse_rare, level_counts
-from kerbline.operators.evaluation import spread
+from kerbline.operators.evaluation import compiled_apart, spread
 from kerbline.plans.ingest import untyped
 from kerbline.schemas import MERGED_CLOCK_COLUMNS, STREET_CODE_COLUMNS
 from kerbline.sources.folders import settle_measured
@@ -21,6 +21,7 @@ from kerbline.sources.tables import read_tickets
 CLEANED_TICKETS = "cleaned_tickets"
 
 _CODES_AS_TEXT = ("violation_precinct", "issuer_precinct", "issuer_code", "law_section")
+_HOURS_IN_EFFECT = ("from_hours_in_effect", "to_hours_in_effect")
 _NO_METER = ("0", "-")
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,8 @@ def cleaned(tickets: DataFrame, *, lenient: bool = False, latest_model_year: int
         {
             "violation_county": county,
             "street_code": ticket.street_code(),
-            "issue_date": ticket.issue_time(),
-            "date_first_observed": ticket.first_observed(),
+            "issue_date": compiled_apart(ticket.issue_time()),
+            "date_first_observed": compiled_apart(ticket.first_observed()),
             "plate_id": ticket.plate_id(),
             "plate_type": listed(F.col("plate_type"), PLATE_TYPES),
             "registration_state": listed(F.col("registration_state"), REGISTRATION_STATES),
@@ -50,8 +51,7 @@ def cleaned(tickets: DataFrame, *, lenient: bool = False, latest_model_year: int
             "violation_code": nonzero(F.col("violation_code")),
             **{name: nonzero(number(F.col(name))) for name in _CODES_AS_TEXT},
             "days_parking_in_effect": ticket.parking_days(),
-            "from_hours_in_effect": clock_text(F.col("from_hours_in_effect")),
-            "to_hours_in_effect": clock_text(F.col("to_hours_in_effect")),
+            **{name: compiled_apart(clock_text(F.col(name))) for name in _HOURS_IN_EFFECT},
             "meter_number": unlisted(F.col("meter_number"), _NO_METER),
             "feet_from_curb": ticket.number_or_zero("feet_from_curb"),
         }

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import Lookup, lookup_join
-from kerbline.operators.evaluation import spread
+from kerbline.operators.evaluation import compiled_so_far, spread
 from kerbline.operators.sampling import SEED, stored_position, uniform, with_identity
 from kerbline.plans.cleaning import CLEANED_TICKETS, cleaned
 from kerbline.plans.sides import SIDES, Side, sides_named
@@ -54,6 +54,8 @@ def enriched(tickets: DataFrame, tables: Sequence[tuple[Side, DataFrame]]) -> Da
         keyed.append((marked.select(*keys, *added, side.flag), list(keys)))
 
     joined = tickets.withColumns({f"_{key}": F.expr(place) for key, place in TICKET_KEYS.items()})
+    if len(tables) > 1:
+        joined = compiled_so_far(joined)
     # The fewer keys a side has, the more it multiplies the tickets, and the later it is joined.
     keyed.sort(key=lambda rows_and_keys: -len(rows_and_keys[1]))
     for lookup in side_by_side(tickets.sparkSession, lambda rows_and_keys: Lookup.of(*rows_and_keys), keyed):

@@ -15,7 +15,14 @@ from kerbline.operators.evaluation import spread
 from kerbline.schemas import NUMERIC_TEXT_COLUMNS, TICKETS, check_schema
 from kerbline.sources.deliveries import read_lines
 from kerbline.sources.folders import output_folder, path_in, settle
-from kerbline.sources.sinks import store, write_sized_table
+from kerbline.sources.sinks import (
+    CSV_BYTES_PER_TICKET,
+    PARQUET_BYTES_PER_TICKET,
+    TARGET_FILE_MB,
+    files_of_target_size,
+    store,
+    write_table,
+)
 from kerbline.sources.tables import parquet_path, read_source
 
 TYPED_TICKETS = "typed_tickets"
@@ -40,7 +47,12 @@ def untyped(typed_tickets: DataFrame) -> DataFrame:
 
 
 def ingest_tickets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, years: Sequence[int] = ()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    years: Sequence[int] = (),
+    file_mb: float = TARGET_FILE_MB,
 ) -> DataFrame:
     """Load the raw tickets into a typed table that is divided by ``data_year``.
 
@@ -51,9 +63,9 @@ def ingest_tickets(
     check_schema(raw.schema, TICKETS)
     chosen = raw.where(F.col("data_year").isin(*years)) if years else raw
     path = path_in(output_folder(spark, out_dir), TYPED_TICKETS)
-    return write_sized_table(
-        typed(chosen.select(TICKETS.names)), path, partition_by=["data_year"], keep_other_partitions=True
-    )
+    with files_of_target_size(spark, PARQUET_BYTES_PER_TICKET, file_mb):
+        rows = typed(spread(chosen.select(TICKETS.names)))
+        return write_table(rows, path, partition_by=["data_year"], keep_other_partitions=True)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -90,7 +102,12 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_ticket_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files: Sequence[str] = (),
+    file_mb: float = TARGET_FILE_MB,
 ) -> DataFrame:
     """Turn ticket CSV files with drifting headers into one typed table, and quarantine the bad lines.
 
@@ -103,8 +120,9 @@ def ingest_ticket_files(
     is_bad = F.isnotnull("reason")
     evidence = {name: F.when(is_bad, F.col(name)) for name in ("line_no", "line_text")}
     outcome = F.when(is_bad, "rejected").otherwise("accepted")
-    judged = parse_ticket_lines(lines).withColumns({**evidence, "outcome": outcome})
-    stored = write_sized_table(judged, path_in(out_dir, DELIVERED_TICKETS), partition_by=["outcome"])
+    with files_of_target_size(spark, CSV_BYTES_PER_TICKET if files else PARQUET_BYTES_PER_TICKET, file_mb):
+        judged = parse_ticket_lines(lines).withColumns({**evidence, "outcome": outcome})
+        stored = write_table(judged, path_in(out_dir, DELIVERED_TICKETS), partition_by=["outcome"])
 
     quarantined = Observation()
     rejected = stored.where("outcome = 'rejected'").select("file_name", "line_no", "reason", "line_text")

@@ -1,7 +1,9 @@
 """Writers. Each replaces what an earlier run left at its path, so any job can simply be run again."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +13,9 @@ from kerbline.sources.folders import is_complete, output_folder, path_in
 COMPRESSIONS = ("snappy", "gzip", "zstd", "lz4", "none")
 TARGET_FILE_MB = 100
 
-# Spark sizes partitions by their shuffled rows, which are this much larger than ticket columns in Parquet.
-_SHUFFLE_BYTES_PER_FILE_BYTE = 4
+# The usual size of a ticket in Snappy Parquet and as a line of CSV.
+PARQUET_BYTES_PER_TICKET = 55
+CSV_BYTES_PER_TICKET = 220
 
 
 def check_compression(compression: str) -> None:
@@ -43,24 +46,20 @@ def write_table(
     return stored.select(rows.columns) if partition_by else stored
 
 
-def write_sized_table(
-    rows: DataFrame,
-    path: str,
-    *,
-    partition_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
-    file_mb: float = TARGET_FILE_MB,
-) -> DataFrame:
-    """`write_table` in files of about ``file_mb``, however unevenly the rows fall into partitions."""
-    partition_bytes = int(file_mb * 2**20 * _SHUFFLE_BYTES_PER_FILE_BYTE)
-    sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes)}
-    with session_settings(rows.sparkSession, sizing):
-        return write_table(
-            rows.hint("rebalance", *partition_by),
-            path,
-            partition_by=partition_by,
-            keep_other_partitions=keep_other_partitions,
-        )
+def files_of_target_size(spark: SparkSession, input_bytes_per_row: int, file_mb: float) -> AbstractContextManager:
+    """A block in which a scan of tickets is written in files of about ``file_mb``, without a shuffle.
+
+    Each task is given the amount of input that makes one such file, be that part of a large input file or many
+    small ones, and starts another file if its rows turn out to be more.
+    """
+    rows_per_file = math.ceil(file_mb * 2**20 / PARQUET_BYTES_PER_TICKET)
+    sizing = {
+        "spark.sql.files.maxPartitionBytes": str(rows_per_file * input_bytes_per_row),
+        "spark.sql.files.maxRecordsPerFile": str(math.ceil(rows_per_file * 1.25)),
+        # With a writer open for each partition, a task need not sort its rows.
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
+    }
+    return session_settings(spark, sizing)
 
 
 def store(rows: DataFrame, out_dir: str | None, name: str, compression: str = "snappy") -> DataFrame:

@@ -101,7 +101,7 @@ def _typed(texts: DataFrame) -> DataFrame:
     typed = computed_once(texts, {name: read(F.col(name)) for name, read in readers.items() if name in texts.columns})
     if "violation_county" in texts.columns:
         digit = number(F.col("violation_county")).cast("string")
-        typed = typed.withColumn("borough", digit).withColumn("borough", borough_from(F.col("borough"), "digit"))
+        typed = typed.withColumn("borough", borough_from(digit, "digit"))
     if {"latitude", "longitude"} <= set(texts.columns):
         on_earth = F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180")
         typed = typed.withColumns({name: F.when(on_earth, F.col(name)) for name in ("latitude", "longitude")})

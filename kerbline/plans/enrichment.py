@@ -146,27 +146,35 @@ def sample_enriched_tickets(
 
 
 def enrich_by_street_fallback(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, side: str = "businesses", compression: str = "snappy"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    side: str = "businesses",
+    compression: str = "snappy",
+    fallback: bool = True,
 ) -> DataFrame:
     """Store the distinct raw tickets with a side table, matched on the first street code or, if 0, the second.
 
-    The county must be the borough code as it stands. Distinct rows give distinct pairs, so duplicates are
-    removed from the two inputs rather than from their much larger join.
+    Without ``fallback``, tickets whose first code is 0 are left out. The county must be the borough code as it
+    stands. Distinct rows give distinct pairs, so duplicates are removed from the two inputs rather than from their
+    much larger join.
     """
     (chosen,) = sides_named([side])
     check_compression(compression)
     rows = chosen.load(spark, data_dir)
     if "street_code" not in rows.columns:
         raise ValueError(f"The {side} table has no streets to match on")
-    tickets = read_tickets(spark, data_dir).where(F.isnotnull("street_code1")).distinct()
+    tickets = read_tickets(spark, data_dir).where("street_code1 IS NOT NULL" if fallback else "street_code1 != 0")
     added = [name for name in rows.columns if name not in tickets.columns]
+    join_code = "if(street_code1 = 0, street_code2, street_code1) AS join_code"
     pairs = lookup_join(
-        tickets.selectExpr("*", "violation_county AS _borough", "if(street_code1 = 0, street_code2, street_code1) AS join_code"),
+        tickets.distinct().selectExpr("*", "violation_county AS _borough", join_code),
         rows.distinct().selectExpr("borough AS _borough", "street_code AS join_code", *added),
         ["_borough", "join_code"],
         "left",
-    )
-    stored = store(pairs.select(*tickets.columns, "join_code", *added), out_dir, f"raw_tickets_with_{side}", compression)
+    ).select(*tickets.columns, "join_code", *added)
+    stored = store(pairs, out_dir, f"raw_tickets_with_{side}", compression)
     return stored.select("summons_number", "violation_county", "join_code", *_SHOWN[side], "address_name")
 
 

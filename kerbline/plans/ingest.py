@@ -144,6 +144,13 @@ def group_files_by_header(spark: SparkSession, data_dir: str, *, files: Sequence
     )
 
 
+def ticket_line_outcomes(spark: SparkSession, data_dir: str, *, files: Sequence[str] = ()) -> DataFrame:
+    """Count each file's lines by what ingest would do with them, to catch a bad delivery before loading it."""
+    judged = parse_ticket_lines(_ticket_lines(spark, data_dir, files))
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    return judged.groupBy("file_name", outcome).agg(F.count("*").alias("line_count"))
+
+
 def _ticket_lines(spark: SparkSession, data_dir: str, files: Sequence[str]) -> DataFrame:
     if files:
         return read_lines(spark, [path_in(data_dir, pattern) for pattern in files])

@@ -25,10 +25,15 @@ _FIELDS_BY_TITLE = ", ".join(
     f"nullif(fields[list_position(titles, '{name.replace('_', '')}')], '') AS {name}" for name in TICKETS.names
 )
 _READ_INTEGERS = {name: f"try_cast({number(f'records.{name}')} AS {kind})" for name, kind in _INTEGERS.items()}
+_TYPED_INTEGERS = ", ".join(f"{value} AS {name}" for name, value in _READ_INTEGERS.items())
+_BAD_INTEGER_CASES = " ".join(
+    f"WHEN records.{name} IS NOT NULL AND {value} IS NULL THEN '{name} is not a number'"
+    for name, value in _READ_INTEGERS.items()
+)
 
 TYPED_TICKETS = f"SELECT * REPLACE ({_TYPED}) FROM tickets"
 
-ACCEPTED_TICKET_LINES = f"""
+_JUDGED_LINES = f"""(
     WITH lines AS {_SPLIT_LINES},
     headers AS (
         SELECT file_name,
@@ -36,14 +41,19 @@ ACCEPTED_TICKET_LINES = f"""
         FROM lines WHERE is_header
     ),
     records AS (
-        SELECT file_name, {_FIELDS_BY_TITLE}
+        SELECT file_name, well_quoted, len(fields) = len(titles) AS complete, {_FIELDS_BY_TITLE}
         FROM lines JOIN headers USING (file_name)
-        WHERE NOT is_header AND line_text <> '' AND well_quoted AND len(fields) = len(titles)
+        WHERE NOT is_header AND line_text <> ''
     )
-    SELECT * REPLACE ({_TYPED}, {", ".join(f"{value} AS {name}" for name, value in _READ_INTEGERS.items())})
+    SELECT * EXCLUDE (well_quoted, complete) REPLACE ({_TYPED}, {_TYPED_INTEGERS}),
+        CASE WHEN NOT well_quoted THEN 'unclosed quote' WHEN NOT complete THEN 'field count' {_BAD_INTEGER_CASES}
+             ELSE 'accepted' END AS outcome
     FROM records
-    WHERE {" AND ".join(f"(records.{name} IS NULL OR {value} IS NOT NULL)" for name, value in _READ_INTEGERS.items())}
-"""
+)"""
+
+ACCEPTED_TICKET_LINES = f"SELECT * EXCLUDE (outcome) FROM {_JUDGED_LINES} WHERE outcome = 'accepted'"
+
+TICKET_LINE_OUTCOMES = f"SELECT file_name, outcome, count(*) AS line_count FROM {_JUDGED_LINES} GROUP BY ALL"
 
 FILES_BY_HEADER = f"""
     SELECT file_name, array_to_string(fields, '|') AS header, CAST(len(fields) AS INT) AS column_count,

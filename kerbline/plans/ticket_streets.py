@@ -13,7 +13,7 @@ from kerbline.functions.streets import standard_name, ticket_street_name
 from kerbline.operators.evaluation import computed_once
 from kerbline.operators.joins import Lookup
 from kerbline.operators.similarity import THRESHOLD
-from kerbline.plans.dictionary import NAME_IN_BOROUGH, read_entries, similar_entries
+from kerbline.plans.dictionary import ENTRY, NAME_IN_BOROUGH, read_entries, similar_entries
 from kerbline.sources.folders import settle
 from kerbline.sources.sinks import store
 from kerbline.sources.tables import read_tickets
@@ -55,6 +55,28 @@ def unmatched_ticket_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _missing_names(named.join(read_entries(spark, data_dir), NAME_IN_BOROUGH, "left_anti"))
 
 
+def street_code_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each yearly file how often a ticket's own street code fits its street name.
+
+    Of the ``tickets`` with a borough, ``named`` have a name that the dictionary knows, and ``agreeing`` have the
+    code of a street with that name. A file in which few agree is one for `recover_street_codes`.
+    """
+    tickets = read_tickets(spark, data_dir).where(ticket.has_borough())
+    keys = "data_year", ticket.borough().alias("borough"), "street_name", ticket.street_code().alias("street_code")
+    counts = _with_match_name(tickets.groupBy(*keys).agg(F.count("*").alias("tickets")))
+    entries = read_entries(spark, data_dir)
+    return (
+        counts.join(entries.selectExpr(*NAME_IN_BOROUGH, "true AS is_named").distinct(), NAME_IN_BOROUGH, "left")
+        .join(entries.withColumn("agrees", F.lit(True)), ENTRY, "left")
+        .groupBy("data_year")
+        .agg(
+            F.sum("tickets").alias("tickets"),
+            F.expr("sum(if(is_named, tickets, 0)) AS named"),
+            F.expr("sum(if(agrees, tickets, 0)) AS agreeing"),
+        )
+    )
+
+
 def fuzzy_match_ticket_streets(spark: SparkSession, data_dir: str, *, threshold: int = THRESHOLD) -> DataFrame:
     """Find every dictionary entry that is similar to a street name written on tickets."""
     standard = standard_name(F.col("street_name")).alias("standard_name")

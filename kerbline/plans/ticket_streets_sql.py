@@ -5,9 +5,9 @@ from kerbline.functions.streets import TICKET_SHORTHAND
 from kerbline.plans.dictionary_sql import ENTRIES, with_similar_entries
 
 _NAMED = f"""(
-    SELECT summons_number, street_name, street_code AS ticket_code, borough,
+    SELECT data_year, summons_number, street_name, street_code AS ticket_code, borough,
         {rewrite(standard_name("street_name"), TICKET_SHORTHAND)} AS address_name
-    FROM {BOROUGH_TICKETS} WHERE street_name IS NOT NULL
+    FROM {BOROUGH_TICKETS}
 )"""
 
 _STANDARD_NAMES = f"""
@@ -16,12 +16,22 @@ _STANDARD_NAMES = f"""
 """
 
 RECOVERED_STREET_CODES = f"""
-    SELECT * RENAME (street_code AS recovered_code) FROM {_NAMED} JOIN {ENTRIES} USING (borough, address_name)
+    SELECT * EXCLUDE (data_year) RENAME (street_code AS recovered_code)
+    FROM {_NAMED} JOIN {ENTRIES} USING (borough, address_name)
 """
 
 UNMATCHED_TICKET_STREETS = f"""
     SELECT borough, address_name AS match_name, count(*) AS tickets, count(DISTINCT street_name) AS spellings
     FROM {_NAMED} ANTI JOIN {ENTRIES} USING (borough, address_name)
+    WHERE street_name IS NOT NULL
+    GROUP BY ALL
+"""
+
+STREET_CODE_AGREEMENT = f"""
+    SELECT data_year, count(*) AS tickets, count(codes) AS named, count(*) FILTER (ticket_code IN codes) AS agreeing
+    FROM {_NAMED}
+    LEFT JOIN (SELECT borough, address_name, list(street_code) AS codes FROM {ENTRIES} GROUP BY ALL)
+        USING (borough, address_name)
     GROUP BY ALL
 """
 

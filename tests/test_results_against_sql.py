@@ -51,6 +51,7 @@ SQL_BY_JOB = {
     ingest.ingest_ticket_files: ingest_sql.ACCEPTED_TICKET_LINES,
     ingest.ingest_tickets: ingest_sql.TYPED_TICKETS,
     ingest.group_files_by_header: ingest_sql.FILES_BY_HEADER,
+    ingest.ticket_line_outcomes: ingest_sql.TICKET_LINE_OUTCOMES,
     cleaning.clean_tickets: cleaning_sql.CLEANED_TICKETS,
     cleaning.collapse_rare_makes: cleaning_sql.COLLAPSED_MAKES,
     dictionary.load_street_dictionary: dictionary_sql.DICTIONARY_ENTRIES,
@@ -79,6 +80,7 @@ SQL_BY_JOB = {
     ticket_streets.recover_street_codes: ticket_streets_sql.RECOVERED_STREET_CODES,
     ticket_streets.unmatched_ticket_streets: ticket_streets_sql.UNMATCHED_TICKET_STREETS,
     ticket_streets.fuzzy_match_ticket_streets: ticket_streets_sql.SIMILAR_TICKET_STREETS,
+    ticket_streets.street_code_agreement: ticket_streets_sql.STREET_CODE_AGREEMENT,
     enrichment.enrich_with_businesses: enrichment_sql.TICKETS_WITH_BUSINESSES,
     enrichment.enrich_with_attractions: enrichment_sql.TICKETS_WITH_ATTRACTIONS,
     enrichment.enrich_with_schools: enrichment_sql.TICKETS_WITH_SCHOOLS,

@@ -104,7 +104,7 @@ def _links(kept: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _least_linked_cells(links: DataFrame, by: Sequence[str], tile_widths: Sequence[int]) -> DataFrame:
-    """For every ``_cell``, the ``_least`` cell that a chain of links leads to.
+    """For every ``_cell``, the ``_least`` cell that a chain of links leads to. Each must be linked to itself.
 
     Links are resolved tile by tile. Those that cross a tile's border become links between the groups found on
     either side, and are resolved in the next wider tiles. So the grid bounds what a task holds, and the number
@@ -122,7 +122,9 @@ def _least_linked_cells(links: DataFrame, by: Sequence[str], tile_widths: Sequen
     for end in ("_cell", "_other"):
         renamed = groups.withColumnRenamed("_cell", end)
         between = between.join(renamed, [*by, end]).drop(end).withColumnRenamed("_least", end)
-    merged = _least_linked_cells(between.distinct(), by, wider).toDF(*by, "_least", "_merged")
+    with_self_links = "stack(3, _cell, _other, _cell, _cell, _other, _other) AS (_cell, _other)"
+    between = between.selectExpr(*by, with_self_links).distinct()
+    merged = _least_linked_cells(between, by, wider).toDF(*by, "_least", "_merged")
     return groups.join(merged, [*by, "_least"], "left").select(*by, "_cell", F.coalesce("_merged", "_least").alias("_least"))
 
 

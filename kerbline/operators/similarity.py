@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.evaluation import computed_once
+
 THRESHOLD = 97
 
 
@@ -58,17 +60,19 @@ def similarity_join(
 
 
 def insert_delete_distance(left: Column, right: Column) -> Column:
-    """The fewest insertions and deletions that turn one text into the other."""
-
-    def next_row(above: Column, character: Column) -> Column:
-        def extend(row: Column, position: Column) -> Column:
-            diagonal = above[position - 1] + (F.substr(right, position, F.lit(1)) == character).cast("int")
-            return F.array_append(row, F.greatest(diagonal, above[position], F.element_at(row, -1)))
+    """The fewest insertions and deletions between two texts. ``levenshtein`` counts a substitution as only one."""
 
-        return F.aggregate(F.sequence(F.lit(1), F.length(right)), F.array(F.lit(0)), extend)
+    @F.udf("int", useArrow=True)
+    def common_subsequence_length(first: str, second: str) -> int:
+        # Bit-parallel, after Crochemore et al. (2001): a zero bit marks a character of the first text as used.
+        places = {letter: sum(1 << at for at, other in enumerate(first) if other == letter) for letter in set(first)}
+        unused = everywhere = (1 << len(first)) - 1
+        for letter in second:
+            usable = unused & places.get(letter, 0)
+            unused = ((unused + usable) | (unused - usable)) & everywhere
+        return len(first) - unused.bit_count()
 
-    last_row = F.aggregate(F.split(left, ""), F.array_repeat(F.lit(0), F.length(right) + 1), next_row)
-    return F.length(left) + F.length(right) - 2 * F.element_at(last_row, -1)
+    return F.length(left) + F.length(right) - 2 * common_subsequence_length(left, right)
 
 
 def _shortest_key_for(edits: int, slack: int) -> int:
@@ -128,11 +132,7 @@ def _further_apart(probes: DataFrame, entries: DataFrame, within: list[str], sla
         .where(F.col("_start").between(0, own_length - size))
         .withColumn("_text", F.substr("_probe", F.col("_start") + 1, size))
     )
-    candidates = (
-        guesses.join(pieces, [*within, "_length", "_piece", "_text"])
-        .where(F.levenshtein("_probe", "_entry") <= edits)
-        .select(*within, "_probe", "_entry")
-        .distinct()
-    )
-    keys = candidates.withColumn("_edits", insert_delete_distance(F.col("_probe"), F.col("_entry")))
+    shared = guesses.join(pieces, [*within, "_length", "_piece", "_text"])
+    candidates = shared.select(*within, "_probe", "_entry").distinct()
+    keys = computed_once(candidates, {"_edits": insert_delete_distance(F.col("_probe"), F.col("_entry"))})
     return probes.join(keys.where("_edits > 1"), [*within, "_probe"]).join(entries, [*within, "_entry"])

@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 
 from kerbline.jobs import JOBS_BY_STAGE
 from kerbline.session import build_session
-from kerbline.sources.sinks import write_table
 from kerbline.streaming.feed import Feed
 
 
@@ -40,9 +39,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
+    spark = build_session(master)
+    result = job(spark, **options)
     if save:
-        result = write_table(result, save)
+        result.write.parquet(save, mode="errorifexists")
+        result = spark.read.parquet(save)
     if show:
         result.show(show, truncate=40)
 
@@ -60,7 +61,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
                 group.add_argument(_flag(field.name), **_option(field.type, field.default))
         elif parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(_flag(parameter.name), **_option(parameter.annotation, parameter.default))
-    command.add_argument("--save", metavar="PATH", help="also write the result there as Parquet")
+    command.add_argument("--save", metavar="PATH", help="a new folder to write the result to as Parquet")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     command.add_argument("--master", help="the Spark master, unless spark-submit names it")
 

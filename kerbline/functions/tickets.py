@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from kerbline.codes import PLATE_TYPES, WEEKDAYS
 from kerbline.functions.boroughs import county_borough, names_borough
-from kerbline.functions.parsing import at_clock, clock_minutes, compact_date, is_clock, matches, moment_date, nonzero, number
+from kerbline.functions.parsing import (
+    at_clock,
+    clock_minutes,
+    compact_date,
+    is_clock,
+    matches,
+    moment_date,
+    nonzero,
+    number,
+)
 
 LATEST_MODEL_YEAR = 2024
 UNKNOWN_PLATE_TYPE = " "

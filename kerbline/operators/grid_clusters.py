@@ -75,7 +75,7 @@ def with_nearest_hotspot(points: DataFrame, cells: DataFrame, by: Sequence[str]
 
     joined = lookup_join(with_cell(points), nearby, [*by, *CELL], "left")
     nearest = joined.withColumn("_nearest", F.array_min(F.transform("_centres", ranked)))
-    return nearest.select(*points.columns, F.expr(f"if(_nearest.distance <= {REACH}D, _nearest.hotspot, NULL) AS hotspot"))
+    return nearest.selectExpr(*points.columns, f"if(_nearest.distance <= {REACH}D, _nearest.hotspot, NULL) AS hotspot")
 
 
 def _index(degrees: Column) -> Column:
@@ -97,9 +97,10 @@ def _to_cells_in_reach(centres: DataFrame) -> DataFrame:
 
 def _links(kept: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each pair of linked cells once, as ``_cell`` and ``_other``. Every cell is linked to itself."""
-    others = _to_cells_in_reach(kept.drop(*CELL)).select(*by, *CELL, F.struct("_cell", "latitude", "longitude").alias("_to"))
-    other = F.col("_to")
-    pairs = kept.join(others, [*by, *CELL]).where((other["_cell"] <= F.col("_cell")) & (_distance_to(other) <= REACH))
+    centre, other = F.struct("_cell", "latitude", "longitude").alias("_to"), F.col("_to")
+    others = _to_cells_in_reach(kept.drop(*CELL)).select(*by, *CELL, centre)
+    neighbours = kept.hint("shuffle_hash").join(others, [*by, *CELL])
+    pairs = neighbours.where((other["_cell"] <= F.col("_cell")) & (_distance_to(other) <= REACH))
     return pairs.select(*by, "_cell", other["_cell"].alias("_other"))
 
 
@@ -125,7 +126,8 @@ def _least_linked_cells(links: DataFrame, by: Sequence[str], tile_widths: Sequen
     with_self_links = "stack(3, _cell, _other, _cell, _cell, _other, _other) AS (_cell, _other)"
     between = between.selectExpr(*by, with_self_links).distinct()
     merged = _least_linked_cells(between, by, wider).toDF(*by, "_least", "_merged")
-    return groups.join(merged, [*by, "_least"], "left").select(*by, "_cell", F.coalesce("_merged", "_least").alias("_least"))
+    least = F.coalesce("_merged", "_least").alias("_least")
+    return groups.join(merged, [*by, "_least"], "left").select(*by, "_cell", least)
 
 
 def _tile(cell: str, width: int) -> str:

@@ -25,7 +25,7 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
     texts = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in rows.columns))
     values = texts.unpivot([], rows.columns, "column_name", "value").distinct()
     # A placeholder for every column keeps them all in the result when the table is empty.
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    placeholders = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     return (
         values.select("column_name", F.isnull("value").alias("is_null"))
         .unionByName(placeholders, allowMissingColumns=True)

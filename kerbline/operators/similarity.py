@@ -90,7 +90,8 @@ def _within_one_edit(probes: DataFrame, entries: DataFrame, within: list[str], s
     probes = _with_deletions(probes, "_probe", shortest, longest + 1)
     entries = _with_deletions(entries, "_entry", shortest, longest)
     one_is_whole = (F.col("_signature") == F.col("_probe")) | (F.col("_signature") == F.col("_entry"))
-    pairs = probes.join(entries, [*within, "_signature"]).where(one_is_whole).drop("_signature")
+    # Spark's size estimates ignore that the rows were multiplied, so it must not be left to broadcast either side.
+    pairs = probes.join(entries.hint("shuffle_hash"), [*within, "_signature"]).where(one_is_whole).drop("_signature")
     return pairs.withColumn("_edits", F.abs(F.length("_probe") - F.length("_entry")))
 
 
@@ -132,7 +133,7 @@ def _further_apart(probes: DataFrame, entries: DataFrame, within: list[str], sla
         .where(F.col("_start").between(0, own_length - size))
         .withColumn("_text", F.substr("_probe", F.col("_start") + 1, size))
     )
-    shared = guesses.join(pieces, [*within, "_length", "_piece", "_text"])
+    shared = guesses.join(pieces.hint("shuffle_hash"), [*within, "_length", "_piece", "_text"])
     candidates = shared.select(*within, "_probe", "_entry").distinct()
     keys = computed_once(candidates, {"_edits": insert_delete_distance(F.col("_probe"), F.col("_entry"))})
     return probes.join(keys.where("_edits > 1"), [*within, "_probe"]).join(entries, [*within, "_entry"])

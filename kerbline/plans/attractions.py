@@ -72,8 +72,9 @@ def unmatched_attractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sights that found no street, and why, as candidates for a hand correction."""
     sights = attraction_addresses(spark, data_dir)
     matches = similar_entries(sights, read_entries(spark, data_dir), "street_text")
-    reason = F.when(F.isnull("street_text"), "no_address").when(F.isnull("borough"), "no_borough").otherwise("no_street")
-    return sights.join(matches, _ADDRESS, "left_anti").select(*_SIGHT, *_ADDRESS, reason.alias("reason"))
+    unmatched = sights.join(matches, _ADDRESS, "left_anti")
+    reason = F.when(F.isnull("street_text"), "no_address").when(F.isnull("borough"), "no_borough")
+    return unmatched.select(*_SIGHT, *_ADDRESS, reason.otherwise("no_street").alias("reason"))
 
 
 def search_address_candidates(

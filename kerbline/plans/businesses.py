@@ -30,7 +30,8 @@ def businesses_per_street(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Count the active licences under every dictionary entry, zeros included, and store the counts."""
     counts = _with_name_in_borough(_active_licences(spark, data_dir)).groupBy(NAME_IN_BOROUGH).count()
     entries = read_entries(spark, data_dir).join(counts, NAME_IN_BOROUGH, "left")
-    return store(entries.select(*ENTRY, F.zeroifnull("count").alias("num_businesses")), out_dir, "businesses_per_street")
+    filled = entries.select(*ENTRY, F.zeroifnull("count").alias("num_businesses"))
+    return store(filled, out_dir, "businesses_per_street")
 
 
 def unmatched_business_streets(spark: SparkSession, data_dir: str) -> DataFrame:

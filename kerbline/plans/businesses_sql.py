@@ -9,7 +9,8 @@ _LICENCES = f"""(
 )"""
 
 LOCATED_BUSINESSES = f"""
-    SELECT dca_license_number, license_type, industry, business_name, business_name_2, borough, street_code, address_name
+    SELECT dca_license_number, license_type, industry, business_name, business_name_2,
+        borough, street_code, address_name
     FROM {_LICENCES} JOIN {ENTRIES} USING (borough, address_name)
     WHERE license_status = 'Active'
 """

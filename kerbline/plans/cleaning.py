@@ -11,7 +11,7 @@ from kerbline.functions.boroughs import lenient_county
 from kerbline.functions.parsing import clock_text, compact_date, nonzero, number
 from kerbline.functions.text import listed, unlisted
 from kerbline.operators.categories import RARE_BELOW, collapse_rare, level_counts
-from kerbline.operators.evaluation import compiled_apart, spread
+from kerbline.operators.evaluation import compiled_apart
 from kerbline.plans.ingest import untyped
 from kerbline.schemas import MERGED_CLOCK_COLUMNS, STREET_CODE_COLUMNS
 from kerbline.sources.folders import settle_measured
@@ -27,7 +27,9 @@ _NO_METER = ("0", "-")
 log = logging.getLogger(__name__)
 
 
-def cleaned(tickets: DataFrame, *, lenient: bool = False, latest_model_year: int = ticket.LATEST_MODEL_YEAR) -> DataFrame:
+def cleaned(
+    tickets: DataFrame, *, lenient: bool = False, latest_model_year: int = ticket.LATEST_MODEL_YEAR
+) -> DataFrame:
     """Raw tickets with real timestamps, one street code, and null in place of placeholders and invalid codes.
 
     Tickets whose county names no borough are dropped; ``lenient`` keeps those with an unforeseen spelling.
@@ -70,7 +72,7 @@ def clean_tickets(
     """Clean the tickets and store them. The input is the raw table, or a ``typed_table`` left by ingest."""
     tickets = untyped(spark.read.parquet(typed_table)) if typed_table else read_tickets(spark, data_dir)
     read = Observation()
-    counted = spread(tickets).observe(read, F.count("*").alias("rows"))
+    counted = tickets.observe(read, F.count("*").alias("rows"))
     stored = store(cleaned(counted, lenient=lenient, latest_model_year=latest_model_year), out_dir, CLEANED_TICKETS)
     log.info("Read %d tickets for cleaning", read.get["rows"])
     return stored

@@ -29,7 +29,9 @@ def _tickets_with(columns: str, *sides: str) -> str:
     """
 
 
-TICKETS_WITH_BUSINESSES = _tickets_with("dca_license_number, license_type, industry, business_name, address_name", "businesses")
+TICKETS_WITH_BUSINESSES = _tickets_with(
+    "dca_license_number, license_type, industry, business_name, address_name", "businesses"
+)
 TICKETS_WITH_ATTRACTIONS = _tickets_with("attraction_id, tourist_spot, address_name", "attractions")
 TICKETS_WITH_SCHOOLS = _tickets_with("ticket.data_year, school_name, total_students, address_name", "schools")
 TICKETS_WITH_EVENTS = _tickets_with("event_id, event_type, police_precinct, event_time", "events")

@@ -32,7 +32,8 @@ def hotspot_cells(cells: str) -> str:
 
 
 _YEARLY_CELLS = f"""
-    SELECT data_year AS part, cell_lat, cell_lon, count(*) AS weight, avg(latitude) AS latitude, avg(longitude) AS longitude
+    SELECT data_year AS part, cell_lat, cell_lon, count(*) AS weight,
+        avg(latitude) AS latitude, avg(longitude) AS longitude
     FROM (SELECT *, {GRID_CELL} FROM {LOCATED_TICKETS}) WHERE data_year IS NOT NULL GROUP BY ALL
 """
 

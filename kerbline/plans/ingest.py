@@ -11,9 +11,8 @@ from kerbline.functions.csv_lines import csv_fields, name_key, title_key
 from kerbline.functions.parsing import moment, number
 from kerbline.functions.tickets import number_or_zero
 from kerbline.operators.joins import lookup_join
-from kerbline.operators.evaluation import spread
 from kerbline.schemas import NUMERIC_TEXT_COLUMNS, TICKETS, check_schema
-from kerbline.sources.deliveries import read_lines
+from kerbline.sources.deliveries import fixed_splits, read_lines
 from kerbline.sources.folders import output_folder, path_in, settle
 from kerbline.sources.sinks import (
     CSV_BYTES_PER_TICKET,
@@ -63,8 +62,8 @@ def ingest_tickets(
     check_schema(raw.schema, TICKETS)
     chosen = raw.where(F.col("data_year").isin(*years)) if years else raw
     path = path_in(output_folder(spark, out_dir), TYPED_TICKETS)
+    rows = typed(chosen.select(TICKETS.names))
     with files_of_target_size(spark, PARQUET_BYTES_PER_TICKET, file_mb):
-        rows = typed(spread(chosen.select(TICKETS.names)))
         return write_table(rows, path, partition_by=["data_year"], keep_other_partitions=True)
 
 
@@ -91,7 +90,7 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
     )
     texts = (f"nullif(get(fields, places[{index}]), '') AS {name}" for index, name in enumerate(TICKETS.names))
     records = (
-        lookup_join(spread(lines), layouts, ["file_name"])
+        lookup_join(lines, layouts, ["file_name"])
         .where("line_no != header_no AND line_text != ''")
         .withColumn("fields", csv_fields(F.col("line_text")))
         .selectExpr("*", *texts)
@@ -120,7 +119,8 @@ def ingest_ticket_files(
     is_bad = F.isnotnull("reason")
     evidence = {name: F.when(is_bad, F.col(name)) for name in ("line_no", "line_text")}
     outcome = F.when(is_bad, "rejected").otherwise("accepted")
-    with files_of_target_size(spark, CSV_BYTES_PER_TICKET if files else PARQUET_BYTES_PER_TICKET, file_mb):
+    line_bytes = CSV_BYTES_PER_TICKET if files else PARQUET_BYTES_PER_TICKET
+    with files_of_target_size(spark, line_bytes, file_mb), fixed_splits(spark):
         judged = parse_ticket_lines(lines).withColumns({**evidence, "outcome": outcome})
         stored = write_table(judged, path_in(out_dir, DELIVERED_TICKETS), partition_by=["outcome"])
 
@@ -146,9 +146,10 @@ def group_files_by_header(spark: SparkSession, data_dir: str, *, files: Sequence
 
 def ticket_line_outcomes(spark: SparkSession, data_dir: str, *, files: Sequence[str] = ()) -> DataFrame:
     """Count each file's lines by what ingest would do with them, to catch a bad delivery before loading it."""
-    judged = parse_ticket_lines(_ticket_lines(spark, data_dir, files))
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
-    return judged.groupBy("file_name", outcome).agg(F.count("*").alias("line_count"))
+    with fixed_splits(spark):
+        judged = parse_ticket_lines(_ticket_lines(spark, data_dir, files))
+        return settle(judged.groupBy("file_name", outcome).agg(F.count("*").alias("line_count")))
 
 
 def _ticket_lines(spark: SparkSession, data_dir: str, files: Sequence[str]) -> DataFrame:

@@ -5,9 +5,8 @@ from kerbline.schemas import NUMERIC_TEXT_COLUMNS, TICKETS
 
 _INTEGERS = {field.name: field.dataType.simpleString() for field in TICKETS if field.dataType.typeName() != "string"}
 
-_TYPED = ", ".join(
-    [f"{moment('issue_date')} AS issue_date", *(f"coalesce({number(name)}, 0) AS {name}" for name in NUMERIC_TEXT_COLUMNS)]
-)
+_NUMBERS = ", ".join(f"coalesce({number(name)}, 0) AS {name}" for name in NUMERIC_TEXT_COLUMNS)
+_TYPED = f"{moment('issue_date')} AS issue_date, {_NUMBERS}"
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
 _SPLIT_LINES = f"""(

@@ -81,7 +81,7 @@ def geocode_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_street_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct map lines that share their street name with another: those that need merging."""
     distinct = read_source(spark, data_dir, "street_segments").drop("segment_id").distinct()
-    lines = settle(distinct.select("street", "street_key", F.zeroifnull(F.array_size("vertices")).alias("vertex_count")))
+    lines = settle(distinct.selectExpr("street", "street_key", "zeroifnull(array_size(vertices)) AS vertex_count"))
     # Inside a struct, a missing name joins like any other.
     named = lines.withColumn("name", F.struct("street"))
     repeated = named.groupBy("name").agg(F.count("*").alias("name_rows")).where("name_rows > 1")

@@ -51,7 +51,8 @@ TICKETS_AND_STUDENTS = f"""
 
 ENRICHMENT_COVERAGE = " UNION ALL ".join(
     f"""
-    SELECT '{side}' AS side, tickets, joined_rows, matched_rows, tickets - (joined_rows - matched_rows) AS matched_tickets
+    SELECT '{side}' AS side, tickets, joined_rows, matched_rows,
+        tickets - (joined_rows - matched_rows) AS matched_tickets
     FROM (
         SELECT (SELECT count(*) FROM {BOROUGH_TICKETS}) AS tickets, count(*) AS joined_rows,
             count(*) FILTER (matched_{side}) AS matched_rows
@@ -68,7 +69,8 @@ STREET_CONTEXT = f"""
         {_rows_on_street(LOCATED_SCHOOLS)} AS school_rows,
         latitude, longitude
     FROM (
-        SELECT borough, street_code, count(*) AS tickets FROM {BOROUGH_TICKETS} WHERE street_code IS NOT NULL GROUP BY ALL
+        SELECT borough, street_code, count(*) AS tickets
+        FROM {BOROUGH_TICKETS} WHERE street_code IS NOT NULL GROUP BY ALL
     ) AS street
     LEFT JOIN ({STREET_LOCATIONS}) USING (borough, street_code)
 """

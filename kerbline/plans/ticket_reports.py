@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import token_at
+from kerbline.operators.evaluation import computed_once
 from kerbline.operators.ranking import commonest, largest_first, value_counts
 from kerbline.session import side_by_side
 from kerbline.sources.folders import output_folder
@@ -36,8 +37,8 @@ def ticket_overview_report(
     out_dir = output_folder(spark, out_dir)
 
     def run(report: str) -> DataFrame:
-        rows = _overview_rows(tickets, report, limit)
-        return store(rows.select(F.lit(report).alias("report"), "rank_no", "label", "tickets"), out_dir, f"overview_{report}")
+        rows = _overview_rows(tickets, report, limit).select(F.lit(report).alias("report"), "*")
+        return store(rows, out_dir, f"overview_{report}")
 
     return reduce(DataFrame.union, side_by_side(spark, run, dict.fromkeys(reports)))
 
@@ -65,8 +66,8 @@ def top_streets(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataF
 def top_cross_streets(spark: SparkSession, data_dir: str, *, street: str = "Broadway", limit: int = 10) -> DataFrame:
     """Rank the cross streets named on one street's tickets; ``20ft N/of W 42nd St`` counts for ``42nd``."""
     on_street = read_tickets(spark, data_dir).where(F.col("street_name") == street)
-    crossings = on_street.select(token_at(F.col("intersecting_street"), -2).alias("cross_street"))
-    return commonest(crossings.dropna(), "cross_street", "tickets", limit)
+    crossings = computed_once(on_street, {"cross_street": token_at(F.col("intersecting_street"), -2)})
+    return commonest(crossings.where(F.isnotnull("cross_street")), "cross_street", "tickets", limit)
 
 
 def tickets_by_clock_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def hourly_weather(spark: SparkSession, data_dir: str, zone: str | None = None)
     )
 
 
-def build_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, zone: str | None = None) -> DataFrame:
+def build_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, zone: str | None = None
+) -> DataFrame:
     """Stack the boroughs' hourly series into one table without the sparse measures, and store it."""
     return store(hourly_weather(spark, data_dir, zone), out_dir, HOURLY_WEATHER)
 

@@ -3,6 +3,7 @@
 import posixpath
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from kerbline.codes import BOROUGHS
 from kerbline.functions.csv_lines import name_key
 from kerbline.functions.parsing import moment, number
+from kerbline.session import session_settings
 
 # The titles that publishers give to columns which have another name here.
 PUBLISHED_TITLES = {
@@ -49,7 +51,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of any number of text files, as ``file_name``, ``line_no`` and ``line_text``.
 
     A file may be read by many tasks, so ``line_no`` is not a count. It tells the lines of a file apart, and
-    the file's first line has the lowest.
+    the file's first line has the lowest. Scans agree on it as long as they run within `fixed_splits`.
     """
     lines = spark.read.text(list(paths))
     position = F.monotonically_increasing_id()
@@ -61,6 +63,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block in which every scan of some files splits them alike, even if executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    return session_settings(spark, {setting: spark.conf.get(setting, str(spark.sparkContext.defaultParallelism))})
+
+
 def _read_delivery(spark: SparkSession, path: str, schema: T.StructType, in_file_names: Mapping[str, str]) -> DataFrame:
     delivered = spark.read.csv(path, header=True, escape='"')
     titles = [name_key(title) for title in delivered.columns]

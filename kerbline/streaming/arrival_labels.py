@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.grid_clusters import CELL, CORE_WEIGHT, KEPT_WEIGHT, hotspot_cells, with_nearest_hotspot
 from kerbline.operators.ranking import number_rows
-from kerbline.sources.folders import output_folder, settle
+from kerbline.sources.folders import settle
 from kerbline.sources.sinks import log_table
 from kerbline.streaming.clusters import (
     DECAY_PER_DAY,
@@ -26,8 +26,8 @@ from kerbline.streaming.clusters import (
     read_points,
     with_centre,
 )
-from kerbline.streaming.feed import CATCH_UP, Feed, run
-from kerbline.streaming.running_table import RunningTable, cached
+from kerbline.streaming.feed import CATCH_UP, Feed
+from kerbline.streaming.job import StreamJob, cached
 
 REFRESH_EVERY = 200_000
 
@@ -71,9 +71,10 @@ def stream_label_on_arrival(
     rests on. A null ``hotspot`` is noise. Labels are never revised. Each refresh adds a row to ``hotspot_counts``.
     """
     refreshes = Refreshes(every)
-    cells = RunningTable(output_folder(spark, out_dir), "label_on_arrival", "cells", f"refresh bigint, {SUMMARY_SCHEMA}")
-    labels = cells.sibling("labels", f"{POINT_SCHEMA}, arrival_no bigint, known_points bigint, hotspot string")
-    counts = cells.sibling("hotspot_counts", "known_points bigint, hotspots bigint")
+    job = StreamJob(spark, "label_on_arrival", out_dir, feed)
+    cells = job.table("cells", f"refresh bigint, {SUMMARY_SCHEMA}")
+    labels = job.table("labels", f"{POINT_SCHEMA}, arrival_no bigint, known_points bigint, hotspot string")
+    counts = job.table("hotspot_counts", "known_points bigint, hotspots bigint")
 
     def label_and_learn(stored: DataFrame | None, points: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's labels, and return the summaries by the first refresh that knows their points."""
@@ -93,7 +94,8 @@ def stream_label_on_arrival(
         known_points = refreshes.points_at(F.col("refresh")).alias("known_points")
         hotspots = settle(hotspot_cells(_cells_at_each_refresh(due, latest_day, decay), by=["refresh"]))
 
-        labelled = with_nearest_hotspot(numbered.withColumn("refresh", refreshes.done_by(arrival)), hotspots, ["refresh"])
+        arrived = numbered.withColumn("refresh", refreshes.done_by(arrival))
+        labelled = with_nearest_hotspot(arrived, hotspots, by=["refresh"])
         labels.append(labelled.select("*", known_points).drop("refresh"), batch_id)
         new = due.where(F.col("refresh") > last_refresh).select("refresh").distinct().join(hotspots, "refresh", "left")
         tally = new.groupBy(known_points).agg(F.count_distinct("hotspot").alias("hotspots"))
@@ -102,10 +104,10 @@ def stream_label_on_arrival(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as points:
-            cells.update(spark, batch_id, lambda stored: label_and_learn(stored, points, batch_id))
+            cells.update(batch_id, lambda stored: label_and_learn(stored, points, batch_id))
 
-    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
-    return labels.read(spark).drop("batch")
+    job.run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch))
+    return labels.read()
 
 
 def _cells_at_each_refresh(summaries: DataFrame, latest_day: date | None, decay: float) -> DataFrame:

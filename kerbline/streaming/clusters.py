@@ -11,18 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.operators.grid_clusters import CELL, CORE_WEIGHT, KEPT_WEIGHT, hotspot_cells, with_cell, with_nearest_hotspot
+from kerbline.operators.grid_clusters import (
+    CELL,
+    CORE_WEIGHT,
+    KEPT_WEIGHT,
+    hotspot_cells,
+    with_cell,
+    with_nearest_hotspot,
+)
 from kerbline.operators.ranking import last_rows
-from kerbline.sources.folders import output_folder
-from kerbline.streaming.feed import CATCH_UP, Feed, run
+from kerbline.streaming.feed import CATCH_UP, Feed
+from kerbline.streaming.job import StreamJob, cached
 from kerbline.streaming.messages import valid_messages
-from kerbline.streaming.running_table import RunningTable, cached
 
 DECAY_PER_DAY = 0.001
 LATEST_POINTS = 100_000
 
 FADING_SUMS = ("weight", "latitude_sum", "longitude_sum")
-SUMMARY_SCHEMA = "cell_lat int, cell_lon int, as_of date, points bigint, weight double, latitude_sum double, longitude_sum double"
+SUMMARY_SCHEMA = """
+    cell_lat int, cell_lon int, as_of date, points bigint, weight double, latitude_sum double, longitude_sum double
+"""
 POINT_SCHEMA = "message_id bigint, issue_date timestamp_ntz, latitude double, longitude double"
 
 log = logging.getLogger(__name__)
@@ -72,35 +80,47 @@ def current_cells(summaries: DataFrame, decay: float) -> DataFrame:
 
 
 def stream_micro_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, decay: float = DECAY_PER_DAY, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    decay: float = DECAY_PER_DAY,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Keep fading density summaries of where tickets are issued, and return the cells that matter."""
-    cells = RunningTable(output_folder(spark, out_dir), "micro_clusters", "cells", SUMMARY_SCHEMA)
+    job = StreamJob(spark, "micro_clusters", out_dir, feed)
+    cells = job.table("cells", SUMMARY_SCHEMA)
 
     def add_batch(points: DataFrame, batch_id: int) -> None:
-        cells.update(spark, batch_id, lambda stored: add_points(stored, points, decay))
+        cells.update(batch_id, lambda stored: add_points(stored, points, decay))
 
-    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
+    job.run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch))
     is_core = (F.col("weight") >= CORE_WEIGHT).alias("is_core")
-    return current_cells(cells.read(spark), decay).select(*CELL, "points", "weight", "latitude", "longitude", is_core)
+    return current_cells(cells.read(), decay).select(*CELL, "points", "weight", "latitude", "longitude", is_core)
 
 
 def stream_hotspots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, decay: float = DECAY_PER_DAY, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    decay: float = DECAY_PER_DAY,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Keep the cells of the current hotspots in a table, and report their number after every micro-batch."""
-    cells = RunningTable(output_folder(spark, out_dir), "hotspots", "cells", SUMMARY_SCHEMA)
-    hotspots = cells.sibling("hotspots", "cell_lat int, cell_lon int, weight double, hotspot string, hotspot_cells bigint")
+    job = StreamJob(spark, "hotspots", out_dir, feed)
+    cells = job.table("cells", SUMMARY_SCHEMA)
+    hotspots = job.table("hotspots", "cell_lat int, cell_lon int, weight double, hotspot string, hotspot_cells bigint")
 
     def add_batch(points: DataFrame, batch_id: int) -> None:
-        summaries = cells.update(spark, batch_id, lambda stored: add_points(stored, points, decay))
+        summaries = cells.update(batch_id, lambda stored: add_points(stored, points, decay))
         found = hotspot_cells(current_cells(summaries, decay)).select(*CELL, "weight", "hotspot", "hotspot_cells")
         seen = Observation()
-        hotspots.replace(found.observe(seen, F.expr("zeroifnull(sum(1 / hotspot_cells)) AS hotspots")))
-        log.info("%.0f hotspots after micro-batch %d", seen.get["hotspots"], batch_id)
+        hotspots.replace(found.observe(seen, F.expr("count_if(hotspot = cell_lat || ':' || cell_lon) AS hotspots")))
+        log.info("%d hotspots after micro-batch %d", seen.get["hotspots"], batch_id)
 
-    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
-    return hotspots.read(spark)
+    job.run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch))
+    return hotspots.read()
 
 
 def stream_assign_hotspots(
@@ -113,18 +133,19 @@ def stream_assign_hotspots(
     feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Keep the ``latest`` points by issue time, each labelled with its current hotspot, for the cluster map."""
-    cells = RunningTable(output_folder(spark, out_dir), "assign_hotspots", "cells", SUMMARY_SCHEMA)
-    recent = cells.sibling("latest_points", POINT_SCHEMA)
-    labelled = cells.sibling("labelled_points", f"{POINT_SCHEMA}, hotspot string")
+    job = StreamJob(spark, "assign_hotspots", out_dir, feed)
+    cells = job.table("cells", SUMMARY_SCHEMA)
+    recent = job.table("latest_points", POINT_SCHEMA)
+    labelled = job.table("labelled_points", f"{POINT_SCHEMA}, hotspot string")
 
     def most_recent(stored: DataFrame | None, points: DataFrame) -> DataFrame:
         return last_rows(points if stored is None else points.unionByName(stored), ["issue_date", "message_id"], latest)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.drop("sent_at")) as points:
-            summaries = cells.update(spark, batch_id, lambda stored: add_points(stored, points, decay))
-            kept = recent.update(spark, batch_id, lambda stored: most_recent(stored, points))
+            summaries = cells.update(batch_id, lambda stored: add_points(stored, points, decay))
+            kept = recent.update(batch_id, lambda stored: most_recent(stored, points))
         labelled.replace(with_nearest_hotspot(kept, hotspot_cells(current_cells(summaries, decay))))
 
-    run(spark, read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch), cells.out_dir, cells.job, feed)
-    return labelled.read(spark)
+    job.run(read_points(spark, data_dir, feed).writeStream.foreachBatch(add_batch))
+    return labelled.read()

@@ -2,7 +2,7 @@
 
 Every valid message counts at its issue time, however late it arrives. A micro-batch is added to a table of
 counts, of which only the years it touches are rewritten. The report is then refreshed from that table, whose
-size depends on the number of streets and days but not of messages; so a period is published once a later one has
+size depends on the number of streets and days but not of messages. So a period is published once a later one has
 begun, and corrected when late messages arrive.
 """
 
@@ -10,153 +10,187 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline.functions.calendar import PERIOD_KINDS
-from kerbline.sources.folders import output_folder
 from kerbline.streaming import statistics
-from kerbline.streaming.feed import CATCH_UP, Feed, run, start, wait_for
+from kerbline.streaming.feed import CATCH_UP, Feed
+from kerbline.streaming.job import StreamJob, cached, wait_for
 from kerbline.streaming.messages import valid_messages
 from kerbline.streaming.producer import log_share_sent, start_producer
 from kerbline.streaming.running_table import RunningTable
-from kerbline.streaming.statistics import COUNTS_SCHEMA, STATISTICS_SCHEMA, scope_key
+from kerbline.streaming.statistics import COUNTS_SCHEMA, PERIOD, STATISTICS_SCHEMA, scope_key
 
-_RANKED_STATISTICS = f"scope_kind string, scope_key string, rank_no int, total bigint, {STATISTICS_SCHEMA}"
+_SCOPE_SCHEMA = "scope_kind string, scope_key string"
+_REPORT_SCHEMA = f"{_SCOPE_SCHEMA}, rank_no int, total bigint, {STATISTICS_SCHEMA}"
 
+# Gets the counts after a micro-batch, and the first year that the batch touched; None if it was the first batch.
+Publisher = Callable[[DataFrame, int | None], None]
 
-def stream_period_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP) -> DataFrame:
+
+def stream_period_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+) -> DataFrame:
     """Keep the ticket counts per day, month and year for the city, each borough and each street."""
-    counts = _counts_table(output_folder(spark, out_dir), "period_counts")
-    wait_for(_start_counting(spark, data_dir, feed, counts, PERIOD_KINDS))
-    return statistics.with_closed(counts.read(spark)).select("scope_kind", scope_key(), *statistics.PERIOD, "tickets", "closed")
+    job = StreamJob(spark, "period_counts", out_dir, feed)
+    job.run(_counting(job, data_dir, PERIOD_KINDS))
+    counts = statistics.with_closed(_counts_table(job).read())
+    return counts.select("scope_kind", scope_key(), *PERIOD, "tickets", "closed")
 
 
-def stream_running_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP) -> DataFrame:
+def stream_running_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+) -> DataFrame:
     """Keep each scope's current total in a table, and return its total as of every day on which it had tickets."""
-    counts = _counts_table(output_folder(spark, out_dir), "running_totals")
-    totals = counts.sibling("totals", "scope_kind string, scope_key string, total bigint")
+    job = StreamJob(spark, "running_totals", out_dir, feed)
+    totals = job.table("totals", f"{_SCOPE_SCHEMA}, total bigint")
 
-    def publish(days: DataFrame) -> None:
-        totals.replace(statistics.scope_totals(days).select("scope_kind", scope_key(), "total"))
+    def publish(counts: DataFrame, _first_touched: int | None) -> None:
+        years = counts.where("period_kind = 'year'")
+        totals.replace(statistics.scope_totals(years).select("scope_kind", scope_key(), "total"))
 
-    wait_for(_start_counting(spark, data_dir, feed, counts, ["day"], publish))
-    history = statistics.with_running_total(counts.read(spark))
+    job.run(_counting(job, data_dir, ["day", "year"], publish))
+    history = statistics.with_running_total(_counts_table(job).read().where("period_kind = 'day'"))
     return history.select("scope_kind", scope_key(), F.col("period_start").alias("as_of_date"), "total")
 
 
-def stream_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP) -> DataFrame:
+def stream_monthly_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+) -> DataFrame:
     """Report each closed month's statistics of daily counts for the city, the boroughs and the top ten streets."""
-    query, report = _start_monthly_report(spark, data_dir, output_folder(spark, out_dir), feed)
-    wait_for(query)
-    return report.read(spark)
+    job = StreamJob(spark, "monthly_report", out_dir, feed)
+    job.run(_reporting_monthly(job, data_dir))
+    return _monthly_report_table(job).read().drop("year")
 
 
-def stream_yearly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP) -> DataFrame:
+def stream_yearly_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+) -> DataFrame:
     """Report each closed year's statistics of monthly counts for the city, the boroughs and the top ten streets."""
-    counts = _counts_table(output_folder(spark, out_dir), "yearly_report")
-    report = counts.sibling("report", f"report_year int, {_RANKED_STATISTICS}")
+    job = StreamJob(spark, "yearly_report", out_dir, feed)
+    report = job.table("report", f"report_year int, {_REPORT_SCHEMA}")
 
-    def publish(months: DataFrame) -> None:
+    def publish(months: DataFrame, _first_touched: int | None) -> None:
         rows = statistics.period_report(months, "year")
         report.replace(rows.select(F.year("period_start").alias("report_year"), "*").drop("period_start"))
 
-    wait_for(_start_counting(spark, data_dir, feed, counts, ["month"], publish))
-    return report.read(spark)
+    job.run(_counting(job, data_dir, ["month"], publish))
+    return report.read()
 
 
-def stream_overall_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP) -> DataFrame:
+def stream_overall_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+) -> DataFrame:
     """Keep statistics of the daily, monthly and yearly counts since the stream began, for the leading scopes."""
-    counts = _counts_table(output_folder(spark, out_dir), "overall_report")
-    report = counts.sibling("report", f"scope_kind string, scope_key string, period_kind string, total bigint, {STATISTICS_SCHEMA}")
+    job = StreamJob(spark, "overall_report", out_dir, feed)
+    report = job.table("report", f"{_SCOPE_SCHEMA}, period_kind string, total bigint, {STATISTICS_SCHEMA}")
 
-    def publish(periods: DataFrame) -> None:
-        report.replace(statistics.overall_report(periods))
+    def publish(counts: DataFrame, _first_touched: int | None) -> None:
+        report.replace(statistics.overall_report(counts))
 
-    wait_for(_start_counting(spark, data_dir, feed, counts, PERIOD_KINDS, publish))
-    return report.read(spark)
+    job.run(_counting(job, data_dir, PERIOD_KINDS, publish))
+    return report.read()
 
 
-def stream_top_streets(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP) -> DataFrame:
+def stream_top_streets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+) -> DataFrame:
     """Keep a live ranking of the boroughs and the ten streets with the most tickets so far.
 
     One number per street does not grow with time, so this state lives in Spark's own streaming aggregation.
     """
-    schema = "scope_kind string, rank_no int, scope_key string, total bigint"
-    ranking = RunningTable(output_folder(spark, out_dir), "top_streets", "ranking", schema)
+    job = StreamJob(spark, "top_streets", out_dir, feed)
+    ranking = job.table("ranking", "scope_kind string, rank_no int, scope_key string, total bigint")
 
     def publish(streets: DataFrame, _batch_id: int) -> None:
         totals = statistics.scope_totals(statistics.to_scopes(streets).where("scope_kind != 'all'"))
         ranking.replace(statistics.leading_scopes(totals).select("scope_kind", "rank_no", scope_key(), "total"))
 
-    streets = _counted_fields(spark, data_dir, feed).groupBy("borough", "street_code").agg(F.count("*").alias("tickets"))
-    run(spark, streets.writeStream.outputMode("complete").foreachBatch(publish), ranking.out_dir, ranking.job, feed)
-    return ranking.read(spark)
+    streets = _tickets(job, data_dir).groupBy("borough", "street_code").agg(F.count("*").alias("tickets"))
+    job.run(streets.writeStream.outputMode("complete").foreachBatch(publish))
+    return ranking.read()
 
 
 def stream_files_to_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, locations_csv: str | None = None, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    locations_csv: str | None = None,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Run producer and consumer together, from arriving ticket files through JSON messages to the monthly report.
 
     The two share nothing but the topic, and each resumes from its own checkpoint.
     """
-    out_dir = output_folder(spark, out_dir)
-    producer = start_producer(spark, data_dir, out_dir, feed, locations_csv)
+    job = StreamJob(spark, "monthly_report", out_dir, feed)
+    producer = start_producer(spark, data_dir, job.out_dir, feed, locations_csv)
     try:
         if not feed.interval:
             # A consumer that only catches up reads no further than what was published when it started.
             producer.awaitTermination()
-        consumer, report = _start_monthly_report(spark, out_dir, out_dir, feed)
-        wait_for(producer, consumer, on_metrics=log_share_sent)
+        wait_for(producer, job.start(_reporting_monthly(job, job.out_dir)), on_metrics=log_share_sent)
     finally:
         producer.stop()
-    return report.read(spark)
+    return _monthly_report_table(job).read().drop("year")
 
 
-def _counts_table(out_dir: str, job: str) -> RunningTable:
-    return RunningTable(out_dir, job, "counts", f"{COUNTS_SCHEMA}, year int", partition_by=("year",))
+def _tickets(job: StreamJob, data_dir: str) -> DataFrame:
+    messages = valid_messages(job.spark, data_dir, job.feed, ["violation_county", "street_code"])
+    return messages.select("issue_date", "borough", "street_code")
 
 
-def _counted_fields(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return valid_messages(spark, data_dir, feed, ["violation_county", "street_code"]).select("issue_date", "borough", "street_code")
+def _counts_table(job: StreamJob) -> RunningTable:
+    return job.table("counts", f"{COUNTS_SCHEMA}, year int", partition_by=["period_kind", "year"])
 
 
-def _start_monthly_report(spark: SparkSession, data_dir: str, out_dir: str, feed: Feed) -> tuple[StreamingQuery, RunningTable]:
-    counts = _counts_table(out_dir, "monthly_report")
-    report = counts.sibling("report", f"month_start date, {_RANKED_STATISTICS}")
+def _monthly_report_table(job: StreamJob) -> RunningTable:
+    return job.table("report", f"month_start date, {_REPORT_SCHEMA}, year int", partition_by=["year"])
 
-    def publish(days: DataFrame) -> None:
-        report.replace(statistics.period_report(days, "month").withColumnRenamed("period_start", "month_start"))
 
-    return _start_counting(spark, data_dir, feed, counts, ["day"], publish), report
+def _counting(
+    job: StreamJob, data_dir: str, kinds: Sequence[str], publish: Publisher | None = None
+) -> DataStreamWriter:
+    """A query that adds the messages to the counts of some kinds of period, and publishes after each micro-batch."""
+    table = _counts_table(job)
 
-
-def _start_counting(
-    spark: SparkSession,
-    data_dir: str,
-    feed: Feed,
-    counts: RunningTable,
-    kinds: Sequence[str],
-    publish: Callable[[DataFrame], None] | None = None,
-) -> StreamingQuery:
-    """Start adding the messages to the counts of some kinds of period, calling ``publish`` after each micro-batch."""
-
-    def add_batch(messages: DataFrame, batch_id: int) -> None:
-        new = statistics.period_counts(messages, kinds)
-        try:
-            updated = counts.update(spark, batch_id, lambda stored: _touched_years(stored, new))
-        finally:
-            new.unpersist()
+    def add_batch(tickets: DataFrame, batch_id: int) -> None:
+        new = statistics.period_counts(tickets, kinds).withColumn("year", F.year("period_start"))
+        if batch_id == 0:
+            counts, first_touched = table.replace(new), None
+        else:
+            with cached(new):
+                years = new.agg(F.collect_set("year")).first()[0]
+                if not years:
+                    return
+                counts, first_touched = table.update(batch_id, lambda stored: _added(stored, new, years)), min(years)
         if publish:
-            publish(updated)
+            publish(counts, first_touched)
+
+    return _tickets(job, data_dir).writeStream.foreachBatch(add_batch)
+
+
+def _added(stored: DataFrame, new: DataFrame, years: list[int]) -> DataFrame:
+    both = stored.where(F.col("year").isin(years)).unionByName(new)
+    return both.groupBy(*statistics.SCOPE, *PERIOD, "year").agg(F.sum("tickets").alias("tickets"))
+
+
+def _reporting_monthly(job: StreamJob, data_dir: str) -> DataStreamWriter:
+    report = _monthly_report_table(job)
 
-    return start(spark, _counted_fields(spark, data_dir, feed).writeStream.foreachBatch(add_batch), counts.out_dir, counts.job, feed)
+    def months(counts: DataFrame) -> DataFrame:
+        rows = statistics.period_report(counts, "month").withColumnRenamed("period_start", "month_start")
+        return rows.withColumn("year", F.year("month_start"))
 
+    def publish(counts: DataFrame, first_touched: int | None) -> None:
+        days, years = counts.where("period_kind = 'day'"), counts.where("period_kind = 'year'")
+        if first_touched is None:
+            report.replace(months(days))
+            return
+        # The batch may have closed the last month of the year before. Of still earlier years, totals are enough.
+        year = F.col("year")
+        since = years.where(year < first_touched).agg(F.max(year)).first()[0] or first_touched
+        needed = years.where(year < since).union(days.where(year >= since))
+        report.replace_partitions(months(needed).where(year >= since))
 
-def _touched_years(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-    """All counts of the years that have new ones, with the new ones added."""
-    year = F.year("period_start")
-    if stored is not None:
-        years = new.persist().agg(F.collect_set(year)).first()[0]
-        new = statistics.added_up(stored.where(F.col("year").isin(years)).drop("year").unionByName(new))
-    return new.withColumn("year", year).sortWithinPartitions("year", "scope_kind", "period_kind")
+    return _counting(job, data_dir, ["day", "year"], publish)

@@ -5,6 +5,7 @@ from kerbline.streaming.messages_sql import DECODED_MESSAGES
 from kerbline.streaming.producer_sql import SENT_TICKETS
 
 _VALID_MESSAGES = f"SELECT issue_date, borough, street_code FROM ({DECODED_MESSAGES}) WHERE status = 'ok'"
+_SENT_MESSAGES = f"SELECT issue_time AS issue_date, borough, street_code FROM {SENT_TICKETS}"
 
 _RANK_ORDER = "ORDER BY total DESC, borough, street_code"
 _STATISTICS = """
@@ -72,9 +73,7 @@ def _report(kind: str, part: str, label: str, messages: str = _VALID_MESSAGES) -
 
 MONTHLY_REPORT = _report("month", "day", "reported AS month_start")
 YEARLY_REPORT = _report("year", "month", "CAST(year(reported) AS INT) AS report_year")
-MONTHLY_REPORT_OF_SENT_TICKETS = _report(
-    "month", "day", "reported AS month_start", f"SELECT issue_time AS issue_date, borough, street_code FROM {SENT_TICKETS}"
-)
+MONTHLY_REPORT_OF_SENT_TICKETS = _report("month", "day", "reported AS month_start", _SENT_MESSAGES)
 
 OVERALL_REPORT = f"""
     {_with_counts()}

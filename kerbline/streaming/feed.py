@@ -1,21 +1,19 @@
-"""Where a stream's input comes from, how it is paced, and how its query is run."""
+"""Where a stream's input comes from, and the topic between producer and consumers."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from kerbline.schemas import SOURCE_SCHEMAS
-from kerbline.session import COMPILABLE_METHODS, session_settings
 from kerbline.sources.folders import find, is_folder, path_in
 from kerbline.sources.tables import parquet_path, read_source
 
 MESSAGES = "ticket_messages"
 
 _MAX_KAFKA_PARTITIONS = 2**16
-_PROGRESS_POLL_SECONDS = 5
+_BYTES_PER_MESSAGE = 1200
 
 
 @dataclass(frozen=True)
@@ -23,7 +21,7 @@ class Feed:
     """How a streaming job takes its input.
 
     By default it works through what has arrived and stops. With an ``interval`` such as ``1 minute`` it keeps
-    running. A micro-batch takes ``batch_files`` files if that is set, and else files of up to ``batch_bytes``.
+    running. A micro-batch takes ``batch_files`` files if that is set, and else about ``batch_bytes`` at most.
     Messages go through the Kafka ``topic`` if ``kafka_servers`` is set, and else through a folder.
     """
 
@@ -54,7 +52,8 @@ def read_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The topic as a stream of ``message_id``, ``sent_at`` and ``payload``."""
     if not feed.kafka_servers:
         return read_source_stream(spark, data_dir, MESSAGES, feed)
-    return from_kafka_records(spark.readStream.format("kafka").options(**_subscription(feed)).load())
+    reader = spark.readStream.format("kafka").options(**_subscription(feed))
+    return from_kafka_records(reader.option("maxOffsetsPerTrigger", feed.batch_bytes // _BYTES_PER_MESSAGE).load())
 
 
 def published_messages(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -73,50 +72,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def message_writer(messages: DataFrame, out_dir: str, feed: Feed) -> DataStreamWriter:
+def message_writer(messages: DataFrame, folder: str, feed: Feed) -> DataStreamWriter:
     """A writer to the topic. The folder takes each message exactly once; Kafka may get a key again after a crash."""
     if not feed.kafka_servers:
-        return messages.writeStream.format("parquet").option("path", parquet_path(out_dir, MESSAGES))
-    records = messages.selectExpr("message_key AS key", "payload AS value")
-    return records.writeStream.format("kafka").options(**{"kafka.bootstrap.servers": feed.kafka_servers, "topic": feed.topic})
-
-
-def checkpoint_folder(out_dir: str, job: str) -> str:
-    """Where a job keeps its progress and state."""
-    return path_in(out_dir, "checkpoints", job)
-
-
-def start(spark: SparkSession, writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> StreamingQuery:
-    """Start a query, from where the job last stopped if it has run in this folder before."""
-    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    with session_settings(spark, COMPILABLE_METHODS):
-        return writer.option("checkpointLocation", checkpoint_folder(out_dir, job)).trigger(**trigger).start()
-
-
-def wait_for(*queries: StreamingQuery, on_metrics: Callable[[Mapping[str, Row]], None] | None = None) -> None:
-    """Wait until the queries end, passing on the observed metrics of each micro-batch.
-
-    If one of them fails or the wait is interrupted, all are stopped.
-    """
-    reported = dict.fromkeys(queries, -1)
-    try:
-        while reported:
-            for query in list(reported):
-                ended = query.awaitTermination(_PROGRESS_POLL_SECONDS)
-                for progress in query.recentProgress if on_metrics else ():
-                    if progress.batchId > reported[query] and progress.observedMetrics:
-                        reported[query] = progress.batchId
-                        on_metrics(progress.observedMetrics)
-                if ended:
-                    del reported[query]
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> None:
-    """`start` a query and `wait_for` it."""
-    wait_for(start(spark, writer, out_dir, job, feed))
+        return messages.writeStream.format("parquet").option("path", parquet_path(folder, MESSAGES))
+    writer = messages.selectExpr("message_key AS key", "payload AS value").writeStream.format("kafka")
+    return writer.option("kafka.bootstrap.servers", feed.kafka_servers).option("topic", feed.topic)
 
 
 def _subscription(feed: Feed) -> dict[str, str]:

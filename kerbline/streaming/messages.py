@@ -9,8 +9,8 @@ from kerbline.functions.boroughs import borough_from
 from kerbline.functions.parsing import decimal_number, nonzero, number, plain_moment
 from kerbline.operators.evaluation import computed_once
 from kerbline.schemas import MESSAGE_FIELDS
-from kerbline.sources.folders import output_folder, path_in
-from kerbline.streaming.feed import CATCH_UP, Feed, read_messages, run
+from kerbline.streaming.feed import CATCH_UP, Feed, read_messages
+from kerbline.streaming.job import StreamJob
 
 DECODED_MESSAGES = "decoded_messages"
 
@@ -58,12 +58,12 @@ def stream_decode_messages(
     The table is divided by ``status``: the records lie under ``ok``, and the invalid messages with their payload
     under the reason. One sink commits both, so every message is stored exactly once.
     """
-    out_dir = output_folder(spark, out_dir)
-    path = path_in(out_dir, DECODED_MESSAGES)
-    records = decode(read_messages(spark, data_dir, feed)).withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
-    run(spark, records.writeStream.format("parquet").partitionBy("status").option("path", path), out_dir, DECODED_MESSAGES, feed)
+    job = StreamJob(spark, DECODED_MESSAGES, out_dir, feed)
+    decoded = decode(read_messages(spark, data_dir, feed))
+    records = decoded.withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
+    job.run(records.writeStream.format("parquet").partitionBy("status").option("path", job.folder))
     shown = "summons_number issue_date borough street_code latitude longitude violation_code plate_id street_name"
-    return spark.read.schema(records.schema).parquet(path).select("message_id", "status", *shown.split())
+    return spark.read.schema(records.schema).parquet(job.folder).select("message_id", "status", *shown.split())
 
 
 def _with_field_texts(messages: DataFrame, fields: list[str]) -> DataFrame:

@@ -9,7 +9,8 @@ def _field(name: str) -> str:
 
 DECODED_MESSAGES = rf"""
     WITH parsed AS (
-        SELECT message_id, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{{') THEN payload END AS record
+        SELECT message_id,
+            CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{{') THEN payload END AS record
         FROM ticket_messages
     ),
     typed AS MATERIALIZED (

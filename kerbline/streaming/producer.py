@@ -7,34 +7,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions import tickets as ticket
 from kerbline.functions.boroughs import borough_as
 from kerbline.operators.sampling import fingerprint
 from kerbline.plans.locations import read_street_positions, street_centres, with_position
 from kerbline.schemas import TICKETS
-from kerbline.session import session_settings
-from kerbline.sources.folders import output_folder, path_in, settle
-from kerbline.streaming.feed import (
-    CATCH_UP,
-    Feed,
-    message_writer,
-    published_messages,
-    read_source_stream,
-    run,
-    start,
-    wait_for,
-)
+from kerbline.sources.folders import output_folder, settle
+from kerbline.streaming.feed import CATCH_UP, Feed, message_writer, published_messages, read_source_stream
+from kerbline.streaming.job import StreamJob, wait_for
 from kerbline.streaming.messages import payload
-from kerbline.streaming.running_table import RunningTable
 
 # Issue dates outside these years are typing mistakes.
 FIRST_YEAR, LAST_YEAR = 2013, 2024
 
-# One fingerprint for every ticket ever seen is more than a heap holds. These apply unless the session says otherwise.
+# One fingerprint for every ticket ever seen is more than a heap holds.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -100,12 +92,14 @@ def ticket_messages(tickets: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def start_producer(spark: SparkSession, data_dir: str, out_dir: str, feed: Feed, locations_csv: str | None) -> StreamingQuery:
+def start_producer(
+    spark: SparkSession, data_dir: str, out_dir: str, feed: Feed, locations_csv: str | None = None
+) -> StreamingQuery:
     """Start publishing the tickets of the data folder."""
     tickets = read_source_stream(spark, data_dir, "tickets", feed).observe("read", F.count("*").alias("rows"))
     messages = ticket_messages(tickets, _positions(spark, data_dir, locations_csv))
     writer = message_writer(messages.observe("sent", F.count("*").alias("rows")), out_dir, feed)
-    return _start_with_state_on_disk(spark, writer, out_dir, "publish_tickets", feed)
+    return StreamJob(spark, "publish_tickets", out_dir, feed).start(writer, STATE_ON_DISK)
 
 
 def log_share_sent(metrics: Mapping[str, Row]) -> None:
@@ -115,7 +109,12 @@ def log_share_sent(metrics: Mapping[str, Row]) -> None:
 
 
 def stream_publish_tickets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, locations_csv: str | None = None, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    locations_csv: str | None = None,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Read ticket files as they arrive, and publish each distinct, located ticket as a JSON message.
 
@@ -131,31 +130,31 @@ def stream_deduplicate_tickets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Append each arriving ticket row to the table ``distinct_tickets``, unless an equal row came before."""
-    out_dir = output_folder(spark, out_dir)
-    path = path_in(out_dir, "distinct_tickets")
+    job = StreamJob(spark, "distinct_tickets", out_dir, feed)
     distinct = first_arrivals(read_source_stream(spark, data_dir, "tickets", feed)).drop("fingerprint")
-    writer = distinct.writeStream.format("parquet").option("path", path)
-    wait_for(_start_with_state_on_disk(spark, writer, out_dir, "distinct_tickets", feed))
-    return spark.read.schema(TICKETS).parquet(path)
+    job.run(distinct.writeStream.format("parquet").option("path", job.folder), STATE_ON_DISK)
+    return spark.read.schema(TICKETS).parquet(job.folder)
 
 
 def stream_intake_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, locations_csv: str | None = None, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    locations_csv: str | None = None,
+    feed: Feed = CATCH_UP,
 ) -> DataFrame:
     """Account for every arriving ticket row, copies included: fit to be sent, or dropped and why."""
-    table = RunningTable(output_folder(spark, out_dir), "intake_counts", "outcomes", "outcome string, row_count bigint")
-    tickets = with_outcome(read_source_stream(spark, data_dir, "tickets", feed), _positions(spark, data_dir, locations_csv))
-    counts = tickets.groupBy("outcome").agg(F.count("*").alias("row_count"))
-    run(spark, counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)), table.out_dir, table.job, feed)
-    stored = table.read(spark)
+    job = StreamJob(spark, "intake_counts", out_dir, feed)
+    outcomes = job.table("outcomes", "outcome string, row_count bigint")
+    tickets = read_source_stream(spark, data_dir, "tickets", feed)
+    judged = with_outcome(tickets, _positions(spark, data_dir, locations_csv))
+    counts = judged.groupBy("outcome").agg(F.count("*").alias("row_count"))
+    job.run(counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: outcomes.replace(rows)))
+    stored = outcomes.read()
     return stored.withColumn("percent_of_rows", 100 * F.col("row_count") / stored.agg(F.sum("row_count")).scalar())
 
 
 def _positions(spark: SparkSession, data_dir: str, locations_csv: str | None) -> DataFrame:
     """The streets' positions, worked out once and not again for every micro-batch."""
     return settle(read_street_positions(spark, locations_csv) if locations_csv else street_centres(spark, data_dir))
-
-
-def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter, out_dir: str, job: str, feed: Feed) -> StreamingQuery:
-    with session_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}):
-        return start(spark, writer, out_dir, job, feed)

@@ -1,7 +1,6 @@
-"""A plain Parquet table that every micro-batch updates exactly once."""
+"""A plain Parquet table that every micro-batch changes exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,67 +8,53 @@ from pyspark.sql import functions as F
 
 from kerbline.sources.folders import is_complete, is_folder, path_in
 from kerbline.sources.sinks import write_table
-from kerbline.streaming.feed import checkpoint_folder
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used more than once, so that its messages are parsed only once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """The table ``name`` that the streaming job ``job`` keeps up to date in its folder inside ``out_dir``.
+    """A table that a streaming job keeps up to date, in ways that are all safe to repeat after a crash.
 
     Messages may be months late, so no watermark could ever release their periods from a state store. A table
     keeps old periods at no cost, and a micro-batch rewrites only the partitions that it touches.
     """
 
-    out_dir: str
-    job: str
-    name: str
+    spark: SparkSession
+    path: str
+    staging: str
     schema: str
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def path(self) -> str:
-        """Where the table lies."""
-        return path_in(self.out_dir, self.job, self.name)
+    partition_by: Sequence[str] = ()
 
-    def sibling(self, name: str, schema: str) -> "RunningTable":
-        """Another table of the same job."""
-        return RunningTable(self.out_dir, self.job, name, schema)
-
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table as it stands, which is empty before the first micro-batch."""
-        if not is_folder(spark, self.path):
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).parquet(self.path)
+        if not is_folder(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Refresh a table that is derived from others, which is safe to repeat."""
-        return write_table(rows, self.path)
+        """Replace the whole table, and return it."""
+        return write_table(rows, self.path, partition_by=self.partition_by)
+
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that the rows fall in, and return the table."""
+        return write_table(rows, self.path, partition_by=self.partition_by, keep_other_partitions=True)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a micro-batch's rows in a folder of their own, which a repeat of the batch overwrites."""
         return write_table(rows, path_in(self.path, f"batch={batch_id}"))
 
-    def update(self, spark: SparkSession, batch_id: int, revise: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Apply a micro-batch and return the table.
+    def update(self, batch_id: int, revise: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Apply a change that depends on the table's own rows, and return the table.
 
         ``revise`` gets the table as it was before the batch, or None for the first batch, and returns the whole
-        new content of the partitions that change. That is staged in the checkpoint folder before the table is
+        new content of the partitions that change. That is staged beside the checkpoint before the table is
         touched, so a batch that is run again after a crash copies it once more instead of being added twice.
         """
         if batch_id == 0:
-            return write_table(revise(None), self.path, partition_by=self.partition_by)
-
-        staging = path_in(checkpoint_folder(self.out_dir, self.job), f"staged_{self.name}")
-        if not (is_complete(spark, staging) and is_folder(spark, path_in(staging, f"batch={batch_id}"))):
-            write_table(revise(self.read(spark)).withColumn("batch", F.lit(batch_id)), staging, partition_by=["batch"])
-        staged = spark.read.schema(self.schema).parquet(staging).drop("batch")
-        return write_table(staged, self.path, partition_by=self.partition_by, keep_other_partitions=True)
+            return self.replace(revise(None))
+        if not self._is_staged(batch_id):
+            write_table(revise(self.read()).withColumn("batch", F.lit(batch_id)), self.staging, partition_by=["batch"])
+        return self.replace_partitions(self.spark.read.schema(self.schema).parquet(self.staging).drop("batch"))
+
+    def _is_staged(self, batch_id: int) -> bool:
+        batch_folder = path_in(self.staging, f"batch={batch_id}")
+        return is_complete(self.spark, self.staging) and is_folder(self.spark, batch_folder)

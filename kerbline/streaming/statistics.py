@@ -16,8 +16,21 @@ SCOPE = ["scope_kind", "borough", "street_code"]
 PERIOD = ["period_kind", "period_start"]
 TOP_STREETS = 10
 
-COUNTS_SCHEMA = "scope_kind string, borough string, street_code bigint, period_kind string, period_start date, tickets bigint"
-STATISTICS_SCHEMA = "periods bigint, tickets bigint, mean_count double, std_count double, min_count bigint, max_count bigint"
+COUNTS_SCHEMA = """
+    scope_kind string, borough string, street_code bigint, period_kind string, period_start date, tickets bigint
+"""
+STATISTICS_SCHEMA = """
+    periods bigint, tickets bigint, mean_count double, std_count double, min_count bigint, max_count bigint
+"""
+
+# What is kept of the counts that are not 0. Squares are decimals, as they soon outgrow a bigint.
+_MOMENTS = {
+    "tickets": "zeroifnull(sum({0}))",
+    "_squares": "sum(CAST({0} AS decimal(18, 0)) * CAST({0} AS decimal(18, 0)))",
+    "_nonzero": "count({0})",
+    "_least": "min({0})",
+    "_most": "max({0})",
+}
 
 
 def scope_key() -> Column:
@@ -38,20 +51,16 @@ def period_counts(tickets: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """The number of ``tickets`` in each scope and each period of the given kinds, by ``issue_date``."""
     days = tickets.groupBy("borough", "street_code", F.col("issue_date").cast("date").alias("day")).count()
     starts = F.create_map(*(part for kind in kinds for part in (F.lit(kind), period_start(F.col("day"), kind))))
-    periods = to_scopes(days).select(*SCOPE, F.explode(starts).alias(*PERIOD), F.col("count").alias("tickets"))
-    return added_up(periods)
-
-
-def added_up(counts: DataFrame) -> DataFrame:
-    """Counts with one row for each scope and period."""
-    return counts.groupBy(*SCOPE, *PERIOD).agg(F.sum("tickets").alias("tickets"))
+    periods = to_scopes(days).select(*SCOPE, F.explode(starts).alias(*PERIOD), "count")
+    return periods.groupBy(*SCOPE, *PERIOD).agg(F.sum("count").alias("tickets"))
 
 
 def with_closed(counts: DataFrame) -> DataFrame:
     """Add whether each row's period is ``closed``."""
     latest = _observed(counts).groupBy("period_kind").agg(F.max("period_start").alias("_latest"))
     # There are three kinds of period, and so at most three rows to broadcast.
-    return counts.join(F.broadcast(latest), "period_kind").selectExpr(*counts.columns, "period_start < _latest AS closed")
+    joined = counts.join(F.broadcast(latest), "period_kind")
+    return joined.selectExpr(*counts.columns, "period_start < _latest AS closed")
 
 
 def with_running_total(counts: DataFrame) -> DataFrame:
@@ -109,15 +118,6 @@ def overall_report(counts: DataFrame) -> DataFrame:
     return closed.select(*keys, *_statistics())
 
 
-_MOMENTS = {
-    "tickets": "zeroifnull(sum({0}))",
-    "_squares": "sum(CAST({0} AS decimal(18, 0)) * CAST({0} AS decimal(18, 0)))",
-    "_nonzero": "count({0})",
-    "_least": "min({0})",
-    "_most": "max({0})",
-}
-
-
 def _observed(counts: DataFrame) -> DataFrame:
     return counts.where("scope_kind = 'all'")
 

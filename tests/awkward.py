@@ -34,6 +34,7 @@ STREET_NAMES = [
     *["5th Ave", "Avenue, Park", "parks avenue", "Fredric Douglass Blvd", "Fredric Douglas Blvd", "Cañada Rd"],
     *["Fredric Douglasss Blvd", "Fredric Douglaxs Blvd", "Oak Pk", "Elm Plygn", '"A", b ' * 500, "--", "", None],
 ]
+EVENT_PLACES = ["MAIN ST BETWEEN A: and B", "Main St  between A", "Oak Park: Field-1", "Oak Park :"]
 DICTIONARY = [
     *[("BROADWAY", 100), ("MAIN STREET", 100), ("MAIN   STREET", 200), ("WEST   42 STREET", 7), ("5 AVENUE", 200)],
     *[("ST ORLA PLACE", 300), ("PARK AVENUE", 300), ("AVENUE PARK", 300), ("FREDRIC DOUGLASS BOULEVARD", 7)],
@@ -105,7 +106,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         start_date_time=MOMENTS,
         event_type=["Fair", "Parade", "fair", "", None],
         event_borough=BOROUGH_NAMES,
-        event_location=[*STREET_NAMES, "MAIN ST BETWEEN A: and B", "Main St  between A", "Oak Park: Field-1", "Oak Park :"],
+        event_location=STREET_NAMES + EVENT_PLACES,
         police_precinct=["9, 10,", "9,10,", " 9 ", " ", None],
     )
     return {
@@ -168,7 +169,7 @@ def _street_segments() -> list[dict]:
         segment("100200", (990000.0, 219000.0), (math.nan, 1.0), north, (992000.0, 221000.0), street=None),
         segment("100300", corner, corner, street=""),
         segment("100007", corner, street=None),
-        segment("300100", (1000000.0, 180000.0), (1000100.0, 180100.0), (None, 5.0), (math.inf, 1.0), street=' a, "b"\n'),
+        segment("300100", (1e6, 180000.0), (1e6 + 100, 180100.0), (None, 5.0), (math.inf, 1.0), street=' a, "b"\n'),
         segment("300007", (0.0, 0.0), (-0.0, 9.0)),
         segment("300007", (0.0, 9.0), (-0.0, 0.0)),
         segment("300200"),
@@ -204,11 +205,12 @@ def _weather(draw: random.Random) -> list[dict]:
 
 def _ticket_lines(draw: random.Random, tickets: list[dict]) -> list[dict]:
     shuffled = draw.sample(TICKETS.names, 30)
+    few = ["plate_id", "street_name", "house_number", "data_year"]
     layouts = {
         "plain.csv": (TICKETS.names, TICKETS.names, csv.QUOTE_MINIMAL),
         "quoted.csv": (TICKETS.names, TICKETS.names, csv.QUOTE_ALL),
         "titled.csv": (shuffled, [name.replace("_", " ").title() for name in shuffled], csv.QUOTE_MINIMAL),
-        "twice.csv": (["plate_id", "street_name", "house_number", "data_year"], ["PlateID", "plate_id", "", "DataYear"], 0),
+        "twice.csv": (few, ["PlateID", "plate_id", "", "DataYear"], csv.QUOTE_MINIMAL),
     }
     files = {}
     for file_name, (columns, titles, quoting) in layouts.items():

@@ -59,7 +59,7 @@ def test_early_refreshes_double_up_to_the_regular_interval():
 @pytest.mark.parametrize("cuts", [(0, 900), (0, 0, 20, 400, 450, 900)])
 def test_labels_and_log_do_not_depend_on_the_micro_batches(spark, data_dir, out_dir, cuts):
     points = moving_crowds()
-    sent = [message(number, str(day), latitude=north, longitude=east) for number, (day, north, east) in enumerate(points)]
+    sent = [message(no, str(day), latitude=north, longitude=east) for no, (day, north, east) in enumerate(points)]
     for start, end in zip(cuts, cuts[1:], strict=False):
         deliver(data_dir, "ticket_messages", [message(-1, "2020-01-01", latitude="nan"), *reversed(sent[start:end])])
         labelled = stream_label_on_arrival(spark, data_dir, out_dir, every=EVERY, decay=DECAY)

@@ -22,7 +22,7 @@ def test_a_job_that_stores_tables_needs_an_output_folder():
 
 
 def test_options_reach_the_job(spark, awkward_dir, out_dir, capsys):
-    main(["ticket_overview_report", "--data", awkward_dir, "--out", out_dir, "--reports", "make", "total", "--limit", "2"])
+    main(f"ticket_overview_report --data {awkward_dir} --out {out_dir} --reports make total --limit 2".split())
     assert "FJORN" in capsys.readouterr().out
     assert read_stored(spark, out_dir, "overview_make").count() == 2
     with pytest.raises(FileNotFoundError):
@@ -31,5 +31,5 @@ def test_options_reach_the_job(spark, awkward_dir, out_dir, capsys):
 
 def test_a_consumer_starts_and_its_result_is_saved(spark, data_dir, out_dir):
     deliver(data_dir, "ticket_messages", [message(1, "2021-01-30"), message(2, "2021-02-01")])
-    main(["stream_monthly_report", "--data", data_dir, "--out", out_dir, "--batch-files", "1", "--save", f"{out_dir}/result"])
+    main(f"stream_monthly_report --data {data_dir} --out {out_dir} --batch-files 1 --save {out_dir}/result".split())
     assert read_stored(spark, out_dir, "result").select("scope_key", "tickets").collect() == [("all", 1)]

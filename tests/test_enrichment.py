@@ -27,9 +27,12 @@ def one_of_each(data_dir):
     )
 
 
-@pytest.mark.parametrize(("sides", "name"), [(["events", "businesses"], "oak park"), (["businesses", "events"], "main street")])
+@pytest.mark.parametrize(
+    ("sides", "name"), [(["events", "businesses"], "oak park"), (["businesses", "events"], "main street")]
+)
 def test_all_columns_are_stored_and_the_earlier_table_wins_a_clash(spark, one_of_each, out_dir, sides, name):
-    parts = [job(spark, one_of_each, out_dir) for job in (cleaning.clean_tickets, events.build_permitted_events, businesses.build_businesses)]
+    earlier_jobs = cleaning.clean_tickets, events.build_permitted_events, businesses.build_businesses
+    parts = [job(spark, one_of_each, out_dir) for job in earlier_jobs]
     enrichment.enrich_tickets(spark, "no sources needed", out_dir, sides=sides, compression="zstd", stored_dir=out_dir)
 
     table = Path(out_dir, "tickets_with_" + "_".join(sides))
@@ -65,9 +68,10 @@ def test_without_the_fallback_a_first_code_of_zero_drops_the_ticket(spark, one_o
 
 def test_a_fraction_of_the_tickets_is_drawn_repeatably_even_from_copies(spark, one_of_each):
     write_tables(one_of_each, tickets=[ticket()] * 2000)
-    counts = {enrichment.enrich_tickets(spark, one_of_each, sides=["events"], ticket_fraction=0.7).count() for _ in range(2)}
-    assert len(counts) == 1
-    assert abs(counts.pop() - 1400) < 100
+    options = {"sides": ["events"], "ticket_fraction": 0.7}
+    first, second = (enrichment.enrich_tickets(spark, one_of_each, **options).count() for _ in range(2))
+    assert first == second
+    assert abs(first - 1400) < 100
 
 
 def test_sample_draws_rows_of_the_wide_table_fairly_and_repeatably(spark, awkward_dir):

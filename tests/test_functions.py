@@ -45,7 +45,10 @@ CASES = {
         "S Oak Blvd Pkwy Expy": "south oak boulevard parkway expressway",
         " Main St\n": " main street ",
     },
-    streets.ticket_street_name: {"Pk Ave N": "park avenue north", "Old Ft Elm P Plygrn": "old fort elm place playground"},
+    streets.ticket_street_name: {
+        "Pk Ave N": "park avenue north",
+        "Old Ft Elm P Plygrn": "old fort elm place playground",
+    },
     streets.school_street: {"12 5th Ave.": "5 avenue", "Main St.": "st", " Main Street": " main street", "Main": ""},
     text.token_count: {"9, 10,": 2, "9,10,": 1, " ": 0, None: 0},
     csv_lines.csv_fields: {

@@ -37,8 +37,9 @@ def test_licences_as_csv_with_display_titles(spark, data_dir, deliver_text):
 
 
 def test_one_school_file_a_year_is_combined_once_however_often_it_runs(spark, data_dir, out_dir, deliver_text):
-    deliver_text("schools/directory_2016.csv", "school_name,borough,primary_address_line_1", "North,Manhattan,1 Cañada Road")
-    deliver_text("schools/latest.csv", "DataYear,primary_address_line_1,boro,total_students", "2021,1 Cañada Road,M,80.0")
+    address = "primary_address_line_1"
+    deliver_text("schools/directory_2016.csv", f"school_name,borough,{address}", "North,Manhattan,1 Cañada Road")
+    deliver_text("schools/latest.csv", f"DataYear,{address},boro,total_students", "2021,1 Cañada Road,M,80.0")
     schools.build_schools(spark, data_dir, out_dir)
     located = schools.build_schools(spark, data_dir, out_dir).select("data_year", "school_name", "total_students")
 

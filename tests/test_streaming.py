@@ -44,7 +44,9 @@ def test_micro_batches_and_a_restart_do_not_change_the_result(spark, data_dir, o
 
 
 @pytest.mark.parametrize("writes_before_crash", [1, 2, 3])
-def test_a_batch_that_crashes_between_its_writes_counts_once(spark, data_dir, out_dir, monkeypatch, writes_before_crash):
+def test_a_batch_that_crashes_between_its_writes_counts_once(
+    spark, data_dir, out_dir, monkeypatch, writes_before_crash
+):
     deliver(data_dir, "ticket_messages", on_street(1, "2020-12-31", "2021-01-30", "2021-02-01"))
     counts.stream_monthly_report(spark, data_dir, out_dir)
     deliver(data_dir, "ticket_messages", on_street(1, "2021-01-30", "2021-03-01"))
@@ -69,11 +71,14 @@ def test_monthly_statistics_worked_by_hand(spark, data_dir, out_dir):
     first = on_street(1, "2021-01-30", "2021-01-30", "2021-01-31", *["2021-02-03"] * 4)
     second = on_street(2, *["2021-01-31"] * 3, "2021-02-01")
     deliver(data_dir, "ticket_messages", first + second)
-    assert {row.month_start for row in counts.stream_monthly_report(spark, data_dir, out_dir).collect()} == {date(2021, 1, 1)}
+    published = counts.stream_monthly_report(spark, data_dir, out_dir)
+    assert {row.month_start for row in published.collect()} == {date(2021, 1, 1)}
 
     deliver(data_dir, "ticket_messages", on_street(1, "2021-03-01"))
     report = counts.stream_monthly_report(spark, data_dir, out_dir).where("scope_kind != 'borough'")
-    figures = report.selectExpr("month(month_start)", "scope_key", "mean_count", "std_count", "min_count", "max_count", "total")
+    figures = report.selectExpr(
+        "month(month_start)", "scope_key", "mean_count", "std_count", "min_count", "max_count", "total"
+    )
     assert sorted(figures.collect()) == [
         (1, "NY:1", 1.5, 0.5, 1, 2, 3),
         (1, "NY:2", 3.0, 0.0, 3, 3, 3),
@@ -84,18 +89,20 @@ def test_monthly_statistics_worked_by_hand(spark, data_dir, out_dir):
     ]
 
 
-def test_streets_keep_or_lose_their_lead_in_months_without_tickets(spark, data_dir):
-    draw = random.Random(5)
-    days = [f"{year}-{month:02d}-{day:02d}" for year in (2001, 2020) for month in (1, 2, 5, 12) for day in (1, 9)]
-    sent = [row for street in range(1, 40) for day in draw.sample(days, 3) for row in on_street(street, day) * draw.randint(1, 6)]
-    write_tables(data_dir, ticket_messages=sent)
-    job = counts.stream_monthly_report
-    assert_same_rows(job(spark, data_dir), run_sql(SQL_BY_JOB[job], data_dir))
+def test_streets_keep_or_lose_their_lead_over_the_years(spark, data_dir, out_dir):
+    draw, job = random.Random(5), counts.stream_monthly_report
+    for year in (2001, 2005, 2019, 2020, 2003):
+        days = [f"{year}-{month:02d}-{day:02d}" for month in (1, 2, 5, 12) for day in (1, 9)]
+        sent = []
+        for street in draw.sample(range(1, 40), 20):
+            sent += on_street(street, *draw.choices(draw.sample(days, 3), k=draw.randint(3, 18)))
+        deliver(data_dir, "ticket_messages", sent)
+        assert_same_rows(job(spark, data_dir, out_dir), run_sql(SQL_BY_JOB[job], data_dir))
 
 
 def test_a_micro_batch_rewrites_only_the_years_it_touches(spark, data_dir, out_dir):
     def files(year):
-        return set(Path(out_dir, "period_counts", "counts", f"year={year}").iterdir())
+        return set(Path(out_dir, "period_counts", "counts").glob(f"*/year={year}/*.parquet"))
 
     deliver(data_dir, "ticket_messages", on_street(1, "2019-05-01", "2021-05-01"))
     counts.stream_period_counts(spark, data_dir, out_dir)
@@ -118,12 +125,14 @@ def test_old_hotspots_fade_and_only_the_latest_points_are_kept(spark, data_dir,
 
     deliver(data_dir, "ticket_messages", crowd(0, "2022-01-01", 40.805))
     points = clusters.stream_assign_hotspots(spark, data_dir, out_dir, latest=31)
-    assert {row.message_id: row.hotspot for row in points.collect()} == {**dict.fromkeys(range(30), "4080:-7400"), 129: None}
+    labels = {row.message_id: row.hotspot for row in points.collect()}
+    assert labels == {**dict.fromkeys(range(30), "4080:-7400"), 129: None}
 
 
 def test_published_messages_have_all_fields_and_decode_to_the_same_ticket(spark, data_dir, out_dir, caplog):
     name = 'Cañada "Rd"\\\n'
-    write_tables(data_dir, tickets=[ticket(street_name=name)] * 3 + [ticket(summons_number=None)], street_segments=[MAIN_STREET])
+    tickets = [ticket(street_name=name)] * 3 + [ticket(summons_number=None)]
+    write_tables(data_dir, tickets=tickets, street_segments=[MAIN_STREET])
     (street,) = locations.build_street_locations(spark, data_dir, out_dir).collect()
     with caplog.at_level(logging.INFO, "kerbline"):
         producer.stream_publish_tickets(spark, data_dir, out_dir, locations_csv=f"{out_dir}/{locations.LOCATIONS_CSV}")
@@ -132,7 +141,8 @@ def test_published_messages_have_all_fields_and_decode_to_the_same_ticket(spark,
     (sent,) = spark.read.parquet(f"{out_dir}/ticket_messages.parquet").collect()
     assert sent.message_key and tuple(json.loads(sent.payload)) == MESSAGE_FIELDS and len(MESSAGE_FIELDS) == 41
     (record,) = messages.stream_decode_messages(spark, out_dir).collect()
-    assert (record.street_name, str(record.issue_date), record.latitude) == (name, "2021-03-01 13:43:00", street.latitude)
+    assert str(record.issue_date) == "2021-03-01 13:43:00"
+    assert (record.street_name, record.latitude) == (name, street.latitude)
 
 
 def test_decoding_stores_all_fields_and_quarantines_payloads(spark, data_dir, out_dir):
@@ -154,7 +164,7 @@ def test_ticket_files_can_arrive_as_csv(spark, data_dir, tmp_path):
 
 def test_a_running_producer_picks_up_new_files(spark, data_dir, out_dir):
     deliver(write_tables(data_dir, street_segments=[MAIN_STREET]), "tickets", [ticket()])
-    query = producer.start_producer(spark, data_dir, out_dir, Feed(interval="1 second"), None)
+    query = producer.start_producer(spark, data_dir, out_dir, Feed(interval="1 second"))
     try:
         query.processAllAvailable()
         deliver(data_dir, "tickets", [ticket(), ticket(summons_number=2)])
@@ -165,6 +175,7 @@ def test_a_running_producer_picks_up_new_files(spark, data_dir, out_dir):
 
 
 def test_kafka_records_get_distinct_ids_in_log_order(spark):
-    records = spark.createDataFrame([(0, 7, b"{}"), (1, 7, None), (0, 8, b"[]")], "partition int, offset long, value binary")
+    rows = [(0, 7, b"{}"), (1, 7, None), (0, 8, b"[]")]
+    records = spark.createDataFrame(rows, "partition int, offset long, value binary")
     converted = feed.from_kafka_records(records.selectExpr("*", "now() AS timestamp"))
     assert [row.payload for row in converted.orderBy("message_id").collect()] == ["{}", None, "[]"]

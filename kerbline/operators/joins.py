@@ -39,10 +39,15 @@ class Lookup:
         rows, size = settle_measured(side.dropna(subset=list(keys)), "count(*)", f"zeroifnull(sum({row_bytes}))")
         return cls(rows, list(keys), *size)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast limit."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(rows, keys, how)`` for an inner, left, semi or anti join."""
-        limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.size_bytes <= limit:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(facts, self.rows, self.keys, how)
 

@@ -12,7 +12,7 @@ from kerbline.functions.parsing import clock_text, compact_date, nonzero, number
 from kerbline.functions.text import listed, unlisted
 from kerbline.operators.categories import RARE_BELOW, collapse_rare, level_counts
 from kerbline.operators.evaluation import compiled_apart
-from kerbline.plans.ingest import untyped
+from kerbline.plans.ingest import read_as_raw
 from kerbline.schemas import MERGED_CLOCK_COLUMNS, STREET_CODE_COLUMNS
 from kerbline.sources.folders import settle_measured
 from kerbline.sources.sinks import store
@@ -68,12 +68,21 @@ def clean_tickets(
     typed_table: str | None = None,
     lenient: bool = False,
     latest_model_year: int = ticket.LATEST_MODEL_YEAR,
+    merge_rare_makes: bool = False,
 ) -> DataFrame:
-    """Clean the tickets and store them. The input is the raw table, or a ``typed_table`` left by ingest."""
-    tickets = untyped(spark.read.parquet(typed_table)) if typed_table else read_tickets(spark, data_dir)
+    """Clean the tickets and store them.
+
+    The input is the raw table, or the ``typed_table`` that an ingest job left. ``lenient`` keeps tickets with an
+    unforeseen county, and ``merge_rare_makes`` treats the makes as `collapse_rare_makes` does.
+    """
+    tickets = read_as_raw(spark, typed_table) if typed_table else read_tickets(spark, data_dir)
     read = Observation()
     counted = tickets.observe(read, F.count("*").alias("rows"))
-    stored = store(cleaned(counted, lenient=lenient, latest_model_year=latest_model_year), out_dir, CLEANED_TICKETS)
+    rows = cleaned(counted, lenient=lenient, latest_model_year=latest_model_year)
+    if merge_rare_makes:
+        makes = tickets.select(F.upper("vehicle_make").alias("vehicle_make"))
+        rows = collapse_rare(rows, level_counts(makes, ["vehicle_make"]), "vehicle_make")
+    stored = store(rows, out_dir, CLEANED_TICKETS)
     log.info("Read %d tickets for cleaning", read.get["rows"])
     return stored
 

@@ -4,7 +4,10 @@ Each side table is computed and measured first. One that is small enough is broa
 from scan to output file without a shuffle; a larger one is joined with its hot keys salted.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,28 +42,30 @@ _SHOWN = {
 }
 
 
-def enriched(tickets: DataFrame, tables: Sequence[tuple[Side, DataFrame]]) -> DataFrame:
+def side_lookup(side: Side, rows: DataFrame) -> Lookup:
+    """A side table with its flag, computed, measured and keyed for `enriched`."""
+    keys = {f"_{key}": F.col(column) for key, column in side.keys.items()}
+    return Lookup.of(rows.withColumns({**keys, side.flag: F.lit(True)}), list(keys))
+
+
+def enriched(tickets: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Cleaned tickets left-joined to side tables: a row for every combination of one match from each.
 
     Each side adds its columns and its ``matched_`` flag. Where names clash, the earlier table's column stays.
     """
-    columns = list(tickets.columns)
-    keyed = []
-    for side, rows in tables:
-        added = [name for name in rows.columns if name not in columns]
-        columns += [*added, side.flag]
-        keys = {f"_{key}": F.col(column) for key, column in side.keys.items()}
-        marked = rows.withColumns({**keys, side.flag: F.lit(True)})
-        keyed.append((marked.select(*keys, *added, side.flag), list(keys)))
+    columns, trimmed = tickets.columns, []
+    for lookup in lookups:
+        added = lookup.rows.drop(*columns)
+        columns = columns + added.drop(*lookup.keys).columns
+        trimmed.append(replace(lookup, rows=added))
 
     joined = tickets.withColumns({f"_{key}": F.expr(place) for key, place in TICKET_KEYS.items()})
-    if len(tables) > 1:
+    if len(lookups) > 1:
         joined = compiled_so_far(joined)
-    # The fewer keys a side has, the more it multiplies the tickets, and the later it is joined.
-    keyed.sort(key=lambda rows_and_keys: -len(rows_and_keys[1]))
-    for lookup in side_by_side(tickets.sparkSession, lambda rows_and_keys: Lookup.of(*rows_and_keys), keyed):
+    # Joins that shuffle go first, while the rows are fewest. Sides with few keys multiply them most, and go last.
+    for lookup in sorted(trimmed, key=lambda lookup: (lookup.is_small, -len(lookup.keys))):
         joined = lookup.join_to(joined, "left")
-    return joined.select(columns).fillna(False, [side.flag for side, _ in tables])
+    return joined.select(columns).fillna(False, [side.flag for side in SIDES.values() if side.flag in columns])
 
 
 def enrich_tickets(
@@ -81,11 +86,11 @@ def enrich_tickets(
     """
     chosen = sides_named(sides)
     check_compression(compression)
-    tickets = _cleaned_tickets(spark, data_dir, stored_dir, identified=ticket_fraction < 1)
+    tickets, lookups = _inputs(spark, data_dir, stored_dir, chosen, with_ticket_ids=ticket_fraction < 1)
     if ticket_fraction < 1:
         tickets = tickets.where(uniform(seed, "_ticket") < ticket_fraction).drop("_ticket")
-    rows = enriched(tickets, [(side, side.load(spark, data_dir, stored_dir)) for side in chosen])
-    return store(rows, out_dir, "_".join(["tickets_with", *(side.name for side in chosen)]), compression)
+    name = "_".join(["tickets_with", *(side.name for side in chosen)])
+    return store(enriched(tickets, lookups), out_dir, name, compression)
 
 
 def enrich_with_businesses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,10 +143,9 @@ def sample_enriched_tickets(
     A row is drawn by the identities of the ticket and the side rows that it combines, as it leaves the join, so
     the wide table itself is never stored.
     """
-    tickets = _cleaned_tickets(spark, data_dir, stored_dir, identified=True)
-    tables = [(side, with_identity(side.load(spark, data_dir, stored_dir), f"_{name}")) for name, side in SIDES.items()]
+    tickets, lookups = _inputs(spark, data_dir, stored_dir, SIDES.values(), with_ticket_ids=True, with_side_ids=True)
     identities = ["_ticket", *(f"_{name}" for name in SIDES)]
-    drawn = enriched(tickets, tables).where(uniform(seed, *identities) < fraction)
+    drawn = enriched(tickets, lookups).where(uniform(seed, *identities) < fraction)
     return _overview(store(drawn.drop(*identities), out_dir, "enriched_sample"))
 
 
@@ -178,11 +182,32 @@ def enrich_by_street_fallback(
     return stored.select("summons_number", "violation_county", "join_code", *_SHOWN[side], "address_name")
 
 
-def _cleaned_tickets(spark: SparkSession, data_dir: str, stored_dir: str | None, identified: bool) -> DataFrame:
-    """The cleaned tickets; if ``identified``, with a ``_ticket`` column that tells even copies apart."""
-    scanned = read_stored(spark, stored_dir, CLEANED_TICKETS) if stored_dir else read_tickets(spark, data_dir)
-    tickets = spread(scanned.withColumn("_ticket", stored_position()) if identified else scanned)
-    return tickets if stored_dir else cleaned(tickets)
+def _inputs(
+    spark: SparkSession,
+    data_dir: str,
+    stored_dir: str | None,
+    sides: Iterable[Side],
+    *,
+    with_ticket_ids: bool,
+    with_side_ids: bool = False,
+) -> tuple[DataFrame, list[Lookup]]:
+    """The cleaned tickets and the sides, all prepared at once.
+
+    The ids, in columns ``_ticket`` and ``_SIDE``, tell even copies apart. Tickets must be Parquet to have them.
+    """
+
+    def cleaned_tickets() -> DataFrame:
+        scanned = read_stored(spark, stored_dir, CLEANED_TICKETS) if stored_dir else read_tickets(spark, data_dir)
+        rows = spread(scanned.withColumn("_ticket", stored_position()) if with_ticket_ids else scanned)
+        return rows if stored_dir else cleaned(rows)
+
+    def lookup(side: Side) -> Lookup:
+        rows = side.load(spark, data_dir, stored_dir)
+        return side_lookup(side, with_identity(rows, f"_{side.name}") if with_side_ids else rows)
+
+    steps = [cleaned_tickets, *(partial(lookup, side) for side in sides)]
+    tickets, *lookups = side_by_side(spark, operator.call, steps)
+    return tickets, lookups
 
 
 def _overview(wide: DataFrame) -> DataFrame:

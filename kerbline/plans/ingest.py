@@ -39,9 +39,11 @@ def typed(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns({**numbers, "issue_date": moment(F.col("issue_date"))})
 
 
-def untyped(typed_tickets: DataFrame) -> DataFrame:
-    """A typed table in the raw schema again, so that cleaning can start from either."""
-    dated = typed_tickets.withColumn("issue_date", F.col("issue_date").cast("date"))
+def read_as_raw(spark: SparkSession, typed_table: str) -> DataFrame:
+    """The tickets that either ingest job stored, in the raw schema again, so that cleaning can start from them."""
+    stored = spark.read.parquet(typed_table)
+    accepted = stored.where("outcome = 'accepted'") if "outcome" in stored.columns else stored
+    dated = accepted.withColumn("issue_date", F.col("issue_date").cast("date"))
     return dated.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in TICKETS))
 
 

@@ -17,6 +17,9 @@ TARGET_FILE_MB = 100
 PARQUET_BYTES_PER_TICKET = 55
 CSV_BYTES_PER_TICKET = 220
 
+# With a file open for each of a few partitions, a task need not sort its rows before writing them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def check_compression(compression: str) -> None:
     """Refuse a codec that Parquet files cannot be written with."""
@@ -56,8 +59,7 @@ def files_of_target_size(spark: SparkSession, input_bytes_per_row: int, file_mb:
     sizing = {
         "spark.sql.files.maxPartitionBytes": str(rows_per_file * input_bytes_per_row),
         "spark.sql.files.maxRecordsPerFile": str(math.ceil(rows_per_file * 1.25)),
-        # With a writer open for each partition, a task need not sort its rows.
-        "spark.sql.maxConcurrentOutputFileWriters": "8",
+        **UNSORTED_WRITES,
     }
     return session_settings(spark, sizing)
 

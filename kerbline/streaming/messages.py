@@ -9,6 +9,7 @@ from kerbline.functions.boroughs import borough_from
 from kerbline.functions.parsing import decimal_number, nonzero, number, plain_moment
 from kerbline.operators.evaluation import computed_once
 from kerbline.schemas import MESSAGE_FIELDS
+from kerbline.sources.sinks import UNSORTED_WRITES
 from kerbline.streaming.feed import CATCH_UP, Feed, read_messages
 from kerbline.streaming.job import StreamJob
 
@@ -19,6 +20,15 @@ MISSING_TEXTS = ("NaN", "nan", "None", '"NaN"')
 
 _REQUIRED_FIELDS = ("summons_number", "issue_date")
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_READERS = {
+    "summons_number": number,
+    "issue_date": plain_moment,
+    "violation_code": number,
+    "violation_county": lambda text: borough_from(number(text).cast("string"), "digit"),
+    "street_code": lambda text: nonzero(number(text)),
+    "latitude": decimal_number,
+    "longitude": decimal_number,
+}
 
 
 def payload() -> Column:
@@ -33,15 +43,17 @@ def decode(messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataF
     consumer should ask only for the fields it needs, since the parser skips the others.
     """
     fields = list(dict.fromkeys([*_REQUIRED_FIELDS, *fields]))
-    typed = _typed(_with_field_texts(messages, fields))
+    typed_fields = [name for name in fields if name in _READERS]
+    typed = _with_typed_fields(_with_record(messages, fields), typed_fields)
     status = (
         F.when(F.isnull("_record"), "bad_json")
-        .when(F.isnull("summons_number"), "bad_summons")
-        .when(F.isnull("issue_date"), "bad_date")
+        .when(F.isnull("_summons_number"), "bad_summons")
+        .when(F.isnull("_issue_date"), "bad_date")
         .otherwise("ok")
     )
-    added = [name for name in typed.columns if name not in (*messages.columns, "_record")]
-    if_ok = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in added)
+    values = {name: _field_text(name) for name in fields}
+    values |= {"borough" if name == "violation_county" else name: f"_{name}" for name in typed_fields}
+    if_ok = (f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items())
     return typed.withColumn("status", status).selectExpr(*messages.columns, "status", *if_ok)
 
 
@@ -61,48 +73,38 @@ def stream_decode_messages(
     job = StreamJob(spark, DECODED_MESSAGES, out_dir, feed)
     decoded = decode(read_messages(spark, data_dir, feed))
     records = decoded.withColumn("payload", F.expr("if(status = 'ok', NULL, payload)"))
-    job.run(records.writeStream.format("parquet").partitionBy("status").option("path", job.folder))
+    job.run(records.writeStream.format("parquet").partitionBy("status").option("path", job.folder), UNSORTED_WRITES)
     shown = "summons_number issue_date borough street_code latitude longitude violation_code plate_id street_name"
     return spark.read.schema(records.schema).parquet(job.folder).select("message_id", "status", *shown.split())
 
 
-def _with_field_texts(messages: DataFrame, fields: list[str]) -> DataFrame:
-    """Add the fields as text, and ``_record``, which is null unless the payload is exactly one JSON object."""
+def _with_record(messages: DataFrame, fields: list[str]) -> DataFrame:
+    """Add the fields as text in ``_record``, which is null unless the payload is exactly one JSON object."""
     # On its own, from_json ignores whatever follows the first object. Inside an array it has to read to the end.
     wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
     record_type = ", ".join(f"{name} string" for name in fields)
     values = F.from_json(wrapped, f"array<struct<{record_type}>>", _JSON_OPTIONS)
-    parsed = computed_once(messages, {"_values": values})
-    records = parsed.withColumn("_record", F.expr("if(array_size(_values) = 2, get(_values, 0), NULL)")).drop("_values")
-    return records.selectExpr("*", *map(_field_text, fields))
+    record = F.expr("if(array_size(_values) = 2, get(_values, 0), NULL)")
+    return computed_once(messages.withColumn("_values", values), {"_record": record})
 
 
 def _field_text(name: str) -> str:
     """SQL for a field's text. The parser turns a bare 6100107400.0 into 6.1001074E9, so that is looked up again."""
     missing = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
-    as_sent = rf"""regexp_extract(payload, r'"{name}"\s*:\s*(-?[\d.]+)\s*[,}}]')"""
+    as_sent = rf"""regexp_extract(payload, r'"{name}"\s*:\s*(-?\d+\.\d+)\s*[,}}]')"""
     return rf"""
         CASE WHEN _record.{name} IN ({missing}) THEN NULL
              WHEN contains(_record.{name}, 'E') AND _record.{name} RLIKE r'^-?\d\.\d+E'
              THEN coalesce(nullif({as_sent}, ''), _record.{name})
              ELSE _record.{name}
-        END AS {name}"""
-
-
-def _typed(texts: DataFrame) -> DataFrame:
-    readers = {
-        "summons_number": number,
-        "issue_date": plain_moment,
-        "violation_code": number,
-        "street_code": lambda text: nonzero(number(text)),
-        "latitude": decimal_number,
-        "longitude": decimal_number,
-    }
-    typed = computed_once(texts, {name: read(F.col(name)) for name, read in readers.items() if name in texts.columns})
-    if "violation_county" in texts.columns:
-        digit = number(F.col("violation_county")).cast("string")
-        typed = typed.withColumn("borough", borough_from(digit, "digit"))
-    if {"latitude", "longitude"} <= set(texts.columns):
-        on_earth = F.expr("abs(latitude) <= 90 AND abs(longitude) <= 180")
-        typed = typed.withColumns({name: F.when(on_earth, F.col(name)) for name in ("latitude", "longitude")})
-    return typed
+        END"""
+
+
+def _with_typed_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """Add the typed value of each field as ``_FIELD``. Coordinates count only as a pair that lies on the globe."""
+    texts = records.withColumns({f"_{name}": F.expr(_field_text(name)) for name in names})
+    typed = computed_once(texts, {f"_{name}": _READERS[name](F.col(f"_{name}")) for name in names})
+    if not {"latitude", "longitude"} <= set(names):
+        return typed
+    on_the_globe = F.expr("abs(_latitude) <= 90 AND abs(_longitude) <= 180")
+    return typed.withColumns({name: F.when(on_the_globe, F.col(name)) for name in ("_latitude", "_longitude")})

@@ -73,6 +73,20 @@ def test_cleaning_the_typed_table_equals_cleaning_the_raw_one(spark, awkward_dir
     assert_same_rows(from_typed, cleaning.clean_tickets(spark, awkward_dir))
 
 
+def test_cleaning_delivered_tickets_leaves_the_rejected_lines_out(spark, data_dir, out_dir):
+    Path(data_dir, "a.csv").write_text("Summons Number,Violation County\n1,Kings\nx,Kings\n")
+    ingest.ingest_ticket_files(spark, data_dir, out_dir, files=["a.csv"])
+    cleaned = cleaning.clean_tickets(spark, data_dir, typed_table=f"{out_dir}/{ingest.DELIVERED_TICKETS}")
+    assert cleaned.select("summons_number", "violation_county").collect() == [(1, "K")]
+
+
+def test_cleaning_can_merge_rare_makes(spark, data_dir):
+    makes = ["fjorn"] * 99 + ["FJORN", "FJRON", None]
+    write_tables(data_dir, tickets=[ticket(vehicle_make=make) for make in makes])
+    cleaned = cleaning.clean_tickets(spark, data_dir, merge_rare_makes=True)
+    assert {row.vehicle_make for row in cleaned.collect()} == {"FJORN", "OTHER", None}
+
+
 def test_lenient_cleaning_keeps_unforeseen_counties(spark, data_dir):
     write_tables(data_dir, tickets=[ticket(violation_county=county) for county in ("MN", "K   F", "ZZ", "ABX", None)])
     cleaned = cleaning.clean_tickets(spark, data_dir, lenient=True)

@@ -27,8 +27,8 @@ def test_no_all_pairs_join_and_no_python(spark, awkward_dir, job):
 
 
 def test_enrichment_does_not_shuffle_the_tickets(spark, awkward_dir):
-    tables = [(side, side.load(spark, awkward_dir)) for side in SIDES.values()]
-    plan = plan_of(enrichment.enriched(cleaning.cleaned(read_tickets(spark, awkward_dir)), tables))
+    lookups = [enrichment.side_lookup(side, side.load(spark, awkward_dir)) for side in SIDES.values()]
+    plan = plan_of(enrichment.enriched(cleaning.cleaned(read_tickets(spark, awkward_dir)), lookups))
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
     assert "In(violation_county" in plan
 

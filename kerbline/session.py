@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 # None of these changes a result, so the jobs also run in a session that was built elsewhere.
 SESSION_DEFAULTS = {
+    # Spark allocates a whole block for the code of every stage, and training runs thousands of stages.
+    "spark.broadcast.blockSize": "512k",
     # Drop a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time it takes to build a plan.

@@ -2,7 +2,7 @@
 
 import posixpath
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
 
@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from kerbline.codes import BOROUGHS
 from kerbline.functions.csv_lines import name_key
 from kerbline.functions.parsing import moment, number
+from kerbline.schemas import SOURCE_SCHEMAS
 from kerbline.session import session_settings
 
 # The titles that publishers give to columns which have another name here.
@@ -27,24 +28,18 @@ PUBLISHED_TITLES = {
 # Schools come as one file a year and weather as one file a borough. If the file has no such column, the
 # value is the part of its name that fits the pattern.
 VALUES_IN_FILE_NAMES = {
-    "schools": {"data_year": r"(?:19|20)\d\d"},
-    "weather_hours": {"borough": "|".join(borough.slug for borough in BOROUGHS)},
+    ("schools", "data_year"): r"(?:19|20)\d\d",
+    ("weather_hours", "borough"): "|".join(borough.slug for borough in BOROUGHS),
 }
 
 
-def read_headed_csv(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: T.StructType,
-    in_file_names: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Stack a few CSV deliveries by column name, whatever the order and spelling of their titles.
+def read_headed_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+    """Stack a few CSV deliveries of a source table by column name, whatever the order and spelling of their titles.
 
-    Declared columns that a delivery lacks are null, undeclared ones are left out, and a value that is not
-    of its column's type reads as null. Records end with their line, so that large files can be split.
+    Declared columns that a delivery lacks are null, undeclared ones are left out, and a value that is not of its
+    column's type reads as null. Quoted values may hold line breaks, except in tickets, whose files must be splittable.
     """
-    deliveries = (_read_delivery(spark, path, schema, in_file_names or {}) for path in paths)
-    return reduce(DataFrame.unionByName, deliveries)
+    return reduce(DataFrame.unionByName, (_read_delivery(spark, path, table) for path in paths))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -69,8 +64,8 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {setting: spark.conf.get(setting, str(spark.sparkContext.defaultParallelism))})
 
 
-def _read_delivery(spark: SparkSession, path: str, schema: T.StructType, in_file_names: Mapping[str, str]) -> DataFrame:
-    delivered = spark.read.csv(path, header=True, escape='"')
+def _read_delivery(spark: SparkSession, path: str, table: str) -> DataFrame:
+    delivered = spark.read.csv(path, header=True, escape='"', multiLine=table != "tickets")
     titles = [name_key(title) for title in delivered.columns]
     delivered = delivered.toDF(*(f"field_{position}" for position in range(len(titles))))
 
@@ -78,10 +73,12 @@ def _read_delivery(spark: SparkSession, path: str, schema: T.StructType, in_file
         for title in (name_key(name), PUBLISHED_TITLES.get(name)):
             if title in titles:
                 return delivered[titles.index(title)]
-        found = name in in_file_names and re.search(in_file_names[name], posixpath.basename(path))
+        pattern = VALUES_IN_FILE_NAMES.get((table, name))
+        found = pattern and re.search(pattern, posixpath.basename(path))
         return F.lit(found.group() if found else None).cast("string")
 
-    return delivered.select(*(_typed(text_of(field.name), field.dataType).alias(field.name) for field in schema))
+    fields = SOURCE_SCHEMAS[table]
+    return delivered.select(*(_typed(text_of(field.name), field.dataType).alias(field.name) for field in fields))
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:

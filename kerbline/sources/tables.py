@@ -8,7 +8,7 @@ A table is ``NAME.parquet``, a file or a folder. Where that is absent, it may li
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.schemas import SOURCE_SCHEMAS
-from kerbline.sources.deliveries import VALUES_IN_FILE_NAMES, read_headed_csv
+from kerbline.sources.deliveries import read_headed_csv
 from kerbline.sources.folders import find, path_in
 
 _DELIVERED_AS = {"street_dictionary": "txt", "street_segments": "json"}
@@ -33,7 +33,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.text(paths).toDF(*schema.names)
     if extension == "json":
         return spark.read.schema(schema).json(paths)
-    return read_headed_csv(spark, paths, schema, VALUES_IN_FILE_NAMES.get(name))
+    return read_headed_csv(spark, paths, name)
 
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 Every valid message counts at its issue time, however late it arrives. A micro-batch is added to a table of
 counts, of which only the years it touches are rewritten. The report is then refreshed from that table, whose
 size depends on the number of streets and days but not of messages. So a period is published once a later one has
-begun, and corrected when late messages arrive.
+begun, or at once with ``include_open``, and is corrected when late messages arrive.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,23 +56,23 @@ def stream_running_totals(
 
 
 def stream_monthly_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, include_open: bool = False, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Report each closed month's statistics of daily counts for the city, the boroughs and the top ten streets."""
     job = StreamJob(spark, "monthly_report", out_dir, feed)
-    job.run(_reporting_monthly(job, data_dir))
+    job.run(_reporting_monthly(job, data_dir, include_open))
     return _monthly_report_table(job).read().drop("year")
 
 
 def stream_yearly_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, include_open: bool = False, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Report each closed year's statistics of monthly counts for the city, the boroughs and the top ten streets."""
     job = StreamJob(spark, "yearly_report", out_dir, feed)
     report = job.table("report", f"report_year int, {_REPORT_SCHEMA}")
 
     def publish(months: DataFrame, _first_touched: int | None) -> None:
-        rows = statistics.period_report(months, "year")
+        rows = statistics.period_report(months, "year", include_open)
         report.replace(rows.select(F.year("period_start").alias("report_year"), "*").drop("period_start"))
 
     job.run(_counting(job, data_dir, ["month"], publish))
@@ -121,9 +122,10 @@ def stream_files_to_report(
 ) -> DataFrame:
     """Run producer and consumer together, from arriving ticket files through JSON messages to the monthly report.
 
-    The two share nothing but the topic, and each resumes from its own checkpoint.
+    The two share nothing but the topic, and each resumes from its own checkpoint. ``batch_files`` counts ticket
+    files only.
     """
-    job = StreamJob(spark, "monthly_report", out_dir, feed)
+    job = StreamJob(spark, "monthly_report", out_dir, replace(feed, batch_files=None))
     producer = start_producer(spark, data_dir, job.out_dir, feed, locations_csv)
     try:
         if not feed.interval:
@@ -175,11 +177,11 @@ def _added(stored: DataFrame, new: DataFrame, years: list[int]) -> DataFrame:
     return both.groupBy(*statistics.SCOPE, *PERIOD, "year").agg(F.sum("tickets").alias("tickets"))
 
 
-def _reporting_monthly(job: StreamJob, data_dir: str) -> DataStreamWriter:
+def _reporting_monthly(job: StreamJob, data_dir: str, include_open: bool = False) -> DataStreamWriter:
     report = _monthly_report_table(job)
 
     def months(counts: DataFrame) -> DataFrame:
-        rows = statistics.period_report(counts, "month").withColumnRenamed("period_start", "month_start")
+        rows = statistics.period_report(counts, "month", include_open).withColumnRenamed("period_start", "month_start")
         return rows.withColumn("year", F.year("month_start"))
 
     def publish(counts: DataFrame, first_touched: int | None) -> None:

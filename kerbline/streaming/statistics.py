@@ -79,29 +79,30 @@ def leading_scopes(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return totals.withColumn("rank_no", F.row_number().over(order)).where(F.col("rank_no") <= TOP_STREETS)
 
 
-def period_report(counts: DataFrame, kind: str) -> DataFrame:
+def period_report(counts: DataFrame, kind: str, include_open: bool = False) -> DataFrame:
     """For each closed month or year, statistics of the counts of its days or months, for the leading scopes.
 
     Streets are ranked by their total since the beginning, so one can lead in a period in which it had no ticket.
     Totals only grow, so it must then have led in the last period in which it had one. Only those few leaders are
-    carried forward, and no grid of all streets and all periods is built.
+    carried forward, and no grid of all streets and all periods is built. ``include_open`` adds the latest period.
     """
     period = period_start(F.col("period_start"), kind).alias("period_start")
     calendar = _observed(counts).groupBy(period).agg(F.collect_list("period_start").alias("_observed"))
     latest = _observed(counts).agg(period_start(F.max("period_start"), kind)).scalar()
+    end = F.date_add(latest, 1) if include_open else latest
 
     active = counts.groupBy(*SCOPE, period).agg(*_moments("tickets"), F.min("period_start").alias("_first"))
     next_active = F.lead("period_start").over(Window.partitionBy(SCOPE).orderBy("period_start"))
     leaders = leading_scopes(with_running_total(active).withColumn("_until", next_active), ["period_start"])
     carried = (
-        leaders.withColumn("_until", F.coalesce("_until", latest))
+        leaders.withColumn("_until", F.coalesce("_until", end))
         .withColumnRenamed("period_start", "_since")
         .withColumn("period_start", F.expr(f"explode(sequence(_since, _until, INTERVAL 1 {kind}))"))
         .where("period_start < _until")
         .withColumns({name: F.expr(f"if(period_start = _since, {name}, 0)") for name in _MOMENTS})
     )
-    is_new = "total = tickets"
-    periods = F.expr(f"bigint(size(filter(_observed, part -> NOT {is_new} OR part >= _first)))")
+    # A scope with earlier tickets counts in all observed parts of the period, and a new one from its first on.
+    periods = F.expr("bigint(size(filter(_observed, part -> total > tickets OR part >= _first)))")
     reported = leading_scopes(carried.join(calendar, "period_start"), ["period_start"]).withColumn("periods", periods)
     return reported.select("period_start", "scope_kind", scope_key(), "rank_no", "total", *_statistics())
 

@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any timestamp that strays through the session's zone.

@@ -29,10 +29,10 @@ def test_licences_as_csv_with_display_titles(spark, data_dir, deliver_text):
     deliver_text(
         "businesses.csv",
         "Borough Code,DCA License Number,License Status,Business Name,Address Street Name,Phone No.",
-        '1,007,Active,"ELM, ""THE"" INC",Cañada Rd,555',
+        '1,007,Active,"ELM, ""THE""\nINC",Cañada Rd,555',
     )
     assert businesses.build_businesses(spark, data_dir).collect() == [
-        ("007", None, None, 'ELM, "THE" INC', None, "NY", 7, "cañada road")
+        ("007", None, None, 'ELM, "THE"\nINC', None, "NY", 7, "cañada road")
     ]
 
 

@@ -89,6 +89,16 @@ def test_monthly_statistics_worked_by_hand(spark, data_dir, out_dir):
     ]
 
 
+def test_the_open_year_is_reported_on_request(spark, data_dir):
+    write_tables(data_dir, ticket_messages=on_street(1, "2020-12-31") + on_street(2, "2021-01-30", "2021-03-01"))
+    report = counts.stream_yearly_report(spark, data_dir, include_open=True).where("scope_kind = 'street'")
+    assert sorted(report.select("report_year", "scope_key", "periods", "tickets").collect()) == [
+        (2020, "NY:1", 1, 1),
+        (2021, "NY:1", 2, 0),
+        (2021, "NY:2", 2, 2),
+    ]
+
+
 def test_streets_keep_or_lose_their_lead_over_the_years(spark, data_dir, out_dir):
     draw, job = random.Random(5), counts.stream_monthly_report
     for year in (2001, 2005, 2019, 2020, 2003):

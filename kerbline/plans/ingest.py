@@ -98,8 +98,8 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", *texts)
     )
     integers = {field.name: number(F.col(field.name)).try_cast(field.dataType) for field in _INTEGER_FIELDS}
-    judged = records.withColumns({**integers, "reason": _rejection_reason(integers)})
-    return typed(judged.select("file_name", *TICKETS.names, "line_no", "line_text", "reason"))
+    checked = records.withColumns({**integers, "reason": _rejection_reason(integers)})
+    return typed(checked.select("file_name", *TICKETS.names, "line_no", "line_text", "reason"))
 
 
 def ingest_ticket_files(
@@ -123,8 +123,8 @@ def ingest_ticket_files(
     outcome = F.when(is_bad, "rejected").otherwise("accepted")
     line_bytes = CSV_BYTES_PER_TICKET if files else PARQUET_BYTES_PER_TICKET
     with files_of_target_size(spark, line_bytes, file_mb), fixed_splits(spark):
-        judged = parse_ticket_lines(lines).withColumns({**evidence, "outcome": outcome})
-        stored = write_table(judged, path_in(out_dir, DELIVERED_TICKETS), partition_by=["outcome"])
+        checked = parse_ticket_lines(lines).withColumns({**evidence, "outcome": outcome})
+        stored = write_table(checked, path_in(out_dir, DELIVERED_TICKETS), partition_by=["outcome"])
 
     quarantined = Observation()
     rejected = stored.where("outcome = 'rejected'").select("file_name", "line_no", "reason", "line_text")
@@ -150,8 +150,8 @@ def ticket_line_outcomes(spark: SparkSession, data_dir: str, *, files: Sequence[
     """Count each file's lines by what ingest would do with them, to catch a bad delivery before loading it."""
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
     with fixed_splits(spark):
-        judged = parse_ticket_lines(_ticket_lines(spark, data_dir, files))
-        return settle(judged.groupBy("file_name", outcome).agg(F.count("*").alias("line_count")))
+        checked = parse_ticket_lines(_ticket_lines(spark, data_dir, files))
+        return settle(checked.groupBy("file_name", outcome).agg(F.count("*").alias("line_count")))
 
 
 def _ticket_lines(spark: SparkSession, data_dir: str, files: Sequence[str]) -> DataFrame:

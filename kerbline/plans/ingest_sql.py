@@ -32,7 +32,7 @@ _BAD_INTEGER_CASES = " ".join(
 
 TYPED_TICKETS = f"SELECT * REPLACE ({_TYPED}) FROM tickets"
 
-_JUDGED_LINES = f"""(
+_CHECKED_LINES = f"""(
     WITH lines AS {_SPLIT_LINES},
     headers AS (
         SELECT file_name,
@@ -50,9 +50,9 @@ _JUDGED_LINES = f"""(
     FROM records
 )"""
 
-ACCEPTED_TICKET_LINES = f"SELECT * EXCLUDE (outcome) FROM {_JUDGED_LINES} WHERE outcome = 'accepted'"
+ACCEPTED_TICKET_LINES = f"SELECT * EXCLUDE (outcome) FROM {_CHECKED_LINES} WHERE outcome = 'accepted'"
 
-TICKET_LINE_OUTCOMES = f"SELECT file_name, outcome, count(*) AS line_count FROM {_JUDGED_LINES} GROUP BY ALL"
+TICKET_LINE_OUTCOMES = f"SELECT file_name, outcome, count(*) AS line_count FROM {_CHECKED_LINES} GROUP BY ALL"
 
 FILES_BY_HEADER = f"""
     SELECT file_name, array_to_string(fields, '|') AS header, CAST(len(fields) AS INT) AS column_count,

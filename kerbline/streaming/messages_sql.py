@@ -28,12 +28,12 @@ DECODED_MESSAGES = rf"""
             {_field("street_name")} AS street_name
         FROM parsed
     ),
-    judged AS (
+    checked AS (
         SELECT message_id,
             CASE WHEN record IS NULL THEN 'bad_json' WHEN summons_number IS NULL THEN 'bad_summons'
                  WHEN issue_date IS NULL THEN 'bad_date' ELSE 'ok' END AS status
         FROM typed
     )
-    SELECT judged.*, typed.* EXCLUDE (message_id, record, north, east)
-    FROM judged LEFT JOIN typed ON judged.message_id = typed.message_id AND status = 'ok'
+    SELECT checked.*, typed.* EXCLUDE (message_id, record, north, east)
+    FROM checked LEFT JOIN typed ON checked.message_id = typed.message_id AND status = 'ok'
 """

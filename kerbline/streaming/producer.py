@@ -148,8 +148,8 @@ def stream_intake_counts(
     job = StreamJob(spark, "intake_counts", out_dir, feed)
     outcomes = job.table("outcomes", "outcome string, row_count bigint")
     tickets = read_source_stream(spark, data_dir, "tickets", feed)
-    judged = with_outcome(tickets, _positions(spark, data_dir, locations_csv))
-    counts = judged.groupBy("outcome").agg(F.count("*").alias("row_count"))
+    checked = with_outcome(tickets, _positions(spark, data_dir, locations_csv))
+    counts = checked.groupBy("outcome").agg(F.count("*").alias("row_count"))
     job.run(counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: outcomes.replace(rows)))
     stored = outcomes.read()
     return stored.withColumn("percent_of_rows", 100 * F.col("row_count") / stored.agg(F.sum("row_count")).scalar())

@@ -26,8 +26,6 @@ SESSION_DEFAULTS = {
 # With this limit Spark splits such a stage into smaller methods, which more than doubles its speed.
 COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-_MOST_JOBS_AT_ONCE = 16
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Master, memory and parallelism are left to ``spark-submit`` by default."""
@@ -52,8 +50,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_most: int = 16
+) -> list[Result]:
     """Submit the Spark jobs for a few independent items at once, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(max_workers=_MOST_JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(max_workers=at_most) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

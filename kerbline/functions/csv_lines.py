@@ -30,7 +30,7 @@ def title_key(title: Column) -> Column:
     return F.regexp_replace(F.lower(title), _NOT_IN_NAMES, "")
 
 
-def name_key(name: str) -> str:
+def column_key(name: str) -> str:
     """`title_key` for a name that is known before the job runs."""
     return re.sub(_NOT_IN_NAMES, "", name.lower())
 

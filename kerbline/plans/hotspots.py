@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.grid_clusters import CELL, hotspot_cells, with_cell
 from kerbline.plans.dictionary import STREET
 from kerbline.plans.locations import POSITION, street_centres, with_position
-from kerbline.plans.side_reports import tickets_per_key
+from kerbline.plans.ticket_counts import tickets_per_key
 
 
 def ticket_hotspots_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

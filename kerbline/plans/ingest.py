@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbline.functions.csv_lines import csv_fields, name_key, title_key
+from kerbline.functions.csv_lines import column_key, csv_fields, title_key
 from kerbline.functions.parsing import moment, number
 from kerbline.functions.tickets import number_or_zero
 from kerbline.operators.joins import lookup_join
@@ -82,7 +82,7 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
 
     Every line is joined to the layout of its own file, so one pass serves any number of different headers.
     """
-    wanted = F.lit([name_key(name) for name in TICKETS.names])
+    wanted = F.lit([column_key(name) for name in TICKETS.names])
     layouts = file_headers(lines).withColumn("keys", F.transform("titles", title_key))
     layouts = layouts.select(
         "file_name",

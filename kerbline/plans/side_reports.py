@@ -4,35 +4,17 @@ None of them builds the pairs. Tickets and side rows are each counted by their j
 multiplied, so a street or a day with a third of all tickets is still only one row of the join.
 """
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions import tickets as ticket
 from kerbline.functions.text import token_count
-from kerbline.operators.evaluation import computed_once
 from kerbline.operators.ranking import first_rows, largest_first
 from kerbline.plans.dictionary import STREET
 from kerbline.plans.locations import street_centres, with_position
 from kerbline.plans.sides import ATTRACTIONS, BUSINESSES, EVENTS, SCHOOLS, WEATHER, Side
-from kerbline.sources.tables import read_tickets
-
-_RAW_TICKET_KEYS = {
-    "borough": ticket.borough,
-    "street": ticket.street_code,
-    "year": lambda: F.col("data_year"),
-    "day": ticket.timed_issue_day,
-    "hour": ticket.issue_hour,
-}
-
-
-def tickets_per_key(spark: SparkSession, data_dir: str, keys: Iterable[str]) -> DataFrame:
-    """The number of ``tickets`` with a borough for each value of some join keys, null included."""
-    tickets = read_tickets(spark, data_dir).where(ticket.has_borough())
-    values = {key: _RAW_TICKET_KEYS[key]() for key in keys}
-    return computed_once(tickets, values).groupBy(*values).agg(F.count("*").alias("tickets"))
+from kerbline.plans.ticket_counts import tickets_per_key
 
 
 def top_industries(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.codes import BOROUGHS
-from kerbline.functions.csv_lines import name_key
+from kerbline.functions.csv_lines import column_key
 from kerbline.functions.parsing import moment, number
 from kerbline.schemas import SOURCE_SCHEMAS
 from kerbline.session import session_settings
@@ -66,11 +66,11 @@ def fixed_splits(spark: SparkSession) -> AbstractContextManager:
 
 def _read_delivery(spark: SparkSession, path: str, table: str) -> DataFrame:
     delivered = spark.read.csv(path, header=True, escape='"', multiLine=table != "tickets")
-    titles = [name_key(title) for title in delivered.columns]
+    titles = [column_key(title) for title in delivered.columns]
     delivered = delivered.toDF(*(f"field_{position}" for position in range(len(titles))))
 
     def text_of(name: str) -> Column:
-        for title in (name_key(name), PUBLISHED_TITLES.get(name)):
+        for title in (column_key(name), PUBLISHED_TITLES.get(name)):
             if title in titles:
                 return delivered[titles.index(title)]
         pattern = VALUES_IN_FILE_NAMES.get((table, name))

@@ -1,0 +1,58 @@
+"""Shuffling very many small integer records, a parcel of them to a row.
+
+As a row of its own, a record about one token would be several times the size of the token. A task instead sends each
+shard one row with all its records for that shard, column by column and in the fewest bytes that hold the values.
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from kerbline.llm.arrays import Columns, run_bounds
+from kerbline.llm.execution import Batches
+
+PARCELS = "shard int, kind int, columns array<binary>"
+
+
+def parcels(shards: np.ndarray, columns: Columns, kind: int = 0) -> pa.RecordBatch:
+    """Rows of `PARCELS` that take each record to its shard, keeping the records' order."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    bounds = run_bounds(shards[order])
+    columns = [column[order] for column in columns]
+    contents = [[pack(column[start:stop]) for column in columns] for start, stop in pairwise(bounds)]
+    return pa.record_batch(
+        {
+            "shard": shards[order[bounds[:-1]]].astype(np.int32),
+            "kind": np.full(len(contents), kind, np.int32),
+            "columns": pa.array(contents, pa.list_(pa.binary())),
+        }
+    )
+
+
+def deliver(sent: DataFrame, shards: int) -> DataFrame:
+    """One partition for each shard, with its parcels in order of kind."""
+    return sent.repartitionById(shards, "shard").sortWithinPartitions("kind")
+
+
+def opened(batches: Batches) -> Iterator[tuple[int, Columns]]:
+    """The kind and the records of each parcel."""
+    for batch in batches:
+        for kind, columns in zip(batch["kind"].to_pylist(), batch["columns"]):
+            yield kind, [unpack(column) for column in columns.as_py()]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers as a byte width, their minimum, and their distances from it in that width."""
+    values = values.astype(np.int64, copy=False)
+    least = values.min()
+    distances = (values - least).view(np.uint64)
+    width = np.min_scalar_type(distances.max()).itemsize
+    return bytes([width]) + least.astype("<i8").tobytes() + distances.astype(f"<u{width}").tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """Undo `pack`."""
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=9).astype(np.int64) + np.frombuffer(packed, "<i8", 1, 1)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.execution import checkpoint_measured, shuffle_partitions
@@ -31,17 +31,24 @@ class Groups:
         return cls(totals, list(keys), *figures)
 
     def attach(self, members: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join the members to their group's totals, dealing those of a hot group out by a column that varies in it.
+        """Join the members to their group's totals, dealing those of a hot group out by a column that varies in it."""
+        salts = self._salts()
+        dealt = members.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+        copied = self.totals.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+
+    def _salts(self) -> Column:
+        """A row's number of salts: the power of four that cuts its group into slices.
 
-        A slice is a quarter of a partition's fair share, so at most four keys per partition are hot and broadcast.
+        A slice is a quarter of a partition's fair share, so fewer than four keys per partition need several salts.
+        Only the hashes of those are collected.
         """
-        slice_size = max(self.members // (4 * shuffle_partitions(members)) + 1, _SMALLEST_SLICE)
-        if self.largest <= slice_size:
-            return members.join(self.totals.hint("merge"), self.keys, how)
-
-        salts = F.ceil(F.col("size") / slice_size)
-        hot = self.totals.where(salts > 1).select(*self.keys, salts.alias("salts"))
-        salt = F.pmod(F.xxhash64(spread_by), F.coalesce("salts", F.lit(1)))
-        dealt = members.join(F.broadcast(hot), self.keys, "left").withColumn("salt", salt)
-        copied = self.totals.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied.hint("merge"), [*self.keys, "salt"], how).drop("salt", "salts")
+        slice_size = max(self.members // (4 * shuffle_partitions(self.totals)) + 1, _SMALLEST_SLICE)
+        key_hash, salts = f"xxhash64({', '.join(self.keys)})", F.lit(1).cast("long")
+        if self.largest > slice_size:
+            hot = self.totals.where(F.col("size") > slice_size)
+            by_power = hot.groupBy(F.ceil(F.log(4.0, F.col("size") / slice_size)))
+            for power, hashes in by_power.agg(F.collect_list(F.expr(key_hash))).collect():
+                is_listed = F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})")
+                salts = F.when(is_listed, 4**power).otherwise(salts)
+        return salts

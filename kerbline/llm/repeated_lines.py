@@ -70,18 +70,18 @@ def remove_lines(docs: DataFrame, lines: DataFrame, *, report_as: str | None = N
     """
     removal = F.struct("line_no", *(name for name in lines.columns if name not in ("doc_id", "line_no")))
     removed = lines.groupBy("doc_id").agg(F.sort_array(F.collect_list(removal)).alias("removed"))
-    whole_rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    joined = whole_rows.join(checkpoint(removed).hint("merge"), "doc_id", "left")
+    # Under numbered names, the documents' own columns cannot clash with those used here.
+    numbered = {name: f"column_{at}" for at, name in enumerate(docs.columns)} | {"doc_id": "doc_id", "text": "text"}
+    joined = one_row_per_id(docs).toDF(*numbered.values()).join(checkpoint(removed).hint("merge"), "doc_id", "left")
 
     # Behind a generator, the text is split once and not again for every line.
-    affected = F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
-    split = joined.withColumn("lines", F.explode(F.array(affected)))
+    split = joined.withColumn("lines", F.explode(F.array(F.when(F.isnotnull("removed"), F.split("text", "\n")))))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed.line_no")
-    text = F.coalesce(F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n"), "row.text")
-    row = F.col("row").withField("text", F.col("text"))
+    columns = {name: F.col(number) for name, number in numbered.items()}
+    columns["text"] = F.coalesce(F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n"), "text")
     if report_as:
-        row = row.withField(report_as, F.coalesce("removed", F.array()))
-    return split.withColumn("text", text).select(F.inline(F.array(row)))
+        columns[report_as] = F.coalesce("removed", F.array())
+    return split.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def is_blank(text: Column) -> Column:

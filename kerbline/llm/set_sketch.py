@@ -20,7 +20,7 @@ def sketch(elements: np.ndarray, bounds: np.ndarray, registers: int) -> np.ndarr
     """One row of registers for each set of well-mixed 64-bit hashes. Those of an empty set are 0."""
     sizes = np.diff(bounds)
     filled = np.flatnonzero(sizes)
-    seeds = mix(np.arange(1, registers + 1)).view(np.uint32).reshape(registers, 2)
+    seeds = mix(mix(np.arange(1, registers + 1))).view(np.uint32).reshape(registers, 2)
     minima = np.empty((registers, len(filled)), np.uint32)
     for part in slices_of(sizes[filled], _ELEMENTS_AT_ONCE):
         starts = bounds[filled[part]]

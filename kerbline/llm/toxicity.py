@@ -58,14 +58,14 @@ def fit_toxicity(
     max_documents: int = 20_000,
     max_bytes: int = 48 * 2**20,
     max_features: int = 20_000,
-    penalty: float = 0.1,
+    penalty: float = 0.001,
 ) -> ToxicityModel:
     """Fit a model to the documents whose ``toxic`` in ``labels`` is 0 or 1. If labels disagree, 1 wins.
 
     Training uses a sample of at most ``max_documents`` documents and ``max_bytes`` of text, half of each for either
     class, and weights it back to the classes' true shares. Executors reduce it to the ``max_features`` features most
-    linked with toxic documents; the weights are then fitted in one process, with an L1 ``penalty``. Unless both
-    classes occur nothing can be learnt, and the model finds nothing toxic.
+    linked with toxic documents; the weights are then fitted in one process, with an L2 ``penalty``. If no feature
+    tells the classes apart, as when one class is missing, the model finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample, (toxic, clean) = checkpoint_measured(
@@ -73,10 +73,10 @@ def fit_toxicity(
         "count_if(toxic = 1)",
         "count_if(toxic = 0)",
     )
-    if not toxic or not clean:
+    features = _linked_features(sample, toxic / (toxic + clean), max_features) if toxic and clean else []
+    if not len(features):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
 
-    features = _linked_features(sample, toxic / (toxic + clean), max_features)
     schema = "doc_id long, toxic int, weight double, n_sentences long, sentences array<int>, features array<int>"
     bags = map_batches(sample, partial(_bags, features), schema).toArrow().sort_by("doc_id").combine_chunks()
     weights, bias = _fit_noisy_or(bags.to_batches()[0], len(features), penalty)
@@ -201,7 +201,7 @@ def _fit_noisy_or(bags: pa.RecordBatch, feature_count: int, penalty: float) -> t
         by_doc = importance * (1 - toxic - toxic / np.expm1(np.clip(doc_hazards, 1e-12, 50)))
         by_sentence = by_doc[docs] * -np.expm1(-hazards)
         by_bias = by_sentence.sum() - by_doc @ featureless * np.expm1(-plain_hazard)
-        return np.append(np.bincount(features, by_sentence[entry_sentences], feature_count) + penalty, by_bias)
+        return np.append(np.bincount(features, by_sentence[entry_sentences], feature_count) + penalty * weights, by_bias)
 
     parameters = np.append(np.zeros(feature_count), -7.0)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)

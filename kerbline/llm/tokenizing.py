@@ -3,10 +3,12 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,10 +19,9 @@ from kerbline.llm.words import split_words, text_chunks
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_500_000
 
-_CHUNK_BYTES = 2 * 2**20
-_WORDS_AT_ONCE = 2_000
+_WORDS_AT_ONCE = 200
 
 # Made-up text with every kind of place at which texts are cut into words.
 _TRIAL_TEXT = "  It's one,two.  Three...\tFOUR, (five)\r\n\nof the 6.5\x0bnaïve\x0cend.) e.g.,'ll a,b \n"
@@ -39,7 +40,7 @@ def broadcast_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 def encoded_chunks(definition: str, end_id: int, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
     """For each chunk of documents: their ids, their tokens, each text's followed by ``end_id``, and the bounds."""
     encoder = _encoder(definition)
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches):
         tokens, bounds = encoder.encode(chunk["text"])
         yield chunk["doc_id"].to_numpy(), np.insert(tokens, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
@@ -55,7 +56,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[str, bytes] = {}
+        self._known = self._encode_words(pa.array([], pa.string()))
         trial = pa.array([_TRIAL_TEXT])
         self.encodes_by_word = np.array_equal(self._by_word(trial)[0], self._by_text(trial)[0])
 
@@ -73,22 +74,30 @@ class Encoder:
         marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         after_letters = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
         words = split_words(data, bounds, also_at=after_letters)
-
-        encoded = self._encode_words(words.spellings.to_numpy(zero_copy_only=False).tolist())
-        tokens, word_bounds = bytes_of(pa.array(encoded, pa.large_binary()).take(words.codes))
+        tokens, word_bounds = bytes_of(self._recall(words.spellings).take(words.codes))
         return tokens.view(TOKEN_ID), word_bounds[words.bounds] // TOKEN_ID.itemsize
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _recall(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The tokens of distinct words, encoding and remembering those not seen before."""
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            some = new[start : start + _WORDS_AT_ONCE]
+            # Frequent words were met early.
+            self._known = self._known[: REMEMBERED_WORDS // 2]
+        places = pc.index_in(self._known["word"], value_set=words)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+
+        found = [self._known.filter(places.is_valid()), self._encode_words(words.take(new_places))]
+        self._known = pa.concat_tables([self._known, found[1]])
+        order = np.argsort(np.concatenate([known_places, new_places]))
+        return pa.concat_tables(found)["tokens"].combine_chunks().take(order)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.Table:
+        tokens = [pa.array([], pa.binary())]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            tokens = binary_array(np.array(encoding.ids, TOKEN_ID), bounds_of(lengths))
-            self._known.update(zip(some, tokens.to_numpy(zero_copy_only=False)))
-        return [self._known[word] for word in words]
+            tokens.append(binary_array(np.array(encoding.ids, TOKEN_ID), bounds_of(lengths)))
+        return pa.table({"word": words, "tokens": pa.concat_arrays(tokens)})
 
 
 @lru_cache(maxsize=1)

@@ -89,8 +89,9 @@ class SuffixTreeModel:
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
         counts = map_batches(self.counts.select("columns"), partial(_send_counts, tree, self.shards), PARCELS)
         questions = map_batches(texts_of(docs), partial(_send_questions, tree, self.shards), PARCELS)
-        sums = map_batches(deliver(counts.union(questions), self.shards), partial(_answer, tree), _SCORE_SCHEMA)
-        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+        asked = deliver(counts.union(questions), self.shards)
+        answers = map_batches(asked, partial(_send_answers, tree, self.shards), PARCELS)
+        return map_batches(deliver(answers, self.shards), _add_answers, _SCORE_SCHEMA)
 
 
 def fit_suffix_tree(
@@ -278,7 +279,8 @@ def _send_questions(tree: Broadcast, shards: int, batches: Batches) -> Batches:
         yield parcels((words % shards + salts) % shards, [words, states, doc_ids[docs], times], _QUESTIONS)
 
 
-def _answer(tree: Broadcast, batches: Batches) -> Batches:
+def _send_answers(tree: Broadcast, shards: int, batches: Batches) -> Batches:
+    """Send each document's sums over this shard's words to the document's shard. Doubles travel as their bits."""
     model = _Distributions(tree.value, *np.empty((3, 0), np.int64))
     for kind, arrived in groupby(opened(batches), itemgetter(0)):
         records = map(itemgetter(1), arrived)
@@ -287,15 +289,20 @@ def _answer(tree: Broadcast, batches: Batches) -> Batches:
             continue
         for words, states, doc_ids, times in gathered(records, _RECORDS_AT_ONCE):
             counts = model.count(words, np.full_like(words, _ROOT))
-            terms = {
-                "n_tokens": times,
-                "n_known": times * (counts > 0),
-                "base_score": times * np.log10(model.base_probability(counts)),
-                "score": times * np.log10(model.probability(words, states)),
-            }
+            probabilities = model.base_probability(counts), model.probability(words, states)
+            terms = times, times * (counts > 0), *(times * np.log10(probability) for probability in probabilities)
             docs, distinct = pd.factorize(doc_ids)
-            sums = {name: np.bincount(docs, values).astype(values.dtype) for name, values in terms.items()}
-            yield pa.record_batch({"doc_id": distinct, **sums})
+            sums = (np.bincount(docs, values).astype(values.dtype).view(np.int64) for values in terms)
+            yield parcels(mix(distinct) % shards, [distinct, *sums])
+
+
+def _add_answers(batches: Batches) -> Batches:
+    totals = []
+    for doc_ids, tokens, known, base, score in gathered(map(itemgetter(1), opened(batches)), _RECORDS_AT_ONCE):
+        sums = {"n_tokens": tokens, "n_known": known, "base_score": base.view(float), "score": score.view(float)}
+        arrived = pd.DataFrame({"doc_id": doc_ids, **sums})
+        totals = [pd.concat([*totals, arrived]).groupby("doc_id", as_index=False).sum()]
+    return (pa.RecordBatch.from_pandas(table, preserve_index=False) for table in totals)
 
 
 def _serving_shards(tree: Tree, words: np.ndarray, shards: int) -> np.ndarray:

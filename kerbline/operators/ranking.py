@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.operators.joins import lookup_join
-from kerbline.sources.folders import settle
+from kerbline.sources.folders import settle, settle_measured
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -18,15 +18,16 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> Da
 def last_rows(rows: DataFrame, key: Sequence[str], limit: int) -> DataFrame:
     """The rows with the largest values of a unique key, for a limit too large to take from every task.
 
-    A 1% sample of the keys gives a cutoff that leaves about twice the limit. That it leaves too few is less
-    likely than one in 10^40.
+    A 1% sample of the keys gives a cutoff that leaves about twice the limit. The rows that it leaves are counted,
+    and it is used only if they are enough.
     """
     position = F.struct(*key)
     sample_size = max(limit // 50, 500)
     sample = rows.where(F.xxhash64(*key) % 100 == 0).select(position.alias("position"))
     top = sample.orderBy(F.desc("position")).limit(sample_size)
     cutoff = top.agg(F.when(F.count("*") == sample_size, F.min("position"))).scalar()
-    return rows.where(F.coalesce(position >= cutoff, F.lit(True))).orderBy(*map(F.desc, key)).limit(limit)
+    late, (count,) = settle_measured(rows.where(position >= cutoff), "count(*)")
+    return (late if count >= limit else rows).orderBy(*map(F.desc, key)).limit(limit)
 
 
 def largest_first(measure: str, key: str) -> list[Column]:

@@ -12,10 +12,12 @@ nearest whole number. No pair of names is compared unless they share a signature
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.evaluation import computed_once
+from kerbline.sources.folders import settle_measured
 
 THRESHOLD = 97
 
@@ -33,20 +35,17 @@ def similarity_join(
     within: Sequence[str],
     *,
     threshold: int = THRESHOLD,
-    longest_entry: int | None = None,
 ) -> DataFrame:
     """Every pair of a probe and an entry with equal ``within`` columns whose ``score`` is above the threshold.
 
-    Pass each probe once, however many rows hold it. ``longest_entry`` is a known bound on the length of the
-    entries' keys, which saves measuring them.
+    Pass each probe once, however many rows hold it.
     """
     if not 50 <= threshold < 100:
         raise ValueError("The threshold must be from 50 to 99")
     within = list(within)
     probes = probes.withColumn("_probe", name_key(F.col(probe_name)))
-    entries = entries.withColumn("_entry", name_key(F.col(entry_name)))
-    if longest_entry is None:
-        longest_entry = entries.agg(F.max(F.length("_entry"))).first()[0] or 0
+    keyed = entries.withColumn("_entry", name_key(F.col(entry_name)))
+    entries, (longest_entry,) = settle_measured(keyed, "zeroifnull(max(length(_entry)))")
 
     # score > threshold  <=>  200 * d <= slack * T
     slack = 199 - 2 * threshold
@@ -62,7 +61,6 @@ def similarity_join(
 def insert_delete_distance(left: Column, right: Column) -> Column:
     """The fewest insertions and deletions between two texts. ``levenshtein`` counts a substitution as only one."""
 
-    @F.udf("int", useArrow=True)
     def common_subsequence_length(first: str, second: str) -> int:
         # Bit-parallel, after Crochemore et al. (2001): a zero bit marks a character of the first text as used.
         places = {letter: sum(1 << at for at, other in enumerate(first) if other == letter) for letter in set(first)}
@@ -72,7 +70,11 @@ def insert_delete_distance(left: Column, right: Column) -> Column:
             unused = ((unused + usable) | (unused - usable)) & everywhere
         return len(first) - unused.bit_count()
 
-    return F.length(left) + F.length(right) - 2 * common_subsequence_length(left, right)
+    @F.arrow_udf("int")
+    def common_lengths(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(common_subsequence_length, firsts.to_pylist(), seconds.to_pylist()), pa.int32())
+
+    return F.length(left) + F.length(right) - 2 * common_lengths(left, right)
 
 
 def _shortest_key_for(edits: int, slack: int) -> int:
@@ -134,6 +136,8 @@ def _further_apart(probes: DataFrame, entries: DataFrame, within: list[str], sla
         .withColumn("_text", F.substr("_probe", F.col("_start") + 1, size))
     )
     shared = guesses.join(pieces.hint("shuffle_hash"), [*within, "_length", "_piece", "_text"])
-    candidates = shared.select(*within, "_probe", "_entry").distinct()
+    # The Levenshtein distance is never the greater, so it rules out most pairs before they leave the JVM.
+    close = F.call_function("levenshtein", F.col("_probe"), F.col("_entry"), edits) >= 0
+    candidates = shared.where(close).select(*within, "_probe", "_entry").distinct()
     keys = computed_once(candidates, {"_edits": insert_delete_distance(F.col("_probe"), F.col("_entry"))})
     return probes.join(keys.where("_edits > 1"), [*within, "_probe"]).join(entries, [*within, "_entry"])

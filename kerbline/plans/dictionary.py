@@ -50,10 +50,7 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_entries(rows: DataFrame, entries: DataFrame, text: str, threshold: int = THRESHOLD) -> DataFrame:
     """For each distinct ``borough`` and ``text`` of the rows, every similar entry of that borough and its score."""
     names = rows.select("borough", text).distinct()
-    _, name_width = LAYOUT["name"]
-    return similarity_join(
-        names, entries, text, "address_name", ["borough"], threshold=threshold, longest_entry=name_width
-    )
+    return similarity_join(names, entries, text, "address_name", ["borough"], threshold=threshold)
 
 
 def load_street_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

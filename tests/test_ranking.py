@@ -23,3 +23,8 @@ def test_last_rows_are_exact_when_most_share_their_first_key(spark):
     rows = spark.range(300_000).selectExpr("if(id % 100000 = 0, 2, 1) AS day", "id")
     found = {row.id for row in last_rows(rows, ["day", "id"], 1000).collect()}
     assert found == {0, 100_000, 200_000, *range(300_000 - 997, 300_000)}
+
+
+def test_last_rows_are_all_there_when_every_key_is_in_the_sample(spark):
+    rows = spark.range(500_000).where("xxhash64(id) % 100 = 0")
+    assert sorted(last_rows(rows, ["id"], 3000).collect()) == sorted(rows.collect())[-3000:]

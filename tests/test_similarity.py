@@ -9,6 +9,8 @@ from functools import cache
 import pytest
 
 from kerbline.operators.similarity import similarity_join
+from kerbline.plans.ticket_streets import fuzzy_match_ticket_streets
+from tests.tables import dictionary_line, ticket, write_tables
 
 
 @cache
@@ -58,7 +60,14 @@ def test_equals_brute_force(spark, threshold):
 def test_one_edit_needs_forty_characters_between_the_two_names(spark):
     entries = [(1, "a" * 19), (2, "a" * 20), (3, "park avenue")]
     probes = [(1, "a" * 20), (2, "a" * 21), (3, "Avenue, Park"), (3, "parks avenue")]
-    assert joined(spark, probes, entries, longest_entry=32) == [
+    assert joined(spark, probes, entries) == [
         (2, "a" * 21, "a" * 20, 98),
         (3, "Avenue, Park", "park avenue", 100),
     ]
+
+
+def test_a_full_width_name_that_grows_when_lower_cased_finds_its_match(spark, data_dir):
+    name = "İZMİR AND İSTANBUL MEMORIAL WALK"
+    assert len(name) == 32
+    write_tables(data_dir, street_dictionary=[dictionary_line(name)], tickets=[ticket(street_name=name[:-1])])
+    assert [row.score for row in fuzzy_match_ticket_streets(spark, data_dir).collect()] == [99]

@@ -15,8 +15,12 @@ from kerbline.streaming.job import StreamJob
 
 DECODED_MESSAGES = "decoded_messages"
 
-# The texts that senders put in a field that has no value. The last is how Spark reads a bare NaN.
-MISSING_TEXTS = ("NaN", "nan", "None", '"NaN"')
+# The texts that senders put in a field that has no value.
+MISSING_TEXTS = ("NaN", "nan", "None")
+
+# The end of a field's name, and a bare number as its value. In JSON a quote after a letter or digit always closes a
+# text, so this cannot match inside one.
+_BARE_NUMBER = r'"(?<=\w")(\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+|NaN|-?Infinity)'
 
 _REQUIRED_FIELDS = ("summons_number", "issue_date")
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
@@ -80,24 +84,21 @@ def stream_decode_messages(
 
 def _with_record(messages: DataFrame, fields: list[str]) -> DataFrame:
     """Add the fields as text in ``_record``, which is null unless the payload is exactly one JSON object."""
-    # On its own, from_json ignores whatever follows the first object. Inside an array it has to read to the end.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    record_type = ", ".join(f"{name} string" for name in fields)
+    # The parser would write a bare number its own way, 14.00 as 14.0; in quotes, it comes through as it was sent.
+    quoted = F.regexp_replace("payload", _BARE_NUMBER, '"$1"$2"')
+    # from_json ignores whatever follows the first value. So the payload is put in an array before a seal that it
+    # cannot contain itself, and is one whole value only if the seal is read second and last.
+    seal = F.xxhash64("payload")
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    record_type = ", ".join(f"{name} string" for name in (*fields, "_seal"))
     values = F.from_json(wrapped, f"array<struct<{record_type}>>", _JSON_OPTIONS)
-    record = F.expr("if(array_size(_values) = 2, get(_values, 0), NULL)")
-    return computed_once(messages.withColumn("_values", values), {"_record": record})
+    is_sealed = (F.array_size("_values") == 2) & (F.get("_values", 1)["_seal"] == seal.cast("string"))
+    return computed_once(messages.withColumn("_values", values), {"_record": F.when(is_sealed, F.get("_values", 0))})
 
 
 def _field_text(name: str) -> str:
-    """SQL for a field's text. The parser turns a bare 6100107400.0 into 6.1001074E9, so that is looked up again."""
-    missing = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
-    as_sent = rf"""regexp_extract(payload, r'"{name}"\s*:\s*(-?\d+\.\d+)\s*[,}}]')"""
-    return rf"""
-        CASE WHEN _record.{name} IN ({missing}) THEN NULL
-             WHEN contains(_record.{name}, 'E') AND _record.{name} RLIKE r'^-?\d\.\d+E'
-             THEN coalesce(nullif({as_sent}, ''), _record.{name})
-             ELSE _record.{name}
-        END"""
+    """SQL for a field's text as it was sent, or null."""
+    return f"if(_record.{name} IN {MISSING_TEXTS}, NULL, _record.{name})"
 
 
 def _with_typed_fields(records: DataFrame, names: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.sources.folders import is_complete, is_folder, path_in
@@ -31,8 +31,19 @@ class RunningTable:
         return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it."""
-        return write_table(rows, self.path, partition_by=self.partition_by)
+        """Replace the whole table, and return it.
+
+        A table without partitions of its own lies in a single one, ``batch=latest``. Spark writes a partition's new
+        version aside and switches to it on commit, so readers keep the old rows while the new ones are computed.
+        """
+        if self.partition_by:
+            return write_table(rows, self.path, partition_by=self.partition_by)
+        written = Observation()
+        latest = rows.withColumn("batch", F.lit("latest")).observe(written, F.count("*").alias("rows"))
+        write_table(latest, self.path, partition_by=["batch"], keep_other_partitions=True)
+        if not written.get["rows"]:
+            write_table(self.spark.createDataFrame([], latest.schema), self.path, partition_by=["batch"])
+        return rows.sparkSession.read.schema(latest.schema).parquet(self.path).drop("batch")
 
     def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Replace the partitions that the rows fall in, and return the table."""

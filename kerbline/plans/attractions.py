@@ -47,7 +47,7 @@ def located_attractions(spark: SparkSession, data_dir: str, threshold: int = THR
     """Every sight, once for each dictionary entry of its borough that is similar to its street text."""
     sights = attraction_addresses(spark, data_dir)
     matches = similar_entries(sights, read_entries(spark, data_dir), "street_text", threshold)
-    return sights.join(matches, _ADDRESS).select(*_SIGHT, *ENTRY, "score")
+    return lookup_join(sights, matches, _ADDRESS).select(*_SIGHT, *ENTRY, "score")
 
 
 def parse_attraction_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def unmatched_attractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sights that found no street, and why, as candidates for a hand correction."""
     sights = attraction_addresses(spark, data_dir)
     matches = similar_entries(sights, read_entries(spark, data_dir), "street_text")
-    unmatched = sights.join(matches, _ADDRESS, "left_anti")
+    unmatched = lookup_join(sights, matches.select(_ADDRESS).distinct(), _ADDRESS, "left_anti")
     reason = F.when(F.isnull("street_text"), "no_address").when(F.isnull("borough"), "no_borough")
     return unmatched.select(*_SIGHT, *_ADDRESS, reason.otherwise("no_street").alias("reason"))
 

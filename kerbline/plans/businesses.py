@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.boroughs import borough_from
 from kerbline.functions.streets import standard_name
 from kerbline.operators.evaluation import computed_once
+from kerbline.operators.joins import lookup_join
 from kerbline.plans.dictionary import ENTRY, NAME_IN_BOROUGH, read_entries
 from kerbline.sources.sinks import store
 from kerbline.sources.tables import read_source
@@ -18,7 +19,7 @@ _DETAILS = ("dca_license_number", "license_type", "industry", "business_name", "
 def located_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active licence, once for each dictionary entry that has its borough and street name."""
     licences = _with_name_in_borough(_active_licences(spark, data_dir))
-    return licences.join(read_entries(spark, data_dir), NAME_IN_BOROUGH).select(*_DETAILS, *ENTRY)
+    return lookup_join(licences, read_entries(spark, data_dir), NAME_IN_BOROUGH).select(*_DETAILS, *ENTRY)
 
 
 def build_businesses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import lookup_join
+
 
 def with_fixed_address(rows: DataFrame, fixes: DataFrame, applies_to: str, key: str) -> DataFrame:
     """Add the ``fixed_address`` of the correction of that kind whose match text is in column ``key``, if any."""
     relevant = fixes.where(F.col("applies_to") == applies_to)
-    return rows.join(relevant.select(F.col("match_text").alias(key), "fixed_address"), key, "left")
+    return lookup_join(rows, relevant.select(F.col("match_text").alias(key), "fixed_address"), [key], "left")

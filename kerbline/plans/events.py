@@ -9,6 +9,7 @@ from kerbline.functions.parsing import moment, moment_date
 from kerbline.functions.streets import event_place, standard_name
 from kerbline.functions.text import before
 from kerbline.operators.evaluation import computed_once, spread
+from kerbline.operators.joins import lookup_join
 from kerbline.operators.ranking import first_rows
 from kerbline.operators.sampling import SEED, sample_exact
 from kerbline.plans.corrections import with_fixed_address
@@ -72,11 +73,9 @@ def build_park_events(spark: SparkSession, data_dir: str, out_dir: str | None =
         "venue": standard_name(F.col("venue")),
     }
     events = _with_date_and_time(computed_once(read_source(spark, data_dir, "park_events"), parsed))
-    located = (
-        with_fixed_address(events, read_source(spark, data_dir, "address_fixes"), "venue", "venue")
-        .withColumn("address_name", F.coalesce("fixed_address", "venue"))
-        .join(read_entries(spark, data_dir), NAME_IN_BOROUGH)
-    )
+    fixed = with_fixed_address(events, read_source(spark, data_dir, "address_fixes"), "venue", "venue")
+    named = fixed.withColumn("address_name", F.coalesce("fixed_address", "venue"))
+    located = lookup_join(named, read_entries(spark, data_dir), NAME_IN_BOROUGH)
     return store(located.select("event_name", "attendance", *_WHEN, *ENTRY), out_dir, "located_park_events")
 
 
@@ -92,7 +91,7 @@ def _one_day_permits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _locate(permits: DataFrame, place: Column, entries: DataFrame) -> DataFrame:
-    return computed_once(permits, {"address_name": standard_name(place)}).join(entries, NAME_IN_BOROUGH)
+    return lookup_join(computed_once(permits, {"address_name": standard_name(place)}), entries, NAME_IN_BOROUGH)
 
 
 def _with_date_and_time(events: DataFrame) -> DataFrame:

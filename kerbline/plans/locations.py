@@ -69,7 +69,7 @@ def read_street_positions(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def geocode_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the tickets on the map at the centre of their street, leaving out those whose street is not on it."""
-    tickets = read_tickets(spark, data_dir).select(
+    tickets = read_tickets(spark, data_dir).where(ticket.has_borough()).select(
         "summons_number",
         ticket.issue_time().alias("issue_date"),
         ticket.borough().alias("borough"),

@@ -113,7 +113,8 @@ def approx_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_street_day_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each borough's median and upper quantiles of tickets per street and day."""
     keys = {"borough": ticket.borough(), "street": ticket.street_code(), "day": ticket.issue_day()}
-    street_days = computed_once(read_tickets(spark, data_dir), keys).groupBy(*keys).count().dropna()
+    tickets = read_tickets(spark, data_dir).where(ticket.has_borough())
+    street_days = computed_once(tickets, keys).groupBy(*keys).count().dropna()
     quantiles = F.percentile_approx("count", list(_QUANTILES.values()))
     return street_days.groupBy("borough").agg(
         F.count("*").alias("street_days"),

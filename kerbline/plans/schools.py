@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.boroughs import borough_from
 from kerbline.functions.streets import school_street
 from kerbline.operators.evaluation import computed_once
+from kerbline.operators.joins import lookup_join
 from kerbline.operators.similarity import THRESHOLD
 from kerbline.plans.dictionary import ENTRY, STREET, read_entries, similar_entries
 from kerbline.sources.folders import output_folder, path_in, settle
@@ -73,7 +74,7 @@ def _schools_and_matches(spark: SparkSession, data_dir: str, threshold: int = TH
 
 
 def _located(schools: DataFrame, matches: DataFrame) -> DataFrame:
-    return schools.join(matches, _ADDRESS).select(*_DETAILS, *ENTRY)
+    return lookup_join(schools, matches, _ADDRESS).select(*_DETAILS, *ENTRY)
 
 
 def _per_year(schools: DataFrame, matches: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from kerbline.functions.parsing import matches
 
 # Possessive quantifiers keep the regex engine's stack flat on very long fields.
-_FIELD = r'"(?:[^"]++|"")*+"|(?:[^",][^,]*+)?+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_INSIDE_QUOTES}"[^,]*+|(?:[^",][^,]*+)?+'
 _NOT_IN_NAMES = "[^a-z0-9]"
 
 
 def csv_fields(line: Column) -> Column:
-    """The line's fields with their quoting undone; null if a quoted field is not properly closed."""
+    """The line's fields with their quoting undone; null if a quote is not closed. Text after one is kept."""
     ended = F.concat(line, F.lit(","))
     quoted_fields = F.transform(F.regexp_extract_all(ended, F.lit(f"({_FIELD}),")), _unquote)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -36,5 +37,6 @@ def column_key(name: str) -> str:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.regexp_extract(field, f'"({_INSIDE_QUOTES})', 1)
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), F.substr(field, F.length(inside) + 3))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

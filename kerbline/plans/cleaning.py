@@ -12,7 +12,7 @@ from kerbline.functions.parsing import clock_text, compact_date, nonzero, number
 from kerbline.functions.text import listed, unlisted
 from kerbline.operators.categories import RARE_BELOW, collapse_rare, level_counts
 from kerbline.operators.evaluation import compiled_apart
-from kerbline.plans.ingest import read_as_raw
+from kerbline.plans.ingest import filed_tickets
 from kerbline.schemas import MERGED_CLOCK_COLUMNS, STREET_CODE_COLUMNS
 from kerbline.sources.folders import settle_measured
 from kerbline.sources.sinks import store
@@ -75,7 +75,7 @@ def clean_tickets(
     The input is the raw table, or the ``typed_table`` that an ingest job left. ``lenient`` keeps tickets with an
     unforeseen county, and ``merge_rare_makes`` treats the makes as `collapse_rare_makes` does.
     """
-    tickets = read_as_raw(spark, typed_table) if typed_table else read_tickets(spark, data_dir)
+    tickets = filed_tickets(spark, data_dir, typed_table)
     read = Observation()
     counted = tickets.observe(read, F.count("*").alias("rows"))
     rows = cleaned(counted, lenient=lenient, latest_model_year=latest_model_year)

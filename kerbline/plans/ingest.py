@@ -1,7 +1,9 @@
 """Ingest: from delivered CSV files, or from the raw table, to typed Parquet."""
 
 import logging
+import math
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +13,20 @@ from kerbline.functions.csv_lines import column_key, csv_fields, title_key
 from kerbline.functions.parsing import moment, number
 from kerbline.functions.tickets import number_or_zero
 from kerbline.operators.joins import lookup_join
-from kerbline.schemas import NUMERIC_TEXT_COLUMNS, TICKETS, check_schema
-from kerbline.sources.deliveries import fixed_splits, read_lines
-from kerbline.sources.folders import output_folder, path_in, settle
-from kerbline.sources.sinks import (
-    CSV_BYTES_PER_TICKET,
-    PARQUET_BYTES_PER_TICKET,
-    TARGET_FILE_MB,
-    files_of_target_size,
-    store,
-    write_table,
-)
-from kerbline.sources.tables import parquet_path, read_source
+from kerbline.schemas import NUMERIC_TEXT_COLUMNS, TICKET_LINES, TICKETS, check_schema
+from kerbline.session import session_settings
+from kerbline.sources.deliveries import first_lines, fixed_splits, read_lines
+from kerbline.sources.folders import output_folder, path_in, settle, size_in_bytes
+from kerbline.sources.sinks import TARGET_FILE_MB, UNSORTED_WRITES, parquet_bytes_per_row, store, write_table
+from kerbline.sources.tables import parquet_path, read_source, read_tickets
 
 TYPED_TICKETS = "typed_tickets"
 DELIVERED_TICKETS = "delivered_tickets"
 REJECTED_LINES = "rejected_ticket_lines"
 
+# Shuffled rows are about five times as large as stored ones, so a task writes some four full files before its last.
+_TASK_BYTES_PER_FILE_BYTE = 20
+
 _INTEGER_FIELDS = [field for field in TICKETS if isinstance(field.dataType, T.IntegralType)]
 
 log = logging.getLogger(__name__)
@@ -39,8 +38,10 @@ def typed(tickets: DataFrame) -> DataFrame:
     return tickets.withColumns({**numbers, "issue_date": moment(F.col("issue_date"))})
 
 
-def read_as_raw(spark: SparkSession, typed_table: str) -> DataFrame:
-    """The tickets that either ingest job stored, in the raw schema again, so that cleaning can start from them."""
+def filed_tickets(spark: SparkSession, data_dir: str, typed_table: str | None = None) -> DataFrame:
+    """The uncleaned tickets in the raw schema: from the ``typed_table`` of either ingest job, or else the source."""
+    if not typed_table:
+        return read_tickets(spark, data_dir)
     stored = spark.read.parquet(typed_table)
     accepted = stored.where("outcome = 'accepted'") if "outcome" in stored.columns else stored
     dated = accepted.withColumn("issue_date", F.col("issue_date").cast("date"))
@@ -59,31 +60,37 @@ def ingest_tickets(
 
     Only the years that are loaded are replaced: all those of the input, or just ``years``. New files stay
     hidden until the load has finished, so a load that was stopped can be started again and doubles nothing.
+    Each year's rows are brought together and cut into files of ``file_mb``, by the size that a row has in the input.
     """
-    raw = spark.read.parquet(parquet_path(data_dir, "tickets"))
+    source = parquet_path(data_dir, "tickets")
+    raw = spark.read.parquet(source)
     check_schema(raw.schema, TICKETS)
     chosen = raw.where(F.col("data_year").isin(*years)) if years else raw
     path = path_in(output_folder(spark, out_dir), TYPED_TICKETS)
-    rows = typed(chosen.select(TICKETS.names))
-    with files_of_target_size(spark, PARQUET_BYTES_PER_TICKET, file_mb):
+    rows = typed(chosen.select(TICKETS.names).hint("rebalance", "data_year"))
+
+    file_bytes = file_mb * 2**20
+    sizing = {
+        "spark.sql.files.maxRecordsPerFile": str(math.ceil(file_bytes * raw.count() / size_in_bytes(spark, source))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(math.ceil(file_bytes * _TASK_BYTES_PER_FILE_BYTE)),
+    }
+    with session_settings(spark, sizing | UNSORTED_WRITES):
         return write_table(rows, path, partition_by=["data_year"], keep_other_partitions=True)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line: its number as ``header_no`` and its fields as ``titles``."""
-    first = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    header = F.col("first.line_text")
-    titles = F.coalesce(csv_fields(header), F.split(header, ","))
-    return first.select("file_name", F.col("first.line_no").alias("header_no"), titles.alias("titles"))
+def file_headers(header_lines: DataFrame) -> DataFrame:
+    """Of each file's first line, its number as ``header_no`` and its fields as ``titles``."""
+    titles = F.coalesce(csv_fields(F.col("line_text")), F.split("line_text", ","))
+    return header_lines.select("file_name", F.col("line_no").alias("header_no"), titles.alias("titles"))
 
 
-def parse_ticket_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines below the headers, each with its typed ticket or the ``reason`` to reject it.
+def parse_ticket_lines(lines: DataFrame, header_lines: DataFrame) -> DataFrame:
+    """The non-empty lines below the headers, each with its raw ticket or the ``reason`` to reject it.
 
     Every line is joined to the layout of its own file, so one pass serves any number of different headers.
     """
     wanted = F.lit([column_key(name) for name in TICKETS.names])
-    layouts = file_headers(lines).withColumn("keys", F.transform("titles", title_key))
+    layouts = file_headers(header_lines).withColumn("keys", F.transform("titles", title_key))
     layouts = layouts.select(
         "file_name",
         "header_no",
@@ -99,7 +106,14 @@ def parse_ticket_lines(lines: DataFrame) -> DataFrame:
     )
     integers = {field.name: number(F.col(field.name)).try_cast(field.dataType) for field in _INTEGER_FIELDS}
     checked = records.withColumns({**integers, "reason": _rejection_reason(integers)})
-    return typed(checked.select("file_name", *TICKETS.names, "line_no", "line_text", "reason"))
+    return checked.select("file_name", *TICKETS.names, "line_no", "line_text", "reason")
+
+
+def with_line_outcome(parsed: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of each parsed line. Only a rejected one keeps its number and text."""
+    is_bad = F.isnotnull("reason")
+    evidence = {name: F.when(is_bad, F.col(name)) for name in ("line_no", "line_text")}
+    return parsed.withColumns({**evidence, "outcome": F.when(is_bad, "rejected").otherwise("accepted")})
 
 
 def ingest_ticket_files(
@@ -115,15 +129,11 @@ def ingest_ticket_files(
     The input is ``files``, paths or patterns relative to the data folder, or else the table ``ticket_lines``.
     Good and bad lines are committed by one write, so a run that was stopped leaves no partial result behind.
     """
-    lines = _ticket_lines(spark, data_dir, files)
     out_dir = output_folder(spark, out_dir)
-
-    is_bad = F.isnotnull("reason")
-    evidence = {name: F.when(is_bad, F.col(name)) for name in ("line_no", "line_text")}
-    outcome = F.when(is_bad, "rejected").otherwise("accepted")
-    line_bytes = CSV_BYTES_PER_TICKET if files else PARQUET_BYTES_PER_TICKET
-    with files_of_target_size(spark, line_bytes, file_mb), fixed_splits(spark):
-        checked = parse_ticket_lines(lines).withColumns({**evidence, "outcome": outcome})
+    headers = _header_lines(spark, data_dir, files)
+    sizing = _splits_of_one_file(spark, data_dir, files, headers, file_mb * 2**20)
+    with session_settings(spark, sizing | UNSORTED_WRITES), fixed_splits(spark):
+        checked = typed(with_line_outcome(parse_ticket_lines(_ticket_lines(spark, data_dir, files), headers)))
         stored = write_table(checked, path_in(out_dir, DELIVERED_TICKETS), partition_by=["outcome"])
 
     quarantined = Observation()
@@ -135,7 +145,7 @@ def ingest_ticket_files(
 
 def group_files_by_header(spark: SparkSession, data_dir: str, *, files: Sequence[str] = ()) -> DataFrame:
     """Find schema drift: group the ticket files whose headers have the same titles in the same order."""
-    headers = settle(file_headers(_ticket_lines(spark, data_dir, files)))
+    headers = settle(file_headers(_header_lines(spark, data_dir, files)))
     groups = headers.groupBy("titles").agg(F.min("file_name").alias("group_file"), F.count("*").alias("group_size"))
     return headers.join(groups, "titles").select(
         "file_name",
@@ -150,7 +160,7 @@ def ticket_line_outcomes(spark: SparkSession, data_dir: str, *, files: Sequence[
     """Count each file's lines by what ingest would do with them, to catch a bad delivery before loading it."""
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
     with fixed_splits(spark):
-        checked = parse_ticket_lines(_ticket_lines(spark, data_dir, files))
+        checked = parse_ticket_lines(_ticket_lines(spark, data_dir, files), _header_lines(spark, data_dir, files))
         return settle(checked.groupBy("file_name", outcome).agg(F.count("*").alias("line_count")))
 
 
@@ -160,6 +170,36 @@ def _ticket_lines(spark: SparkSession, data_dir: str, files: Sequence[str]) -> D
     return read_source(spark, data_dir, "ticket_lines")
 
 
+def _header_lines(spark: SparkSession, data_dir: str, files: Sequence[str]) -> DataFrame:
+    if files:
+        return first_lines(spark, [path_in(data_dir, pattern) for pattern in files])
+    lines = read_source(spark, data_dir, "ticket_lines")
+    lowest = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return lookup_join(lines, lowest, ["file_name", "line_no"])
+
+
+def _splits_of_one_file(
+    spark: SparkSession, data_dir: str, files: Sequence[str], headers: DataFrame, file_bytes: float
+) -> dict[str, str]:
+    """Settings that give each task as many lines as make one output file, by measuring the first lines."""
+    inputs = [path_in(data_dir, pattern) for pattern in files] or [parquet_path(data_dir, "ticket_lines")]
+    input_bytes = sum(size_in_bytes(spark, pattern) for pattern in inputs)
+    if input_bytes <= file_bytes:
+        return {}
+    if files:
+        # The trial needs no line numbers, and so no scan that counts the lines.
+        lines = spark.read.text(inputs).selectExpr("_metadata.file_path", "0L", "value").toDF(*TICKET_LINES.names)
+        line_bytes = 1 + fmean(len(line.line_text.encode()) for line in lines.take(10_000))
+    else:
+        lines = read_source(spark, data_dir, "ticket_lines")
+        line_bytes = input_bytes / max(lines.count(), 1)
+    lines_per_file = file_bytes / parquet_bytes_per_row(typed(parse_ticket_lines(lines, headers)).select(TICKETS.names))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(math.ceil(lines_per_file * line_bytes)),
+        "spark.sql.files.maxRecordsPerFile": str(math.ceil(lines_per_file * 1.25)),
+    }
+
+
 def _rejection_reason(integers: dict[str, Column]) -> Column:
     reason = F.when(F.isnull("fields"), "unclosed quote").when(F.size("fields") != F.col("width"), "field count")
     for name, value in integers.items():

@@ -8,14 +8,16 @@ _INTEGERS = {field.name: field.dataType.simpleString() for field in TICKETS if f
 _NUMBERS = ", ".join(f"coalesce({number(name)}, 0) AS {name}" for name in NUMERIC_TEXT_COLUMNS)
 _TYPED = f"{moment('issue_date')} AS issue_date, {_NUMBERS}"
 
-_FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
+_QUOTED = '"(?:[^"]|"")*"'
+_FIELD = f'{_QUOTED}(?:[^",][^,]*)?|[^",][^,]*|'
 _SPLIT_LINES = f"""(
     SELECT *,
         line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
         regexp_full_match(line_text || ',', '(({_FIELD}),)*') AS well_quoted,
         list_transform(
             regexp_extract_all(line_text || ',', '({_FIELD}),', 1),
-            lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
+            lambda field: replace(regexp_extract(field, '^{_QUOTED}')[2:-2], '""', '"')
+                || regexp_replace(field, '^{_QUOTED}', '')
         ) AS fields
     FROM ticket_lines
 )"""
@@ -44,13 +46,15 @@ _CHECKED_LINES = f"""(
         FROM lines JOIN headers USING (file_name)
         WHERE NOT is_header AND line_text <> ''
     )
-    SELECT * EXCLUDE (well_quoted, complete) REPLACE ({_TYPED}, {_TYPED_INTEGERS}),
+    SELECT * EXCLUDE (well_quoted, complete) REPLACE ({_TYPED_INTEGERS}),
         CASE WHEN NOT well_quoted THEN 'unclosed quote' WHEN NOT complete THEN 'field count' {_BAD_INTEGER_CASES}
              ELSE 'accepted' END AS outcome
     FROM records
 )"""
 
-ACCEPTED_TICKET_LINES = f"SELECT * EXCLUDE (outcome) FROM {_CHECKED_LINES} WHERE outcome = 'accepted'"
+_ACCEPTED_LINES = f"(SELECT * EXCLUDE (outcome) FROM {_CHECKED_LINES} WHERE outcome = 'accepted')"
+
+ACCEPTED_TICKET_LINES = f"SELECT * REPLACE ({_TYPED}) FROM {_ACCEPTED_LINES}"
 
 TICKET_LINE_OUTCOMES = f"SELECT file_name, outcome, count(*) AS line_count FROM {_CHECKED_LINES} GROUP BY ALL"
 
@@ -60,3 +64,8 @@ FILES_BY_HEADER = f"""
         count(*) OVER (PARTITION BY fields) AS group_size
     FROM {_SPLIT_LINES} WHERE is_header
 """
+
+
+def over_delivered_tickets(query: str) -> str:
+    """A query on ``tickets``, made to read the accepted lines instead."""
+    return f"WITH tickets AS MATERIALIZED (SELECT * EXCLUDE (file_name) FROM {_ACCEPTED_LINES}) FROM ({query})"

@@ -1,4 +1,7 @@
-"""Reports on the tickets as they were filed: uncleaned, with null as a value like any other."""
+"""Reports on the tickets as they were filed: uncleaned, with null as a value like any other.
+
+With ``typed_table``, a report reads the table that an ingest job stored there, instead of the source.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,10 +12,9 @@ from pyspark.sql import functions as F
 from kerbline.functions.text import token_at
 from kerbline.operators.evaluation import computed_once
 from kerbline.operators.ranking import commonest, largest_first, value_counts
-from kerbline.session import side_by_side
+from kerbline.plans.ingest import filed_tickets
 from kerbline.sources.folders import output_folder
-from kerbline.sources.sinks import store
-from kerbline.sources.tables import read_tickets
+from kerbline.sources.sinks import store, writing_side_by_side
 
 # The overview's top lists and the column that each counts.
 TOP_LISTS = {"make": "vehicle_make", "violation": "violation_description", "street": "street_name"}
@@ -24,6 +26,7 @@ def ticket_overview_report(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    typed_table: str | None = None,
     reports: Sequence[str] = OVERVIEW_REPORTS,
     limit: int = 10,
 ) -> DataFrame:
@@ -33,46 +36,52 @@ def ticket_overview_report(
     """
     if not reports or not set(reports) <= set(OVERVIEW_REPORTS):
         raise ValueError(f"Choose at least one report from {', '.join(OVERVIEW_REPORTS)}, and no others")
-    tickets = read_tickets(spark, data_dir)
+    tickets = filed_tickets(spark, data_dir, typed_table)
     out_dir = output_folder(spark, out_dir)
 
     def run(report: str) -> DataFrame:
         rows = _overview_rows(tickets, report, limit).select(F.lit(report).alias("report"), "*")
         return store(rows, out_dir, f"overview_{report}")
 
-    return reduce(DataFrame.union, side_by_side(spark, run, dict.fromkeys(reports)))
+    return reduce(DataFrame.union, writing_side_by_side(spark, run, dict.fromkeys(reports)))
 
 
-def tickets_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def tickets_per_year(spark: SparkSession, data_dir: str, *, typed_table: str | None = None) -> DataFrame:
     """Count the tickets of each yearly file, largest first."""
-    return _ranked_years(read_tickets(spark, data_dir), "data_year")
+    return _ranked_years(filed_tickets(spark, data_dir, typed_table), "data_year")
 
 
-def top_vehicle_makes(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_vehicle_makes(
+    spark: SparkSession, data_dir: str, *, typed_table: str | None = None, limit: int = 10
+) -> DataFrame:
     """Rank the vehicle makes by their tickets."""
-    return commonest(read_tickets(spark, data_dir), "vehicle_make", "tickets", limit)
+    return commonest(filed_tickets(spark, data_dir, typed_table), "vehicle_make", "tickets", limit)
 
 
-def top_violation_types(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_violation_types(
+    spark: SparkSession, data_dir: str, *, typed_table: str | None = None, limit: int = 10
+) -> DataFrame:
     """Rank the violation descriptions by their tickets."""
-    return commonest(read_tickets(spark, data_dir), "violation_description", "tickets", limit)
+    return commonest(filed_tickets(spark, data_dir, typed_table), "violation_description", "tickets", limit)
 
 
-def top_streets(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_streets(spark: SparkSession, data_dir: str, *, typed_table: str | None = None, limit: int = 10) -> DataFrame:
     """Rank the street names, as written and across boroughs, by their tickets."""
-    return commonest(read_tickets(spark, data_dir), "street_name", "tickets", limit)
+    return commonest(filed_tickets(spark, data_dir, typed_table), "street_name", "tickets", limit)
 
 
-def top_cross_streets(spark: SparkSession, data_dir: str, *, street: str = "Broadway", limit: int = 10) -> DataFrame:
+def top_cross_streets(
+    spark: SparkSession, data_dir: str, *, typed_table: str | None = None, street: str = "Broadway", limit: int = 10
+) -> DataFrame:
     """Rank the cross streets named on one street's tickets; ``20ft N/of W 42nd St`` counts for ``42nd``."""
-    on_street = read_tickets(spark, data_dir).where(F.col("street_name") == street)
+    on_street = filed_tickets(spark, data_dir, typed_table).where(F.col("street_name") == street)
     crossings = computed_once(on_street, {"cross_street": token_at(F.col("intersecting_street"), -2)})
     return commonest(crossings.where(F.isnotnull("cross_street")), "cross_street", "tickets", limit)
 
 
-def tickets_by_clock_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def tickets_by_clock_hour(spark: SparkSession, data_dir: str, *, typed_table: str | None = None) -> DataFrame:
     """Count the tickets by the hour written on them, valid or not, before and after noon."""
-    clocks = value_counts(read_tickets(spark, data_dir), "violation_time", "tickets")
+    clocks = value_counts(filed_tickets(spark, data_dir, typed_table), "violation_time", "tickets")
     return (
         clocks.withColumn("half_day", F.explode(F.lit(["A", "P"])))
         .where(F.contains("violation_time", "half_day"))

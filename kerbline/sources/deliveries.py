@@ -2,19 +2,23 @@
 
 import posixpath
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbline.codes import BOROUGHS
 from kerbline.functions.csv_lines import column_key
 from kerbline.functions.parsing import moment, number
-from kerbline.schemas import SOURCE_SCHEMAS
+from kerbline.operators.joins import lookup_join
+from kerbline.schemas import SOURCE_SCHEMAS, TICKET_LINES
 from kerbline.session import session_settings
+from kerbline.sources.folders import settle
 
 # The titles that publishers give to columns which have another name here.
 PUBLISHED_TITLES = {
@@ -32,6 +36,8 @@ VALUES_IN_FILE_NAMES = {
     ("weather_hours", "borough"): "|".join(borough.slug for borough in BOROUGHS),
 }
 
+_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 def read_headed_csv(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
     """Stack a few CSV deliveries of a source table by column name, whatever the order and spelling of their titles.
@@ -43,19 +49,33 @@ def read_headed_csv(spark: SparkSession, paths: Sequence[str], table: str) -> Da
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of any number of text files, as ``file_name``, ``line_no`` and ``line_text``.
+    """The lines of any number of text files, as ``file_name``, ``line_no`` from 1, and ``line_text``.
 
-    A file may be read by many tasks, so ``line_no`` is not a count. It tells the lines of a file apart, and
-    the file's first line has the lowest. Scans agree on it as long as they run within `fixed_splits`.
+    A file may be read by many tasks, so a first scan counts the lines of each split. The result must be used within
+    the same `fixed_splits` block.
     """
-    lines = spark.read.text(list(paths))
-    position = F.monotonically_increasing_id()
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        (position - F.when(in_first_split, 2**62).otherwise(0)).alias("line_no"),
-        F.col("value").alias("line_text"),
+    split = ["file_name", "split_start"]
+    lines = spark.read.text(list(paths)).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
+    splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (last_line_no - F.col("last_position")).alias("shift"))
+    return lookup_join(lines, shifts, split).selectExpr("file_name", "position + shift AS line_no", "line_text")
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Line 1 of each file as `read_lines` gives it. A task opens one file and stops reading after a few lines."""
+
+    def first_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch[:1] for batch in islice(batches, 1))
+
+    with session_settings(spark, _FILE_PER_TASK):
+        lines = spark.read.text(list(paths)).selectExpr("_metadata.file_path", "1L", "value").toDF(*TICKET_LINES.names)
+        return settle(lines.mapInArrow(first_only, TICKET_LINES))
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager:

@@ -1,6 +1,7 @@
 """Paths on any file system that Hadoop can reach, and the shared folder for intermediate results."""
 
 import posixpath
+import re
 import tempfile
 import uuid
 
@@ -13,6 +14,11 @@ def path_in(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def literally(path: str) -> str:
+    """The pattern that matches just this path, even if it has characters that are wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a path, which may hold wildcards."""
     return sorted(status.getPath().toString() for status in _statuses(spark, pattern))
@@ -28,6 +34,20 @@ def is_complete(spark: SparkSession, table_path: str) -> bool:
     return bool(find(spark, path_in(table_path, "_SUCCESS")))
 
 
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The total size of the files and folders that match a path."""
+    file_system, _ = hadoop_path(spark, pattern)
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in _statuses(spark, pattern))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path that is not yet taken."""
+    (file_system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -64,6 +84,12 @@ def settle_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]
     return settled, [figures[name] for name in named]
 
 
+def hadoop_path(spark: SparkSession, name: str) -> tuple:
+    """The JVM's objects for a path's file system and for the path."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _statuses(spark: SparkSession, pattern: str) -> list:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ())
+    file_system, path = hadoop_path(spark, pattern)
+    return list(file_system.globStatus(path) or ())

@@ -1,21 +1,20 @@
 """Writers. Each replaces what an earlier run left at its path, so any job can simply be run again."""
 
+import io
 import logging
-import math
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.session import COMPILABLE_METHODS, session_settings
+from kerbline.session import COMPILABLE_METHODS, Item, Result, session_settings, side_by_side
 from kerbline.sources.folders import is_complete, output_folder, path_in
 
 COMPRESSIONS = ("snappy", "gzip", "zstd", "lz4", "none")
 TARGET_FILE_MB = 100
 
-# The usual size of a ticket in Snappy Parquet and as a line of CSV.
-PARQUET_BYTES_PER_TICKET = 55
-CSV_BYTES_PER_TICKET = 220
+_TRIAL_ROWS = 50_000
 
 # With a file open for each of a few partitions, a task need not sort its rows before writing them.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
@@ -49,19 +48,17 @@ def write_table(
     return stored.select(rows.columns) if partition_by else stored
 
 
-def files_of_target_size(spark: SparkSession, input_bytes_per_row: int, file_mb: float) -> AbstractContextManager:
-    """A block in which a scan of tickets is written in files of about ``file_mb``, without a shuffle.
+def writing_side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """`side_by_side` for work that writes tables. The writers' settings are made once, so no thread changes them."""
+    with session_settings(spark, COMPILABLE_METHODS):
+        return side_by_side(spark, work, items)
 
-    Each task is given the amount of input that makes one such file, be that part of a large input file or many
-    small ones, and starts another file if its rows turn out to be more.
-    """
-    rows_per_file = math.ceil(file_mb * 2**20 / PARQUET_BYTES_PER_TICKET)
-    sizing = {
-        "spark.sql.files.maxPartitionBytes": str(rows_per_file * input_bytes_per_row),
-        "spark.sql.files.maxRecordsPerFile": str(math.ceil(rows_per_file * 1.25)),
-        **UNSORTED_WRITES,
-    }
-    return session_settings(spark, sizing)
+
+def parquet_bytes_per_row(rows: DataFrame) -> float:
+    """What a row takes in Snappy Parquet, measured by writing the first rows to memory."""
+    trial, written = rows.take(_TRIAL_ROWS), io.BytesIO()
+    pq.write_table(pa.table(dict(zip(rows.columns, zip(*trial)))), written, compression="snappy")
+    return written.tell() / max(len(trial), 1)
 
 
 def store(rows: DataFrame, out_dir: str | None, name: str, compression: str = "snappy") -> DataFrame:

@@ -219,6 +219,7 @@ def _ticket_lines(draw: random.Random, tickets: list[dict]) -> list[dict]:
         csv.writer(text, quoting=quoting, lineterminator="\n").writerows([titles, *records, titles, records[0][:-1]])
         files[file_name] = text.getvalue().split("\n")
     files["twice.csv"] += ['a"b,,,1', '"open,,,1', '"a""",,"",1.0', "a,,,9999999999", "a,,,x", "a,,,1,more", " ", ",,,"]
+    files["twice.csv"] += ['"a,""b" c"d,,,2', '""x,,,"3"4']
     files["no_records.csv"] = files["plain.csv"][:1]
     return [
         {"file_name": file_name, "line_no": number, "line_text": line}

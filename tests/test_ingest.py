@@ -1,16 +1,22 @@
 """Ingest from real files, reloading of years, and the hand-over to cleaning."""
 
 import logging
+import re
 from itertools import groupby
 from pathlib import Path
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.plans import cleaning, ingest, ingest_sql
 from kerbline.schemas import SchemaError
+from kerbline.session import session_settings
+from kerbline.sources.deliveries import fixed_splits, read_lines
+from kerbline.sources.sinks import write_csv
 from tests import awkward
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 from tests.tables import ticket, write_tables
 
 
@@ -65,6 +71,42 @@ def test_files_are_snappy_and_near_their_target_size(spark, city_dir, out_dir):
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_files_are_full_even_if_the_years_are_interleaved(spark, city_dir, data_dir, out_dir):
+    tickets = spark.read.parquet(f"{Path(city_dir).with_name('sf0.1')}/tickets.parquet")
+    interleaved = tickets.withColumn("data_year", F.expr("int(2000 + monotonically_increasing_id() % 3)"))
+    interleaved.write.parquet(f"{data_dir}/tickets.parquet")
+    ingest.ingest_tickets(spark, data_dir, out_dir, file_mb=0.5)
+    for year in (2000, 2001, 2002):
+        files = Path(out_dir, ingest.TYPED_TICKETS).glob(f"data_year={year}/*.parquet")
+        assert 0.4 < median(file.stat().st_size for file in files) / 2**20 < 0.8
+
+
+def test_delivered_lines_are_written_in_files_near_their_target_size(spark, city_dir, data_dir, out_dir):
+    write_csv(spark.read.parquet(f"{Path(city_dir).with_name('sf0.1')}/tickets.parquet"), f"{data_dir}/delivery")
+    ingest.ingest_ticket_files(spark, data_dir, out_dir, files=["delivery/*.csv"], file_mb=0.5)
+    files = Path(out_dir, ingest.DELIVERED_TICKETS).glob("outcome=accepted/*.parquet")
+    assert 0.4 < median(file.stat().st_size for file in files) / 2**20 < 0.8
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, data_dir):
+    for name in "ab":
+        Path(data_dir, name).write_text("\n".join(f"{name}{number}" for number in range(1, 1001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}), fixed_splits(spark):
+        lines = read_lines(spark, [data_dir]).collect()
+    assert len(lines) == 2000 and all(line.line_text == f"{line.file_name[-1]}{line.line_no}" for line in lines)
+
+
+@pytest.mark.parametrize("files", [[], ["a.csv"]])
+def test_headers_are_found_without_sorting_or_shuffling_the_lines(spark, data_dir, monkeypatch, files):
+    write_tables(data_dir, ticket_lines=awkward.tables()["ticket_lines"])
+    Path(data_dir, "a.csv").write_text("Summons Number\n1\n")
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    ingest.ticket_line_outcomes(spark, data_dir, files=files)
+    assert plans and not any(re.search(r"\) (Sort|SortAggregate|Exchange)\nInput.*line_text", plan) for plan in plans)
+
+
 def test_cleaning_the_typed_table_equals_cleaning_the_raw_one(spark, awkward_dir, out_dir, caplog):
     rows = ingest.ingest_tickets(spark, awkward_dir, out_dir).count()
     with caplog.at_level(logging.INFO, "kerbline"):

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbline.sources.folders import settle, settle_measured
+from kerbline.sources.folders import settle_measured
 
 # The session setting for the largest side table that is sent to every executor, in uncompressed bytes.
 BROADCAST_LIMIT_SETTING = "spark.kerbline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
+SALT = "_salt"
+
 _BYTES_PER_ROW = 48
 _BYTES_PER_FIELD = 12
 
@@ -58,40 +60,65 @@ def lookup_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str
 
 
 def salted_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join in which no key sends much more than its fair share of the result to one task.
-
-    The facts of a hot key, a null key included, are dealt over several salts, and its side rows are copied to
-    each. The salt depends on a row's values and input partition but not on its position, so copies of one row
-    spread out too and a task that is run again deals the same way.
-    """
-    hot = F.broadcast(settle(hot_keys(facts, side, keys)))
-    is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    """A shuffle join in which no key sends much more than its fair share of the result to one task."""
+    salting = Salting.of(facts, [side], keys)
+    return salting.join(salting.deal(facts), side, keys, how).drop(SALT)
 
-    dealt = facts.withColumn("_deal", F.xxhash64(F.spark_partition_id(), *facts.columns))
-    salted = dealt.join(hot, is_hot, "left").select(*facts.columns, F.pmod("_deal", salts).alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = side.join(hot, is_hot, "left").select(*side.columns, every_salt.alias("_salt"))
 
-    # A stated partition count stops adaptive execution from merging small inputs that have a large result.
-    salted_keys = [*keys, "_salt"]
-    salted = salted.repartition(_shuffle_partitions(facts), *salted_keys)
-    return salted.join(copied.hint("merge"), salted_keys, how).drop("_salt")
+@dataclass(frozen=True)
+class Salting:
+    """The keys whose joined rows would fill more than a slice of the result, and how many salts each needs.
 
+    The facts of a hot key, a null key included, are dealt over its salts, and its side rows are copied to each. The
+    result is cut into four slices per shuffle partition, so fewer keys than that are hot, and they can be broadcast.
+    """
 
-def hot_keys(facts: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys, as ``_hot_KEY``, whose joined rows fill more than a slice, and the ``_salts`` each needs.
+    hot: DataFrame
+    keys: list[str]
 
-    The result is cut into four slices per shuffle partition, so there are fewer hot keys than that.
-    """
-    slices = 4 * _shuffle_partitions(facts)
-    fact_rows = facts.groupBy(*keys).agg(F.count("*").cast("double").alias("facts"))
-    side_rows = side.groupBy(*keys).agg(F.count("*").alias("partners"))
-    load = fact_rows.join(side_rows.hint("merge"), list(keys), "left").withColumn(
-        "load", F.col("facts") * F.coalesce("partners", F.lit(1))
-    )
-    salts = F.ceil(F.col("load") * slices / load.agg(F.sum("load")).scalar())
-    return load.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.alias("_salts")).where("_salts > 1")
+    @classmethod
+    def of(cls, facts: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> "Salting":
+        """Count the facts once, reading only their keys, for joins to all the sides one after another."""
+        keys = list(keys)
+        load = facts.groupBy(keys).agg(F.count("*").cast("double").alias("_load"))
+        for side in sides:
+            partners = side.groupBy(keys).agg(F.count("*").alias("_partners"))
+            multiplied = F.expr("_load * coalesce(_partners, 1) AS _load")
+            load = load.join(partners.hint("merge"), keys, "left").select(*keys, multiplied)
+        load, (total,) = settle_measured(load, "coalesce(sum(_load), 1)")
+        salts = F.ceil(F.col("_load") * 4 * _shuffle_partitions(facts) / total)
+        hot = load.where(salts > 1).select(*(F.col(key).alias(f"_hot_{key}") for key in keys), salts.alias("_salts"))
+        return cls(hot, keys)
+
+    def deal(self, facts: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """The facts with a `SALT`, partitioned once for any number of joins.
+
+        The salt depends on a row's input partition and its ``spread_by`` columns but not on its position, so copies of
+        one row spread out too and a task that is run again deals the same way.
+        """
+        deal = F.spark_partition_id() + F.shiftrightunsigned(F.xxhash64(F.lit(0), *spread_by), 1)
+        dealt = self._with_salts(facts.withColumn("_deal", deal))
+        salted = dealt.select(*facts.columns, F.pmod("_deal", "_salts").alias(SALT))
+        # A stated partition count stops adaptive execution from merging small inputs that have a large result.
+        return salted.repartition(_shuffle_partitions(facts), *self.keys, SALT)
+
+    def join(self, dealt: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join facts from `deal` to a side, on the salted keys and perhaps more, without shuffling them again."""
+        others = {key: f"_side_{key}" for key in keys if key not in self.keys}
+        every_salt = F.expr(f"explode(sequence(0, _salts - 1)) AS {SALT}")
+        copied = self._with_salts(side).select(*side.columns, every_salt)
+        shared = {key: f"_side_{key}" for key in (*self.keys, SALT)}
+        # Spark would partition anew by a further equality, but not by a range that says the same.
+        conditions = [
+            *(F.col(key) == F.col(theirs) for key, theirs in shared.items()),
+            *(F.col(key).between(F.col(theirs), F.col(theirs)) for key, theirs in others.items()),
+        ]
+        renamed = shared | others
+        return dealt.join(copied.withColumnsRenamed(renamed).hint("merge"), conditions, how).drop(*renamed.values())
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys))
+        return rows.join(F.broadcast(self.hot), is_hot, "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
 
 
 def _field_bytes(field: T.StructField) -> str:

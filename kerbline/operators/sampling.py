@@ -13,27 +13,19 @@ from pyspark.sql import functions as F
 from kerbline.operators.copies import COPIES, count_copies, expand_copies
 from kerbline.operators.evaluation import computed_once
 from kerbline.operators.joins import lookup_join
+from kerbline.sources.folders import settle_measured
 
 SEED = 42
 HELD_OUT = "held_out"
 
+_FEW_COPIES = 5
+
 
 def uniform(seed: int, *identity: Column | str) -> Column:
     """A number in [0, 1) that looks random but is fixed by the seed and the identifying columns."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(2**53)
 
 
-def stored_position() -> Column:
-    """An identity for each row of a Parquet scan, copies included: a hash of its file's name and its place."""
-    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-
-
-def with_identity(rows: DataFrame, name: str) -> DataFrame:
-    """Add an identity to computed rows: a hash of their values and of which copy of those values they are."""
-    numbered = expand_copies(count_copies(rows), number_as="_copy")
-    return numbered.select(*rows.columns, F.xxhash64(fingerprint(rows.columns), "_copy").alias(name))
-
-
 def fingerprint(columns: list[str]) -> Column:
     """A 128-bit hash of a row. Among a trillion rows, the chance that two different ones share it is 10^-15."""
     # xxhash64 skips nulls, so where they are has to be hashed too.
@@ -42,38 +34,56 @@ def fingerprint(columns: list[str]) -> Column:
     return F.expr(f"unhex({' || '.join(halves)})")
 
 
+def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
+    """Each row with the chance ``fraction``, by its content alone: not by its file, format or place.
+
+    A row with few copies can be drawn only if its draw is among the highest, so most rows are dropped where they are
+    read. The rows with more copies are found by counting fingerprints.
+    """
+    marked = computed_once(rows, {"_row": fingerprint(rows.columns)})
+    draw = uniform(seed, "_row")
+    kept = _share_of_copies(fraction, draw)
+    if _FEW_COPIES * fraction < 1:
+        common = count_copies(marked.select("_row")).where((F.col(COPIES) >= _FEW_COPIES) & (kept > 0))
+        may_be_drawn = F.isnotnull(COPIES) | (draw >= 1 - _FEW_COPIES * fraction)
+        marked = lookup_join(marked, common, ["_row"], "left").where(may_be_drawn).drop(COPIES)
+    drawn = count_copies(marked).withColumn(COPIES, kept).where(F.col(COPIES) > 0)
+    return expand_copies(drawn).select(rows.columns)
+
+
 def sample_exact(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer, whatever their stored order.
 
-    Only fingerprints are shuffled. They are first thinned out at a rate that leaves ten standard deviations
-    more than needed, so the one task that makes the final cut sees about ``size`` rows however large the table.
+    Only fingerprints are shuffled. They are first thinned out at a rate that should leave ten standard deviations
+    more than needed, so the one task that makes the final cut sees about ``size`` rows however large the table. If
+    too few are left all the same, the rate is doubled.
     """
     total = rows.count()
     if total <= size:
         return rows
-    rate = min(1.0, (size + 10 * math.sqrt(size) + 100) / total)
-
     marked = computed_once(rows, {"_row": fingerprint(rows.columns)})
-    kept = _share_of_copies(rate, uniform(seed, "_row"))
-    candidates = (
-        count_copies(marked.select("_row"))
-        .where(kept > 0)
-        .select("_row", F.explode(F.sequence(F.lit(1), kept)).alias("_copy"))
-    )
+
+    rate, left = (size + 10 * math.sqrt(size) + 100) / total, -1
+    while left < size:
+        kept = _share_of_copies(min(rate, 1.0), uniform(seed, "_row"))
+        thinned = count_copies(marked.select("_row")).select("_row", kept.alias("_kept")).where("_kept > 0")
+        thinned, (left,) = settle_measured(thinned, "zeroifnull(sum(_kept))")
+        rate *= 2
+    candidates = thinned.selectExpr("_row", "explode(sequence(1, _kept)) AS _copy")
     drawn = candidates.orderBy(uniform(seed, "_row", "_copy"), "_row").limit(size)
     picks = count_copies(drawn.select("_row"))
     return expand_copies(lookup_join(marked, picks, ["_row"]).drop("_row").distinct())
 
 
-def hold_out(counted: DataFrame, fraction: float, seed: int = SEED, flag: str = HELD_OUT) -> DataFrame:
-    """Split distinct rows with their ``copies`` at random, giving each copy the chance ``fraction`` of a true flag.
+def hold_out(counted: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
+    """Split distinct rows with their ``copies`` at random, each copy being ``held_out`` with the chance ``fraction``.
 
     A row comes once for each part in which it has copies, so estimators can take those as weights.
     """
     copies = F.col(COPIES)
     values = [name for name in counted.columns if name != COPIES]
-    held = _share_of_copies(fraction, uniform(seed, F.lit(flag), *values))
-    parts = F.stack(F.lit(2), F.lit(True), held, F.lit(False), copies - held).alias(flag, COPIES)
+    held = _share_of_copies(fraction, uniform(seed, F.lit(HELD_OUT), *values))
+    parts = F.stack(F.lit(2), F.lit(True), held, F.lit(False), copies - held).alias(HELD_OUT, COPIES)
     return counted.select(*values, parts).where(copies > 0)
 
 

@@ -1,10 +1,11 @@
 """Tickets together with the events, schools, sights, businesses and weather around them.
 
 Each side table is computed and measured first. One that is small enough is broadcast, so that the tickets go
-from scan to output file without a shuffle; a larger one is joined with its hot keys salted.
+from scan to output file without a shuffle; larger ones share a shuffle in which the hot keys are salted.
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -12,25 +13,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import Lookup, lookup_join
 from kerbline.operators.evaluation import compiled_so_far, spread
-from kerbline.operators.sampling import SEED, stored_position, uniform, with_identity
+from kerbline.operators.joins import SALT, Lookup, Salting, lookup_join
+from kerbline.operators.sampling import SEED, sample_fraction
 from kerbline.plans.cleaning import CLEANED_TICKETS, cleaned
 from kerbline.plans.sides import SIDES, Side, sides_named
+from kerbline.plans.ticket_counts import CLEANED_TICKET_KEYS
 from kerbline.schemas import WEATHER_MEASURES
-from kerbline.session import side_by_side
+from kerbline.session import COMPILABLE_METHODS, session_settings, side_by_side
+from kerbline.sources.folders import is_complete, path_in
 from kerbline.sources.sinks import check_compression, read_stored, store
 from kerbline.sources.tables import read_tickets
 
-# Where a cleaned ticket holds each property that a side can be matched on.
-TICKET_KEYS = {
-    "borough": "violation_county",
-    "street": "street_code",
-    "year": "data_year",
-    "day": "date(issue_date)",
-    "hour": "hour(issue_date)",
-}
-
 # The jobs store every column, and return those that show what was matched.
 _TICKET = ["summons_number", "violation_county", "street_code", "issue_date"]
 _SHOWN = {
@@ -59,12 +53,15 @@ def enriched(tickets: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
         columns = columns + added.drop(*lookup.keys).columns
         trimmed.append(replace(lookup, rows=added))
 
-    joined = tickets.withColumns({f"_{key}": F.expr(place) for key, place in TICKET_KEYS.items()})
+    keyed = tickets.withColumns({f"_{key}": F.expr(place) for key, place in CLEANED_TICKET_KEYS.items()})
+    # Joins that shuffle go first, while the rows are fewest. Sides with few keys multiply them most, and go last.
+    trimmed.sort(key=lambda lookup: -len(lookup.keys))
+    joined = _with_large_sides(keyed, [lookup for lookup in trimmed if not lookup.is_small])
     if len(lookups) > 1:
         joined = compiled_so_far(joined)
-    # Joins that shuffle go first, while the rows are fewest. Sides with few keys multiply them most, and go last.
-    for lookup in sorted(trimmed, key=lambda lookup: (lookup.is_small, -len(lookup.keys))):
-        joined = lookup.join_to(joined, "left")
+    for lookup in trimmed:
+        if lookup.is_small:
+            joined = lookup.join_to(joined, "left")
     return joined.select(columns).fillna(False, [side.flag for side in SIDES.values() if side.flag in columns])
 
 
@@ -86,11 +83,10 @@ def enrich_tickets(
     """
     chosen = sides_named(sides)
     check_compression(compression)
-    tickets, lookups = _inputs(spark, data_dir, stored_dir, chosen, with_ticket_ids=ticket_fraction < 1)
+    tickets, lookups = _inputs(spark, data_dir, stored_dir, chosen)
     if ticket_fraction < 1:
-        tickets = tickets.where(uniform(seed, "_ticket") < ticket_fraction).drop("_ticket")
-    name = "_".join(["tickets_with", *(side.name for side in chosen)])
-    return store(enriched(tickets, lookups), out_dir, name, compression)
+        tickets = sample_fraction(tickets, ticket_fraction, seed)
+    return store(enriched(tickets, lookups), out_dir, _table_name(chosen), compression)
 
 
 def enrich_with_businesses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,13 +136,16 @@ def sample_enriched_tickets(
 ) -> DataFrame:
     """Store a repeatable sample of the rows of the wide table, for trying out analyses.
 
-    A row is drawn by the identities of the ticket and the side rows that it combines, as it leaves the join, so
-    the wide table itself is never stored.
+    If ``stored_dir`` holds the wide table, nothing else is read. Otherwise the table is worked out, from the inputs
+    stored there or from the sources, without being stored. Rows are drawn by content, so the sample is the same.
     """
-    tickets, lookups = _inputs(spark, data_dir, stored_dir, SIDES.values(), with_ticket_ids=True, with_side_ids=True)
-    identities = ["_ticket", *(f"_{name}" for name in SIDES)]
-    drawn = enriched(tickets, lookups).where(uniform(seed, *identities) < fraction)
-    return _overview(store(drawn.drop(*identities), out_dir, "enriched_sample"))
+    name = _table_name(SIDES.values())
+    if stored_dir and is_complete(spark, path_in(stored_dir, name)):
+        wide = read_stored(spark, stored_dir, name)
+    else:
+        wide = enriched(*_inputs(spark, data_dir, stored_dir, SIDES.values()))
+    with session_settings(spark, COMPILABLE_METHODS):
+        return _overview(store(sample_fraction(wide, fraction, seed), out_dir, "enriched_sample"))
 
 
 def enrich_by_street_fallback(
@@ -182,28 +181,38 @@ def enrich_by_street_fallback(
     return stored.select("summons_number", "violation_county", "join_code", *_SHOWN[side], "address_name")
 
 
+def _with_large_sides(tickets: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Join the sides that cannot be broadcast, with one shuffle for those by street and one for those by day."""
+    families = defaultdict(list)
+    for lookup in lookups:
+        families[tuple(lookup.keys[:2])].append(lookup)
+
+    joined = tickets
+    for shared_keys, family in families.items():
+        salting = Salting.of(tickets, [lookup.rows for lookup in family], shared_keys)
+        joined = salting.deal(joined, spread_by=["summons_number"])
+        for lookup in family:
+            joined = salting.join(joined, lookup.rows, lookup.keys, "left")
+        joined = joined.drop(SALT)
+    return joined
+
+
+def _table_name(sides: Iterable[Side]) -> str:
+    return "_".join(["tickets_with", *(side.name for side in sides)])
+
+
 def _inputs(
-    spark: SparkSession,
-    data_dir: str,
-    stored_dir: str | None,
-    sides: Iterable[Side],
-    *,
-    with_ticket_ids: bool,
-    with_side_ids: bool = False,
+    spark: SparkSession, data_dir: str, stored_dir: str | None, sides: Iterable[Side]
 ) -> tuple[DataFrame, list[Lookup]]:
-    """The cleaned tickets and the sides, all prepared at once.
-
-    The ids, in columns ``_ticket`` and ``_SIDE``, tell even copies apart. Tickets must be Parquet to have them.
-    """
+    """The cleaned tickets and the sides, all prepared at once."""
 
     def cleaned_tickets() -> DataFrame:
-        scanned = read_stored(spark, stored_dir, CLEANED_TICKETS) if stored_dir else read_tickets(spark, data_dir)
-        rows = spread(scanned.withColumn("_ticket", stored_position()) if with_ticket_ids else scanned)
-        return rows if stored_dir else cleaned(rows)
+        if stored_dir:
+            return spread(read_stored(spark, stored_dir, CLEANED_TICKETS))
+        return cleaned(spread(read_tickets(spark, data_dir)))
 
     def lookup(side: Side) -> Lookup:
-        rows = side.load(spark, data_dir, stored_dir)
-        return side_lookup(side, with_identity(rows, f"_{side.name}") if with_side_ids else rows)
+        return side_lookup(side, side.load(spark, data_dir, stored_dir))
 
     steps = [cleaned_tickets, *(partial(lookup, side) for side in sides)]
     tickets, *lookups = side_by_side(spark, operator.call, steps)

@@ -1,7 +1,8 @@
 """Reports on the pairs of a ticket and a side row.
 
 None of them builds the pairs. Tickets and side rows are each counted by their join key, and the counts are
-multiplied, so a street or a day with a third of all tickets is still only one row of the join.
+multiplied, so a street or a day with a third of all tickets is still only one row of the join. With ``stored_dir``, a
+report reads the cleaned tickets and side tables that earlier jobs stored there, instead of the sources.
 """
 
 from functools import reduce
@@ -17,67 +18,75 @@ from kerbline.plans.sides import ATTRACTIONS, BUSINESSES, EVENTS, SCHOOLS, WEATH
 from kerbline.plans.ticket_counts import tickets_per_key
 
 
-def top_industries(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_industries(spark: SparkSession, data_dir: str, *, stored_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Rank the industries by the tickets on their streets, a ticket counting once for each business."""
-    return _ranked(_pairs(spark, data_dir, BUSINESSES, "industry").where(F.isnotnull("industry")), "industry", limit)
+    pairs = _pairs(spark, data_dir, stored_dir, BUSINESSES, "industry")
+    return _ranked(pairs.where(F.isnotnull("industry")), "industry", limit)
 
 
-def top_event_types(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_event_types(spark: SparkSession, data_dir: str, *, stored_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Rank the event types by the tickets in their borough on their day, once for each event."""
-    return _ranked(_pairs(spark, data_dir, EVENTS, "event_type").where(F.isnotnull("event_type")), "event_type", limit)
+    pairs = _pairs(spark, data_dir, stored_dir, EVENTS, "event_type")
+    return _ranked(pairs.where(F.isnotnull("event_type")), "event_type", limit)
 
 
-def top_precinct_spans(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_precinct_spans(
+    spark: SparkSession, data_dir: str, *, stored_dir: str | None = None, limit: int = 10
+) -> DataFrame:
     """Rank the numbers of police precincts that an event spans by their tickets; without an event it is 0."""
-    pairs = _pairs(spark, data_dir, EVENTS, "police_precinct", "left")
+    pairs = _pairs(spark, data_dir, stored_dir, EVENTS, "police_precinct", "left")
     return _ranked(pairs.withColumn("precinct_count", token_count(F.col("police_precinct"))), "precinct_count", limit)
 
 
-def top_tourist_spots(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def top_tourist_spots(
+    spark: SparkSession, data_dir: str, *, stored_dir: str | None = None, limit: int = 10
+) -> DataFrame:
     """Rank the sights by the tickets on their streets. Tickets near no named sight form a last row with 0."""
-    pairs = _pairs(spark, data_dir, ATTRACTIONS, "tourist_spot", "left")
+    pairs = _pairs(spark, data_dir, stored_dir, ATTRACTIONS, "tourist_spot", "left")
     return _ranked(pairs.withColumn("pairs", F.expr("if(tourist_spot IS NULL, 0, pairs)")), "tourist_spot", limit)
 
 
-def tickets_vs_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def tickets_vs_students(spark: SparkSession, data_dir: str, *, stored_dir: str | None = None) -> DataFrame:
     """Compare, per borough, the tickets on school streets with the students of those schools."""
     return (
-        _pairs(spark, data_dir, SCHOOLS, "total_students")
+        _pairs(spark, data_dir, stored_dir, SCHOOLS, "total_students")
         .groupBy("borough")
         .agg(F.sum("pairs").alias("pairs"), F.expr("zeroifnull(sum(pairs * total_students)) AS total_students"))
     )
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_coverage(spark: SparkSession, data_dir: str, *, stored_dir: str | None = None) -> DataFrame:
     """Show how many tickets each side table reaches, and how many rows enriching with it would give."""
-    by_street = _coverage(spark, data_dir, SCHOOLS, [BUSINESSES, ATTRACTIONS])
-    by_time = _coverage(spark, data_dir, WEATHER, [EVENTS])
+    by_street = _coverage(spark, data_dir, stored_dir, SCHOOLS, [BUSINESSES, ATTRACTIONS])
+    by_time = _coverage(spark, data_dir, stored_dir, WEATHER, [EVENTS])
     return by_street.union(by_time).selectExpr(
         "side", "tickets", "matched_rows + tickets - matched_tickets AS joined_rows", "matched_rows", "matched_tickets"
     )
 
 
-def street_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_context(spark: SparkSession, data_dir: str, *, stored_dir: str | None = None) -> DataFrame:
     """Profile every ticketed street: its tickets, businesses, sights and schools, and its place on the map."""
     sides = {"business_rows": BUSINESSES, "attraction_rows": ATTRACTIONS, "school_rows": SCHOOLS}
-    streets = tickets_per_key(spark, data_dir, ["borough", "street"]).toDF(*STREET, "tickets")
+    streets = tickets_per_key(spark, data_dir, ["borough", "street"], stored_dir).toDF(*STREET, "tickets")
     for name, side in sides.items():
-        counts = side.load(spark, data_dir).groupBy(STREET).agg(F.count("*").alias(name))
+        counts = side.load(spark, data_dir, stored_dir).groupBy(STREET).agg(F.count("*").alias(name))
         streets = streets.join(counts, STREET, "left")
     known = streets.where(F.isnotnull("street_code")).fillna(0, list(sides))
     return with_position(known, street_centres(spark, data_dir), "left")
 
 
-def _rows_per_key(spark: SparkSession, data_dir: str, side: Side, *details: str) -> DataFrame:
+def _rows_per_key(spark: SparkSession, data_dir: str, stored_dir: str | None, side: Side, *details: str) -> DataFrame:
     """The number of the side's rows, in a column named after it, by join key and ``details``."""
     keys = (F.col(column).alias(key) for key, column in side.keys.items())
-    return side.load(spark, data_dir).groupBy(*keys, *details).agg(F.count("*").alias(side.name))
+    return side.load(spark, data_dir, stored_dir).groupBy(*keys, *details).agg(F.count("*").alias(side.name))
 
 
-def _pairs(spark: SparkSession, data_dir: str, side: Side, detail: str, how: str = "inner") -> DataFrame:
+def _pairs(
+    spark: SparkSession, data_dir: str, stored_dir: str | None, side: Side, detail: str, how: str = "inner"
+) -> DataFrame:
     """The number of ``pairs`` by join key and a column of the side. A left join keeps each unmatched ticket once."""
-    tickets = tickets_per_key(spark, data_dir, side.keys)
-    joined = tickets.join(_rows_per_key(spark, data_dir, side, detail), list(side.keys), how)
+    tickets = tickets_per_key(spark, data_dir, side.keys, stored_dir)
+    joined = tickets.join(_rows_per_key(spark, data_dir, stored_dir, side, detail), list(side.keys), how)
     return joined.withColumn("pairs", F.expr(f"tickets * coalesce({side.name}, 1)"))
 
 
@@ -85,13 +94,15 @@ def _ranked(pairs: DataFrame, label: str, limit: int) -> DataFrame:
     return first_rows(pairs.groupBy(label).agg(F.sum("pairs").alias("pairs")), largest_first("pairs", label), limit)
 
 
-def _coverage(spark: SparkSession, data_dir: str, finest: Side, coarser: list[Side]) -> DataFrame:
+def _coverage(
+    spark: SparkSession, data_dir: str, stored_dir: str | None, finest: Side, coarser: list[Side]
+) -> DataFrame:
     """Coverage from one count of the tickets by the keys of ``finest``, which include those of the others."""
     sides = [finest, *coarser]
     counts = reduce(
-        lambda joined, side: joined.join(_rows_per_key(spark, data_dir, side), list(side.keys), "left"),
+        lambda joined, side: joined.join(_rows_per_key(spark, data_dir, stored_dir, side), list(side.keys), "left"),
         sides,
-        tickets_per_key(spark, data_dir, finest.keys),
+        tickets_per_key(spark, data_dir, finest.keys, stored_dir),
     )
     figures = (
         F.struct(

@@ -1,4 +1,4 @@
-"""The raw tickets counted by the keys that other tables are matched on, which many jobs start from."""
+"""The tickets counted by the keys that other tables are matched on, which many jobs start from."""
 
 from collections.abc import Iterable
 
@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import tickets as ticket
 from kerbline.operators.evaluation import computed_once
+from kerbline.plans.cleaning import CLEANED_TICKETS
+from kerbline.sources.sinks import read_stored
 from kerbline.sources.tables import read_tickets
 
+# Where a cleaned ticket holds each property that a side can be matched on, and how a raw one gives it.
+CLEANED_TICKET_KEYS = {
+    "borough": "violation_county",
+    "street": "street_code",
+    "year": "data_year",
+    "day": "date(issue_date)",
+    "hour": "hour(issue_date)",
+}
 _RAW_TICKET_KEYS = {
     "borough": ticket.borough,
     "street": ticket.street_code,
@@ -18,8 +28,16 @@ _RAW_TICKET_KEYS = {
 }
 
 
-def tickets_per_key(spark: SparkSession, data_dir: str, keys: Iterable[str]) -> DataFrame:
-    """The number of ``tickets`` with a borough for each value of some join keys, null included."""
+def tickets_per_key(
+    spark: SparkSession, data_dir: str, keys: Iterable[str], stored_dir: str | None = None
+) -> DataFrame:
+    """The number of ``tickets`` with a borough for each value of some join keys, null included.
+
+    They are the cleaned tickets in ``stored_dir``, or else the raw ones.
+    """
+    if stored_dir:
+        values = (F.expr(CLEANED_TICKET_KEYS[key]).alias(key) for key in keys)
+        return read_stored(spark, stored_dir, CLEANED_TICKETS).groupBy(*values).agg(F.count("*").alias("tickets"))
     tickets = read_tickets(spark, data_dir).where(ticket.has_borough())
     values = {key: _RAW_TICKET_KEYS[key]() for key in keys}
     return computed_once(tickets, values).groupBy(*values).agg(F.count("*").alias("tickets"))

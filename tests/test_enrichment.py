@@ -10,6 +10,8 @@ import pytest
 from kerbline.operators.joins import BROADCAST_LIMIT_SETTING
 from kerbline.plans import businesses, cleaning, enrichment, enrichment_sql, events
 from kerbline.session import session_settings
+from kerbline.sources.sinks import write_csv
+from kerbline.sources.tables import read_tickets
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import dictionary_line, ticket, write_tables
 
@@ -74,6 +76,20 @@ def test_a_fraction_of_the_tickets_is_drawn_repeatably_even_from_copies(spark, o
     assert abs(first - 1400) < 100
 
 
+def test_a_fraction_is_the_same_from_csv_parquet_and_a_rewritten_table(spark, one_of_each, out_dir):
+    def drawn(**options):
+        rows = enrichment.enrich_tickets(spark, one_of_each, sides=["events"], ticket_fraction=0.7, **options)
+        return {row.summons_number for row in rows.collect()}
+
+    write_tables(one_of_each, tickets=[ticket(summons_number=number) for number in range(200)])
+    from_parquet = drawn()
+    for job in (cleaning.clean_tickets, events.build_permitted_events, cleaning.clean_tickets):
+        job(spark, one_of_each, out_dir)
+    write_csv(read_tickets(spark, one_of_each), f"{one_of_each}/tickets")
+    Path(one_of_each, "tickets.parquet").unlink()
+    assert from_parquet == drawn(stored_dir=out_dir) == drawn() and 110 < len(from_parquet) < 170
+
+
 def test_sample_draws_rows_of_the_wide_table_fairly_and_repeatably(spark, awkward_dir):
     sample = enrichment.sample_enriched_tickets(spark, awkward_dir).toArrow()
     assert_same_rows(sample, enrichment.sample_enriched_tickets(spark, awkward_dir))

@@ -1,10 +1,14 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
+
 import pytest
 
 from kerbline.learning import features
+from kerbline.operators import joins
 from kerbline.plans import attractions, cleaning, enrichment, locations, quality, side_reports, ticket_reports
 from kerbline.plans.sides import SIDES
+from kerbline.session import session_settings
 from kerbline.sources.tables import read_source, read_tickets
 from kerbline.streaming import messages
 from tests.comparison import plan_of
@@ -33,6 +37,27 @@ def test_enrichment_does_not_shuffle_the_tickets(spark, awkward_dir):
     assert "In(violation_county" in plan
 
 
+def test_large_street_sides_share_one_shuffle_and_one_narrow_count(spark, awkward_dir, monkeypatch):
+    sides = [SIDES[name] for name in ("schools", "attractions", "businesses")]
+    lookups = [enrichment.side_lookup(side, side.load(spark, awkward_dir)) for side in sides]
+    counting, settle_measured = [], joins.settle_measured
+
+    def recorded(rows, *aggregates):
+        counting.append(plan_of(rows))
+        return settle_measured(rows, *aggregates)
+
+    monkeypatch.setattr(joins, "settle_measured", recorded)
+    with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "0"}):
+        plan = plan_of(enrichment.enriched(cleaning.cleaned(read_tickets(spark, awkward_dir)), lookups))
+
+    (count_plan,) = counting
+    assert re.findall(r"ReadSchema: struct<(.*)>", count_plan) == [
+        "street_code1:bigint,street_code2:bigint,street_code3:bigint,violation_county:string"
+    ]
+    assert len(re.findall(r"\) Exchange\nInput.*summons_number", plan)) == 1
+    assert len(re.findall(r"\) SortMergeJoin", plan)) == 3
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, awkward_dir):
     plan = plan_of(ticket_reports.top_cross_streets(spark, awkward_dir))
     assert "ReadSchema: struct<street_name:string,intersecting_street:string>" in plan

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.learning import features, features_sql
 from kerbline.operators.copies import count_copies, expand_copies
-from kerbline.operators.sampling import fingerprint, hold_out, sample_exact
+from kerbline.operators.sampling import fingerprint, hold_out, sample_exact, sample_fraction, uniform
 from kerbline.plans import events, quality
 from kerbline.sources.tables import read_tickets
 from tests.comparison import assert_same_rows, run_sql
@@ -32,6 +32,21 @@ def test_exact_sample_depends_on_the_seed_but_not_on_the_order(rows):
     assert sample.exceptAll(sample_exact(rows, 500, seed=1)).count() > 200
 
 
+def test_exact_sample_is_full_even_if_every_draw_is_unlucky(spark):
+    unlucky = spark.range(20_000).where(uniform(42, fingerprint(["id"])) < 0.8)
+    assert sample_exact(unlucky, 100).count() == 100
+
+
+@pytest.mark.parametrize("fraction", [0.05, 0.7])
+def test_a_fraction_is_drawn_fairly_from_few_and_many_copies_in_any_order(spark, fraction):
+    copies = "element_at(array(1, 4, 5, 50, 10000), int(id DIV 10000) + 1)"
+    rows = spark.range(50_000).selectExpr(f"id DIV {copies} AS value", "id DIV 10000 AS kind")
+    sample = sample_fraction(rows, fraction)
+    assert_same_rows(sample, sample_fraction(rows.repartition(3), fraction))
+    drawn = Counter(row.kind for row in sample.collect())
+    assert all(abs(drawn[kind] - 10_000 * fraction) < 4 * math.sqrt(10_000 * fraction) for kind in range(5))
+
+
 def test_split_divides_the_copies_too(rows):
     split = expand_copies(hold_out(count_copies(rows), 0.2))
     assert_same_rows(split.drop("held_out"), rows)

@@ -126,14 +126,15 @@ def stream_files_to_report(
     files only.
     """
     job = StreamJob(spark, "monthly_report", out_dir, replace(feed, batch_files=None))
-    producer = start_producer(spark, data_dir, job.out_dir, feed, locations_csv)
+    producers = start_producer(spark, data_dir, job.out_dir, feed, locations_csv)
     try:
         if not feed.interval:
             # A consumer that only catches up reads no further than what was published when it started.
-            producer.awaitTermination()
-        wait_for(producer, job.start(_reporting_monthly(job, job.out_dir)), on_metrics=log_share_sent)
+            producers[-1].awaitTermination()
+        wait_for(*producers, job.start(_reporting_monthly(job, job.out_dir)), on_metrics=log_share_sent)
     finally:
-        producer.stop()
+        for query in producers:
+            query.stop()
     return _monthly_report_table(job).read().drop("year")
 
 

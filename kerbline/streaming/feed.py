@@ -1,13 +1,17 @@
 """Where a stream's input comes from, and the topic between producer and consumers."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from kerbline.schemas import SOURCE_SCHEMAS
-from kerbline.sources.folders import find, is_folder, path_in
+from kerbline.sources.folders import find, is_folder
 from kerbline.sources.tables import parquet_path, read_source
 
 MESSAGES = "ticket_messages"
@@ -15,6 +19,9 @@ MESSAGES = "ticket_messages"
 _MAX_KAFKA_PARTITIONS = 2**16
 _BYTES_PER_MESSAGE = 1200
 
+# In a folder, the id of a message is its micro-batch, its partition and its place there, in these many bits.
+_BATCH_BITS, _PARTITION_BITS, _PLACE_BITS = 23, 15, 25
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,17 +42,18 @@ class Feed:
 CATCH_UP = Feed()
 
 
-def read_source_stream(spark: SparkSession, data_dir: str, name: str, feed: Feed) -> DataFrame:
-    """A source table as its files arrive: ``NAME.parquet``, or CSV files with the declared header in ``NAME``."""
+def stream_reader(spark: SparkSession, feed: Feed) -> DataStreamReader:
+    """A reader of files in micro-batches of the feed's size."""
     limit = {"maxFilesPerTrigger": feed.batch_files} if feed.batch_files else {"maxBytesPerTrigger": feed.batch_bytes}
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**limit)
-    path = parquet_path(data_dir, name)
-    if is_folder(spark, path):
-        return reader.parquet(path)
-    if find(spark, path):
-        # The file source takes a single file only as a pattern.
-        return reader.parquet(parquet_path(data_dir, f"{{{name}}}"))
-    return reader.csv(path_in(data_dir, name), header=True, enforceSchema=False, escape='"')
+    return spark.readStream.options(**limit)
+
+
+def read_source_stream(spark: SparkSession, data_dir: str, name: str, feed: Feed) -> DataFrame:
+    """The source table ``NAME.parquet`` as its files arrive."""
+    # The file source takes a single file only as a pattern.
+    is_single_file = find(spark, parquet_path(data_dir, name)) and not is_folder(spark, parquet_path(data_dir, name))
+    path = parquet_path(data_dir, f"{{{name}}}" if is_single_file else name)
+    return stream_reader(spark, feed).schema(SOURCE_SCHEMAS[name]).parquet(path)
 
 
 def read_messages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -75,10 +83,28 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def message_writer(messages: DataFrame, folder: str, feed: Feed) -> DataStreamWriter:
     """A writer to the topic. The folder takes each message exactly once; Kafka may get a key again after a crash."""
     if not feed.kafka_servers:
-        return messages.writeStream.format("parquet").option("path", parquet_path(folder, MESSAGES))
+        logged = messages.select(_place_in_log().alias("message_id"), F.localtimestamp().alias("sent_at"), "*")
+        return logged.writeStream.format("parquet").option("path", parquet_path(folder, MESSAGES))
     writer = messages.selectExpr("message_key AS key", "payload AS value").writeStream.format("kafka")
     return writer.option("kafka.bootstrap.servers", feed.kafka_servers).option("topic", feed.topic)
 
 
+def _place_in_log() -> Column:
+    """An id that is unique and rises with the micro-batches. A stream has no built-in function for either part."""
+
+    @F.arrow_udf("long")
+    def numbered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        task = TaskContext.get()
+        batch_id, partition, place = int(task.getLocalProperty("streaming.sql.batchId")), task.partitionId(), 0
+        first_id = (batch_id << _PARTITION_BITS | partition) << _PLACE_BITS
+        for rows in batches:
+            if batch_id >> _BATCH_BITS or partition >> _PARTITION_BITS or (place + len(rows)) >> _PLACE_BITS:
+                raise OverflowError("The message ids are used up; take smaller micro-batches or a new topic")
+            yield pa.array(first_id + place + np.arange(len(rows)))
+            place += len(rows)
+
+    return numbered.asNondeterministic()(F.isnull("message_key"))
+
+
 def _subscription(feed: Feed) -> dict[str, str]:
     return {"kafka.bootstrap.servers": feed.kafka_servers, "subscribe": feed.topic, "startingOffsets": "earliest"}

@@ -19,6 +19,7 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, name: str, out_dir: str | None, feed: Feed) -> None:
         self.spark = spark
+        self.name = name
         self.feed = feed
         self.out_dir = output_folder(spark, out_dir)
         self.folder = path_in(self.out_dir, name)

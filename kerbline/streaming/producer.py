@@ -14,8 +14,9 @@ from kerbline.functions.boroughs import borough_as
 from kerbline.operators.sampling import fingerprint
 from kerbline.plans.locations import read_street_positions, street_centres, with_position
 from kerbline.schemas import TICKETS
-from kerbline.sources.folders import output_folder, settle
-from kerbline.streaming.feed import CATCH_UP, Feed, message_writer, published_messages, read_source_stream
+from kerbline.sources.folders import output_folder, path_in, settle
+from kerbline.streaming.feed import CATCH_UP, Feed, message_writer, published_messages
+from kerbline.streaming.intake import DELIVERY_FOLDER, arriving_tickets
 from kerbline.streaming.job import StreamJob, wait_for
 from kerbline.streaming.messages import payload
 
@@ -40,7 +41,7 @@ log = logging.getLogger(__name__)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, with its ``fingerprint``, however far apart its copies arrive.
+    """Each distinct raw ticket of a stream once, with its ``fingerprint``, however far apart its copies arrive.
 
     The state holds only fingerprints. Spark does not combine copies before it shuffles them to their state, so
     those that lie close together are dropped first; otherwise a flood of copies would all reach one task.
@@ -52,7 +53,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
         codes = values.dictionary_encode().indices.to_numpy()
         return pa.array(np.diff(np.maximum.accumulate(codes), prepend=-1) > 0)
 
-    marked = rows.withColumn("fingerprint", fingerprint(rows.columns))
+    marked = rows.withColumn("fingerprint", fingerprint(TICKETS.names))
     thinned = marked.withColumn("_first", is_first_in_chunk.asNondeterministic()("fingerprint")).where("_first")
     return thinned.drop("_first").dropDuplicates(["fingerprint"])
 
@@ -75,31 +76,36 @@ def with_outcome(tickets: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def ticket_messages(tickets: DataFrame, positions: DataFrame) -> DataFrame:
-    """One message for each distinct ticket that is fit to be sent, keyed by the ticket's fingerprint."""
-    fit = with_outcome(first_arrivals(tickets), positions).where("outcome = 'fit'")
-    fields = fit.withColumns(
+    """One message for each distinct ticket that is fit to be sent, keyed by the ticket's fingerprint.
+
+    Unfit tickets go first, so they are neither shuffled nor remembered.
+    """
+    fit = with_outcome(tickets, positions).where("outcome = 'fit'").drop("outcome")
+    fields = first_arrivals(fit).withColumns(
         {
             "issue_date": ticket.issue_time().cast("string"),
             "date_first_observed": ticket.first_observed().cast("string"),
             "violation_county": borough_as(F.col("borough"), "digit").cast("int"),
         }
     )
-    return fields.select(
-        F.xxhash64("fingerprint").alias("message_id"),
-        F.localtimestamp().alias("sent_at"),
-        F.base64("fingerprint").alias("message_key"),
-        payload().alias("payload"),
-    )
+    return fields.select(F.base64("fingerprint").alias("message_key"), payload().alias("payload"))
 
 
 def start_producer(
-    spark: SparkSession, data_dir: str, out_dir: str, feed: Feed, locations_csv: str | None = None
-) -> StreamingQuery:
-    """Start publishing the tickets of the data folder."""
-    tickets = read_source_stream(spark, data_dir, "tickets", feed).observe("read", F.count("*").alias("rows"))
-    messages = ticket_messages(tickets, _positions(spark, data_dir, locations_csv))
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    feed: Feed,
+    locations_csv: str | None = None,
+    folder: str | None = None,
+) -> list[StreamingQuery]:
+    """Start the queries that publish the tickets of the data folder, or the CSV files in ``folder``."""
+    job = StreamJob(spark, "publish_tickets", out_dir, feed)
+    positions = _positions(spark, data_dir, locations_csv)
+    tickets, feeding = arriving_tickets(job, data_dir, folder)
+    messages = ticket_messages(tickets.observe("read", F.count("*").alias("rows")), positions)
     writer = message_writer(messages.observe("sent", F.count("*").alias("rows")), out_dir, feed)
-    return StreamJob(spark, "publish_tickets", out_dir, feed).start(writer, STATE_ON_DISK)
+    return [*feeding, job.start(writer, STATE_ON_DISK)]
 
 
 def log_share_sent(metrics: Mapping[str, Row]) -> None:
@@ -122,8 +128,28 @@ def stream_publish_tickets(
     from the messages.
     """
     out_dir = output_folder(spark, out_dir)
-    wait_for(start_producer(spark, data_dir, out_dir, feed, locations_csv), on_metrics=log_share_sent)
-    return published_messages(spark, out_dir, feed).select(F.inline(F.array(F.from_json("payload", _READ_BACK))))
+    wait_for(*start_producer(spark, data_dir, out_dir, feed, locations_csv), on_metrics=log_share_sent)
+    return _read_back(spark, out_dir, feed)
+
+
+def stream_delivered_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    locations_csv: str | None = None,
+    feed: Feed = CATCH_UP,
+) -> DataFrame:
+    """Watch a folder for ticket CSV files with any headers, and publish them as `stream_publish_tickets` does.
+
+    The ``folder`` defaults to ``tickets`` in the data folder, and a file must appear in it whole. Lines are read as
+    by `ingest_ticket_files`. Those rejected are kept in the table ``publish_tickets_lines``, under that outcome, with
+    their file, line number and reason.
+    """
+    out_dir, folder = output_folder(spark, out_dir), folder or path_in(data_dir, DELIVERY_FOLDER)
+    wait_for(*start_producer(spark, data_dir, out_dir, feed, locations_csv, folder), on_metrics=log_share_sent)
+    return _read_back(spark, out_dir, feed)
 
 
 def stream_deduplicate_tickets(
@@ -131,8 +157,9 @@ def stream_deduplicate_tickets(
 ) -> DataFrame:
     """Append each arriving ticket row to the table ``distinct_tickets``, unless an equal row came before."""
     job = StreamJob(spark, "distinct_tickets", out_dir, feed)
-    distinct = first_arrivals(read_source_stream(spark, data_dir, "tickets", feed)).drop("fingerprint")
-    job.run(distinct.writeStream.format("parquet").option("path", job.folder), STATE_ON_DISK)
+    tickets, feeding = arriving_tickets(job, data_dir)
+    writer = first_arrivals(tickets).drop("fingerprint").writeStream.format("parquet").option("path", job.folder)
+    wait_for(*feeding, job.start(writer, STATE_ON_DISK))
     return spark.read.schema(TICKETS).parquet(job.folder)
 
 
@@ -147,14 +174,19 @@ def stream_intake_counts(
     """Account for every arriving ticket row, copies included: fit to be sent, or dropped and why."""
     job = StreamJob(spark, "intake_counts", out_dir, feed)
     outcomes = job.table("outcomes", "outcome string, row_count bigint")
-    tickets = read_source_stream(spark, data_dir, "tickets", feed)
-    checked = with_outcome(tickets, _positions(spark, data_dir, locations_csv))
-    counts = checked.groupBy("outcome").agg(F.count("*").alias("row_count"))
-    job.run(counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: outcomes.replace(rows)))
+    positions = _positions(spark, data_dir, locations_csv)
+    tickets, feeding = arriving_tickets(job, data_dir)
+    counts = with_outcome(tickets, positions).groupBy("outcome").agg(F.count("*").alias("row_count"))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda rows, _: outcomes.replace(rows))
+    wait_for(*feeding, job.start(writer))
     stored = outcomes.read()
     return stored.withColumn("percent_of_rows", 100 * F.col("row_count") / stored.agg(F.sum("row_count")).scalar())
 
 
+def _read_back(spark: SparkSession, out_dir: str, feed: Feed) -> DataFrame:
+    return published_messages(spark, out_dir, feed).select(F.inline(F.array(F.from_json("payload", _READ_BACK))))
+
+
 def _positions(spark: SparkSession, data_dir: str, locations_csv: str | None) -> DataFrame:
     """The streets' positions, worked out once and not again for every micro-batch."""
     return settle(read_street_positions(spark, locations_csv) if locations_csv else street_centres(spark, data_dir))

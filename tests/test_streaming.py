@@ -174,7 +174,7 @@ def test_ticket_files_can_arrive_as_csv(spark, data_dir, tmp_path):
 
 def test_a_running_producer_picks_up_new_files(spark, data_dir, out_dir):
     deliver(write_tables(data_dir, street_segments=[MAIN_STREET]), "tickets", [ticket()])
-    query = producer.start_producer(spark, data_dir, out_dir, Feed(interval="1 second"))
+    (query,) = producer.start_producer(spark, data_dir, out_dir, Feed(interval="1 second"))
     try:
         query.processAllAvailable()
         deliver(data_dir, "tickets", [ticket(), ticket(summons_number=2)])
@@ -189,3 +189,12 @@ def test_kafka_records_get_distinct_ids_in_log_order(spark):
     records = spark.createDataFrame(rows, "partition int, offset long, value binary")
     converted = feed.from_kafka_records(records.selectExpr("*", "now() AS timestamp"))
     assert [row.payload for row in converted.orderBy("message_id").collect()] == ["{}", None, "[]"]
+
+
+def test_a_published_table_keeps_its_rows_until_the_new_ones_are_written(spark, out_dir):
+    table = running_table.RunningTable(spark, f"{out_dir}/table", f"{out_dir}/staged", "id bigint")
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="made up for the test"):
+        table.replace(spark.range(5).selectExpr("if(id = 4, raise_error('made up for the test'), id) AS id"))
+    assert table.read().count() == 3
+    assert table.replace(spark.range(0)).count() == table.read().count() == 0

@@ -1,5 +1,6 @@
 """The jobs that the command line offers, by stage."""
 
+from kerbline import workflows
 from kerbline.learning import features, models
 from kerbline.plans import (
     attractions,
@@ -21,6 +22,10 @@ from kerbline.plans import (
 from kerbline.streaming import arrival_labels, clusters, counts, messages, producer
 
 JOBS_BY_STAGE = {
+    "Whole runs": (
+        workflows.delivered_files_to_reports,
+        workflows.delivered_files_to_features,
+    ),
     "Ingest and clean": (
         ingest.ingest_ticket_files,
         ingest.ingest_tickets,
@@ -84,6 +89,7 @@ JOBS_BY_STAGE = {
         enrichment.sample_enriched_tickets,
     ),
     "Report": (
+        workflows.analysis_reports,
         ticket_reports.ticket_overview_report,
         ticket_reports.tickets_per_year,
         ticket_reports.top_vehicle_makes,
@@ -102,6 +108,7 @@ JOBS_BY_STAGE = {
     ),
     "Stream": (
         producer.stream_publish_tickets,
+        producer.stream_delivered_files,
         producer.stream_deduplicate_tickets,
         producer.stream_intake_counts,
         messages.stream_decode_messages,

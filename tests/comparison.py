@@ -9,17 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kerbline.schemas import SOURCE_SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of a query over the folder's source tables."""
+    """The result of a query over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

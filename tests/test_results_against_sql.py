@@ -2,6 +2,7 @@
 
 import pytest
 
+from kerbline import workflows, workflows_sql
 from kerbline.learning import features, features_sql
 from kerbline.plans import (
     attractions,
@@ -124,6 +125,8 @@ SQL_BY_JOB = {
     clusters.stream_micro_clusters: clusters_sql.MICRO_CLUSTERS,
     clusters.stream_hotspots: clusters_sql.HOTSPOT_CELLS,
     clusters.stream_assign_hotspots: clusters_sql.LATEST_POINTS_WITH_HOTSPOTS,
+    workflows.delivered_files_to_reports: workflows_sql.REPORTS_OF_DELIVERED_TICKETS,
+    workflows.delivered_files_to_features: workflows_sql.HIGH_TICKET_FEATURES_OF_DELIVERED_TICKETS,
     features.daily_context: features_sql.DAILY_CONTEXT,
     features.high_ticket_features: features_sql.HIGH_TICKET_FEATURES,
     features.citywide_high_ticket_features: features_sql.CITYWIDE_HIGH_TICKET_FEATURES,

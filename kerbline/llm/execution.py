@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import kerbline
 from kerbline.session import session_settings
-from kerbline.sources.folders import path_in, settle, settle_measured, shared_folder
+from kerbline.sources.folders import hadoop_path, path_in, settle, settle_measured, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -60,9 +60,7 @@ def _ship_package(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
 
-    name = path_in(shared_folder(spark), f"{_ARCHIVE_PREFIX}{uuid.uuid4().hex}.zip")
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system, path = hadoop_path(spark, path_in(shared_folder(spark), f"{_ARCHIVE_PREFIX}{uuid.uuid4().hex}.zip"))
     stream = file_system.create(path)
     try:
         stream.write(archive.getvalue())

@@ -5,23 +5,25 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from kerbline.jobs import JOBS_BY_STAGE
 from kerbline.session import build_session
 from kerbline.streaming.feed import Feed
 
+Stages = Mapping[str, Sequence[Callable]]
 
-def build_parser() -> argparse.ArgumentParser:
+
+def build_parser(jobs_by_stage: Stages = JOBS_BY_STAGE, program: str = "kerbline") -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(
-        prog="kerbline",
-        description="Run a parking-ticket job on Spark.",
-        epilog=_list_of_jobs(),
+        prog=program,
+        description="Run a job on Spark.",
+        epilog=_list_of_jobs(jobs_by_stage),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for jobs in JOBS_BY_STAGE.values():
+    for jobs in jobs_by_stage.values():
         for job in jobs:
             command = commands.add_parser(
                 job.__name__, description=inspect.getdoc(job), formatter_class=argparse.RawDescriptionHelpFormatter
@@ -30,9 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name, then save or show its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     if "feed" in inspect.signature(job).parameters:
         options["feed"] = Feed(**{field.name: options.pop(field.name) for field in dataclasses.fields(Feed)})
@@ -79,8 +81,8 @@ def _option(annotation: type, default: object) -> dict:
     return {**settings, "type": value_type, "nargs": "+" if typing.get_origin(annotation) is Sequence else None}
 
 
-def _list_of_jobs() -> str:
+def _list_of_jobs(jobs_by_stage: Stages) -> str:
     lines = []
-    for stage, jobs in JOBS_BY_STAGE.items():
+    for stage, jobs in jobs_by_stage.items():
         lines += [f"{stage}:", *(f"  {job.__name__:34}{inspect.getdoc(job).splitlines()[0]}" for job in jobs), ""]
     return "\n".join(lines)

@@ -30,11 +30,10 @@ def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np
     """A packing in no more bins, numbered from 0, found by local search among the bins that are not full.
 
     A step trades none, one or two items of a bin for one item of another, and must raise the sum of the squared
-    fills. That drains light bins into heavy ones until they are empty. The search ends when no such step is left, or
-    when the room in all bins together is less than one bin.
+    fills. That drains light bins into heavy ones until they are empty. The search ends when no such step is left.
     """
     search = _SwapSearch(lengths, bins, capacity)
-    while search.could_save_a_bin() and search.sweep():
+    while search.sweep():
         pass
     return np.unique(search.bins, return_inverse=True)[1]
 
@@ -45,9 +44,6 @@ class _SwapSearch:
         self.fills = np.bincount(bins, lengths).astype(np.int64)
         self.loose = np.flatnonzero(self.fills[bins] < capacity)
 
-    def could_save_a_bin(self) -> bool:
-        return (np.count_nonzero(self.fills) - 1) * self.capacity >= self.fills.sum()
-
     def sweep(self) -> bool:
         """Let each bin, from the lightest, trade as long as that pays. Returns whether any did."""
         traded = False

@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences of a fixed length, cutting only those that are too long."""
 
 import math
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from kerbline.llm.arrays import binary_array, bounds_of, owners, run_bounds
 from kerbline.llm.bin_packing import best_fit_decreasing, improve_by_swaps
 from kerbline.llm.corpus import texts_of
-from kerbline.llm.execution import Batches, checkpoint_measured, map_batches, map_groups
+from kerbline.llm.execution import Batches, checkpoint, checkpoint_measured, map_batches, map_groups
 from kerbline.llm.tokenizing import broadcast_tokenizer, encoded_chunks
 
 PIECES_PER_GROUP = 16_384
 
+_PLACE_SCHEMA = "doc_id long, piece int, length long, group long, sequence_id long, offset long, in_lightest boolean"
+_BY_ID = [("doc_id", "ascending"), ("piece", "ascending")]
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, sequence_length: int = 2048) -> DataFrame:
     """The documents' tokens, each followed by ``end_id``, in pieces that fit a sequence.
@@ -38,15 +41,23 @@ def pack_pieces(
 
     The pieces are dealt by a hash of ``doc_id`` and ``piece`` into groups of about ``pieces_per_group``, each a fair
     sample of all lengths. A group is packed by best fit and then by swaps between its underfull sequences; only ids
-    and lengths take part. Ties go by id, so the result does not depend on partitioning. Sequence ids have gaps.
+    and lengths take part. The lightest sequences of a few groups then meet and swap, and so on up, so that the groups
+    do not each end in a half-empty one. Ties go by id, so partitioning plays no part. Sequence ids have gaps.
     """
     pieces, (count, longest) = checkpoint_measured(pieces.drop("sequence_id", "offset"), "count(*)", "max(length)")
     if count and longest > sequence_length:
         raise ValueError(f"A piece of {longest} tokens does not fit a sequence of {sequence_length}")
     groups = max(1, math.ceil(count / pieces_per_group))
     dealt = pieces.select("doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), groups).alias("group"))
-    schema = "doc_id long, piece int, sequence_id long, offset long"
-    places = map_groups(dealt, ["group"], partial(_pack_group, sequence_length, groups), schema)
+    places = map_groups(dealt, ["group"], partial(_pack_group, sequence_length, groups), _PLACE_SCHEMA)
+
+    settled, meeting = [], max(2, pieces_per_group // sequence_length)
+    while groups > 1:
+        places, groups = checkpoint(places), math.ceil(groups / meeting)
+        settled.append(places.where("NOT in_lightest"))
+        lightest = places.where("in_lightest").withColumn("group", F.col("group") % groups)
+        places = map_groups(lightest, ["group"], partial(_swap_group, sequence_length), _PLACE_SCHEMA)
+    places = reduce(DataFrame.union, settled, places).select("doc_id", "piece", "sequence_id", "offset")
     return pieces.join(places.hint("merge"), ["doc_id", "piece"])
 
 
@@ -81,17 +92,26 @@ def _cut(tokenizer: Broadcast, end_id: int, sequence_length: int, batches: Batch
 
 
 def _pack_group(sequence_length: int, groups: int, pieces: pa.Table) -> pa.Table:
-    pieces = pieces.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+    pieces = pieces.sort_by(_BY_ID)
+    sequence_ids = best_fit_decreasing(pieces["length"].to_numpy(), sequence_length) * groups + pieces["group"]
+    return _swap_group(sequence_length, pieces.append_column("sequence_id", [sequence_ids]))
+
+
+def _swap_group(sequence_length: int, pieces: pa.Table) -> pa.Table:
+    """Improve a packing by swaps, and lay out each sequence. Those that remain share out the ids that there were."""
+    pieces = pieces.sort_by(_BY_ID)
     lengths = pieces["length"].to_numpy()
-    bins = improve_by_swaps(lengths, best_fit_decreasing(lengths, sequence_length), sequence_length)
+    sequence_ids, bins = np.unique(pieces["sequence_id"].to_numpy(), return_inverse=True)
+    bins = improve_by_swaps(lengths, bins, sequence_length)
 
     order = np.argsort(bins, kind="stable")
-    starts, firsts = bounds_of(lengths[order]), run_bounds(bins[order])
+    bins, starts = bins[order], bounds_of(lengths[order])
+    sequence_starts = starts[run_bounds(bins)]
     return pa.table(
         {
-            "doc_id": pieces["doc_id"].take(order),
-            "piece": pieces["piece"].take(order),
-            "sequence_id": bins[order] * groups + pieces["group"][0].as_py(),
-            "offset": starts[:-1] - starts[firsts[bins[order]]],
+            **{name: pieces[name].take(order) for name in ("doc_id", "piece", "length", "group")},
+            "sequence_id": sequence_ids[bins],
+            "offset": starts[:-1] - sequence_starts[bins],
+            "in_lightest": bins == np.diff(sequence_starts).argmin(),
         }
     )

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbline.llm.bin_packing import best_fit_decreasing, improve_by_swaps
 from kerbline.llm.jobs import pack_documents, packing_plan
@@ -45,12 +46,10 @@ def test_swaps_empty_bins_that_best_fit_needs(lengths, capacity, fewest):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=14))
-def test_search_ends_only_when_no_trade_pays_or_no_bin_can_go(lengths):
+def test_search_ends_only_when_no_trade_pays(lengths):
     numbers = improve_by_swaps(np.array(lengths), np.arange(len(lengths)), 30)
     bins = [[length for length, at in zip(lengths, numbers) if at == number] for number in range(max(numbers) + 1)]
     assert all(0 < sum(items) <= 30 for items in bins)
-    if len(bins) == math.ceil(sum(lengths) / 30):
-        return
     for own, other in permutations([items for items in bins if sum(items) < 30], 2):
         for given in (sum(chosen) for count in range(3) for chosen in combinations(own, count)):
             for fills in ((sum(own) + taken - given, sum(other) - taken + given) for taken in other):
@@ -76,6 +75,12 @@ def test_sequences_give_the_documents_back_however_they_are_partitioned(spark, e
         pack_pieces(pieces, sequence_length=15)
 
 
+def test_groups_do_not_each_leave_a_half_empty_sequence(spark):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "1L AS length")
+    packed = pack_pieces(pieces, sequence_length=40, pieces_per_group=150)
+    assert packed.groupBy("sequence_id").agg(F.count_distinct("offset")).drop("sequence_id").collect() == [(40,)] * 50
+
+
 def test_sample_documents_need_hardly_more_sequences_than_their_tokens_fill(spark, sample_dir, encode):
     documents = by_id(pq.read_table(f"{sample_dir}/documents.parquet"))
     tokens = {doc_id: encode(row["text"]) for doc_id, row in documents.items()}

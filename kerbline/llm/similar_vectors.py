@@ -22,6 +22,7 @@ from kerbline.llm.components import connected_components
 from kerbline.llm.corpus import one_row_per_id
 from kerbline.llm.execution import Batches, checkpoint, map_batches, map_groups
 from kerbline.llm.groups import Groups
+from kerbline.operators.sampling import fingerprint
 
 MIN_PASSES = 8
 
@@ -45,27 +46,37 @@ def find_similar_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1 and window >= 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1, and the window must not be empty")
     rows = one_row_per_id(vectors, "vec_id", "embedding").select(F.col("vec_id").cast("long"), "embedding")
-    usable = rows.where(_is_usable(F.col("embedding")))
-    by_value = usable.groupBy("embedding").agg(F.count("*").alias("size"), F.min("vec_id").alias("node"))
-    copies = Groups.of(by_value, "embedding")
+    # An unusable vector equals no other, so it is fingerprinted by its id.
+    usable = _is_usable(F.col("embedding"))
+    rows = rows.withColumn("apart", F.when(~usable, F.col("vec_id")))
+    rows = rows.withColumn("fingerprint", fingerprint(["embedding", "apart"]))
+    by_value = rows.where("apart IS NULL").groupBy("fingerprint")
+    totals = F.count("*").alias("size"), F.min("vec_id").alias("node"), F.first("embedding").alias("embedding")
+    copies = Groups.of(by_value.agg(*totals), "fingerprint")
     nodes = copies.totals
 
     passes = passes_needed(nodes.count(), threshold, window, recall)
     keys = map_batches(nodes, partial(_sort_keys, passes, seed), "node long, pass int, dimensions int, key long")
     found = map_groups(
-        _blocks(nodes, _ranked(keys), window),
+        _blocks(nodes.select("node", "embedding"), _ranked(keys), window),
         ["block"],
         partial(_compare_windows, threshold, window),
-        "node long, partners array<long>",
+        "node long, root long, partners array<long>",
     )
-    united = found.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
-    links = checkpoint(united.select("node", F.explode("partners").alias("partner")))
+    partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
+    united = checkpoint(found.groupBy("node").agg(F.collect_set("root").alias("roots"), partners))
 
-    nodes = nodes.join(connected_components(links).hint("merge"), "node", "left")
+    components = connected_components(united.select("node", F.explode("roots")))
+    nodes = nodes.join(components.hint("merge"), "node", "left")
     nodes = _with_cores(checkpoint(nodes.withColumn("component_id", F.coalesce("component_id", "node"))), threshold)
-    linked = replace(copies, totals=checkpoint(_with_link_counts(nodes, links))).attach(usable, spread_by="vec_id")
-    alone = rows.where(~_is_usable(F.col("embedding"))).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return linked.select(alone.columns).union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    counted = replace(copies, totals=checkpoint(_with_link_counts(nodes, united)))
+    component = F.coalesce("component_id", "vec_id")
+    return counted.attach(rows, spread_by="vec_id", how="left").select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
+    )
 
 
 def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
@@ -120,15 +131,15 @@ def _ranked(keys: DataFrame) -> DataFrame:
 
 def _blocks(nodes: DataFrame, ranked: DataFrame, window: int) -> DataFrame:
     """The vectors in blocks of consecutive ranks, each block preceded by the last window of the one before."""
-    placed = nodes.join(ranked.hint("merge"), "node").withColumn("rank", F.explode("ranks")).drop("ranks", "size")
+    placed = nodes.join(ranked.hint("merge"), "node").withColumn("rank", F.explode("ranks")).drop("ranks")
     rows = window * _WINDOWS_PER_BLOCK
     return placed.withColumn("block", F.expr(f"explode(sequence(rank DIV {rows}, (rank + {window}) DIV {rows}))"))
 
 
 def _compare_windows(threshold: float, window: int, block: pa.Table) -> pa.Table:
-    """For each vector, the smaller nodes that are similar to it and within a window of it."""
+    """For each vector with links in the block: its ``partners``, and the smallest node that they reach here."""
     block = block.sort_by("rank").combine_chunks().to_batches()[0]
-    ids, pairs = block["node"].to_numpy(), [np.empty((2, 0), np.int64)]
+    pairs = [np.empty((2, 0), np.int64)]
     for first, end in pairwise(run_bounds(pc.list_value_length(block["embedding"]).to_numpy())):
         matrix = _matrix(block["embedding"][first:end])
         norms = np.linalg.norm(matrix, axis=1)
@@ -138,11 +149,20 @@ def _compare_windows(threshold: float, window: int, block: pa.Table) -> pa.Table
             later, earlier = first + own.start + rows, first + seen.start + columns
             pairs.append(np.stack([later, earlier])[:, (earlier < later) & (later - earlier <= window)])
 
-    one, other = np.concatenate(pairs, axis=1)
-    greater, smaller = np.where(ids[one] > ids[other], [one, other], [other, one])[:, ids[one] != ids[other]]
-    order = np.argsort(greater, kind="stable")
-    bounds = run_bounds(greater[order])
-    return pa.table({"node": ids[greater[order[bounds[:-1]]]], "partners": list_array(ids[smaller[order]], bounds)})
+    # Where one pass ends and the next begins, a block can hold a node twice.
+    nodes, numbers = np.unique(block["node"].to_numpy(), return_inverse=True)
+    links = numbers[np.concatenate(pairs, axis=1)]
+    links = links[:, links[0] != links[1]]
+    one, other = np.concatenate([links, links[::-1]], axis=1)
+    roots = np.arange(len(nodes))
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, roots[one], roots[other])
+        roots = roots[roots]
+
+    order = np.argsort(one, kind="stable")
+    bounds = run_bounds(one[order])
+    linked, partners = one[order[bounds[:-1]]], list_array(nodes[other[order]], bounds)
+    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "partners": partners})
 
 
 def _with_cores(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -165,21 +185,24 @@ def _with_cores(nodes: DataFrame, threshold: float) -> DataFrame:
 
     cosine = F.try_divide(dot("direction", "centre"), F.sqrt(dot("direction", "direction") * dot("centre", "centre")))
     in_core = F.coalesce(cosine >= math.cos(math.acos(threshold) / 2) + 1e-9, F.lit(False))
-    return checkpoint(members.select("node", "embedding", "copies", "component_id", in_core.alias("in_core")))
+    return checkpoint(members.select("node", "fingerprint", "copies", "component_id", in_core.alias("in_core")))
 
 
-def _with_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Count for each vector its copies, the rest of its core, and the copies of its other partners."""
-    ends = links.selectExpr("stack(2, node, partner, partner, node) AS (node, partner)")
-    # The windows bound a node's number of partners, so no key of this join is hot.
-    met = ends.join(nodes.selectExpr("node AS partner", "copies", "in_core").hint("merge"), "partner")
-    found = met.groupBy("node").agg(
-        F.sum("copies").alias("found"), F.expr("sum(if(in_core, 0, copies)) AS found_outside")
+def _with_link_counts(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Count for each vector its copies, the rest of its core, and the copies of its other partners.
+
+    Links within a core are never listed. The windows bound a node's number of others, so no key here is hot.
+    """
+    outside = nodes.where("NOT in_core").join(found.hint("merge"), "node").withColumn("partner", F.explode("partners"))
+    partners = nodes.selectExpr("node AS partner", "copies AS their_copies", "in_core AS theirs_in_core")
+    credits = outside.join(partners.hint("merge"), "partner").selectExpr(
+        "stack(2, node, their_copies, partner, if(theirs_in_core, copies, 0L)) AS (node, linked)"
     )
+    listed = credits.groupBy("node").agg(F.sum("linked").alias("linked"))
 
     core_sizes = nodes.groupBy("component_id").agg(
         F.count("*").alias("size"), F.expr("sum(if(in_core, copies, 0)) AS core")
     )
-    members = Groups.of(core_sizes, "component_id").attach(nodes.join(found.hint("merge"), "node", "left"), "node")
-    n_links = "if(in_core, core + zeroifnull(found_outside), copies + zeroifnull(found)) - 1 AS n_links"
-    return members.selectExpr("embedding", "copies AS size", "component_id", n_links)
+    members = Groups.of(core_sizes, "component_id").attach(nodes.join(listed.hint("merge"), "node", "left"), "node")
+    n_links = "if(in_core, core, copies) - 1 + zeroifnull(linked) AS n_links"
+    return members.selectExpr("fingerprint", "copies AS size", "component_id", n_links)

@@ -18,6 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,6 +191,9 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float) -> Tree:
     sums = checkpoint(reported.groupBy("depth", "key", "parent").agg(F.sum("seen").alias("seen")))
     tokens = sums.where("depth = 0").agg(F.sum("seen")).first()[0] or 0
     frequent = sums.where((F.col("depth") > 0) & (F.col("seen") >= tokens * min_share / 2)).toArrow().sort_by("key")
+    # A task that ran twice may have reported a rare context one time and not its suffix the other.
+    for _ in range(1, max_depth):
+        frequent = frequent.filter((pc.field("depth") == 1) | pc.field("parent").isin(frequent["key"]))
 
     root = {"depth": 0, "key": 0, "parent": 0, "seen": tokens}
     depths, keys, parent_keys, seen = (np.append(value, frequent[name].to_numpy()) for name, value in root.items())

@@ -13,8 +13,9 @@ from kerbline.llm.arrays import binary_array, bounds_of
 from kerbline.llm.corpus import in_fold, read_table, texts_of
 from kerbline.llm.decontamination import find_contamination
 from kerbline.llm.execution import Batches, map_batches
+from kerbline.llm.licences import scan_licences
 from kerbline.llm.near_duplicates import find_near_duplicates
-from kerbline.llm.packing import cut_into_pieces, pack_pieces
+from kerbline.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from kerbline.llm.repeated_lines import find_repeated_lines, remove_lines
 from kerbline.llm.similar_vectors import find_similar_vectors
 from kerbline.llm.suffix_tree import fit_suffix_tree
@@ -77,6 +78,18 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def training_sequences(spark: SparkSession, data_dir: str, *, end_id: int = 0, length: int = 2048) -> DataFrame:
+    """The packed sequences themselves, with their token ids and the documents in each."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, default_tokenizer_file(), end_id=end_id, sequence_length=length)
+    return assemble_sequences(pack_pieces(pieces, sequence_length=length))
+
+
+def file_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its licence; for this job the table must also have a ``path``."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
+
+
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for its personal data, under the key in the setting `SURROGATE_KEY_SETTING`."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)

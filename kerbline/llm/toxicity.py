@@ -201,7 +201,8 @@ def _fit_noisy_or(bags: pa.RecordBatch, feature_count: int, penalty: float) -> t
         by_doc = importance * (1 - toxic - toxic / np.expm1(np.clip(doc_hazards, 1e-12, 50)))
         by_sentence = by_doc[docs] * -np.expm1(-hazards)
         by_bias = by_sentence.sum() - by_doc @ featureless * np.expm1(-plain_hazard)
-        return np.append(np.bincount(features, by_sentence[entry_sentences], feature_count) + penalty * weights, by_bias)
+        by_feature = np.bincount(features, by_sentence[entry_sentences], feature_count)
+        return np.append(by_feature + penalty * weights, by_bias)
 
     parameters = np.append(np.zeros(feature_count), -7.0)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)

@@ -4,7 +4,8 @@
 2. Sketches are cut into bands; two documents that agree in a band share a bucket and are candidates.
 3. Each candidate is tried against the most central document in its buckets, its hub. That joins most of a large
    group of near copies with one comparison each.
-4. Buckets that still hold documents of different hubs are searched completely, tile by tile, so no link is lost.
+4. Buckets that still hold documents of different hubs are searched completely, tile by tile, so no link is lost. A
+   crowded bucket, as a shared passage makes, is first rid of the documents with too much text of their own.
 """
 
 import math
@@ -21,13 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kerbline.llm.arrays import binary_array, bounds_of, bytes_of, mix, ranges, run_bounds, take_parts
+from kerbline.llm.arrays import binary_array, bounds_of, bytes_of, mix, owners, ranges, run_bounds, take_parts
 from kerbline.llm.components import connected_components
 from kerbline.llm.corpus import texts_of
 from kerbline.llm.execution import Batches, checkpoint, map_batches
 from kerbline.llm.groups import Groups
 from kerbline.llm.set_sketch import REGISTER, JointLikelihood, sketch
-from kerbline.llm.tiles import deal_to_tiles, load, map_tiles, tile_pairs
+from kerbline.llm.tiles import CHUNK_MEMBERS, deal_to_tiles, load, map_tiles, tile_pairs
 from kerbline.llm.words import folded_words, hashes, text_chunks
 from kerbline.operators.joins import lookup_join
 
@@ -84,9 +85,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return map_tiles(with_texts, partial(_verify_tiles, similarity), "label long, linked long")
 
     hub_links = checkpoint(verified(_hub_tiles(candidates)))
-    open_tiles = _open_tiles(candidates, hub_links).join(originals.drop("load").hint("merge"), "doc_id")
+    open_tiles = _open_tiles(candidates, hub_links, candidate_texts, similarity)
     promising = map_tiles(
-        open_tiles, partial(_screen_tiles, similarity), "tile long, side int, doc_id long, label long, band int"
+        open_tiles.join(originals.drop("load").hint("merge"), "doc_id"),
+        partial(_screen_tiles, similarity),
+        "tile long, side int, doc_id long, label long, band int",
     )
     components = connected_components(hub_links.union(verified(promising))).withColumnRenamed("node", "original")
 
@@ -165,7 +168,8 @@ def _hub_tiles(candidates: DataFrame) -> DataFrame:
     spokes = led.groupBy("doc_id", "load").agg(F.max("leader")["doc_id"].alias("bucket")).where("bucket != doc_id")
     spokes = checkpoint(spokes)
 
-    totals = F.count("*").alias("size"), F.lit(1).alias("active_load"), F.sum("load").alias("passive_load")
+    # Only the hub is copied to each of its tiles, so they can be small, which evens out the tasks.
+    totals = F.count("*").alias("size"), F.lit(1).alias("active_load"), (8 * F.sum("load")).alias("passive_load")
     hubs = Groups.of(spokes.groupBy("bucket").agg(*totals), "bucket")
     members = hubs.attach(spokes.drop("load"), spread_by="doc_id")
     members = members.unionByName(hubs.totals.withColumn("doc_id", F.col("bucket")))
@@ -173,10 +177,26 @@ def _hub_tiles(candidates: DataFrame) -> DataFrame:
     return deal_to_tiles(members.withColumns(roles), "doc_id", "label", "band")
 
 
-def _open_tiles(candidates: DataFrame, hub_links: DataFrame) -> DataFrame:
+def _open_tiles(candidates: DataFrame, hub_links: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles for the pairs of a bucket that no hub has joined. Documents with the same ``label`` are connected."""
     labelled = candidates.join(hub_links.withColumnRenamed("linked", "doc_id").hint("merge"), "doc_id", "left")
     labelled = checkpoint(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+    buckets = _open_buckets(labelled)
+
+    if buckets.largest > CHUNK_MEMBERS:
+        crowded = (F.col("size") > CHUNK_MEMBERS).alias("crowded")
+        members = checkpoint(buckets.attach(labelled, spread_by="doc_id").select(*labelled.columns, crowded))
+        crowd = texts.join(members.where("crowded").select("doc_id").distinct().hint("merge"), "doc_id")
+        loners = _loners(crowd, similarity).withColumn("crowded", F.lit(True))
+        labelled = checkpoint(members.join(loners.hint("merge"), ["doc_id", "crowded"], "anti"))
+        buckets = _open_buckets(labelled)
+
+    members = buckets.attach(labelled, spread_by="doc_id")
+    return deal_to_tiles(members.withColumn("active", F.expr("label != largest_party")), "doc_id", "label", "band")
+
+
+def _open_buckets(labelled: DataFrame) -> Groups:
+    """The buckets with several labels. The documents of the ``largest_party`` need not meet each other."""
     parties = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.sum("load").alias("load"))
     totals = parties.groupBy("bucket").agg(
         F.sum("size").alias("size"),
@@ -184,8 +204,24 @@ def _open_tiles(candidates: DataFrame, hub_links: DataFrame) -> DataFrame:
         (F.sum("load") - F.max("load")).alias("active_load"),
         F.max("load").alias("passive_load"),
     )
-    members = Groups.of(totals.where("active_load > 0"), "bucket").attach(labelled, spread_by="doc_id")
-    return deal_to_tiles(members.withColumn("active", F.expr("label != largest_party")), "doc_id", "label", "band")
+    return Groups.of(totals.where("active_load > 0"), "bucket")
+
+
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents with so many shingles that none of the others has that they cannot be similar to any."""
+    shingles = map_batches(texts, partial(_list_shingles, similarity), "doc_id long, size long, shingle long")
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
+    )
+    own = holders.where("holders = 1").groupBy("doc_id", "size").count()
+    return own.where(F.expr("(size - count) / size") < similarity.threshold).select("doc_id")
+
+
+def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    for chunk in text_chunks(batches):
+        shingles, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
+        docs, sizes = owners(bounds), np.diff(bounds)
+        yield pa.record_batch({"doc_id": chunk["doc_id"].take(docs), "size": sizes[docs], "shingle": shingles})
 
 
 def _plausible_pairs(

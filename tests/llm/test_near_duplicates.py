@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from kerbline.llm import jobs, jobs_sql
+from kerbline.llm import jobs, jobs_sql, near_duplicates
 from kerbline.llm.arrays import bounds_of, mix
 from kerbline.llm.near_duplicates import Similarity, find_near_duplicates
 from kerbline.llm.set_sketch import JointLikelihood, merge, sketch
+from kerbline.llm.tiles import CHUNK_MEMBERS
 from tests.comparison import run_sql
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, folded_words, prose, smallest_reachable, words
 
@@ -73,6 +74,23 @@ def test_equals_all_pairs_on_groups_chains_and_shared_passages(spark):
     assert by_id(find_near_duplicates(corpus(spark, texts))) == all_pairs_result(texts)
 
 
+def test_a_shared_passage_does_not_make_a_crowd_meet_in_pairs(spark, monkeypatch):
+    draw = random.Random(12)
+    passage = prose(draw, 100)
+    texts = [f"{passage} {prose(draw, 40)}" for _ in range(4000)]
+    tile_rows, map_tiles = [], near_duplicates.map_tiles
+
+    def counted(rows, *arguments):
+        tile_rows.append(rows.count())
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_tiles", counted)
+    found = find_near_duplicates(corpus(spark, [*texts, f"{texts[7]} and more"]))
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(4000, 7)]
+    # Each meets its hub. Beyond that, a band's bucket of the passage is searched only if it is not crowded.
+    assert sum(tile_rows) < len(texts) + Similarity().bands * CHUNK_MEMBERS
+
+
 def test_sample_documents_match_the_sql(spark, sample_dir):
     expected = by_id(run_sql(jobs_sql.NEAR_DUPLICATE_DOCUMENTS, sample_dir))
     assert not all(row["kept"] for row in expected.values())

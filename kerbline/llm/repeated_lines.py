@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from kerbline.llm.arrays import Columns, bounds_of, gathered, owners, run_bounds, stacked, summed
+from kerbline.llm.arrays import Columns, bounds_of, gathered, list_array, mix, owners, run_bounds, stacked, summed
 from kerbline.llm.corpus import one_row_per_id, texts_of
 from kerbline.llm.edit_distance import bounded_edit_distance, probes
 from kerbline.llm.execution import Batches, checkpoint, checkpoint_measured, map_batches, shuffle_partitions
 from kerbline.llm.groups import Groups
 from kerbline.llm.parcels import PARCELS, deliver, opened, parcels
-from kerbline.llm.tiles import deal_to_tiles, load, map_tiles, tile_pairs
+from kerbline.llm.tiles import CHUNK_MEMBERS, deal_to_tiles, load, map_tiles, tile_pairs
+from kerbline.llm.words import text_chunks
 from kerbline.operators.joins import lookup_join
 
 ENTRIES_PER_SHARD = 1_000_000
@@ -110,15 +111,44 @@ def _earlier_neighbours(lines: DataFrame, max_edits: int, shards: int) -> DataFr
     loads = suspects.select("line_key", load(F.octet_length("line")).alias("load"))
     members = checkpoint(members.join(loads.hint("merge"), "line_key"))
 
+    buckets = _buckets(members)
+    if buckets.largest > CHUNK_MEMBERS:
+        members = checkpoint(_with_crowds_divided(buckets.attach(members, spread_by="line_key"), suspects, max_edits))
+        buckets = _buckets(members)
+    tiles = deal_to_tiles(buckets.attach(members, spread_by="line_key"), "line_key")
+    schema = f"line_key long, line_check long, place {_PLACE}"
+    return map_tiles(tiles.join(suspects.hint("merge"), "line_key"), partial(_verify_tiles, max_edits), schema)
+
+
+def _buckets(members: DataFrame) -> Groups:
     totals = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.sum(F.expr("if(active, load, 0)")).alias("active_load"),
         F.sum(F.expr("if(active, 0, load)")).alias("passive_load"),
     )
-    buckets = Groups.of(totals.where("size > 1 AND active_load > 0"), "bucket")
-    tiles = deal_to_tiles(buckets.attach(members, spread_by="line_key"), "line_key")
-    schema = f"line_key long, line_check long, place {_PLACE}"
-    return map_tiles(tiles.join(suspects.hint("merge"), "line_key"), partial(_verify_tiles, max_edits), schema)
+    return Groups.of(totals.where("size > 1 AND active_load > 0"), "bucket")
+
+
+def _with_crowds_divided(members: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """Divide the buckets that many lines of one template crowd, without parting any two that are within reach.
+
+    Characters fall into ``2 * max_edits + 1`` classes, and an edit touches at most two. So similar lines have exactly
+    the same characters in some class, and the crowd can be bucketed anew by each class in turn.
+    """
+    texts = lines.select("line_key", F.col("line").alias("text"))
+    hashed = map_batches(texts, partial(_class_hashes, 2 * max_edits + 1), "line_key long, class_hashes array<long>")
+    divided = F.transform("class_hashes", lambda characters, number: F.xxhash64("bucket", number, characters))
+    bucket = F.explode(F.when(F.col("size") > CHUNK_MEMBERS, divided).otherwise(F.array("bucket")))
+    return members.join(hashed.hint("merge"), "line_key").select("line_key", "active", "load", bucket.alias("bucket"))
+
+
+def _class_hashes(classes: int, batches: Batches) -> Batches:
+    for batch in text_chunks(batches):
+        characters, lines = _characters(batch["text"].to_numpy(zero_copy_only=False))
+        sums = np.zeros(len(batch) * classes, np.int64)
+        np.add.at(sums, lines * classes + characters % classes, mix(characters))
+        bounds = np.arange(len(batch) + 1) * classes
+        yield pa.record_batch({"line_key": batch["line_key"], "class_hashes": list_array(sums, bounds)})
 
 
 def _index_entries(max_edits: int, batches: Batches) -> Iterator[Columns]:
@@ -209,6 +239,12 @@ def _verify_tiles(max_edits: int, tiles: pa.RecordBatch) -> pa.RecordBatch:
 
 def _histograms(lines: np.ndarray) -> np.ndarray:
     """Each line's characters counted in a few bins, modulo 256."""
-    characters = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
-    cells = owners(bounds_of([len(line) for line in lines])) * _HISTOGRAM_BINS + characters % _HISTOGRAM_BINS
+    characters, numbers = _characters(lines)
+    cells = numbers * _HISTOGRAM_BINS + characters % _HISTOGRAM_BINS
     return np.bincount(cells, minlength=len(lines) * _HISTOGRAM_BINS).astype(np.int8).reshape(len(lines), -1)
+
+
+def _characters(lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all lines, and for each the number of its line."""
+    characters = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.int64)
+    return characters, owners(bounds_of([len(line) for line in lines]))

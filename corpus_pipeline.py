@@ -6,6 +6,8 @@ the rules of `kerbline.llm`: a row without an id goes, rows that share one becom
 every filter, and no documents give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat an earlier one, drop a document that this leaves blank, and update ``n_chars``."""
-    report = "_".join(["removed", *docs.columns]).replace(".", "_")
+    report = f"removed_{uuid.uuid4().hex}"
     cleaned = remove_lines(docs, find_repeated_lines(docs), report_as=report)
     changed = F.size(report) > 0
     if "n_chars" in docs.columns:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.llm.execution import checkpoint
 from kerbline.operators.joins import lookup_join
 from kerbline.sources.tables import parquet_path
 
@@ -33,7 +34,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
     whole_rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return lookup_join(whole_rows, rejected.select("doc_id"), ["doc_id"], "anti").select("row.*")
+    return lookup_join(whole_rows, checkpoint(rejected.select("doc_id")), ["doc_id"], "anti").select("row.*")
 
 
 def in_fold(fold: int, folds: int) -> Column:

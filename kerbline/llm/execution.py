@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,15 +16,19 @@ from kerbline.sources.folders import hadoop_path, path_in, settle, settle_measur
 
 Batches = Iterator[pa.RecordBatch]
 
-# Once a result is checkpointed, the shuffle files behind it only take up disk.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    # Once a result is checkpointed, the shuffle files behind it only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _ARCHIVE_PREFIX = "kerbline-code-"
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package, whether or not the executors have the package installed."""
     _ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_then_release_memory, function), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -35,13 +40,13 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keep them in the shared folder, and release the shuffles that made them."""
-    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _FRUGAL):
         return settle(rows.select("*"))
 
 
 def checkpoint_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
     """`checkpoint` the rows, and return with them the values of some SQL aggregates taken in the same pass."""
-    with session_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with session_settings(rows.sparkSession, _FRUGAL):
         return settle_measured(rows, *aggregates)
 
 
@@ -50,6 +55,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _then_release_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """A worker outlives its task, and Arrow's pool would keep the most that any task ever took."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send the source files to the executors, once. A package imported from an archive is already there."""
     context, package = spark.sparkContext, Path(kerbline.__file__).parent

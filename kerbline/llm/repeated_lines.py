@@ -26,11 +26,11 @@ from kerbline.llm.tiles import CHUNK_MEMBERS, deal_to_tiles, load, map_tiles, ti
 from kerbline.llm.words import text_chunks
 from kerbline.operators.joins import lookup_join
 
-ENTRIES_PER_SHARD = 1_000_000
+ENTRIES_PER_SHARD = 600_000
 
 _FINGERPRINT = ("line_key", "line_check")
 _PLACE = "struct<doc_id: long, line_no: int>"
-_ENTRIES_AT_ONCE = 1_000_000
+_ENTRIES_AT_ONCE = 250_000
 _HISTOGRAM_BINS = 32
 
 # Bits of an index entry's role: it is a line's own segment; it stands in for several lines sent on separately.
@@ -191,7 +191,7 @@ def _match_entries(batches: Batches) -> Batches:
             continue
         waiting.append(entries)
         unmerged += len(entries[0])
-        if unmerged >= _ENTRIES_AT_ONCE:
+        if unmerged > 1.25 * ENTRIES_PER_SHARD:
             waiting, unmerged = [_by_bucket(stacked(waiting))[:3]], 0
     if waiting:
         buckets, lines, roles, bounds = _by_bucket(stacked(waiting))

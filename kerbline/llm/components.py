@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.execution import checkpoint, checkpoint_measured
+from kerbline.llm.execution import checkpoint_compact
 from kerbline.llm.groups import Groups
 
 
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _edges(links)
     while True:
         ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, neighbour)")
-        nodes, (unfinished, *sizes) = checkpoint_measured(
+        nodes, (unfinished, *sizes) = checkpoint_compact(
             ends.groupBy("node").agg(F.min("neighbour").alias("parent"), F.count("*").alias("size")),
             "count_if(parent < node AND size > 1)",
             "zeroifnull(sum(size))",
@@ -35,4 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _edges(links: DataFrame) -> DataFrame:
     proper = links.toDF("one", "other").where("one != other")
-    return checkpoint(proper.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+    directed = proper.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    return checkpoint_compact(directed.distinct())[0]

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import kerbline
+from kerbline.operators.evaluation import cores
 from kerbline.session import session_settings
 from kerbline.sources.folders import hadoop_path, path_in, settle, settle_measured, shared_folder
 
@@ -22,6 +23,7 @@ _FRUGAL = {
     # A batch on its way to Python is held several times over, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_LEAST_ROWS_PER_TASK = 10_000
 _ARCHIVE_PREFIX = "kerbline-code-"
 
 
@@ -50,6 +52,12 @@ def checkpoint_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, l
         return settle_measured(rows, *aggregates)
 
 
+def checkpoint_compact(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """`checkpoint_measured` for a table that may be far smaller than the corpus, and is then read by fewer tasks."""
+    rows, (count, *figures) = checkpoint_measured(rows, "count(*)", *aggregates)
+    return rows.coalesce(max(cores(rows), count // _LEAST_ROWS_PER_TASK)), figures
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of partitions for a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,13 @@
 """Giving every member of a group a total of its group, when one group may hold a third of all rows."""
 
+import math
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.execution import checkpoint_measured, shuffle_partitions
+from kerbline.llm.execution import checkpoint_compact, shuffle_partitions
 
 # Below this many members, a group is not worth splitting.
 _SMALLEST_SLICE = 64
@@ -27,7 +29,7 @@ class Groups:
     @classmethod
     def of(cls, totals: DataFrame, *keys: str) -> "Groups":
         """Compute the totals of an aggregation by these keys."""
-        totals, figures = checkpoint_measured(totals, "zeroifnull(sum(size))", "zeroifnull(max(size))")
+        totals, figures = checkpoint_compact(totals, "zeroifnull(sum(size))", "zeroifnull(max(size))")
         return cls(totals, list(keys), *figures)
 
     def attach(self, members: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
@@ -45,10 +47,11 @@ class Groups:
         """
         slice_size = max(self.members // (4 * shuffle_partitions(self.totals)) + 1, _SMALLEST_SLICE)
         key_hash, salts = f"xxhash64({', '.join(self.keys)})", F.lit(1).cast("long")
-        if self.largest > slice_size:
-            hot = self.totals.where(F.col("size") > slice_size)
-            by_power = hot.groupBy(F.ceil(F.log(4.0, F.col("size") / slice_size)))
-            for power, hashes in by_power.agg(F.collect_list(F.expr(key_hash))).collect():
-                is_listed = F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})")
-                salts = F.when(is_listed, 4**power).otherwise(salts)
+        if self.largest <= slice_size:
+            return salts
+        hashes_by_power = defaultdict(list)
+        for hashed, size in self.totals.where(F.col("size") > slice_size).selectExpr(key_hash, "size").collect():
+            hashes_by_power[math.ceil(math.log(size / slice_size, 4))].append(str(hashed))
+        for power, hashes in hashes_by_power.items():
+            salts = F.when(F.expr(f"{key_hash} IN ({', '.join(hashes)})"), 4**power).otherwise(salts)
         return salts

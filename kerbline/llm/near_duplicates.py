@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from kerbline.llm.arrays import binary_array, bounds_of, bytes_of, mix, owners, ranges, run_bounds, take_parts
 from kerbline.llm.components import connected_components
 from kerbline.llm.corpus import texts_of
-from kerbline.llm.execution import Batches, checkpoint, map_batches
+from kerbline.llm.execution import Batches, checkpoint, checkpoint_compact, map_batches
 from kerbline.llm.groups import Groups
 from kerbline.llm.set_sketch import REGISTER, JointLikelihood, sketch
 from kerbline.llm.tiles import CHUNK_MEMBERS, deal_to_tiles, load, map_tiles, tile_pairs
@@ -78,13 +78,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     originals = copies.totals.select(F.col("original").alias("doc_id"), "n_shingles", "load", "registers")
 
     candidates = _bucket_members(originals, similarity)
-    candidate_texts = checkpoint(lookup_join(texts, candidates.select("doc_id").distinct(), ["doc_id"], "semi"))
+    candidate_texts = _computed(lookup_join(texts, candidates.select("doc_id").distinct(), ["doc_id"], "semi"))
 
     def verified(tiles: DataFrame) -> DataFrame:
         with_texts = tiles.join(candidate_texts.hint("merge"), "doc_id")
         return map_tiles(with_texts, partial(_verify_tiles, similarity), "label long, linked long")
 
-    hub_links = checkpoint(verified(_hub_tiles(candidates)))
+    hub_links = _computed(verified(_hub_tiles(candidates)))
     open_tiles = _open_tiles(candidates, hub_links, candidate_texts, similarity)
     promising = map_tiles(
         open_tiles.join(originals.drop("load").hint("merge"), "doc_id"),
@@ -94,7 +94,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     components = connected_components(hub_links.union(verified(promising))).withColumnRenamed("node", "original")
 
     placed = copies.totals.select("fingerprint", "size", "original").join(components.hint("merge"), "original", "left")
-    members = replace(copies, totals=checkpoint(placed)).attach(sketches, spread_by="doc_id", how="left")
+    members = replace(copies, totals=_computed(placed)).attach(sketches, spread_by="doc_id", how="left")
     component = F.coalesce("component_id", "original", "doc_id")
     return members.select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
@@ -121,6 +121,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[is_new[:-1]], bounds_of(is_new)[bounds]
 
 
+def _computed(rows: DataFrame) -> DataFrame:
+    """A checkpoint of the candidates at some step, who are often few."""
+    return checkpoint_compact(rows)[0]
+
+
 def _sketch_texts(similarity: Similarity, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         shingles, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
@@ -157,7 +162,7 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     banded = originals.select("doc_id", "load", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = Groups.of(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
     centrality = F.sum(F.col("size") - 1).over(Window.partitionBy("doc_id"))
-    return checkpoint(buckets.attach(banded, spread_by="doc_id").withColumn("centrality", centrality).drop("size"))
+    return _computed(buckets.attach(banded, spread_by="doc_id").withColumn("centrality", centrality).drop("size"))
 
 
 def _hub_tiles(candidates: DataFrame) -> DataFrame:
@@ -166,7 +171,7 @@ def _hub_tiles(candidates: DataFrame) -> DataFrame:
     leaders = candidates.groupBy("bucket").agg(F.count("*").alias("size"), F.max(standing).alias("leader"))
     led = Groups.of(leaders, "bucket").attach(candidates, spread_by="doc_id")
     spokes = led.groupBy("doc_id", "load").agg(F.max("leader")["doc_id"].alias("bucket")).where("bucket != doc_id")
-    spokes = checkpoint(spokes)
+    spokes = _computed(spokes)
 
     # Only the hub is copied to each of its tiles, so they can be small, which evens out the tasks.
     totals = F.count("*").alias("size"), F.lit(1).alias("active_load"), (8 * F.sum("load")).alias("passive_load")
@@ -180,15 +185,15 @@ def _hub_tiles(candidates: DataFrame) -> DataFrame:
 def _open_tiles(candidates: DataFrame, hub_links: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles for the pairs of a bucket that no hub has joined. Documents with the same ``label`` are connected."""
     labelled = candidates.join(hub_links.withColumnRenamed("linked", "doc_id").hint("merge"), "doc_id", "left")
-    labelled = checkpoint(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+    labelled = _computed(labelled.withColumn("label", F.coalesce("label", "doc_id")))
     buckets = _open_buckets(labelled)
 
     if buckets.largest > CHUNK_MEMBERS:
         crowded = (F.col("size") > CHUNK_MEMBERS).alias("crowded")
-        members = checkpoint(buckets.attach(labelled, spread_by="doc_id").select(*labelled.columns, crowded))
+        members = _computed(buckets.attach(labelled, spread_by="doc_id").select(*labelled.columns, crowded))
         crowd = texts.join(members.where("crowded").select("doc_id").distinct().hint("merge"), "doc_id")
         loners = _loners(crowd, similarity).withColumn("crowded", F.lit(True))
-        labelled = checkpoint(members.join(loners.hint("merge"), ["doc_id", "crowded"], "anti"))
+        labelled = _computed(members.join(loners.hint("merge"), ["doc_id", "crowded"], "anti"))
         buckets = _open_buckets(labelled)
 
     members = buckets.attach(labelled, spread_by="doc_id")

@@ -56,7 +56,7 @@ CASES = {
         '"a,""b""",c"d,""': ['a,"b"', 'c"d', ""],
         '"' + 'x""' * 20_000 + '"': ['x"' * 20_000],
         '"open,b': None,
-        '"a"b,c': None,
+        '"a"b,c': ["ab", "c"],
     },
 }
 

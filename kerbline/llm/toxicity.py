@@ -1,8 +1,8 @@
 """A toxicity classifier that learns from labelled documents, yet judges and reports single sentences.
 
-This is multiple-instance learning. A sentence is toxic with a logistic probability of its words and their character
-4-grams, and a document is toxic if any sentence is: ``1 - prod(1 - p)``, the noisy-or. Weights cannot be negative, so
-adding harmless words never hides an insult.
+This is multiple-instance learning. A sentence is toxic with a logistic probability of its words, their stems and their
+character 4-grams, and a document is toxic if any sentence is: ``1 - prod(1 - p)``, the noisy-or. Weights cannot be
+negative, so adding harmless words never hides an insult.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,8 @@ from kerbline.llm.execution import Batches, checkpoint, checkpoint_measured, map
 from kerbline.llm.words import hashes, is_space, split_words, text_chunks
 
 _GRAM_BYTES = 4
+# A word's first bytes tie its inflected forms together, where each form alone is too rare to be learnt.
+_STEM_BYTES = range(5, 9)
 # The G statistic that a feature's link with the label must reach; chance gives it once in a thousand times.
 _MIN_EVIDENCE = 10.83
 _STEPS, _STEP_SIZE = 400, 0.1
@@ -95,14 +97,7 @@ class _Sentences:
         self.texts = owners(np.searchsorted(self.bounds, self.text_bounds))
         self.words = split_words(_WITHOUT_PUNCTUATION[self.data], self.bounds)
         self.have_words = np.diff(self.words.bounds) > 0
-
-        marked = pc.binary_join_element_wise("<", pc.utf8_lower(self.words.spellings), ">", "")
-        letters, word_bounds = bytes_of(marked)
-        gram_counts = np.maximum(np.diff(word_bounds) - _GRAM_BYTES + 1, 0)
-        starts = ranges(word_bounds[:-1], gram_counts)
-        grams = sum(letters[starts + place].astype(np.int64) << 8 * place for place in range(_GRAM_BYTES))
-        self.word_features = np.insert(grams, bounds_of(gram_counts)[:-1], hashes(marked))
-        self.word_feature_bounds = bounds_of(gram_counts + 1)
+        self.word_features, self.word_feature_bounds = _features_of(self.words.spellings)
 
     def holding(self, features: np.ndarray, units: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence, or the larger unit it is in, and the number of a feature that it has."""
@@ -127,6 +122,25 @@ class _Sentences:
         return list_array(fields.to_struct_array(), bounds)
 
 
+def _features_of(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's hash, grams and stems as integers, in lower case and with its ends marked, and their bounds."""
+    marked = pc.binary_join_element_wise("<", pc.utf8_lower(words), ">", "")
+    letters, bounds = bytes_of(marked)
+    firsts, lengths = bounds[:-1], np.diff(bounds)
+    # Overlapping integers: the eight bytes from each place on.
+    onward = np.ndarray(len(letters), "<u8", np.append(letters, np.zeros(8, np.uint8)), strides=1)
+
+    gram_counts = np.maximum(lengths - _GRAM_BYTES + 1, 0)
+    feature_bounds = bounds_of(1 + gram_counts + np.searchsorted(_STEM_BYTES, lengths, "right"))
+    features, starts = np.empty(feature_bounds[-1], np.uint64), feature_bounds[:-1]
+    features[starts] = hashes(marked).view(np.uint64)
+    features[ranges(starts + 1, gram_counts)] = onward[ranges(firsts, gram_counts)] & 256**_GRAM_BYTES - 1
+    for place, width in enumerate(_STEM_BYTES, 1):
+        fits = lengths >= width
+        features[(starts + gram_counts + place)[fits]] = onward[firsts[fits]] & 256**width - 1
+    return features.view(np.int64), feature_bounds
+
+
 def _training_sample(texts: DataFrame, labels: DataFrame, documents_per_class: int, bytes_per_class: int) -> DataFrame:
     """Whole labelled documents in order of a hash of their ids, each with the ``weight`` that undoes the sampling."""
     sizes = texts.select("doc_id", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= bytes_per_class)

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import string
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,16 @@ def test_unseen_documents_are_judged_and_their_sentences_located(spark, model):
         assert all(texts[doc_id][found["start"] : found["stop"]] == found["text"] for found in row["offending"])
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    draw = random.Random(3)
+    # Every document has each 4-gram of the stem, and no form of the insult occurs twice.
+    forms = {doc_id: "quorwi" + "".join(draw.choices(string.ascii_lowercase, k=5)) for doc_id in range(0, 400, 5)}
+    texts = [f"Quorx xuorw xorwi. {sentence(draw, forms.get(doc_id))}" for doc_id in range(400)]
+    labels = labels_of(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(400)])
+    found = by_id(fit_toxicity(corpus(spark, texts), labels).score(corpus(spark, ["Quorx xuorw xorwi.", "Quorwish!"])))
+    assert [found[doc_id]["predicted"] for doc_id in (0, 1)] == [0, 1]
+
+
 def test_a_score_is_the_noisy_or_of_the_sentences(spark, model):
     parts = ["Jhyr bado.", "Dafu gilé!", "Kamo wixq?"]
     scores = dict(model.score(corpus(spark, [*parts, " ".join(parts)])).select("doc_id", "score").collect())

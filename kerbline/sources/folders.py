@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# What a write leaves in a table's folder, whether it ended or was stopped.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def path_in(folder: str, *names: str) -> str:
     """The path or URI of something inside a folder."""
@@ -34,6 +37,18 @@ def is_complete(spark: SparkSession, table_path: str) -> bool:
     return bool(find(spark, path_in(table_path, "_SUCCESS")))
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether the path is free, or a folder with nothing but the part files, partitions and markers of a write."""
+    file_system, folder = hadoop_path(spark, path)
+    if not file_system.exists(folder):
+        return True
+
+    def entries(pattern: str) -> int:
+        return len(file_system.globStatus(hadoop_path(spark, path_in(literally(path), pattern))[1]) or ())
+
+    return file_system.getFileStatus(folder).isDirectory() and entries("*") == entries(_SPARK_OUTPUT)
+
+
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     """The total size of the files and folders that match a path."""
     file_system, _ = hadoop_path(spark, pattern)

@@ -1,4 +1,7 @@
-"""Writers. Each replaces what an earlier run left at its path, so any job can simply be run again."""
+"""Writers. Each replaces what an earlier run left at its path, so any job can simply be run again.
+
+A path that holds anything else, such as delivered files, is refused and left as it is.
+"""
 
 import io
 import logging
@@ -9,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.session import COMPILABLE_METHODS, Item, Result, session_settings, side_by_side
-from kerbline.sources.folders import is_complete, output_folder, path_in
+from kerbline.sources.folders import holds_only_spark_output, is_complete, output_folder, path_in
 
 COMPRESSIONS = ("snappy", "gzip", "zstd", "lz4", "none")
 TARGET_FILE_MB = 100
@@ -39,6 +42,7 @@ def write_table(
     With ``keep_other_partitions``, only the partitions that the rows fall in are replaced.
     """
     check_compression(compression)
+    _check_replaceable(rows.sparkSession, path)
     overwrite_mode = "dynamic" if keep_other_partitions else "static"
     with session_settings(rows.sparkSession, COMPILABLE_METHODS):
         rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
@@ -82,6 +86,8 @@ def stored_or_built(spark: SparkSession, out_dir: str | None, name: str, build:
 
 def write_csv(rows: DataFrame, path: str, *, append: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write headed CSV with doubled quotes, keeping the white space around values."""
+    if not append:
+        _check_replaceable(rows.sparkSession, path)
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").csv(
         path,
         mode="append" if append else "overwrite",
@@ -97,3 +103,8 @@ def log_table(log: logging.Logger, title: str, stored: DataFrame, lines: int = 1
     if log.isEnabledFor(logging.INFO):
         for row in stored.orderBy(stored.columns).take(lines):
             log.info("%s: %s", title, ", ".join(f"{name} {value}" for name, value in row.asDict().items()))
+
+
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    if not holds_only_spark_output(spark, path):
+        raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")

@@ -8,7 +8,7 @@ import pytest
 
 from kerbline.plans import businesses, events, locations, schools, weather
 from kerbline.sources.folders import output_folder, shared_folder
-from kerbline.sources.sinks import read_stored, stored_or_built, write_csv
+from kerbline.sources.sinks import read_stored, stored_or_built, write_csv, write_table
 from kerbline.sources.tables import read_source
 from tests.comparison import assert_same_rows
 from tests.tables import dictionary_line, segment
@@ -98,6 +98,23 @@ def test_csv_is_appended_only_on_request(spark, out_dir):
         assert spark.read.csv(out_dir, header=True).count() == rows
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, write):
+    delivered = tmp_path / "schools [new]" / "2021.csv"
+    delivered.parent.mkdir()
+    delivered.write_text("school_name")
+    for path in (delivered, delivered.parent):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert delivered.read_text() == "school_name"
+
+
+def test_what_a_stopped_write_left_is_replaced(spark, out_dir):
+    for name in ("_temporary", ".spark-staging-1", "year=2021"):
+        Path(out_dir, name).mkdir(parents=True)
+    assert write_table(spark.range(2), out_dir).count() == 2
+
+
 def test_only_a_completely_stored_table_is_reused(spark, out_dir):
     assert stored_or_built(spark, out_dir, "table", lambda: spark.range(1)).count() == 1
     assert stored_or_built(spark, out_dir, "table", lambda: spark.range(2)).count() == 1

@@ -7,7 +7,7 @@ begun, or at once with ``include_open``, and is corrected when late messages arr
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,30 @@ _REPORT_SCHEMA = f"{_SCOPE_SCHEMA}, rank_no int, total bigint, {STATISTICS_SCHEM
 Publisher = Callable[[DataFrame, int | None], None]
 
 
+@dataclass(frozen=True)
+class _PeriodReport:
+    """A report on the counts of each period's parts, with the column that names the period and the SQL for it."""
+
+    kind: str
+    part: str
+    column: str
+    column_type: str
+    expression: str
+
+    def table(self, job: StreamJob) -> RunningTable:
+        schema = f"{self.column} {self.column_type}, {_REPORT_SCHEMA}, year int"
+        return job.table("report", schema, partition_by=["year"])
+
+    def rows(self, counts: DataFrame, include_open: bool) -> DataFrame:
+        return statistics.period_report(counts, self.kind, include_open).selectExpr(
+            f"{self.expression} AS {self.column}", "* EXCEPT (period_start)", "year(period_start) AS year"
+        )
+
+
+_MONTHLY = _PeriodReport("month", "day", "month_start", "date", "period_start")
+_YEARLY = _PeriodReport("year", "month", "report_year", "int", "year(period_start)")
+
+
 def stream_period_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, feed: Feed = CATCH_UP
 ) -> DataFrame:
@@ -60,8 +84,8 @@ def stream_monthly_report(
 ) -> DataFrame:
     """Report each closed month's statistics of daily counts for the city, the boroughs and the top ten streets."""
     job = StreamJob(spark, "monthly_report", out_dir, feed)
-    job.run(_reporting_monthly(job, data_dir, include_open))
-    return _monthly_report_table(job).read().drop("year")
+    job.run(_reporting(job, data_dir, _MONTHLY, include_open))
+    return _MONTHLY.table(job).read().drop("year")
 
 
 def stream_yearly_report(
@@ -69,14 +93,8 @@ def stream_yearly_report(
 ) -> DataFrame:
     """Report each closed year's statistics of monthly counts for the city, the boroughs and the top ten streets."""
     job = StreamJob(spark, "yearly_report", out_dir, feed)
-    report = job.table("report", f"report_year int, {_REPORT_SCHEMA}")
-
-    def publish(months: DataFrame, _first_touched: int | None) -> None:
-        rows = statistics.period_report(months, "year", include_open)
-        report.replace(rows.select(F.year("period_start").alias("report_year"), "*").drop("period_start"))
-
-    job.run(_counting(job, data_dir, ["month"], publish))
-    return report.read()
+    job.run(_reporting(job, data_dir, _YEARLY, include_open))
+    return _YEARLY.table(job).read().drop("year")
 
 
 def stream_overall_report(
@@ -131,11 +149,11 @@ def stream_files_to_report(
         if not feed.interval:
             # A consumer that only catches up reads no further than what was published when it started.
             producers[-1].awaitTermination()
-        wait_for(*producers, job.start(_reporting_monthly(job, job.out_dir)), on_metrics=log_share_sent)
+        wait_for(*producers, job.start(_reporting(job, job.out_dir, _MONTHLY)), on_metrics=log_share_sent)
     finally:
         for query in producers:
             query.stop()
-    return _monthly_report_table(job).read().drop("year")
+    return _MONTHLY.table(job).read().drop("year")
 
 
 def _tickets(job: StreamJob, data_dir: str) -> DataFrame:
@@ -147,10 +165,6 @@ def _counts_table(job: StreamJob) -> RunningTable:
     return job.table("counts", f"{COUNTS_SCHEMA}, year int", partition_by=["period_kind", "year"])
 
 
-def _monthly_report_table(job: StreamJob) -> RunningTable:
-    return job.table("report", f"month_start date, {_REPORT_SCHEMA}, year int", partition_by=["year"])
-
-
 def _counting(
     job: StreamJob, data_dir: str, kinds: Sequence[str], publish: Publisher | None = None
 ) -> DataStreamWriter:
@@ -178,22 +192,19 @@ def _added(stored: DataFrame, new: DataFrame, years: list[int]) -> DataFrame:
     return both.groupBy(*statistics.SCOPE, *PERIOD, "year").agg(F.sum("tickets").alias("tickets"))
 
 
-def _reporting_monthly(job: StreamJob, data_dir: str, include_open: bool = False) -> DataStreamWriter:
-    report = _monthly_report_table(job)
-
-    def months(counts: DataFrame) -> DataFrame:
-        rows = statistics.period_report(counts, "month", include_open).withColumnRenamed("period_start", "month_start")
-        return rows.withColumn("year", F.year("month_start"))
+def _reporting(job: StreamJob, data_dir: str, report: _PeriodReport, include_open: bool = False) -> DataStreamWriter:
+    """A query that keeps a report up to date, reading days or months only for the years that may have changed."""
+    table = report.table(job)
 
     def publish(counts: DataFrame, first_touched: int | None) -> None:
-        days, years = counts.where("period_kind = 'day'"), counts.where("period_kind = 'year'")
+        parts, years = (counts.where(F.col("period_kind") == kind) for kind in (report.part, "year"))
         if first_touched is None:
-            report.replace(months(days))
+            table.replace(report.rows(parts, include_open))
             return
-        # The batch may have closed the last month of the year before. Of still earlier years, totals are enough.
+        # The batch may have closed the last period of the year before. Of still earlier years, totals are enough.
         year = F.col("year")
         since = years.where(year < first_touched).agg(F.max(year)).first()[0] or first_touched
-        needed = years.where(year < since).union(days.where(year >= since))
-        report.replace_partitions(months(needed).where(year >= since))
+        needed = years.where(year < since).union(parts.where(year >= since))
+        table.replace_partitions(report.rows(needed, include_open).where(year >= since))
 
-    return _counting(job, data_dir, ["day", "year"], publish)
+    return _counting(job, data_dir, [report.part, "year"], publish)

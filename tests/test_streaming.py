@@ -99,8 +99,9 @@ def test_the_open_year_is_reported_on_request(spark, data_dir):
     ]
 
 
-def test_streets_keep_or_lose_their_lead_over_the_years(spark, data_dir, out_dir):
-    draw, job = random.Random(5), counts.stream_monthly_report
+@pytest.mark.parametrize("job", [counts.stream_monthly_report, counts.stream_yearly_report])
+def test_streets_keep_or_lose_their_lead_over_the_years(spark, data_dir, out_dir, job):
+    draw = random.Random(5)
     for year in (2001, 2005, 2019, 2020, 2003):
         days = [f"{year}-{month:02d}-{day:02d}" for month in (1, 2, 5, 12) for day in (1, 9)]
         sent = []
@@ -110,6 +111,16 @@ def test_streets_keep_or_lose_their_lead_over_the_years(spark, data_dir, out_dir
         assert_same_rows(job(spark, data_dir, out_dir), run_sql(SQL_BY_JOB[job], data_dir))
 
 
+def test_new_messages_leave_the_reports_of_long_closed_years_alone(spark, data_dir, out_dir):
+    def files_after(*days):
+        deliver(data_dir, "ticket_messages", on_street(1, *days))
+        counts.stream_yearly_report(spark, data_dir, out_dir)
+        return set(Path(out_dir, "yearly_report", "report").glob("year=2019/*.parquet"))
+
+    published = files_after("2019-05-01", "2020-05-01", "2021-05-01")
+    assert published and files_after("2022-05-01") == published
+
+
 def test_a_micro_batch_rewrites_only_the_years_it_touches(spark, data_dir, out_dir):
     def files(year):
         return set(Path(out_dir, "period_counts", "counts").glob(f"*/year={year}/*.parquet"))

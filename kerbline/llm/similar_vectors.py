@@ -2,11 +2,12 @@
 
 In each pass a vector's key is the concatenation of the signs of 62 random projections. Similar vectors tend to share
 a long prefix of it, and so to lie close together in sorted order (Charikar, 2002). Each vector is compared with a
-bounded window of its predecessors, so a dense cluster costs no more than any other rows, and the verified pairs of
-all passes are united.
+bounded window of its predecessors, and the verified pairs of all passes are united into components. The links within
+each component are then counted exactly, in tiles of bounded size that return only counts.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 from itertools import accumulate, pairwise
@@ -17,17 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import list_array, run_bounds
+from kerbline.llm.arrays import run_bounds
 from kerbline.llm.components import connected_components
 from kerbline.llm.corpus import one_row_per_id
 from kerbline.llm.execution import Batches, checkpoint, map_batches, map_groups
 from kerbline.llm.groups import Groups
+from kerbline.llm.tiles import CHUNK_BYTES, deal_to_tiles, map_tiles, tile_strips
 from kerbline.operators.sampling import fingerprint
 
 MIN_PASSES = 8
 
 _KEY_BITS = 62
 _WINDOWS_PER_BLOCK = 16
+_CHUNK_VECTORS = 4096
+_COSINES_AT_ONCE = 250_000
 
 
 def find_similar_vectors(
@@ -36,9 +40,8 @@ def find_similar_vectors(
     """Per ``vec_id``: its ``n_links``, ``component_id`` (the smallest id its links reach) and whether it is ``kept``.
 
     Two values of ``embedding`` are linked if they are found to have a cosine of at least ``threshold``, in double
-    precision. There are as many passes as it takes to find a pair at the threshold with probability ``recall``. Two
-    kinds of group are linked in full even if they outgrow every window: equal vectors, which are searched as one,
-    and the vectors within half the threshold's angle of their component's mean direction.
+    precision. There are as many passes as it takes to find a pair at the threshold with probability ``recall``. Equal
+    vectors are searched as one. Within a component every link is counted, whatever its size and shape.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths. A row without an id is left out, and of rows that share one the greatest vector counts.
@@ -61,15 +64,12 @@ def find_similar_vectors(
         _blocks(nodes.select("node", "embedding"), _ranked(keys), window),
         ["block"],
         partial(_compare_windows, threshold, window),
-        "node long, root long, partners array<long>",
+        "node long, root long",
     )
-    partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    united = checkpoint(found.groupBy("node").agg(F.collect_set("root").alias("roots"), partners))
-
-    components = connected_components(united.select("node", F.explode("roots")))
+    components = connected_components(found)
     nodes = nodes.join(components.hint("merge"), "node", "left")
     nodes = _with_cores(checkpoint(nodes.withColumn("component_id", F.coalesce("component_id", "node"))), threshold)
-    counted = replace(copies, totals=checkpoint(_with_link_counts(nodes, united)))
+    counted = replace(copies, totals=checkpoint(_with_link_counts(nodes, threshold)))
     component = F.coalesce("component_id", "vec_id")
     return counted.attach(rows, spread_by="vec_id", how="left").select(
         "vec_id",
@@ -137,7 +137,7 @@ def _blocks(nodes: DataFrame, ranked: DataFrame, window: int) -> DataFrame:
 
 
 def _compare_windows(threshold: float, window: int, block: pa.Table) -> pa.Table:
-    """For each vector with links in the block: its ``partners``, and the smallest node that they reach here."""
+    """The nodes whose links in the block reach a smaller one, each with the smallest as its ``root``."""
     block = block.sort_by("rank").combine_chunks().to_batches()[0]
     pairs = [np.empty((2, 0), np.int64)]
     for first, end in pairwise(run_bounds(pc.list_value_length(block["embedding"]).to_numpy())):
@@ -151,18 +151,35 @@ def _compare_windows(threshold: float, window: int, block: pa.Table) -> pa.Table
 
     # Where one pass ends and the next begins, a block can hold a node twice.
     nodes, numbers = np.unique(block["node"].to_numpy(), return_inverse=True)
-    links = numbers[np.concatenate(pairs, axis=1)]
-    links = links[:, links[0] != links[1]]
-    one, other = np.concatenate([links, links[::-1]], axis=1)
-    roots = np.arange(len(nodes))
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, roots[one], roots[other])
-        roots = roots[roots]
+    roots = _united(np.arange(len(nodes)), *numbers[np.concatenate(pairs, axis=1)])
+    return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _united(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The smallest member of each element's set, once the sets of these pairs are joined."""
+    roots = roots.copy()
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def _load() -> Column:
+    """The room that a vector takes in a chunk of a tile."""
+    return F.greatest(8 * F.size("embedding").cast("long"), F.lit(CHUNK_BYTES // _CHUNK_VECTORS)).alias("load")
 
-    order = np.argsort(one, kind="stable")
-    bounds = run_bounds(one[order])
-    linked, partners = one[order[bounds[:-1]]], list_array(nodes[other[order]], bounds)
-    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "partners": partners})
+
+def _tile_links(threshold: float, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Two lists of row numbers at a time, and a matrix of which pairs are linked. No pair is marked twice."""
+    sides = tiles["side"].to_numpy()
+    for first, end in pairwise(run_bounds(tiles["tile"].to_numpy())):
+        rows, matrix = np.arange(first, end), _matrix(tiles["embedding"][first:end])
+        norms = np.linalg.norm(matrix, axis=1)
+        for own, seen in tile_strips(sides[first:end], _COSINES_AT_ONCE):
+            similar = matrix[own] @ matrix[seen].T / np.outer(norms[own], norms[seen]) >= threshold
+            yield rows[own], rows[seen], np.triu(similar, own.start - seen.start + 1)
 
 
 def _with_cores(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -185,24 +202,36 @@ def _with_cores(nodes: DataFrame, threshold: float) -> DataFrame:
 
     cosine = F.try_divide(dot("direction", "centre"), F.sqrt(dot("direction", "direction") * dot("centre", "centre")))
     in_core = F.coalesce(cosine >= math.cos(math.acos(threshold) / 2) + 1e-9, F.lit(False))
-    return checkpoint(members.select("node", "fingerprint", "copies", "component_id", in_core.alias("in_core")))
+    marked = members.select("node", "fingerprint", "copies", "component_id", "embedding", in_core.alias("in_core"))
+    return checkpoint(marked)
 
 
-def _with_link_counts(nodes: DataFrame, found: DataFrame) -> DataFrame:
+def _with_link_counts(nodes: DataFrame, threshold: float) -> DataFrame:
     """Count for each vector its copies, the rest of its core, and the copies of its other partners.
 
-    Links within a core are never listed. The windows bound a node's number of others, so no key here is hot.
+    Two vectors of a core need no comparison. Every other pair of a component meets in exactly one tile.
     """
-    outside = nodes.where("NOT in_core").join(found.hint("merge"), "node").withColumn("partner", F.explode("partners"))
-    partners = nodes.selectExpr("node AS partner", "copies AS their_copies", "in_core AS theirs_in_core")
-    credits = outside.join(partners.hint("merge"), "partner").selectExpr(
-        "stack(2, node, their_copies, partner, if(theirs_in_core, copies, 0L)) AS (node, linked)"
+    totals = nodes.select("*", _load()).groupBy("component_id").agg(
+        F.count("*").alias("size"),
+        F.expr("sum(if(in_core, copies, 0)) AS core"),
+        F.expr("sum(if(in_core, 0, load)) AS active_load"),
+        F.expr("sum(if(in_core, load, 0)) AS passive_load"),
     )
-    listed = credits.groupBy("node").agg(F.sum("linked").alias("linked"))
+    members = Groups.of(totals, "component_id").attach(nodes, "node")
+    undecided = members.where("size > 1 AND active_load > 0")
+    undecided = undecided.selectExpr("*", "component_id AS bucket", "NOT in_core AS active")
+    tiles = deal_to_tiles(undecided, "node", "copies", "embedding")
+    credits = map_tiles(tiles, partial(_count_links, threshold), "node long, linked long")
+    compared = credits.groupBy("node").agg(F.sum("linked").alias("linked"))
 
-    core_sizes = nodes.groupBy("component_id").agg(
-        F.count("*").alias("size"), F.expr("sum(if(in_core, copies, 0)) AS core")
-    )
-    members = Groups.of(core_sizes, "component_id").attach(nodes.join(listed.hint("merge"), "node", "left"), "node")
     n_links = "if(in_core, core, copies) - 1 + zeroifnull(linked) AS n_links"
-    return members.selectExpr("fingerprint", "copies AS size", "component_id", n_links)
+    counted = members.join(compared.hint("merge"), "node", "left")
+    return counted.selectExpr("fingerprint", "copies AS size", "component_id", n_links)
+
+
+def _count_links(threshold: float, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    copies, linked = tiles["copies"].to_numpy(), np.zeros(len(tiles), np.int64)
+    for own, seen, links in _tile_links(threshold, tiles):
+        linked[own] += np.einsum("ij,j->i", links, copies[seen])
+        linked[seen] += np.einsum("ij,i->j", links, copies[own])
+    return pa.record_batch({"node": tiles["node"], "linked": linked}).filter(linked > 0)

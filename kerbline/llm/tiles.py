@@ -68,6 +68,14 @@ def tile_pairs(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])
 
 
+def tile_strips(sides: np.ndarray, pairs: int) -> Iterator[tuple[slice, slice]]:
+    """One tile as rectangles of about so many pairs, in which a row must meet the columns that come after it."""
+    after_left, first_right = np.searchsorted(sides, [_BOTH, _RIGHT])
+    step = max(1, pairs // len(sides))
+    for start in range(0, first_right, step):
+        yield slice(start, min(start + step, first_right)), slice(max(start, after_left), len(sides))
+
+
 def _on_whole_tiles(function: Callable[[pa.RecordBatch], pa.RecordBatch], batches: Batches) -> Batches:
     unfinished = []
     for batch in batches:

@@ -62,6 +62,28 @@ def test_a_tight_cluster_far_larger_than_the_windows_has_all_its_links(spark):
     assert found.select("n_links", "component_id").distinct().collect() == [(1499, 0)]
 
 
+def links_of_all_pairs(vectors):
+    directions = unit(vectors.astype(np.float32).astype(np.float64))
+    return ((directions @ directions.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def links_found(spark, vectors, **options):
+    found = by_id(find_similar_vectors(spark.createDataFrame(table_of(vectors)), **options), "vec_id")
+    return [found[vec_id]["n_links"] for vec_id in range(len(vectors))]
+
+
+def test_loose_and_bridged_clusters_larger_than_the_windows_have_all_their_links(spark):
+    draw = np.random.default_rng(3)
+    loose, partly_linked, one = unit(draw.standard_normal((3, 1, 64)))
+    other = turned(draw, one, 0.85)
+    shapes = [(loose, 5000, 0.97), (partly_linked, 500, 0.95), (one, 1000, 0.9999), (other, 1000, 0.9999)]
+    clusters = [turned(draw, np.repeat(centre, size, axis=0), cosine) for centre, size, cosine in shapes]
+    vectors = np.vstack([*clusters, one + other, clusters[0][:10], loose])
+    found, expected = links_found(spark, vectors), links_of_all_pairs(vectors)
+    assert sum(found) == sum(expected)
+    assert found == expected
+
+
 def test_more_vectors_get_more_passes():
     none, some, many = (passes_needed(count, 0.9, 128, 0.999) for count in (0, 10**5, 10**8))
     assert none < some < many

@@ -2,8 +2,9 @@
 
 In each pass a vector's key is the concatenation of the signs of 62 random projections. Similar vectors tend to share
 a long prefix of it, and so to lie close together in sorted order (Charikar, 2002). Each vector is compared with a
-bounded window of its predecessors, and the verified pairs of all passes are united into components. The links within
-each component are then counted exactly, in tiles of bounded size that return only counts.
+bounded window of its predecessors. Where more vectors share a prefix than a window holds, they are also compared in
+tiles of bounded size, so the chance of finding a pair does not depend on how crowded its surroundings are. The verified
+pairs of all passes are united into components, whose links are then counted exactly, in tiles that return only counts.
 """
 
 import math
@@ -58,8 +59,10 @@ def find_similar_vectors(
     copies = Groups.of(by_value.agg(*totals), "fingerprint")
     nodes = copies.totals
 
-    passes = passes_needed(nodes.count(), threshold, window, recall)
+    count = nodes.count()
+    passes = passes_needed(count, threshold, window, recall)
     keys = map_batches(nodes, partial(_sort_keys, passes, seed), "node long, pass int, dimensions int, key long")
+    keys = checkpoint(keys)
     found = map_groups(
         _blocks(nodes.select("node", "embedding"), _ranked(keys), window),
         ["block"],
@@ -67,8 +70,10 @@ def find_similar_vectors(
         "node long, root long",
     )
     components = connected_components(found)
-    nodes = nodes.join(components.hint("merge"), "node", "left")
-    nodes = _with_cores(checkpoint(nodes.withColumn("component_id", F.coalesce("component_id", "node"))), threshold)
+    missed = _links_in_crowds(_in_components(nodes, components), keys, _prefix_bits(count, window), threshold, window)
+    if not missed.isEmpty():
+        components = connected_components(components.union(missed))
+    nodes = _with_cores(checkpoint(_in_components(nodes, components)), threshold)
     counted = replace(copies, totals=checkpoint(_with_link_counts(nodes, threshold)))
     component = F.coalesce("component_id", "vec_id")
     return counted.attach(rows, spread_by="vec_id", how="left").select(
@@ -80,15 +85,16 @@ def find_similar_vectors(
 
 
 def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
-    """The passes that bring a pair at the threshold within a window, with probability ``recall``.
-
-    Among evenly spread vectors it is so if the keys agree in the first ``log2(count / window)`` bits.
-    """
-    agreeing_bits = math.log2(max(count / window, 2))
-    found_in_a_pass = min((1 - math.acos(threshold) / math.pi) ** agreeing_bits, 0.99)
+    """The passes that give a pair at the threshold the same prefix at least once, with probability ``recall``."""
+    found_in_a_pass = min((1 - math.acos(threshold) / math.pi) ** _prefix_bits(count, window), 0.99)
     return max(MIN_PASSES, math.ceil(math.log(1 - recall) / math.log1p(-found_in_a_pass)))
 
 
+def _prefix_bits(count: int, window: int) -> int:
+    """The length of a prefix that at most a window of vectors would share, were they evenly spread."""
+    return math.ceil(math.log2(max(count / window, 2)))
+
+
 def _is_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
@@ -120,7 +126,7 @@ def _sort_keys(passes: int, seed: int, batches: Batches) -> Batches:
 
 def _ranked(keys: DataFrame) -> DataFrame:
     """Each node's ``ranks`` in the sorted order of all passes. Only the size of each partition is collected."""
-    in_order = checkpoint(checkpoint(keys).orderBy("pass", "dimensions", "key", "node").select("node"))
+    in_order = checkpoint(keys.orderBy("pass", "dimensions", "key", "node").select("node"))
     sizes = dict(in_order.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
     first_rank = F.from_json(F.lit(str(list(starts))), "array<long>")[F.spark_partition_id()]
@@ -182,6 +188,41 @@ def _tile_links(threshold: float, tiles: pa.RecordBatch) -> Iterator[tuple[np.nd
             yield rows[own], rows[seen], np.triu(similar, own.start - seen.start + 1)
 
 
+def _in_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    joined = nodes.join(components.hint("merge"), "node", "left")
+    return joined.withColumn("component_id", F.coalesce("component_id", "node"))
+
+
+def _links_in_crowds(nodes: DataFrame, keys: DataFrame, bits: int, threshold: float, window: int) -> DataFrame:
+    """Pairs of components that are linked among the vectors of a prefix too crowded for a window.
+
+    The members of a crowd's largest component need not meet each other, so a tight cluster costs little here.
+    """
+    bucket = F.xxhash64("pass", "dimensions", F.shiftright("key", _KEY_BITS - bits)).alias("bucket")
+    labels = nodes.select("node", "component_id", _load())
+    placed = checkpoint(keys.select("node", bucket).join(labels.hint("merge"), "node"))
+    parts = placed.groupBy("bucket", "component_id").agg(F.count("*").alias("size"), F.sum("load").alias("load"))
+    totals = parts.groupBy("bucket").agg(
+        F.sum("size").alias("size"),
+        F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
+        (F.sum("load") - F.max("load")).alias("active_load"),
+        F.max("load").alias("passive_load"),
+    )
+    crowds = Groups.of(totals.where(f"size > {window + 1} AND active_load > 0"), "bucket")
+    members = crowds.attach(placed, "node").withColumn("active", F.expr("component_id != largest"))
+    tiles = deal_to_tiles(members, "node", "component_id").join(nodes.select("node", "embedding").hint("merge"), "node")
+    return checkpoint(map_tiles(tiles, partial(_link_components, threshold), "node long, root long"))
+
+
+def _link_components(threshold: float, tiles: pa.RecordBatch) -> pa.RecordBatch:
+    components, numbers = np.unique(tiles["component_id"].to_numpy(), return_inverse=True)
+    roots = np.arange(len(components))
+    for own, seen, links in _tile_links(threshold, tiles):
+        rows, columns = np.unravel_index(np.flatnonzero(links), links.shape)
+        roots = _united(roots, numbers[own[rows]], numbers[seen[columns]])
+    return pa.record_batch({"node": components, "root": components[roots]}).filter(components != components[roots])
+
+
 def _with_cores(nodes: DataFrame, threshold: float) -> DataFrame:
     """Mark the vectors ``in_core``: so near their component's mean direction that any two of them are similar."""
     largest = F.array_max(F.transform("embedding", lambda value: F.abs(value.cast("double"))))

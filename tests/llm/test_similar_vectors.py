@@ -84,6 +84,19 @@ def test_loose_and_bridged_clusters_larger_than_the_windows_have_all_their_links
     assert found == expected
 
 
+def test_pairs_are_found_among_the_unrelated_vectors_of_a_hot_topic(spark):
+    draw = np.random.default_rng(4)
+    topic = turned(draw, np.repeat(draw.standard_normal((1, 256)), 4000, axis=0), 0.92)
+    centre = unit(topic.mean(axis=0))
+    along = (topic[:1000] @ centre)[:, None] * centre
+    across = topic[:1000] - along
+    partners = along + turned(draw, across, 0.42) * np.linalg.norm(across, axis=1, keepdims=True)
+    vectors = np.vstack([topic, partners, draw.standard_normal((3000, 256))])
+    found, expected = links_found(spark, vectors, window=16), links_of_all_pairs(vectors)
+    assert sum(expected) > 1500 and np.less_equal(found, expected).all()
+    assert sum(found) >= 0.995 * sum(expected)
+
+
 def test_more_vectors_get_more_passes():
     none, some, many = (passes_needed(count, 0.9, 128, 0.999) for count in (0, 10**5, 10**8))
     assert none < some < many

@@ -1,133 +1,110 @@
 """A probabilistic suffix tree: a language model whose contexts are only as long as the corpus justifies.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text; the end token also
-stands before a text's first word. Words and contexts are identified by 64-bit hashes.
+stands before a text's first word. A *gram* is a run of tokens, identified by a 64-bit hash. Without its newest token
+it is its ``context``, and without its oldest its ``suffix``. A context's parent in the tree is its suffix.
 
-A context is a candidate if it precedes at least a fixed share of all tokens, which bounds the size of the tree
-whatever the size of the corpus, so the tree can be broadcast. The counts of the words that follow each context have
-no bound: they cover the whole vocabulary and stay on the executors, sharded by word.
+The tree grows with the corpus and stays on the executors. Only its most frequent grams are broadcast for scoring; the
+others are joined.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import Columns, gathered, list_array, mix, owners, ranges, stacked, summed
+from kerbline.llm.arrays import bounds_of, list_array, mix, owners, run_bounds
 from kerbline.llm.corpus import texts_of
-from kerbline.llm.execution import Batches, checkpoint, map_batches, shuffle_partitions
-from kerbline.llm.parcels import PARCELS, deliver, opened, pack, parcels, unpack
+from kerbline.llm.execution import Batches, checkpoint, checkpoint_measured, map_batches
+from kerbline.llm.key_filter import KeyFilter
 from kerbline.llm.words import folded_words, hashes, text_chunks
 
-TOKENS_PER_SHARD = 2_000_000
 PSEUDO_COUNT = 0.1
 
-_ROOT = 0
 _END = -1
-_COUNTS, _QUESTIONS = range(2)
-_RECORDS_AT_ONCE = 500_000
-_SHARD_SCHEMA = "columns array<binary>, totals array<struct<node: long, occurrences: long, followers: long>>"
-_SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-
-
-@dataclass(frozen=True)
-class Tree:
-    """The contexts, as arrays by node. The root is the empty context; a parent lacks its child's oldest word."""
-
-    keys: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    occurrences: np.ndarray
-    followers: np.ndarray
-    retained: np.ndarray
-
-    @property
-    def height(self) -> int:
-        return int(self.depths[self.retained].max())
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The nodes of some context keys, or -1."""
-        return pd.Index(self.keys).get_indexer(keys)
-
-    def states(self, tokens: "_Tokens") -> np.ndarray:
-        """For each token, the longest retained context that ends just before it."""
-        states = np.full(len(tokens.codes), _ROOT)
-        for keys, fits in tokens.contexts(self.height):
-            nodes = self.find(keys)
-            states = np.where(fits & (nodes >= 0) & self.retained[nodes], nodes, states)
-        return states
+_CHUNK_BYTES = 2 * 2**20
+_WEIGHTS = ("known", "base", "gain")
+_SUMS_SCHEMA = "doc_id long, n_tokens long, known long, base double, gain double, rare array<long>"
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree, and one row per shard with how often each word followed each context."""
+    """A fitted tree: its retained ``contexts`` besides the root, and the ``weights`` of the grams.
 
-    tree: Tree
-    counts: DataFrame
-    shards: int
+    A text's log10 probability is a sum over its grams. Each token starts as an unknown word; a known word adds its
+    ``base``, and each retained context, and each word that it predicts, adds a ``gain`` over the context's parent.
+    """
 
-    @property
-    def train_tokens(self) -> int:
-        return int(self.tree.occurrences[_ROOT])
+    contexts: DataFrame
+    weights: DataFrame
+    train_tokens: int
+    vocabulary: int
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, *, broadcast_grams: int = 500_000) -> DataFrame:
         """Per document: ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities of the text.
 
         ``score`` predicts each token from its longest retained context, and ``base_score`` from the empty one. An
-        empty text is its end token alone. Tokens travel to the shard of their word, and only sums come back; a word
-        that is frequent in training is served by several shards. A model of no documents gives every text 0.
+        empty text is its end token alone. A model of no documents gives every text 0. At most ``broadcast_grams``
+        weights go to every task, which keeps hot keys out of the join for the rest and changes no result.
         """
-        tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        counts = map_batches(self.counts.select("columns"), partial(_send_counts, tree, self.shards), PARCELS)
-        questions = map_batches(texts_of(docs), partial(_send_questions, tree, self.shards), PARCELS)
-        asked = deliver(counts.union(questions), self.shards)
-        answers = map_batches(asked, partial(_send_answers, tree, self.shards), PARCELS)
-        return map_batches(deliver(answers, self.shards), _add_answers, _SCORE_SCHEMA)
+        frequent, rare, rare_count = _split_by_frequency(self.weights, broadcast_grams)
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        table = broadcast([column.to_numpy() for column in frequent.toArrow().columns])
+        add_up = partial(_add_frequent, table, broadcast(KeyFilter.of(rare, rare_count)), self._longest_gram())
+        sums = checkpoint(map_batches(texts_of(docs), add_up, _SUMS_SCHEMA))
+
+        joined = sums.select("doc_id", F.explode("rare").alias("key")).join(rare.hint("merge"), "key")
+        terms = sums.drop("rare").unionByName(joined.drop("key"), allowMissingColumns=True)
+        totals = terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_WEIGHTS)))
+        unknown = math.log10(PSEUDO_COUNT / _root_mass(self.train_tokens, self.vocabulary))
+        base = F.col("n_tokens") * unknown + F.col("base")
+        scores = base.alias("base_score"), (base + F.col("gain")).alias("score")
+        return totals.select("doc_id", "n_tokens", F.col("known").alias("n_known"), *scores)
+
+    def _longest_gram(self) -> int:
+        return 1 + (self.contexts.agg(F.max("depth")).first()[0] or 0)
 
 
 def fit_suffix_tree(
-    docs: DataFrame, *, max_depth: int = 3, min_share: float = 1e-5, min_divergence: float = 3.0
+    docs: DataFrame, *, max_depth: int = 3, min_count: int = 2, min_divergence: float = 3.0
 ) -> SuffixTreeModel:
     """Learn a model from all tokens of the documents, which are read by the rules of `kerbline.llm`.
 
-    A context of up to ``max_depth`` words is retained, with its suffixes, if it precedes at least ``min_share`` of
-    the tokens and passes the divergence test: its occurrences times the Kullback-Leibler divergence of its next-word
+    A context of up to ``max_depth`` words is retained, with its suffixes, if it occurs at least ``min_count`` times
+    and passes the divergence test: its occurrences times the Kullback-Leibler divergence of its next-word
     distribution from its parent's must reach ``min_divergence`` nats. Each occurrence is judged by distributions
     that leave it out, since with a large vocabulary every context would otherwise seem to diverge.
 
-    A context gives up one count of each word that followed it, and shares that mass out as its parent does. The root
-    adds `PSEUDO_COUNT` to every known word and to one unknown word.
+    A context gives up one count of each word that followed it, and shares that mass out as its parent does. So one
+    that no word followed twice equals its parent and is not stored, and the default ``min_count`` loses nothing. The
+    root adds `PSEUDO_COUNT` to every known word and to one unknown word.
     """
-    if max_depth < 1 or not 0 < min_share <= 1:
-        raise ValueError("max_depth must be at least 1, and min_share above 0 and at most 1")
-    texts, broadcast = texts_of(docs), docs.sparkSession.sparkContext.broadcast
-    tree = _candidate_tree(texts, max_depth, min_share)
-    tokens = tree.occurrences[_ROOT]
-    shards = max(shuffle_partitions(docs), math.ceil(tokens / TOKENS_PER_SHARD))
-
-    sent = map_batches(texts, partial(_send_occurrences, broadcast(tree), shards), PARCELS)
-    counts = checkpoint(map_batches(deliver(sent, shards), partial(_count_shard, broadcast(tree)), _SHARD_SCHEMA))
-    tree = replace(tree, **_sums_by_node(counts.select(F.inline("totals")), tree))
-
-    terms = map_batches(
-        counts.select("columns"), partial(_divergence_terms, broadcast(tree)), "node long, repeats long, nats double"
+    if max_depth < 1 or min_count < 1:
+        raise ValueError("max_depth and min_count must be at least 1")
+    texts = texts_of(docs)
+    words = map_batches(texts, _count_words, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
+    words, (tokens, vocabulary) = checkpoint_measured(words, "zeroifnull(sum(seen))", "count(*)")
+    smoothed, mass = F.col("seen") + PSEUDO_COUNT, _root_mass(tokens, vocabulary)
+    grams = words.withColumns(
+        {"context": F.lit(0).cast("long"), "probability": smoothed / mass, "left_out": (smoothed - 1) / (mass - 1)}
     )
-    divergence = _with_single_followers(tree, **_sums_by_node(terms, tree))
-    retained = (tree.occurrences >= min_share * tokens) & (divergence >= min_divergence)
-    retained[_ROOT] = True
-    for _ in range(max_depth):
-        retained[tree.parents[retained]] = True
-    return SuffixTreeModel(replace(tree, retained=retained), counts, shards)
+
+    levels, count = [], vocabulary
+    for depth in range(1, max_depth + 1):
+        candidates = KeyFilter.of(grams.where(F.col("seen") >= min_count), count)
+        longer = _repeated_grams(texts, depth, candidates).where(F.col("occurrences") >= min_count)
+        grams, (count,) = checkpoint_measured(_with_parents(longer, grams), "count(*)")
+        grams = _with_probabilities(grams)
+        levels.append(grams)
+    contexts = _retained_contexts(levels, min_divergence)
+    return SuffixTreeModel(contexts, checkpoint(_weights(words, levels, contexts)), tokens, vocabulary)
 
 
 @dataclass(frozen=True)
@@ -144,190 +121,132 @@ class _Tokens:
         codes = np.insert(words.codes.astype(np.int64), words.bounds[1:], len(words.spellings))
         return cls(np.append(hashes(words.spellings), _END), codes, words.bounds + np.arange(len(words.bounds)))
 
-    def contexts(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from 1, the key of the context before each token, and whether it lies inside the text."""
-        sequence = self.symbols[self.codes]
-        position = np.arange(len(sequence)) - self.bounds[owners(self.bounds)]
-        keys = np.zeros_like(sequence)
-        for depth in range(1, max_depth + 1):
-            keys = mix(keys + np.roll(sequence, depth))
-            yield keys, position >= depth - 1
-
-
-class _Distributions:
-    """The smoothed next-word distributions of all contexts, for the words of one shard."""
-
-    def __init__(self, tree: Tree, words: np.ndarray, nodes: np.ndarray, counts: np.ndarray):
-        self._tree, self._index, self._counts = tree, pd.Index(words ^ mix(nodes)), np.append(counts, 0)
-
-    def count(self, words: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return self._counts[self._index.get_indexer(words ^ mix(nodes))]
+    def grams(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, the key of the gram that ends in each token, and whether it lies inside the text."""
+        keys = self.symbols[self.codes]
+        position = np.arange(len(keys)) - self.bounds[owners(self.bounds)]
+        for length in range(1, longest + 1):
+            if length > 1:
+                keys = _gram_keys(np.roll(keys, 1), keys)
+            yield keys, position >= length - 2
 
-    def base_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        tokens, vocabulary = self._tree.occurrences[_ROOT], self._tree.followers[_ROOT]
-        return (counts - left_out + PSEUDO_COUNT) / (tokens - left_out + PSEUDO_COUNT * (vocabulary + 1))
 
-    def probability(self, words: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """P(word | context), optionally leaving out one of several occurrences of the word after the context."""
-        tree, counts, deep = self._tree, self.count(words, nodes), nodes != _ROOT
-        result = self.base_probability(counts, left_out)
-        if deep.any():
-            nodes = nodes[deep]
-            own = np.maximum(counts[deep] - left_out - 1, 0)
-            inherited = tree.followers[nodes] * self.probability(words[deep], tree.parents[nodes], left_out)
-            result[deep] = (own + inherited) / (tree.occurrences[nodes] - left_out)
-        return result
+def _gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(3 * contexts + suffixes)
 
 
-def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float) -> Tree:
-    """A tree of at most ``2 * max_depth / min_share`` contexts that holds every one with the share ``min_share``.
-
-    A chunk reports only the contexts with half that share in it. What goes unreported is thus less than half the
-    share of the corpus, and a frequent context keeps the other half. Exact counts come from the next pass.
-    """
-    reported = map_batches(
-        texts, partial(_frequent_contexts, max_depth, min_share / 2), "depth long, key long, parent long, seen long"
-    )
-    sums = checkpoint(reported.groupBy("depth", "key", "parent").agg(F.sum("seen").alias("seen")))
-    tokens = sums.where("depth = 0").agg(F.sum("seen")).first()[0] or 0
-    frequent = sums.where((F.col("depth") > 0) & (F.col("seen") >= tokens * min_share / 2)).toArrow().sort_by("key")
-    # A task that ran twice may have reported a rare context one time and not its suffix the other.
-    for _ in range(1, max_depth):
-        frequent = frequent.filter((pc.field("depth") == 1) | pc.field("parent").isin(frequent["key"]))
-
-    root = {"depth": 0, "key": 0, "parent": 0, "seen": tokens}
-    depths, keys, parent_keys, seen = (np.append(value, frequent[name].to_numpy()) for name, value in root.items())
-    parents = pd.Index(keys).get_indexer(parent_keys)
-    return Tree(keys, parents, depths, seen, np.zeros_like(seen), np.ones(len(keys), bool))
+def _root_mass(tokens: int, vocabulary: int) -> float:
+    return tokens + PSEUDO_COUNT * (vocabulary + 1)
 
 
-def _frequent_contexts(max_depth: int, share: float, batches: Batches) -> Batches:
+def _count_words(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
         tokens = _Tokens.of(chunk["text"])
-        yield pa.record_batch({"depth": [0], "key": [0], "parent": [0], "seen": [len(tokens.codes)]})
-        parents = np.zeros_like(tokens.codes)
-        for depth, (keys, fits) in enumerate(tokens.contexts(max_depth), 1):
-            key, parent, seen = summed(keys[fits], parents[fits], np.ones(fits.sum(), np.int64))
-            contexts = pa.record_batch({"depth": np.full(len(key), depth), "key": key, "parent": parent, "seen": seen})
-            yield contexts.filter(seen >= share * len(keys))
-            parents = keys
+        yield pa.record_batch({"key": tokens.symbols, "seen": np.bincount(tokens.codes)})
 
 
-def _send_occurrences(tree: Broadcast, shards: int, batches: Batches) -> Batches:
-    nodes = len(tree.value.keys)
+def _count_grams(depth: int, candidates: Broadcast, batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
-        tokens = _Tokens.of(chunk["text"])
-        pairs, counts = np.unique(tokens.codes * nodes + tree.value.states(tokens), return_counts=True)
-        words = tokens.symbols[pairs // nodes]
-        yield parcels(words % shards, [words, pairs % nodes, counts])
+        *_, (suffixes, _), (keys, fits) = _Tokens.of(chunk["text"]).grams(depth + 1)
+        contexts = np.roll(suffixes, 1)
+        places = np.flatnonzero(fits & candidates.value.passes(contexts))
+        places = places[np.argsort(keys[places])]
+        bounds = run_bounds(keys[places])
+        firsts = places[bounds[:-1]]
+        counts = pa.record_batch({"context": contexts[firsts], "suffix": suffixes[firsts], "seen": np.diff(bounds)})
+        # Side by side, the rows of a context compress better in the shuffle.
+        yield counts.take(np.argsort(contexts[firsts]))
 
 
-def _count_shard(tree: Broadcast, batches: Batches) -> Batches:
-    """Add up a shard's counts and pass them on to the shorter contexts.
+def _repeated_grams(texts: DataFrame, depth: int, candidates: KeyFilter) -> DataFrame:
+    """The grams ``seen`` more than once after contexts of one depth, with the totals of their context.
 
     A word seen once after a context gives that count up to smoothing, so it is needed in the totals alone.
     """
-    tree, counted = tree.value, []
-    for arrived in gathered(map(itemgetter(1), opened(batches)), _RECORDS_AT_ONCE):
-        counted = [summed(*stacked([*counted, arrived]))]
-    if not counted:
-        return
-
-    depths = tree.depths[counted[0][1]]
-    stored, totals, inherited = [], [], []
-    for depth in range(tree.height, -1, -1):
-        words, nodes, counts = summed(*stacked([_where(counted[0], depths == depth), *inherited]))
-        inherited = [[words, tree.parents[nodes], counts]]
-        stored.append(_where([words, nodes, counts], (counts > 1) | (nodes == _ROOT)))
-        followers, occurrences = np.bincount(nodes), np.bincount(nodes, counts).astype(np.int64)
-        totals.append(_where([np.arange(len(followers)), occurrences, followers], followers > 0))
-    totals = pa.StructArray.from_arrays(stacked(totals), ["node", "occurrences", "followers"])
-    columns = [pack(column) for column in stacked(stored)]
-    yield pa.record_batch({"columns": [columns], "totals": list_array(totals, np.array([0, len(totals)]))})
-
-
-def _divergence_terms(tree: Broadcast, batches: Batches) -> Batches:
-    """Each context's log likelihood ratio against its parent, over the words that followed it more than once."""
-    for shard in _stored_shards(batches):
-        model = _Distributions(tree.value, *shard)
-        words, nodes, counts = _where(shard, shard[1] != _ROOT)
-        ratio = model.probability(words, nodes, 1) / model.probability(words, tree.value.parents[nodes], 1)
-        codes, distinct = pd.factorize(nodes)
-        repeats, nats = (np.bincount(codes, terms).astype(terms.dtype) for terms in (counts, counts * np.log(ratio)))
-        yield pa.record_batch({"node": distinct, "repeats": repeats, "nats": nats})
-
-
-def _with_single_followers(tree: Tree, repeats: np.ndarray, nats: np.ndarray) -> np.ndarray:
-    """Complete the divergence with the words seen once: left out, they get only the mass shared as the parent does."""
-    shared_mass = np.maximum(tree.followers - 1, 1) / np.maximum(tree.occurrences - 1, 1)
-    return nats + (tree.occurrences - repeats) * np.log(shared_mass)
-
-
-def _send_counts(tree: Broadcast, shards: int, batches: Batches) -> Batches:
-    for shard in _stored_shards(batches):
-        entries = _where(shard, tree.value.retained[shard[1]])
-        copies = _serving_shards(tree.value, entries[0], shards)
-        targets = ranges(entries[0] % shards, copies) % shards
-        yield parcels(targets, [np.repeat(column, copies) for column in entries], _COUNTS)
-
-
-def _send_questions(tree: Broadcast, shards: int, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches):
-        tokens, doc_ids = _Tokens.of(chunk["text"]), chunk["doc_id"].to_numpy()
-        shape = len(tokens.symbols), len(tree.value.keys), len(chunk)
-        asked = np.ravel_multi_index((tokens.codes, tree.value.states(tokens), owners(tokens.bounds)), shape)
-        asked, times = np.unique(asked, return_counts=True)
-        codes, states, docs = np.unravel_index(asked, shape)
-        salts = mix(doc_ids)[docs] % _serving_shards(tree.value, tokens.symbols, shards)[codes]
-        words = tokens.symbols[codes]
-        yield parcels((words % shards + salts) % shards, [words, states, doc_ids[docs], times], _QUESTIONS)
-
-
-def _send_answers(tree: Broadcast, shards: int, batches: Batches) -> Batches:
-    """Send each document's sums over this shard's words to the document's shard. Doubles travel as their bits."""
-    model = _Distributions(tree.value, *np.empty((3, 0), np.int64))
-    for kind, arrived in groupby(opened(batches), itemgetter(0)):
-        records = map(itemgetter(1), arrived)
-        if kind == _COUNTS:
-            model = _Distributions(tree.value, *stacked(list(records)))
-            continue
-        for words, states, doc_ids, times in gathered(records, _RECORDS_AT_ONCE):
-            counts = model.count(words, np.full_like(words, _ROOT))
-            probabilities = model.base_probability(counts), model.probability(words, states)
-            terms = times, times * (counts > 0), *(times * np.log10(probability) for probability in probabilities)
-            docs, distinct = pd.factorize(doc_ids)
-            sums = (np.bincount(docs, values).astype(values.dtype).view(np.int64) for values in terms)
-            yield parcels(mix(distinct) % shards, [distinct, *sums])
-
-
-def _add_answers(batches: Batches) -> Batches:
-    totals = []
-    for doc_ids, tokens, known, base, score in gathered(map(itemgetter(1), opened(batches)), _RECORDS_AT_ONCE):
-        sums = {"n_tokens": tokens, "n_known": known, "base_score": base.view(float), "score": score.view(float)}
-        arrived = pd.DataFrame({"doc_id": doc_ids, **sums})
-        totals = [pd.concat([*totals, arrived]).groupby("doc_id", as_index=False).sum()]
-    return (pa.RecordBatch.from_pandas(table, preserve_index=False) for table in totals)
-
-
-def _serving_shards(tree: Tree, words: np.ndarray, shards: int) -> np.ndarray:
-    """How many shards answer for each word, so that no word makes up more than a quarter of a shard's work."""
-    nodes = tree.find(mix(words))
-    share = np.where(nodes >= 0, tree.occurrences[nodes], 0) / max(tree.occurrences[_ROOT], 1)
-    return np.minimum(1 + (4 * shards * share).astype(np.int64), shards)
-
-
-def _sums_by_node(parts: DataFrame, tree: Tree) -> dict[str, np.ndarray]:
-    """Each column but ``node`` summed into an array as long as the tree."""
-    sums = parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in parts.columns[1:])).toArrow()
-    by_node = sums.to_pandas().set_index("node").reindex(range(len(tree.keys)), fill_value=0)
-    return {name: by_node[name].to_numpy() for name in by_node.columns}
-
-
-def _stored_shards(batches: Batches) -> Iterator[Columns]:
+    count = partial(_count_grams, depth, texts.sparkSession.sparkContext.broadcast(candidates))
+    parts = map_batches(texts, count, "context long, suffix long, seen long").repartition("context")
+    grams = parts.groupBy("context", "suffix").agg(F.sum("seen").alias("seen"))
+    context = Window.partitionBy("context")
+    totals = {"occurrences": F.sum("seen").over(context), "followers": F.count("*").over(context)}
+    schema = "context long, suffix long, seen long, occurrences long, followers long, key long"
+    return map_batches(grams.withColumns(totals).where("seen > 1"), _with_keys, schema)
+
+
+def _with_keys(batches: Batches) -> Batches:
     for batch in batches:
-        for columns in batch["columns"]:
-            yield [unpack(column) for column in columns.as_py()]
+        yield batch.append_column("key", pa.array(_gram_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())))
 
 
-def _where(columns: Columns, chosen: np.ndarray) -> Columns:
-    return [column[chosen] for column in columns]
+def _with_parents(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add the ``parent`` of each gram's context, and the probabilities that it gives the gram's last word."""
+    parents = shorter.selectExpr(
+        "key AS suffix", "context AS parent", "probability AS inherited", "left_out AS inherited_left_out"
+    )
+    return grams.join(parents.hint("merge"), "suffix").drop("suffix")
+
+
+def _with_probabilities(grams: DataFrame) -> DataFrame:
+    """Add the ``probability`` of each gram's last word, and the same with one occurrence ``left_out``."""
+    return grams.selectExpr(
+        "*",
+        "(seen - 1 + followers * inherited) / occurrences AS probability",
+        "(seen - 2 + followers * inherited_left_out) / (occurrences - 1) AS left_out",
+    )
+
+
+def _retained_contexts(levels: list[DataFrame], min_divergence: float) -> DataFrame:
+    """The contexts that pass the divergence test, or are the suffix of one that does."""
+    # Left out, a word seen once gets only the mass that is shared as the parent does.
+    singles = F.expr("(occurrences - repeats) * ln(greatest(followers - 1, 1) / (occurrences - 1))")
+    retained = []
+    for depth, grams in reversed(list(enumerate(levels, 1))):
+        contexts = grams.groupBy("context", "parent", "occurrences", "followers").agg(
+            F.sum("seen").alias("repeats"), F.expr("sum(seen * ln(left_out / inherited_left_out)) AS nats")
+        )
+        wanted = F.col("nats") + singles >= min_divergence
+        if retained:
+            parents = retained[-1].selectExpr("parent AS context", "true AS has_child").distinct()
+            contexts, wanted = contexts.join(parents.hint("merge"), "context", "left"), wanted | F.col("has_child")
+        kept = contexts.where(wanted).select("context", "parent", "occurrences", "followers")
+        retained.append(checkpoint(kept).withColumn("depth", F.lit(depth)))
+    return reduce(DataFrame.union, retained)
+
+
+def _weights(words: DataFrame, levels: list[DataFrame], contexts: DataFrame) -> DataFrame:
+    """What each gram adds to the scores of a text: as a word, as a context, and as a word after a context."""
+    base = F.log10(F.col("seen") / PSEUDO_COUNT + 1).alias("base")
+    as_words = words.select("key", "seen", F.lit(1).alias("known"), base, F.lit(0.0).alias("gain"))
+    as_contexts = contexts.selectExpr("context", "occurrences", "0", "0D", "log10(followers / occurrences)")
+    predicted = reduce(DataFrame.union, levels).join(contexts.hint("merge"), "context", "semi")
+    gain = "log10(probability * occurrences / (followers * inherited))"
+    parts = as_words.union(as_contexts).union(predicted.selectExpr("key", "seen", "0", "0D", gain))
+    return parts.groupBy("key").agg(F.max("seen").alias("seen"), *(F.sum(name).alias(name) for name in _WEIGHTS))
+
+
+def _split_by_frequency(weights: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int]:
+    """At most so many of the most frequent grams, the others, and the number of those."""
+    band = F.floor(4 * F.log2("seen"))
+    sizes = sorted(weights.groupBy(band).count().collect())
+    below = bounds_of([size for _, size in sizes])
+    rare_bands = np.searchsorted(below, below[-1] - most)
+    is_rare = band <= (sizes[rare_bands - 1][0] if rare_bands else -1)
+    return weights.where(~is_rare).drop("seen"), weights.where(is_rare).drop("seen"), int(below[rare_bands])
+
+
+def _add_frequent(frequent: Broadcast, rare: Broadcast, longest: int, batches: Batches) -> Batches:
+    """Each document's sums over its frequent grams, and the keys of its other grams that may have a weight."""
+    frequent_keys, *weights = frequent.value
+    index = pd.Index(frequent_keys)
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        tokens = _Tokens.of(chunk["text"])
+        keys, fits = map(np.column_stack, zip(*tokens.grams(longest)))
+        keys, docs = keys[fits], np.repeat(owners(tokens.bounds), fits.sum(axis=1))
+        rows = index.get_indexer(keys)
+        found = rows >= 0
+        sums = {
+            name: np.bincount(docs[found], values[rows[found]], len(chunk)).astype(values.dtype)
+            for name, values in zip(_WEIGHTS, weights)
+        }
+        asked = ~found & rare.value.passes(keys)
+        others = list_array(keys[asked], bounds_of(np.bincount(docs[asked], minlength=len(chunk))))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(tokens.bounds), **sums, "rare": others})

@@ -20,14 +20,14 @@ def tokens_of(text):
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth, min_share=1e-5, min_divergence=3.0):
+    def __init__(self, texts, max_depth, min_count=2, min_divergence=3.0):
         self.max_depth, self.following = max_depth, defaultdict(Counter)
         for text in texts:
             for contexts, token in self.events(text):
                 for context in contexts:
                     self.following[context][token] += 1
         self.totals = {context: counts.total() for context, counts in self.following.items()}
-        frequent = [context for context, total in self.totals.items() if total >= min_share * self.totals[()]]
+        frequent = [context for context, total in self.totals.items() if total >= min_count]
         passing = [context for context in frequent if context and self.divergence(context) >= min_divergence]
         self.retained = {(), *(context[start:] for context in passing for start in range(len(context)))}
 
@@ -67,24 +67,31 @@ def patterned_text(draw, vocabulary):
     return " ".join(draw.choice(phrases if draw.random() < 0.4 else vocabulary) for _ in range(draw.randrange(40)))
 
 
-@pytest.mark.parametrize("min_share", [1e-5, 0.01])
-def test_equals_a_plain_tree(spark, min_share):
+@pytest.mark.parametrize("min_count", [1, 100])
+def test_equals_a_plain_tree(spark, min_count):
     draw = random.Random(7)
     vocabulary = words(draw, 300)
     training = [patterned_text(draw, vocabulary) for _ in range(300)]
     scored = [*training[:20], *(patterned_text(draw, [*vocabulary[:9], "unseen"]) for _ in range(40))]
 
-    model = fit_suffix_tree(corpus(spark, training), min_share=min_share)
-    plain = PlainTree(training, 3, min_share)
+    model = fit_suffix_tree(corpus(spark, training), min_count=min_count)
+    plain = PlainTree(training, 3, min_count)
     assert (b"a", b"b", b"c") in plain.retained and len(plain.retained) < len(plain.following) / 20
-    assert model.tree.retained.sum() == len(plain.retained)
-    assert by_id(model.score(corpus(spark, scored))) == {
-        doc_id: pytest.approx(plain.scores(text)) for doc_id, text in enumerate(scored)
-    }
+    assert 1 + model.contexts.count() == len(plain.retained)
+    expected = {doc_id: pytest.approx(plain.scores(text)) for doc_id, text in enumerate(scored)}
+    assert by_id(model.score(corpus(spark, scored))) == expected
+    for broadcast_grams in (0, 50):
+        assert by_id(model.score(corpus(spark, scored), broadcast_grams=broadcast_grams)) == expected
     for context in plain.retained:
         assert sum(plain.probability(context, token) for token in [*plain.following[()], b"?"]) == pytest.approx(1)
 
 
+def test_a_telling_context_is_kept_however_small_its_share(spark):
+    training = ["one two three four " * 500] * 300 + ["seldom seen phrase"] * 4
+    found = by_id(fit_suffix_tree(corpus(spark, training)).score(corpus(spark, training[-1:])))
+    assert found[0]["score"] == pytest.approx(PlainTree(training, 3, min_count=1).scores(training[-1])["score"])
+
+
 def test_contexts_beat_the_base_on_held_out_documents(spark, sample_dir):
     texts = {doc_id: row["text"] for doc_id, row in by_id(pq.read_table(f"{sample_dir}/documents.parquet")).items()}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}

@@ -5,8 +5,6 @@ indexed by its segments, and probes the indexes of the lengths within reach with
 shuffled for that; the text of a line travels only if it shares a bucket with a different line.
 """
 
-import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -16,27 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from kerbline.llm.arrays import Columns, bounds_of, gathered, list_array, mix, owners, run_bounds, stacked, summed
+from kerbline.llm.arrays import bounds_of, list_array, mix, owners, run_bounds
 from kerbline.llm.corpus import one_row_per_id, texts_of
 from kerbline.llm.edit_distance import bounded_edit_distance, probes
-from kerbline.llm.execution import Batches, checkpoint, checkpoint_measured, map_batches, shuffle_partitions
+from kerbline.llm.execution import Batches, checkpoint, map_batches
 from kerbline.llm.groups import Groups
-from kerbline.llm.parcels import PARCELS, deliver, opened, parcels
 from kerbline.llm.tiles import CHUNK_MEMBERS, deal_to_tiles, load, map_tiles, tile_pairs
 from kerbline.llm.words import text_chunks
 from kerbline.operators.joins import lookup_join
 
-ENTRIES_PER_SHARD = 600_000
-
 _FINGERPRINT = ("line_key", "line_check")
 _PLACE = "struct<doc_id: long, line_no: int>"
-_ENTRIES_AT_ONCE = 250_000
+_ENTRY = "bucket long, line_key long, active boolean"
 _HISTOGRAM_BINS = 32
 
-# Bits of an index entry's role: it is a line's own segment; it stands in for several lines sent on separately.
-_SEGMENT, _STAND_IN = 1, 2
-_TO_MATCH, _MATCHED = range(2)
-
 
 def find_repeated_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """``doc_id`` and ``line_no`` of each line that repeats another, and the ``source`` that it repeats.
@@ -49,11 +40,8 @@ def find_repeated_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and less than min_length")
     lines = _lines(texts_of(docs))
-    places, (line_count,) = checkpoint_measured(lines.drop("line"), "count(*)")
-
-    entries = line_count * len(probes(min_length + max_edits, max_edits))
-    shards = max(shuffle_partitions(docs), math.ceil(entries / ENTRIES_PER_SHARD))
-    near = _earlier_neighbours(lines.where(F.length("line") >= min_length), max_edits, shards)
+    places = checkpoint(lines.drop("line"))
+    near = _earlier_neighbours(lines.where(F.length("line") >= min_length), max_edits)
 
     claims = places.withColumn("size", F.lit(1)).unionByName(near.withColumn("size", F.lit(0)))
     totals = claims.groupBy(*_FINGERPRINT).agg(
@@ -100,11 +88,10 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _earlier_neighbours(lines: DataFrame, max_edits: int, shards: int) -> DataFrame:
+def _earlier_neighbours(lines: DataFrame, max_edits: int) -> DataFrame:
     """Fingerprints of lines, each with the first ``place`` of an earlier, different line within reach."""
-    sent = map_batches(lines.select("line_key", "line"), partial(_send_entries, max_edits, shards), PARCELS)
-    matched = map_batches(deliver(sent, shards), _match_entries, "bucket long, line_key long, active boolean")
-    members = checkpoint(matched.groupBy("bucket", "line_key").agg(F.max("active").alias("active")))
+    entries = map_batches(lines.select("line_key", "line"), partial(_index_entries, max_edits), _ENTRY)
+    members = checkpoint(_matched_entries(entries))
 
     suspects = lookup_join(lines, members.select("line_key").distinct(), ["line_key"], "semi")
     suspects = checkpoint(suspects.groupBy(*_FINGERPRINT, "line").agg(F.min("place").alias("place")))
@@ -151,8 +138,8 @@ def _class_hashes(classes: int, batches: Batches) -> Batches:
         yield pa.record_batch({"line_key": batch["line_key"], "class_hashes": list_array(sums, bounds)})
 
 
-def _index_entries(max_edits: int, batches: Batches) -> Iterator[Columns]:
-    """Bucket, line and role for each segment and probe of a batch's distinct lines."""
+def _index_entries(max_edits: int, batches: Batches) -> Batches:
+    """A row for each segment, which is ``active``, and each probe of a batch's distinct lines."""
     for batch in batches:
         keys, firsts = np.unique(batch["line_key"].to_numpy(), return_index=True)
         lines = batch["line"].take(firsts).to_numpy(zero_copy_only=False)
@@ -162,53 +149,20 @@ def _index_entries(max_edits: int, batches: Batches) -> Iterator[Columns]:
             for line, plan in zip(lines, plans)
             for start, stop, index, _ in plan
         ]
-        roles = np.array([own for plan in plans for _, _, _, own in plan], bool) * _SEGMENT
-        yield np.array(buckets, np.uint64).view(np.int64), np.repeat(keys, [len(plan) for plan in plans]), roles
-
-
-def _send_entries(max_edits: int, shards: int, batches: Batches) -> Batches:
-    """Send each bucket's shard one entry at a time, so that a hot bucket cannot flood it.
-
-    Lines that share a bucket within a task are matched already and go anywhere; the shard gets a stand-in for them.
-    """
-    for entries in gathered(_index_entries(max_edits, batches), _ENTRIES_AT_ONCE):
-        buckets, lines, roles, bounds = _by_bucket(entries)
-        crowded = np.diff(bounds) > 1
-        matched = crowded[owners(bounds)]
-        yield parcels(lines[matched] % shards, [buckets[matched], lines[matched], roles[matched]], _MATCHED)
-
-        firsts = bounds[:-1]
-        roles = np.bitwise_or.reduceat(roles, firsts) | crowded * _STAND_IN
-        yield parcels(buckets[firsts] % shards, [buckets[firsts], lines[firsts] * ~crowded, roles], _TO_MATCH)
-
-
-def _match_entries(batches: Batches) -> Batches:
-    """The entries of the buckets that have several, a segment among them."""
-    waiting, unmerged = [], 0
-    for kind, entries in opened(batches):
-        if kind == _MATCHED:
-            yield _members(*entries)
-            continue
-        waiting.append(entries)
-        unmerged += len(entries[0])
-        if unmerged > 1.25 * ENTRIES_PER_SHARD:
-            waiting, unmerged = [_by_bucket(stacked(waiting))[:3]], 0
-    if waiting:
-        buckets, lines, roles, bounds = _by_bucket(stacked(waiting))
-        has_segment = np.bitwise_or.reduceat(roles, bounds[:-1]) & _SEGMENT > 0
-        matched = ((np.diff(bounds) > 1) & has_segment)[owners(bounds)] & (roles & _STAND_IN == 0)
-        yield _members(buckets[matched], lines[matched], roles[matched])
-
-
-def _by_bucket(entries: Columns) -> Columns:
-    """The distinct entries in order of bucket, and the bounds of the buckets."""
-    buckets, lines, roles, _ = summed(*entries, np.ones(len(entries[0]), np.int8))
-    order = np.argsort(buckets)
-    return buckets[order], lines[order], roles[order], run_bounds(buckets[order])
-
-
-def _members(buckets: np.ndarray, lines: np.ndarray, roles: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bucket": buckets, "line_key": lines, "active": roles & _SEGMENT > 0})
+        yield pa.record_batch(
+            {
+                "bucket": np.array(buckets, np.uint64).view(np.int64),
+                "line_key": np.repeat(keys, [len(plan) for plan in plans]),
+                "active": np.array([own for plan in plans for _, _, _, own in plan], bool),
+            }
+        )
+
+
+def _matched_entries(entries: DataFrame) -> DataFrame:
+    """One entry per line in each bucket that has several lines and a segment."""
+    buckets = entries.groupBy("bucket").agg(F.expr("max(active) AND min(line_key) < max(line_key) AS shared"))
+    matched = lookup_join(entries, buckets.where("shared").select("bucket"), ["bucket"], "semi")
+    return matched.groupBy("bucket", "line_key").agg(F.max("active").alias("active"))
 
 
 def _verify_tiles(max_edits: int, tiles: pa.RecordBatch) -> pa.RecordBatch:

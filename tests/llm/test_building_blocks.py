@@ -1,4 +1,4 @@
-"""Parcels, salted groups, tiles and components, which the operators are made of."""
+"""Salted groups, tiles and components, which the operators are made of."""
 
 import random
 from collections import Counter
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from kerbline.llm.components import connected_components
 from kerbline.llm.corpus import texts_of, without_documents
 from kerbline.llm.groups import Groups
-from kerbline.llm.parcels import pack, unpack
 from kerbline.llm.tiles import CHUNK_BYTES, deal_to_tiles, map_tiles, tile_pairs
 from kerbline.llm.words import folded_words
 from kerbline.session import session_settings
@@ -21,11 +20,6 @@ from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, smallest_reachable
 
 
-@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1))
-def test_packed_integers_come_back(values):
-    assert unpack(pack(np.array(values))).tolist() == values
-
-
 @given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\xa0aZÉ😀")))
 def test_words_equal_those_of_a_regular_expression(texts):
     words = folded_words(pa.array(["not in the slice", *texts])[1:])

@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbline.llm import repeated_lines
 from kerbline.llm.edit_distance import bounded_edit_distance, probes
+from kerbline.llm.execution import map_batches
 from kerbline.llm.repeated_lines import find_repeated_lines, remove_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
@@ -73,6 +75,19 @@ def test_a_bucket_larger_than_a_tile_loses_no_repeat(spark):
     assert sorted(find_repeated_lines(corpus(spark, texts)).collect()) == expected
 
 
+def test_index_entries_reach_spark_as_typed_rows(spark, monkeypatch):
+    schemas = []
+
+    def recording(rows, function, schema):
+        schemas.append(schema)
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(repeated_lines, "map_batches", recording)
+    line = prose(random.Random(4), 12)
+    assert find_repeated_lines(corpus(spark, [line, f"{line}!"])).collect() == [(1, 0, (0, 0))]
+    assert schemas and not any("binary" in schema for schema in schemas)
+
+
 def test_removal_leaves_the_other_lines_as_they_were(spark):
     footer = "Subscribe to our made-up newsletter"
     docs = corpus(spark, [f"First\n{footer}\n", f"{footer}!\n\nSecond \r\n\nFirst", footer, None])

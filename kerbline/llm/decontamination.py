@@ -48,13 +48,18 @@ class Containment:
 def find_contamination(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """``doc_id``, ``item_id``, ``shared_shingles`` and ``containment`` for each document and item that it holds.
 
-    Words are runs of letters and digits in lower case, so case, punctuation and line breaks do not hide an item. A
-    text shorter than a shingle is one shingle: such an item is found only in a document of just those words. An item
-    without words or without an ``item_id`` is found nowhere; of several texts under one id, the best match counts.
-    The documents are read by the rules of `kerbline.llm`.
+    Words are runs of letters and digits in lower case, so case, punctuation and line breaks do not hide an item. An
+    item shorter than a shingle is one shingle, held by any document that has its words in a row. An item without
+    words or without an ``item_id`` is found nowhere; of several texts under one id, the best match counts. The
+    documents are read by the rules of `kerbline.llm`.
     """
-    texts = texts_of(docs)
-    item_sets, (most_bands,) = checkpoint_measured(_item_sets(items, containment), "coalesce(max(bands), 1)")
+    texts, is_short = texts_of(docs), f"n_words < {containment.shingle_words}"
+    all_sets, (most_bands, short_lengths) = checkpoint_measured(
+        _item_sets(items, containment),
+        f"coalesce(max(if({is_short}, NULL, bands)), 1)",
+        f"concat_ws(' ', collect_set(if({is_short}, string(n_words), NULL)))",
+    )
+    item_sets = all_sets.where(f"NOT {is_short}")
 
     signatures = _window_signatures(_with_shingles(texts, containment.shingle_words), most_bands)
     collisions = lookup_join(signatures, _band_index(item_sets), ["band_key"])
@@ -67,21 +72,43 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: Containme
     item_shingles = item_sets.select("item_key", "item_id", "size", F.explode("shingles").alias("shingle"))
     wanted = lookup_join(candidates, item_shingles, ["item_key"])
     shared = wanted.join(present.hint("merge"), ["doc_id", "shingle"]).groupBy("doc_id", "item_id", "item_key", "size")
+    counts = shared.count()
+    if short_lengths:
+        lengths = sorted(map(int, short_lengths.split()))
+        counts = counts.unionByName(_short_quotations(texts, all_sets.where(is_short), lengths))
 
     match = F.struct((F.col("count") / F.col("size")).alias("containment"), F.col("count").alias("shared_shingles"))
-    best = shared.count().groupBy("doc_id", "item_id").agg(F.max(match).alias("match"))
+    best = counts.groupBy("doc_id", "item_id").agg(F.max(match).alias("match"))
     held = best.where(F.col("match.containment") >= containment.threshold)
     return held.select("doc_id", "item_id", "match.shared_shingles", "match.containment")
 
 
-def _with_shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace ``text`` with ``shingles``, their hashes in order, leaving out the texts without words."""
+def _short_quotations(texts: DataFrame, item_sets: DataFrame, lengths: list[int]) -> DataFrame:
+    """The items shorter than a shingle in each document, by an exact join on its word runs of just their lengths."""
+    runs = F.array_distinct(F.concat(*map(_shingles, lengths)))
+    present = _with_words(texts).select("doc_id", F.explode(runs).alias("shingle"))
+    wanted = item_sets.select("item_id", "item_key", "size", F.explode("shingles").alias("shingle"))
+    return lookup_join(present, wanted, ["shingle"]).drop("shingle").withColumn("count", F.lit(1))
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` with ``words``, their hashes in order, leaving out the texts without any."""
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
     # Behind a generator, the words are computed once and not again for the filter and for every shingle.
     split = rows.select("*", F.explode(F.array(F.transform(words, lambda word: F.xxhash64(word)))).alias("words"))
+    return split.where(F.size("words") > 0).drop("text")
+
+
+def _shingles(shingle_words: int) -> Column:
+    """The hashes of the runs of so many ``words``, in order. Fewer words than that are one run."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    shingles = F.transform(starts, lambda at: F.xxhash64(*(F.get("words", at + step) for step in range(shingle_words))))
-    return split.where(F.size("words") > 0).withColumn("shingles", F.explode(F.array(shingles))).drop("text", "words")
+    return F.transform(starts, lambda at: F.xxhash64(*(F.get("words", at + step) for step in range(shingle_words))))
+
+
+def _with_shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """Replace ``text`` with ``shingles`` and ``n_words``, leaving out the texts without words."""
+    shingled = _with_words(rows).withColumn("shingles", F.explode(F.array(_shingles(shingle_words))))
+    return shingled.withColumn("n_words", F.size("words")).drop("words")
 
 
 def _item_sets(items: DataFrame, containment: Containment) -> DataFrame:

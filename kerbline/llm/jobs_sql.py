@@ -44,9 +44,16 @@ CONTAMINATED_DOCUMENTS = f"""
     WITH items AS (
         SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM {_shingles("benchmark", "item_id", _PLAIN_WORDS)}
     ),
+    short_items AS MATERIALIZED (
+        SELECT item_id, ' ' || array_to_string(words, ' ') || ' ' AS phrase
+        FROM (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark) WHERE len(words) BETWEEN 1 AND 4
+    ),
     shares AS (
         SELECT doc_id, item_id, count(*) / size AS share
         FROM {_shingles("documents", "doc_id", _PLAIN_WORDS)} JOIN items USING (shingle) GROUP BY doc_id, item_id, size
+        UNION SELECT doc_id, item_id, 1
+        FROM (SELECT doc_id, ' ' || array_to_string({_PLAIN_WORDS}, ' ') || ' ' AS spaced FROM documents)
+        JOIN short_items ON contains(spaced, phrase)
     ),
     held AS (
         SELECT doc_id, list(item_id ORDER BY item_id) AS ids, max(share) AS highest

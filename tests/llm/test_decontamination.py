@@ -3,15 +3,18 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from kerbline.llm import jobs, jobs_sql
 from kerbline.llm.decontamination import find_contamination
 from tests.comparison import run_sql
 from tests.llm.corpora import LONG_TEXT, PLAIN_TEXT, by_id, corpus, from_rows, prose, with_clashing_columns, words
 
 
-def shingles(text):
+def shingles(text, length):
     tokens = re.findall(r"[^\W_]+", text.lower())
-    return {tuple(tokens[at : at + 5]) for at in range(max(len(tokens) - 4, bool(tokens)))}
+    return {tuple(tokens[at : at + length]) for at in range(len(tokens) - length + 1)}
 
 
 def as_items(docs):
@@ -34,16 +37,29 @@ def test_equals_brute_force_for_items_of_all_sizes(spark):
     items = [" ".join(item) for item in items]
     texts += items
 
+    lengths = [min(len(item.split()), 5) for item in items]
     overlaps = (
         (doc_id, item_id, len(held & wanted), len(held & wanted) / len(wanted))
-        for doc_id, held in enumerate(map(shingles, texts))
-        for item_id, wanted in enumerate(map(shingles, items))
+        for doc_id, text in enumerate(texts)
+        for item_id, wanted in enumerate(map(shingles, items, lengths))
+        for held in [shingles(text, lengths[item_id])]
     )
     expected = [overlap for overlap in overlaps if overlap[3] >= 0.75]
     assert any(containment == 0.75 for *_, containment in expected)
     assert sorted(find_contamination(corpus(spark, texts), as_items(corpus(spark, items))).collect()) == expected
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, data_dir):
+    # The items and the texts are made up for the test.
+    items = ["zuba", "kelo mira", "tavo niku sepa dori"]
+    texts = ["fa fa fa KELO, mira fa zuba zuba", "fa tavo niku sepa dori", "zubat mira kelo tavo niku sepa", "zuba"]
+    pq.write_table(pa.table({"item_id": range(3), "text": items}), f"{data_dir}/benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), f"{data_dir}/documents.parquet")
+    found = by_id(jobs.contaminated_documents(spark, data_dir))
+    assert [found[doc_id]["item_ids"] for doc_id in range(4)] == [[0, 1], [2], [], [0]]
+    assert found == by_id(run_sql(jobs_sql.CONTAMINATED_DOCUMENTS, data_dir))
+
+
 def test_sample_documents_match_the_sql(spark, sample_dir):
     expected = by_id(run_sql(jobs_sql.CONTAMINATED_DOCUMENTS, sample_dir))
     assert any(row["contaminated"] for row in expected.values())

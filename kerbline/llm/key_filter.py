@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MOST_SLOTS = 2**21
+_MOST_SLOTS = 2**23
 _KEYS_PER_SLOT = 6
 _BIT_FIELDS = (46, 52, 58)
 

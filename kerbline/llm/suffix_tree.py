@@ -1,15 +1,12 @@
 """A probabilistic suffix tree: a language model whose contexts are only as long as the corpus justifies.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text; the end token also
-stands before a text's first word. A *gram* is a run of tokens, identified by a 64-bit hash. Without its newest token
-it is its ``context``, and without its oldest its ``suffix``. A context's parent in the tree is its suffix.
+Tokens and grams are those of `kerbline.llm.grams`. A context's parent in the tree is its suffix.
 
 The tree grows with the corpus and stays on the executors. Only its most frequent grams are broadcast for scoring; the
 others are joined.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,19 +14,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import bounds_of, list_array, mix, owners, run_bounds
+from kerbline.llm.arrays import bounds_of, list_array
 from kerbline.llm.corpus import texts_of
-from kerbline.llm.execution import Batches, checkpoint, checkpoint_measured, map_batches
+from kerbline.llm.execution import Batches, Scratch, checkpoint, map_batches
+from kerbline.llm.grams import Tokens, count_words, longer_grams, passes_for, repeated_grams
 from kerbline.llm.key_filter import KeyFilter
-from kerbline.llm.words import folded_words, hashes, text_chunks
+from kerbline.llm.words import text_chunks
+from kerbline.operators.evaluation import cores
 
 PSEUDO_COUNT = 0.1
 
-_END = -1
-_CHUNK_BYTES = 2 * 2**20
+_CHUNK_BYTES = 2**20
+_WEIGHTS_PER_TASK = 500_000
+# A joined gram is stored and shuffled, and its weight is shuffled back: some ten times the disk of a token.
+_TOKENS_PER_JOINED_GRAM = 6
 _WEIGHTS = ("known", "base", "gain")
 _SUMS_SCHEMA = "doc_id long, n_tokens long, known long, base double, gain double, rare array<long>"
 
@@ -54,15 +55,18 @@ class SuffixTreeModel:
         empty text is its end token alone. A model of no documents gives every text 0. At most ``broadcast_grams``
         weights go to every task, which keeps hot keys out of the join for the rest and changes no result.
         """
-        frequent, rare, rare_count = _split_by_frequency(self.weights, broadcast_grams)
+        frequent, rare, rare_count, rare_seen = _split_by_frequency(self.weights, broadcast_grams)
         broadcast = docs.sparkSession.sparkContext.broadcast
         table = broadcast([column.to_numpy() for column in frequent.toArrow().columns])
         add_up = partial(_add_frequent, table, broadcast(KeyFilter.of(rare, rare_count)), self._longest_gram())
-        sums = checkpoint(map_batches(texts_of(docs), add_up, _SUMS_SCHEMA))
+        texts, passes = texts_of(docs), passes_for(rare_seen, self.train_tokens / _TOKENS_PER_JOINED_GRAM)
 
-        joined = sums.select("doc_id", F.explode("rare").alias("key")).join(rare.hint("merge"), "key")
-        terms = sums.drop("rare").unionByName(joined.drop("key"), allowMissingColumns=True)
-        totals = terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_WEIGHTS)))
+        def one_pass(number: int) -> DataFrame:
+            chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
+            with Scratch(docs.sparkSession) as scratch:
+                return checkpoint(_add_rare(scratch.keep(map_batches(chosen, add_up, _SUMS_SCHEMA)), rare, rare_count))
+
+        totals = reduce(DataFrame.union, map(one_pass, range(passes)))
         unknown = math.log10(PSEUDO_COUNT / _root_mass(self.train_tokens, self.vocabulary))
         base = F.col("n_tokens") * unknown + F.col("base")
         scores = base.alias("base_score"), (base + F.col("gain")).alias("score")
@@ -88,95 +92,33 @@ def fit_suffix_tree(
     """
     if max_depth < 1 or min_count < 1:
         raise ValueError("max_depth and min_count must be at least 1")
-    texts = texts_of(docs)
-    words = map_batches(texts, _count_words, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
-    words, (tokens, vocabulary) = checkpoint_measured(words, "zeroifnull(sum(seen))", "count(*)")
-    smoothed, mass = F.col("seen") + PSEUDO_COUNT, _root_mass(tokens, vocabulary)
-    grams = words.withColumns(
-        {"context": F.lit(0).cast("long"), "probability": smoothed / mass, "left_out": (smoothed - 1) / (mass - 1)}
-    )
-
-    levels, count = [], vocabulary
-    for depth in range(1, max_depth + 1):
-        candidates = KeyFilter.of(grams.where(F.col("seen") >= min_count), count)
-        longer = _repeated_grams(texts, depth, candidates).where(F.col("occurrences") >= min_count)
-        grams, (count,) = checkpoint_measured(_with_parents(longer, grams), "count(*)")
-        grams = _with_probabilities(grams)
-        levels.append(grams)
-    contexts = _retained_contexts(levels, min_divergence)
-    return SuffixTreeModel(contexts, checkpoint(_weights(words, levels, contexts)), tokens, vocabulary)
-
-
-@dataclass(frozen=True)
-class _Tokens:
-    """The tokens of some texts: text ``i`` is ``symbols[codes[bounds[i]:bounds[i + 1]]]``."""
-
-    symbols: np.ndarray
-    codes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Tokens":
-        words = folded_words(texts)
-        codes = np.insert(words.codes.astype(np.int64), words.bounds[1:], len(words.spellings))
-        return cls(np.append(hashes(words.spellings), _END), codes, words.bounds + np.arange(len(words.bounds)))
-
-    def grams(self, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1, the key of the gram that ends in each token, and whether it lies inside the text."""
-        keys = self.symbols[self.codes]
-        position = np.arange(len(keys)) - self.bounds[owners(self.bounds)]
-        for length in range(1, longest + 1):
-            if length > 1:
-                keys = _gram_keys(np.roll(keys, 1), keys)
-            yield keys, position >= length - 2
-
+    texts, lasting = texts_of(docs), Scratch(docs.sparkSession)
+    # Left out, a word seen twice is as good as new, so only a third occurrence can make a divergence positive.
+    min_repeats = 3 if min_divergence > 0 else 2
+    with Scratch(docs.sparkSession) as scratch:
+        words = scratch.keep(count_words(texts))
+        tokens, vocabulary = words.selectExpr("zeroifnull(sum(seen))", "count(*)").first()
+        smoothed, mass = F.col("seen") + PSEUDO_COUNT, _root_mass(tokens, vocabulary)
+        grams = words.withColumns(
+            {"context": F.lit(0).cast("long"), "probability": smoothed / mass, "left_out": (smoothed - 1) / (mass - 1)}
+        )
 
-def _gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return mix(3 * contexts + suffixes)
+        levels = []
+        for depth in range(1, max_depth + 1):
+            candidates = grams.where(F.col("seen") >= max(min_count, min_repeats))
+            with Scratch(docs.sparkSession) as counts:
+                longer = repeated_grams(texts, candidates, counts, depth=depth, tokens=tokens, min_repeats=min_repeats)
+                longer = _with_parents(longer.where(F.col("occurrences") >= min_count), grams)
+                grams = _with_probabilities(scratch.keep(longer))
+            levels.append(grams)
+        contexts = _retained_contexts(levels, min_divergence, lasting)
+        return SuffixTreeModel(contexts, lasting.keep(_weights(words, levels, contexts)), tokens, vocabulary)
 
 
 def _root_mass(tokens: int, vocabulary: int) -> float:
     return tokens + PSEUDO_COUNT * (vocabulary + 1)
 
 
-def _count_words(batches: Batches) -> Batches:
-    for chunk in text_chunks(batches):
-        tokens = _Tokens.of(chunk["text"])
-        yield pa.record_batch({"key": tokens.symbols, "seen": np.bincount(tokens.codes)})
-
-
-def _count_grams(depth: int, candidates: Broadcast, batches: Batches) -> Batches:
-    for chunk in text_chunks(batches):
-        *_, (suffixes, _), (keys, fits) = _Tokens.of(chunk["text"]).grams(depth + 1)
-        contexts = np.roll(suffixes, 1)
-        places = np.flatnonzero(fits & candidates.value.passes(contexts))
-        places = places[np.argsort(keys[places])]
-        bounds = run_bounds(keys[places])
-        firsts = places[bounds[:-1]]
-        counts = pa.record_batch({"context": contexts[firsts], "suffix": suffixes[firsts], "seen": np.diff(bounds)})
-        # Side by side, the rows of a context compress better in the shuffle.
-        yield counts.take(np.argsort(contexts[firsts]))
-
-
-def _repeated_grams(texts: DataFrame, depth: int, candidates: KeyFilter) -> DataFrame:
-    """The grams ``seen`` more than once after contexts of one depth, with the totals of their context.
-
-    A word seen once after a context gives that count up to smoothing, so it is needed in the totals alone.
-    """
-    count = partial(_count_grams, depth, texts.sparkSession.sparkContext.broadcast(candidates))
-    parts = map_batches(texts, count, "context long, suffix long, seen long").repartition("context")
-    grams = parts.groupBy("context", "suffix").agg(F.sum("seen").alias("seen"))
-    context = Window.partitionBy("context")
-    totals = {"occurrences": F.sum("seen").over(context), "followers": F.count("*").over(context)}
-    schema = "context long, suffix long, seen long, occurrences long, followers long, key long"
-    return map_batches(grams.withColumns(totals).where("seen > 1"), _with_keys, schema)
-
-
-def _with_keys(batches: Batches) -> Batches:
-    for batch in batches:
-        yield batch.append_column("key", pa.array(_gram_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())))
-
-
 def _with_parents(grams: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add the ``parent`` of each gram's context, and the probabilities that it gives the gram's last word."""
     parents = shorter.selectExpr(
@@ -194,7 +136,7 @@ def _with_probabilities(grams: DataFrame) -> DataFrame:
     )
 
 
-def _retained_contexts(levels: list[DataFrame], min_divergence: float) -> DataFrame:
+def _retained_contexts(levels: list[DataFrame], min_divergence: float, scratch: Scratch) -> DataFrame:
     """The contexts that pass the divergence test, or are the suffix of one that does."""
     # Left out, a word seen once gets only the mass that is shared as the parent does.
     singles = F.expr("(occurrences - repeats) * ln(greatest(followers - 1, 1) / (occurrences - 1))")
@@ -208,7 +150,7 @@ def _retained_contexts(levels: list[DataFrame], min_divergence: float) -> DataFr
             parents = retained[-1].selectExpr("parent AS context", "true AS has_child").distinct()
             contexts, wanted = contexts.join(parents.hint("merge"), "context", "left"), wanted | F.col("has_child")
         kept = contexts.where(wanted).select("context", "parent", "occurrences", "followers")
-        retained.append(checkpoint(kept).withColumn("depth", F.lit(depth)))
+        retained.append(scratch.keep(kept).withColumn("depth", F.lit(depth)))
     return reduce(DataFrame.union, retained)
 
 
@@ -223,30 +165,48 @@ def _weights(words: DataFrame, levels: list[DataFrame], contexts: DataFrame) ->
     return parts.groupBy("key").agg(F.max("seen").alias("seen"), *(F.sum(name).alias(name) for name in _WEIGHTS))
 
 
-def _split_by_frequency(weights: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int]:
-    """At most so many of the most frequent grams, the others, and the number of those."""
+def _split_by_frequency(weights: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int, int]:
+    """At most so many of the most frequent grams, the others, the number of those, and how often they were seen."""
     band = F.floor(4 * F.log2("seen"))
-    sizes = sorted(weights.groupBy(band).count().collect())
-    below = bounds_of([size for _, size in sizes])
+    sizes = sorted(weights.groupBy(band).agg(F.count("*"), F.sum("seen")).collect())
+    below = bounds_of([size for _, size, _ in sizes])
     rare_bands = np.searchsorted(below, below[-1] - most)
     is_rare = band <= (sizes[rare_bands - 1][0] if rare_bands else -1)
-    return weights.where(~is_rare).drop("seen"), weights.where(is_rare).drop("seen"), int(below[rare_bands])
+    rare_seen = sum(seen for _, _, seen in sizes[:rare_bands])
+    return weights.where(~is_rare).drop("seen"), weights.where(is_rare).drop("seen"), int(below[rare_bands]), rare_seen
 
 
 def _add_frequent(frequent: Broadcast, rare: Broadcast, longest: int, batches: Batches) -> Batches:
     """Each document's sums over its frequent grams, and the keys of its other grams that may have a weight."""
     frequent_keys, *weights = frequent.value
     index = pd.Index(frequent_keys)
+    weights = {name: np.append(values, 0) for name, values in zip(_WEIGHTS, weights)}
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens = _Tokens.of(chunk["text"])
-        keys, fits = map(np.column_stack, zip(*tokens.grams(longest)))
-        keys, docs = keys[fits], np.repeat(owners(tokens.bounds), fits.sum(axis=1))
-        rows = index.get_indexer(keys)
-        found = rows >= 0
-        sums = {
-            name: np.bincount(docs[found], values[rows[found]], len(chunk)).astype(values.dtype)
-            for name, values in zip(_WEIGHTS, weights)
-        }
-        asked = ~found & rare.value.passes(keys)
-        others = list_array(keys[asked], bounds_of(np.bincount(docs[asked], minlength=len(chunk))))
+        tokens = Tokens.of(chunk["text"])
+        keys, starts = [tokens.keys], tokens.bounds[:-1]
+        sums = dict.fromkeys(_WEIGHTS, 0)
+        asked = np.zeros((len(tokens.keys), longest), bool)
+        # A gram has a weight only if its suffix has one.
+        possible = np.ones(len(tokens.keys), bool)
+        for length in range(1, longest + 1):
+            if length > 1:
+                keys.append(longer_grams(keys[-1]))
+            places = np.flatnonzero(possible & tokens.fits(length))
+            rows = np.full(len(possible), -1)
+            rows[places] = index.get_indexer(keys[-1][places])
+            sums = {name: sums[name] + np.add.reduceat(values[rows], starts) for name, values in weights.items()}
+            places = places[rows[places] < 0]
+            asked[places, length - 1] = rare.value.passes(keys[-1][places])
+            possible = (rows >= 0) | asked[:, length - 1]
+        cells = np.flatnonzero(asked)
+        others = list_array(np.column_stack(keys).take(cells), np.searchsorted(cells, tokens.bounds * longest))
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(tokens.bounds), **sums, "rare": others})
+
+
+def _add_rare(sums: DataFrame, rare: DataFrame, rare_count: int) -> DataFrame:
+    """Each document's totals: its sums from `_add_frequent`, and the weights of the grams that those left open."""
+    tasks = max(2 * cores(sums), math.ceil(rare_count / _WEIGHTS_PER_TASK))
+    asked = sums.select("doc_id", F.explode("rare").alias("key")).repartition(tasks, "key")
+    joined = asked.join(rare.repartition(tasks, "key").hint("shuffle_hash"), "key")
+    terms = sums.drop("rare").unionByName(joined.drop("key"), allowMissingColumns=True)
+    return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_WEIGHTS)))

@@ -7,12 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from kerbline.llm.arrays import binary_array, bytes_of, slices_of
+from kerbline.llm.arrays import binary_array, bounds_of, bytes_of, mix, ranges, slices_of
 from kerbline.llm.execution import Batches
 
 # The arrays derived from a chunk take about twenty times its size.
 CHUNK_BYTES = 4 * 2**20
 
+_BLOCK_BYTES = 8
+_LONG_WORD_BYTES = 32
+_BLOCK_MASKS = np.array([256**size - 1 for size in range(_BLOCK_BYTES + 1)], np.uint64).view(np.int64)
+_LENGTH_FACTOR = 0x2545F4914F6CDD1D
+
 
 @dataclass(frozen=True)
 class Words:
@@ -61,3 +66,24 @@ def hashes(spellings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     values = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
+
+
+def folded_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the `folded_words`, and the bounds of each text's. Far cheaper than their spellings."""
+    data, text_bounds = bytes_of(pc.ascii_lower(texts))
+    inside = ~is_space(data)
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = inside[1:] != inside[:-1]
+    is_cut[text_bounds] = True
+    starts = np.flatnonzero(inside & is_cut[:-1])
+    lengths = np.flatnonzero(inside & is_cut[1:]) + 1 - starts
+
+    block_at = np.ndarray(len(data), "<i8", np.pad(data, (0, _BLOCK_BYTES)), strides=(1,))
+    keys, unfinished = lengths * _LENGTH_FACTOR, slice(None)
+    for offset in range(0, _LONG_WORD_BYTES, _BLOCK_BYTES):
+        masks = _BLOCK_MASKS.take(lengths[unfinished] - offset, mode="clip")
+        keys[unfinished] = mix(keys[unfinished] ^ (block_at[starts[unfinished] + offset] & masks))
+        unfinished = np.flatnonzero(lengths > offset + _BLOCK_BYTES)
+    rest = lengths[unfinished]
+    keys[unfinished] = hashes(binary_array(data[ranges(starts[unfinished], rest)], bounds_of(rest)))
+    return keys, np.searchsorted(starts, text_bounds)

@@ -5,11 +5,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from kerbline.llm import grams
 from kerbline.llm.jobs import score_documents
 from kerbline.llm.suffix_tree import fit_suffix_tree
+from kerbline.sources.folders import find, path_in, shared_folder, size_in_bytes
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, folded_words, words
 
 END = b""
@@ -86,6 +89,36 @@ def test_equals_a_plain_tree(spark, min_count):
         assert sum(plain.probability(context, token) for token in [*plain.following[()], b"?"]) == pytest.approx(1)
 
 
+def test_several_passes_and_split_contexts_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(grams, "LEAST_GRAMS_PER_PASS", 7000)
+    monkeypatch.setattr(grams, "GRAMS_PER_BUCKET", 100)
+    draw = random.Random(8)
+    vocabulary = words(draw, 300)
+    texts = [patterned_text(draw, vocabulary) for _ in range(300)]
+
+    model, plain = fit_suffix_tree(corpus(spark, texts)), PlainTree(texts, 3)
+    assert model.train_tokens > 7000 and 1 + model.contexts.count() == len(plain.retained)
+    expected = {doc_id: pytest.approx(plain.scores(text)) for doc_id, text in enumerate(texts)}
+    assert by_id(model.score(corpus(spark, texts), broadcast_grams=50)) == expected
+
+
+def test_fitting_leaves_only_the_model_on_disk(spark, sample_dir):
+    def tables():
+        return set(find(spark, path_in(shared_folder(spark), "*", "*")))
+
+    earlier = tables()
+    model = fit_suffix_tree(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    assert 0 < sum(size_in_bytes(spark, table) for table in tables() - earlier) < 30 * model.weights.count()
+
+
+def test_tokens_are_equal_just_if_their_words_are():
+    spellings = [stem * size + ending for stem in "a\0é" for size in range(45) for ending in ("", "b", "B", "\0")]
+    texts = ["", " ".join(spellings), " ", *spellings]
+    expected = [token for text in texts for token in tokens_of(text)]
+    keys = grams.Tokens.of(pa.array(texts)).keys.tolist()
+    assert len(set(zip(keys, expected, strict=True))) == len(set(keys)) == len(set(expected))
+
+
 def test_a_telling_context_is_kept_however_small_its_share(spark):
     training = ["one two three four " * 500] * 300 + ["seldom seen phrase"] * 4
     found = by_id(fit_suffix_tree(corpus(spark, training)).score(corpus(spark, training[-1:])))

@@ -1,10 +1,12 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ _WORDS_AT_ONCE = 200
 
 # Made-up text with every kind of place at which texts are cut into words.
 _TRIAL_TEXT = "  It's one,two.  Three...\tFOUR, (five)\r\n\nof the 6.5\x0bnaïve\x0cend.) e.g.,'ll a,b \n"
+_TRIAL_WORDS = ["a", "I", "the", "The", "THE", "camelCase", "s", "ll", ascii_letters, ascii_letters[::-1] * 5]
 
 
 def default_tokenizer_file() -> str:
@@ -50,13 +53,16 @@ class Encoder:
 
     Many tokenizers drop white space and never merge across it, nor between a letter and a full stop or comma. If a
     trial shows that this one is such, each distinct word is encoded once and remembered, which is many times faster.
+    If it also does no more to a word of A-Z than put it in lower case, such words go straight to its model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._folds_plain_words = _folds_plain_words(self._tokenizer)
         self._known = self._encode_words(pa.array([], pa.string()))
+        self._uses = np.zeros(0, np.float32)
         trial = pa.array([_TRIAL_TEXT])
         self.encodes_by_word = np.array_equal(self._by_word(trial)[0], self._by_text(trial)[0])
 
@@ -74,30 +80,63 @@ class Encoder:
         marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         after_letters = marks[(data[marks] >= ord("a")) & (data[marks] <= ord("z"))] + 1
         words = split_words(data, bounds, also_at=after_letters)
-        tokens, word_bounds = bytes_of(self._recall(words.spellings).take(words.codes))
+        spellings = words.spellings
+        folded = pc.if_else(self._is_plain(spellings), pc.ascii_lower(spellings), spellings).dictionary_encode()
+        tokens, word_bounds = bytes_of(self._recall(folded.dictionary).take(folded.indices.take(words.codes)))
         return tokens.view(TOKEN_ID), word_bounds[words.bounds] // TOKEN_ID.itemsize
 
+    def _is_plain(self, words: pa.StringArray) -> pa.BooleanArray:
+        return pc.and_(pc.ascii_is_alpha(words), self._folds_plain_words)
+
     def _recall(self, words: pa.StringArray) -> pa.BinaryArray:
         """The tokens of distinct words, encoding and remembering those not seen before."""
         if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words were met early.
-            self._known = self._known[: REMEMBERED_WORDS // 2]
+            self._forget_rare_words()
         places = pc.index_in(self._known["word"], value_set=words)
         known_places = places.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(words)), known_places)
 
-        found = [self._known.filter(places.is_valid()), self._encode_words(words.take(new_places))]
+        is_used = places.is_valid()
+        found = [self._known.filter(is_used), self._encode_words(words.take(new_places))]
         self._known = pa.concat_tables([self._known, found[1]])
+        self._uses = np.append(self._uses + is_used.to_numpy(), np.ones(len(new_places), np.float32))
         order = np.argsort(np.concatenate([known_places, new_places]))
         return pa.concat_tables(found)["tokens"].combine_chunks().take(order)
 
+    def _forget_rare_words(self) -> None:
+        """Keep the words that the most chunks used. Their counts fade, so that the memory follows a changing corpus."""
+        is_kept = np.zeros(len(self._uses), bool)
+        is_kept[np.argsort(self._uses)[-(REMEMBERED_WORDS // 2) :]] = True
+        self._known, self._uses = self._known.filter(is_kept).combine_chunks(), self._uses[is_kept] / 2
+
     def _encode_words(self, words: pa.StringArray) -> pa.Table:
+        is_plain = self._is_plain(words).to_numpy(zero_copy_only=False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        tokens = pa.concat_arrays([self._by_model(words.take(plain)), self._by_tokenizer(words.take(others))])
+        return pa.table({"word": words, "tokens": tokens.take(np.argsort(np.concatenate([plain, others])))})
+
+    def _by_model(self, words: pa.StringArray) -> pa.BinaryArray:
+        ids, bounds = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, words.to_numpy(zero_copy_only=False)):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        return binary_array(np.array(ids, TOKEN_ID), np.array(bounds))
+
+    def _by_tokenizer(self, words: pa.StringArray) -> pa.BinaryArray:
         tokens = [pa.array([], pa.binary())]
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
             tokens.append(binary_array(np.array(encoding.ids, TOKEN_ID), bounds_of(lengths)))
-        return pa.table({"word": words, "tokens": pa.concat_arrays(tokens)})
+        return pa.concat_arrays(tokens)
+
+
+def _folds_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether a word of A-Z gets the tokens that the tokenizer's model gives it in lower case."""
+    if any(re.fullmatch(r"\w+", token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+    by_model = [[token.id for token in tokenizer.model.tokenize(word.lower())] for word in _TRIAL_WORDS]
+    return by_model == [tokenizer.encode(word, add_special_tokens=False).ids for word in _TRIAL_WORDS]
 
 
 @lru_cache(maxsize=1)

@@ -30,3 +30,27 @@ def test_equals_the_tokenizer_even_as_it_forgets_words(monkeypatch, name, by_wor
         assert [tokens[start:stop].tolist() for start, stop in pairwise(bounds)] == expected
 
     check()
+
+
+@pytest.fixture
+def tokenizer():
+    return Tokenizer.from_file(tokenizing.default_tokenizer_file())
+
+
+def test_a_frequent_word_is_encoded_once_however_late_it_comes_and_in_any_case(monkeypatch, tokenizer):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 100)
+    encoder, encoded = tokenizing.Encoder(tokenizer.to_str()), []
+    encoder.encode(pa.array([f"early{number}" for number in range(40)]))
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda new: encoded.extend(new.to_pylist()) or encode_words(new))
+    for chunk in range(40):
+        encoder.encode(pa.array(["often Often OFTEN", *(f"rare{chunk}-{number}" for number in range(10))]))
+    assert [word for word in encoded if word.lower() == "often"] == ["often"]
+
+
+@pytest.mark.parametrize("added", [[], ["Kerb"]])
+def test_added_tokens_keep_their_ids_and_their_case(tokenizer, added):
+    tokenizer.add_special_tokens(added)
+    text = "Kerb kerb Kerbstone <|endoftext|> <|ENDOFTEXT|>"
+    tokens, _ = tokenizing.Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert tokens.tolist() == tokenizer.encode(text, add_special_tokens=False).ids

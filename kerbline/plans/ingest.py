@@ -3,8 +3,10 @@
 import logging
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 from statistics import fmean
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +26,6 @@ TYPED_TICKETS = "typed_tickets"
 DELIVERED_TICKETS = "delivered_tickets"
 REJECTED_LINES = "rejected_ticket_lines"
 
-# Shuffled rows are about five times as large as stored ones, so a task writes some four full files before its last.
-_TASK_BYTES_PER_FILE_BYTE = 20
-
 _INTEGER_FIELDS = [field for field in TICKETS if isinstance(field.dataType, T.IntegralType)]
 
 log = logging.getLogger(__name__)
@@ -60,21 +59,17 @@ def ingest_tickets(
 
     Only the years that are loaded are replaced: all those of the input, or just ``years``. New files stay
     hidden until the load has finished, so a load that was stopped can be started again and doubles nothing.
-    Each year's rows are brought together and cut into files of ``file_mb``, by the size that a row has in the input.
+    Each year's rows are dealt over files of up to ``file_mb``, by the size that a row has in the input, and each file
+    is written by a task of its own.
     """
     source = parquet_path(data_dir, "tickets")
     raw = spark.read.parquet(source)
     check_schema(raw.schema, TICKETS)
     chosen = raw.where(F.col("data_year").isin(*years)) if years else raw
     path = path_in(output_folder(spark, out_dir), TYPED_TICKETS)
-    rows = typed(chosen.select(TICKETS.names).hint("rebalance", "data_year"))
-
-    file_bytes = file_mb * 2**20
-    sizing = {
-        "spark.sql.files.maxRecordsPerFile": str(math.ceil(file_bytes * raw.count() / size_in_bytes(spark, source))),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(math.ceil(file_bytes * _TASK_BYTES_PER_FILE_BYTE)),
-    }
-    with session_settings(spark, sizing | UNSORTED_WRITES):
+    rows_per_file = file_mb * 2**20 * raw.count() / size_in_bytes(spark, source)
+    rows = typed(_one_partition_per_file(chosen.select(TICKETS.names), rows_per_file))
+    with session_settings(spark, UNSORTED_WRITES):
         return write_table(rows, path, partition_by=["data_year"], keep_other_partitions=True)
 
 
@@ -164,6 +159,22 @@ def ticket_line_outcomes(spark: SparkSession, data_dir: str, *, files: Sequence[
         return settle(checked.groupBy("file_name", outcome).agg(F.count("*").alias("line_count")))
 
 
+def _one_partition_per_file(tickets: DataFrame, rows_per_file: float) -> DataFrame:
+    """Deal each year's tickets evenly over as many partitions as it needs files.
+
+    A ticket's place depends on its content and its input split but not on its position, so copies spread out too and a
+    task that is run again deals the same way.
+    """
+    files = {year: math.ceil(rows / rows_per_file) for year, rows in tickets.groupBy("data_year").count().collect()}
+    firsts = list(accumulate(files.values(), initial=0))[:-1]
+    columns = [pa.array(values, pa.int32()) for values in (list(files), list(files.values()), firsts)]
+    layout = tickets.sparkSession.createDataFrame(pa.table(columns, ["_year", "_files", "_first"]))
+    placed = tickets.withColumn("_deal", F.xxhash64(F.spark_partition_id(), *tickets.columns))
+    placed = placed.join(F.broadcast(layout), F.col("data_year").eqNullSafe(F.col("_year")))
+    file_no = (F.col("_first") + F.pmod("_deal", "_files")).cast("int")
+    return placed.repartitionById(max(sum(files.values()), 1), file_no).select(tickets.columns)
+
+
 def _ticket_lines(spark: SparkSession, data_dir: str, files: Sequence[str]) -> DataFrame:
     if files:
         return read_lines(spark, [path_in(data_dir, pattern) for pattern in files])

@@ -81,6 +81,15 @@ def test_files_are_full_even_if_the_years_are_interleaved(spark, city_dir, data_
         assert 0.4 < median(file.stat().st_size for file in files) / 2**20 < 0.8
 
 
+def test_each_file_of_a_large_year_is_written_by_its_own_task(spark, data_dir, out_dir):
+    write_tables(data_dir, tickets=[ticket(summons_number=number, data_year=2021) for number in range(4000)])
+    input_mb = Path(data_dir, "tickets.parquet").stat().st_size / 2**20
+    assert ingest.ingest_tickets(spark, data_dir, out_dir, file_mb=input_mb / 3.9).count() == 4000
+    files = list(Path(out_dir, ingest.TYPED_TICKETS).glob("data_year=2021/*.parquet"))
+    assert len({file.name.split("-")[1] for file in files}) == len(files) == 4
+    assert all(900 < pq.read_metadata(file).num_rows < 1100 for file in files)
+
+
 def test_delivered_lines_are_written_in_files_near_their_target_size(spark, city_dir, data_dir, out_dir):
     write_csv(spark.read.parquet(f"{Path(city_dir).with_name('sf0.1')}/tickets.parquet"), f"{data_dir}/delivery")
     ingest.ingest_ticket_files(spark, data_dir, out_dir, files=["delivery/*.csv"], file_mb=0.5)

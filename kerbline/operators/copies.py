@@ -1,5 +1,7 @@
 """Between repeated rows and distinct rows with a count."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from kerbline.operators.evaluation import cores
 
 COPIES = "copies"
 COPIES_PER_CHUNK = 100_000
+DISTINCT_ROWS_PER_TASK = 200_000
+
+# Of a row that would fill a task, so many copies are expected in the sample; a quarter of that makes a row common.
+_SAMPLED_PER_TASK = 100
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -14,6 +20,21 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for a large table of wide rows that is cheap to read again, with a bounded number in each task.
+
+    Spark would hold a whole input split in a hash table, to combine its copies before the shuffle. That is done just
+    for the rows that a sample shows to be common; the others are dealt out first. The sample changes no result.
+    """
+    tasks = max(math.ceil(rows.count() / DISTINCT_ROWS_PER_TASK), cores(rows))
+    row_hash = F.xxhash64(*rows.columns)
+    sample = rows.sample(min(_SAMPLED_PER_TASK / DISTINCT_ROWS_PER_TASK, 1.0), seed=0).select(row_hash.alias("_hash"))
+    common = count_copies(sample).where(F.col(COPIES) >= _SAMPLED_PER_TASK / 4).collect()
+    is_common = row_hash.isin([row["_hash"] for row in common])
+    others = rows.where(~is_common).repartition(tasks, *rows.columns)
+    return others.distinct().union(rows.where(is_common).distinct())
+
+
 def expand_copies(counted: DataFrame, number_as: str | None = None, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Undo `count_copies`, optionally numbering each row's copies from 1.
 

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.operators.copies import distinct_rows
 from kerbline.operators.evaluation import compiled_so_far, spread
 from kerbline.operators.joins import SALT, Lookup, Salting, lookup_join
 from kerbline.operators.sampling import SEED, sample_fraction
@@ -172,7 +173,7 @@ def enrich_by_street_fallback(
     added = [name for name in rows.columns if name not in tickets.columns]
     join_code = "if(street_code1 = 0, street_code2, street_code1) AS join_code"
     pairs = lookup_join(
-        tickets.distinct().selectExpr("*", "violation_county AS _borough", join_code),
+        distinct_rows(tickets).selectExpr("*", "violation_county AS _borough", join_code),
         rows.distinct().selectExpr("borough AS _borough", "street_code AS join_code", *added),
         ["_borough", "join_code"],
         "left",

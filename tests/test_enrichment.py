@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from kerbline.operators import copies
 from kerbline.operators.joins import BROADCAST_LIMIT_SETTING
 from kerbline.plans import businesses, cleaning, enrichment, enrichment_sql, events
 from kerbline.session import session_settings
@@ -68,6 +69,16 @@ def test_without_the_fallback_a_first_code_of_zero_drops_the_ticket(spark, one_o
     assert enrichment.enrich_by_street_fallback(spark, one_of_each, fallback=False).count() == 1
 
 
+def test_raw_tickets_lose_their_copies_in_tasks_of_bounded_size(spark, one_of_each, out_dir, monkeypatch):
+    monkeypatch.setattr(copies, "DISTINCT_ROWS_PER_TASK", 100)
+    numbers = [*range(2000), *range(100), *[7, None] * 200]
+    write_tables(one_of_each, tickets=[ticket(summons_number=number) for number in numbers])
+    pairs = enrichment.enrich_by_street_fallback(spark, one_of_each, out_dir)
+    assert Counter(row.summons_number for row in pairs.collect()) == Counter(set(numbers))
+    files = Path(out_dir, "raw_tickets_with_businesses").glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 150
+
+
 def test_a_fraction_of_the_tickets_is_drawn_repeatably_even_from_copies(spark, one_of_each):
     write_tables(one_of_each, tickets=[ticket()] * 2000)
     options = {"sides": ["events"], "ticket_fraction": 0.7}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.copies import COPIES, count_copies, expand_copies
-from kerbline.operators.evaluation import computed_once
+from kerbline.operators.evaluation import compiled_apart, computed_once
 from kerbline.operators.joins import lookup_join
 from kerbline.sources.folders import settle_measured
 
@@ -34,21 +34,27 @@ def fingerprint(columns: list[str]) -> Column:
     return F.expr(f"unhex({' || '.join(halves)})")
 
 
-def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
+def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED, *, most_copies: str = "") -> DataFrame:
     """Each row with the chance ``fraction``, by its content alone: not by its file, format or place.
 
     A row with few copies can be drawn only if its draw is among the highest, so most rows are dropped where they are
-    read. The rows with more copies are found by counting fingerprints.
+    read. The rows with more copies are found by counting fingerprints, in a pass of its own. That pass is spared if
+    the column ``most_copies``, which is no part of the content or the result, bounds the number of each row's copies.
     """
-    marked = computed_once(rows, {"_row": fingerprint(rows.columns)})
+    content = [name for name in rows.columns if name != most_copies]
+    # The fingerprint gets a method short enough for the JVM to compile only if every column occurs twice beside it.
+    bound = {most_copies: compiled_apart(F.col(most_copies))} if most_copies else {}
+    marked = computed_once(rows, {"_row": fingerprint(content), **bound})
     draw = uniform(seed, "_row")
     kept = _share_of_copies(fraction, draw)
-    if _FEW_COPIES * fraction < 1:
+    if most_copies:
+        marked = marked.where(F.col(most_copies) * fraction + draw >= 1).drop(most_copies)
+    elif _FEW_COPIES * fraction < 1:
         common = count_copies(marked.select("_row")).where((F.col(COPIES) >= _FEW_COPIES) & (kept > 0))
         may_be_drawn = F.isnotnull(COPIES) | (draw >= 1 - _FEW_COPIES * fraction)
         marked = lookup_join(marked, common, ["_row"], "left").where(may_be_drawn).drop(COPIES)
     drawn = count_copies(marked).withColumn(COPIES, kept).where(F.col(COPIES) > 0)
-    return expand_copies(drawn).select(rows.columns)
+    return expand_copies(drawn).select(content)
 
 
 def sample_exact(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:

@@ -9,11 +9,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.operators.copies import distinct_rows
+from kerbline.operators.copies import COPIES, count_copies, distinct_rows
 from kerbline.operators.evaluation import compiled_so_far, spread
 from kerbline.operators.joins import SALT, Lookup, Salting, lookup_join
 from kerbline.operators.sampling import SEED, sample_fraction
@@ -36,6 +37,9 @@ _SHOWN = {
     "weather": ["temp_c", "prcp"],
 }
 
+# Any ticket is taken to have this many copies, so that only the few with more need looking up.
+_USUAL_MOST_COPIES = 2
+
 
 def side_lookup(side: Side, rows: DataFrame) -> Lookup:
     """A side table with its flag, computed, measured and keyed for `enriched`."""
@@ -58,14 +62,37 @@ def enriched(tickets: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     # Joins that shuffle go first, while the rows are fewest. Sides with few keys multiply them most, and go last.
     trimmed.sort(key=lambda lookup: -len(lookup.keys))
     joined = _with_large_sides(keyed, [lookup for lookup in trimmed if not lookup.is_small])
-    if len(lookups) > 1:
-        joined = compiled_so_far(joined)
-    for lookup in trimmed:
-        if lookup.is_small:
+    for _, alike in groupby((lookup for lookup in trimmed if lookup.is_small), lambda lookup: len(lookup.keys)):
+        if len(lookups) > 1:
+            joined = compiled_so_far(joined)
+        for lookup in alike:
             joined = lookup.join_to(joined, "left")
     return joined.select(columns).fillna(False, [side.flag for side in SIDES.values() if side.flag in columns])
 
 
+def enriched_sample(tickets: DataFrame, lookups: Sequence[Lookup], fraction: float, seed: int = SEED) -> DataFrame:
+    """`sample_fraction` of the `enriched` tickets, working out the joined rows only once.
+
+    A joined row has as many copies as the product of those of its parts, so they are counted before the join.
+    """
+    counted, taken = [], set(tickets.columns)
+    for number, lookup in enumerate(lookups):
+        visible = [name for name in lookup.rows.columns if name in lookup.keys or name not in taken]
+        taken.update(visible)
+        copies = F.count("*").over(Window.partitionBy(*visible))
+        counted.append(replace(lookup, rows=lookup.rows.withColumn(f"_copies_{number}", copies)))
+
+    # Tickets that merely share a number and a plate only loosen the bound.
+    marked = tickets.withColumn("_ticket", F.xxhash64("summons_number", "plate_id"))
+    repeated = count_copies(marked.select("_ticket")).where(F.col(COPIES) > _USUAL_MOST_COPIES)
+    marked = lookup_join(marked, repeated, ["_ticket"], "left").drop("_ticket").fillna(_USUAL_MOST_COPIES, [COPIES])
+
+    factors = [COPIES, *(f"_copies_{number}" for number in range(len(lookups)))]
+    product = F.expr(" * ".join(f"coalesce({factor}, 1D)" for factor in factors))
+    wide = enriched(marked, counted).withColumn("_most_copies", product).drop(*factors)
+    return sample_fraction(wide, fraction, seed, most_copies="_most_copies")
+
+
 def enrich_tickets(
     spark: SparkSession,
     data_dir: str,
@@ -142,11 +169,11 @@ def sample_enriched_tickets(
     """
     name = _table_name(SIDES.values())
     if stored_dir and is_complete(spark, path_in(stored_dir, name)):
-        wide = read_stored(spark, stored_dir, name)
+        draw = partial(sample_fraction, read_stored(spark, stored_dir, name))
     else:
-        wide = enriched(*_inputs(spark, data_dir, stored_dir, SIDES.values()))
+        draw = partial(enriched_sample, *_inputs(spark, data_dir, stored_dir, SIDES.values()))
     with session_settings(spark, COMPILABLE_METHODS):
-        return _overview(store(sample_fraction(wide, fraction, seed), out_dir, "enriched_sample"))
+        return _overview(store(draw(fraction, seed), out_dir, "enriched_sample"))
 
 
 def enrich_by_street_fallback(

@@ -7,9 +7,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from kerbline.operators import copies
+from kerbline.operators import copies, sampling
 from kerbline.operators.joins import BROADCAST_LIMIT_SETTING
 from kerbline.plans import businesses, cleaning, enrichment, enrichment_sql, events
+from kerbline.plans.sides import sides_named
 from kerbline.session import session_settings
 from kerbline.sources.sinks import write_csv
 from kerbline.sources.tables import read_tickets
@@ -113,3 +114,24 @@ def test_sample_draws_rows_of_the_wide_table_fairly_and_repeatably(spark, awkwar
         sizes = Counter(sample[column].to_pylist())
         for value, rows in Counter(wide[column].to_pylist()).items():
             assert abs(sizes[value] - rows / 100) <= 4 * math.sqrt(rows / 100) + 1
+
+
+def test_copies_counted_before_the_join_give_the_sample_of_the_joined_rows(spark, one_of_each, monkeypatch):
+    licence = {"license_status": "Active", "address_street_name": "Main St", "borough_code": "1"}
+    write_tables(
+        one_of_each,
+        tickets=[
+            ticket(summons_number=number or None, street_code1=100 if number % 3 else 999)
+            for number in range(300)
+            for _ in range(1 + number % 7)
+        ],
+        businesses=[{**licence, "industry": industry} for industry in ["Garage"] * 9 + ["Laundry", None, None]],
+    )
+    tickets = cleaning.cleaned(read_tickets(spark, one_of_each))
+    sides = sides_named(["events", "businesses"])
+    lookups = [enrichment.side_lookup(side, side.load(spark, one_of_each)) for side in sides]
+    expected = sampling.sample_fraction(enrichment.enriched(tickets, lookups), 0.01).toArrow()
+    assert len(expected) > 50
+
+    monkeypatch.setattr(sampling, "lookup_join", lambda *_: pytest.fail("the joined rows were counted first"))
+    assert_same_rows(enrichment.enriched_sample(tickets, lookups, 0.01), expected)

@@ -6,6 +6,7 @@ newest token it is its ``context``, and without its oldest its ``suffix``.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -64,15 +65,23 @@ def passes_for(grams: int, per_pass: float) -> int:
     return max(math.ceil(grams / max(per_pass, LEAST_GRAMS_PER_PASS)), 1)
 
 
+def tokenized(texts: DataFrame) -> DataFrame:
+    """A row for each chunk of texts: the keys of its distinct ``words``, its tokens as ``codes``, and their ``bounds``.
+
+    It is worth keeping, as counting takes several passes.
+    """
+    return map_batches(texts.select("text"), _tokenize, "words binary, codes binary, bounds binary")
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """The ``key`` of each distinct token, and how often it is ``seen``."""
+    """The ``key`` of each distinct token of `tokenized` texts, and how often it is ``seen``."""
     return map_batches(texts, _count_words, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
 
 
 def repeated_grams(
     texts: DataFrame, contexts: DataFrame, scratch: Scratch, *, depth: int, tokens: int, min_repeats: int
 ) -> DataFrame:
-    """The grams ``seen`` more than once after contexts of one depth, with the totals of their context.
+    """The grams ``seen`` more than once in `tokenized` texts after contexts of one depth, with their totals.
 
     ``contexts`` has the ``key`` of each and how often it is ``seen`` among the ``tokens`` of the texts. The result
     covers all of them that some word follows ``min_repeats`` times, and perhaps a few others. The totals are the
@@ -120,18 +129,32 @@ def _gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return mix(3 * contexts + suffixes)
 
 
-def _count_words(batches: Batches) -> Batches:
+def _tokenize(batches: Batches) -> Batches:
     for chunk in text_chunks(batches):
-        keys, seen = np.unique(Tokens.of(chunk["text"]).keys, return_counts=True)
-        yield pa.record_batch({"key": keys, "seen": seen})
+        tokens = Tokens.of(chunk["text"])
+        codes, words = pd.factorize(tokens.keys)
+        arrays = {"words": words, "codes": codes.astype(np.int32), "bounds": tokens.bounds}
+        yield pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
+
+
+def _chunks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words, codes and bounds in each row of `tokenized` texts."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield tuple(map(np.frombuffer, row.values(), (np.int64, np.int32, np.int64)))
+
+
+def _count_words(batches: Batches) -> Batches:
+    for words, codes, _ in _chunks(batches):
+        yield pa.record_batch({"key": words, "seen": np.bincount(codes)})
 
 
 def _count_grams(
     depth: int, number: int, passes: int, wanted: Broadcast, buckets: _Buckets, batches: Batches
 ) -> Batches:
     """For each chunk of texts and each bucket, the counts of the grams that belong to one pass."""
-    for chunk in text_chunks(batches):
-        tokens = Tokens.of(chunk["text"])
+    for words, codes, text_bounds in _chunks(batches):
+        tokens = Tokens(words.take(codes), text_bounds)
         suffixes = tokens.keys
         for _ in range(1, depth):
             suffixes = longer_grams(suffixes)

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.execution import collect_table
+
 _MOST_SLOTS = 2**23
 _KEYS_PER_SLOT = 6
 _BIT_FIELDS = (46, 52, 58)
@@ -22,7 +24,7 @@ class KeyFilter:
         """The filter for the 64-bit hashes in the column ``key`` of so many rows."""
         slots = np.zeros(min(count // _KEYS_PER_SLOT + 1, _MOST_SLOTS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in _BIT_FIELDS)
-        filled = rows.groupBy(F.pmod("key", F.lit(len(slots))).cast("int")).agg(F.bit_or(F.expr(bits))).toArrow()
+        filled = collect_table(rows.groupBy(F.pmod("key", F.lit(len(slots))).cast("int")).agg(F.bit_or(F.expr(bits))))
         slots[filled[0].to_numpy()] = filled[1].to_numpy()
         return cls(slots)
 

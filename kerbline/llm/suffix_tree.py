@@ -3,24 +3,26 @@
 Tokens and grams are those of `kerbline.llm.grams`. A context's parent in the tree is its suffix.
 
 The tree grows with the corpus and stays on the executors. Only its most frequent grams are broadcast for scoring; the
-others are joined.
+others are shuffled into buckets by key, where they meet the documents' requests for them.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import bounds_of, list_array
+from kerbline.llm.arrays import bounds_of, list_array, mix, owners
 from kerbline.llm.corpus import texts_of
-from kerbline.llm.execution import Batches, Scratch, checkpoint, map_batches
-from kerbline.llm.grams import Tokens, count_words, longer_grams, passes_for, repeated_grams
+from kerbline.llm.execution import Batches, Scratch, checkpoint, map_batches, map_group_pairs
+from kerbline.llm.grams import Tokens, count_words, longer_grams, passes_for, repeated_grams, tokenized
 from kerbline.llm.key_filter import KeyFilter
 from kerbline.llm.words import text_chunks
 from kerbline.operators.evaluation import cores
@@ -28,11 +30,15 @@ from kerbline.operators.evaluation import cores
 PSEUDO_COUNT = 0.1
 
 _CHUNK_BYTES = 2**20
-_WEIGHTS_PER_TASK = 500_000
-# A joined gram is stored and shuffled, and its weight is shuffled back: some ten times the disk of a token.
-_TOKENS_PER_JOINED_GRAM = 6
+_KEYS_PER_BUCKET = 1_000_000
+_WEIGHTS_DEALT_AT_ONCE = 500_000
+# A shuffled request takes a few times the disk of a token in a compressed text.
+_TOKENS_PER_REQUEST = 1.25
 _WEIGHTS = ("known", "base", "gain")
-_SUMS_SCHEMA = "doc_id long, n_tokens long, known long, base double, gain double, rare array<long>"
+_SUMS = ("n_tokens", *_WEIGHTS)
+_SUMS_SCHEMA = "doc_id long, n_tokens long, known long, base double, gain double"
+_REQUESTS_SCHEMA = f"bucket long, doc_id array<long>, key array<long>, sums array<struct<{_SUMS_SCHEMA}>>"
+_DEALT_SCHEMA = "bucket long, key array<long>, known array<long>, base array<double>, gain array<double>"
 
 
 @dataclass(frozen=True)
@@ -58,13 +64,16 @@ class SuffixTreeModel:
         frequent, rare, rare_count, rare_seen = _split_by_frequency(self.weights, broadcast_grams)
         broadcast = docs.sparkSession.sparkContext.broadcast
         table = broadcast([column.to_numpy() for column in frequent.toArrow().columns])
-        add_up = partial(_add_frequent, table, broadcast(KeyFilter.of(rare, rare_count)), self._longest_gram())
-        texts, passes = texts_of(docs), passes_for(rare_seen, self.train_tokens / _TOKENS_PER_JOINED_GRAM)
+        texts, passes = texts_of(docs), passes_for(rare_seen, self.train_tokens / _TOKENS_PER_REQUEST)
+        buckets = max(12 * cores(docs), (rare_count + rare_seen // passes) // _KEYS_PER_BUCKET)
+        add_up = partial(_add_frequent, table, broadcast(KeyFilter.of(rare, rare_count)), self._longest_gram(), buckets)
+        dealt = map_batches(rare, partial(_deal_weights, buckets), _DEALT_SCHEMA)
 
         def one_pass(number: int) -> DataFrame:
             chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
-            with Scratch(docs.sparkSession) as scratch:
-                return checkpoint(_add_rare(scratch.keep(map_batches(chosen, add_up, _SUMS_SCHEMA)), rare, rare_count))
+            requests = map_batches(chosen, add_up, _REQUESTS_SCHEMA)
+            terms = map_group_pairs(requests, dealt, "bucket", _add_rare, _SUMS_SCHEMA)
+            return checkpoint(terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS)))
 
         totals = reduce(DataFrame.union, map(one_pass, range(passes)))
         unknown = math.log10(PSEUDO_COUNT / _root_mass(self.train_tokens, self.vocabulary))
@@ -92,33 +101,43 @@ def fit_suffix_tree(
     """
     if max_depth < 1 or min_count < 1:
         raise ValueError("max_depth and min_count must be at least 1")
-    texts, lasting = texts_of(docs), Scratch(docs.sparkSession)
+    lasting = Scratch(docs.sparkSession)
     # Left out, a word seen twice is as good as new, so only a third occurrence can make a divergence positive.
     min_repeats = 3 if min_divergence > 0 else 2
     with Scratch(docs.sparkSession) as scratch:
-        words = scratch.keep(count_words(texts))
-        tokens, vocabulary = words.selectExpr("zeroifnull(sum(seen))", "count(*)").first()
-        smoothed, mass = F.col("seen") + PSEUDO_COUNT, _root_mass(tokens, vocabulary)
-        grams = words.withColumns(
-            {"context": F.lit(0).cast("long"), "probability": smoothed / mass, "left_out": (smoothed - 1) / (mass - 1)}
-        )
+        with Scratch(docs.sparkSession) as counting:
+            texts = counting.keep(tokenized(texts_of(docs)))
+            words = scratch.keep(count_words(texts))
+            tokens, vocabulary = words.selectExpr("zeroifnull(sum(seen))", "count(*)").first()
+            grams, levels = _at_root(words, _root_mass(tokens, vocabulary)), []
+            for depth in range(1, max_depth + 1):
+                wanted = grams.where(F.col("seen") >= max(min_count, min_repeats))
+                with Scratch(docs.sparkSession) as counts:
+                    longer = repeated_grams(texts, wanted, counts, depth=depth, tokens=tokens, min_repeats=min_repeats)
+                    longer = _with_parents(longer.where(F.col("occurrences") >= min_count), grams)
+                    grams = _with_probabilities(scratch.keep(longer))
+                levels.append(grams)
 
-        levels = []
-        for depth in range(1, max_depth + 1):
-            candidates = grams.where(F.col("seen") >= max(min_count, min_repeats))
-            with Scratch(docs.sparkSession) as counts:
-                longer = repeated_grams(texts, candidates, counts, depth=depth, tokens=tokens, min_repeats=min_repeats)
-                longer = _with_parents(longer.where(F.col("occurrences") >= min_count), grams)
-                grams = _with_probabilities(scratch.keep(longer))
-            levels.append(grams)
         contexts = _retained_contexts(levels, min_divergence, lasting)
-        return SuffixTreeModel(contexts, lasting.keep(_weights(words, levels, contexts)), tokens, vocabulary)
+        predicted = [
+            scratch.keep(_predicted(grams, contexts.where(F.col("depth") == depth)))
+            for depth, grams in enumerate(levels, 1)
+        ]
+        return SuffixTreeModel(contexts, lasting.keep(_weights(words, predicted, contexts)), tokens, vocabulary)
 
 
 def _root_mass(tokens: int, vocabulary: int) -> float:
     return tokens + PSEUDO_COUNT * (vocabulary + 1)
 
 
+def _at_root(words: DataFrame, mass: float) -> DataFrame:
+    """The words as grams of the empty context, with the columns of `_with_probabilities`."""
+    smoothed = F.col("seen") + PSEUDO_COUNT
+    return words.withColumns(
+        {"context": F.lit(0).cast("long"), "probability": smoothed / mass, "left_out": (smoothed - 1) / (mass - 1)}
+    )
+
+
 def _with_parents(grams: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add the ``parent`` of each gram's context, and the probabilities that it gives the gram's last word."""
     parents = shorter.selectExpr(
@@ -154,15 +173,22 @@ def _retained_contexts(levels: list[DataFrame], min_divergence: float, scratch:
     return reduce(DataFrame.union, retained)
 
 
-def _weights(words: DataFrame, levels: list[DataFrame], contexts: DataFrame) -> DataFrame:
+def _predicted(grams: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The grams of these contexts, with the ``gain`` of each over a word that did not follow its context twice."""
+    gain = "log10(probability * occurrences / (followers * inherited)) AS gain"
+    gains = grams.selectExpr("context", "key", "seen", gain)
+    return gains.join(contexts.select("context").hint("shuffle_hash"), "context").drop("context")
+
+
+def _weights(words: DataFrame, predicted: list[DataFrame], contexts: DataFrame) -> DataFrame:
     """What each gram adds to the scores of a text: as a word, as a context, and as a word after a context."""
     base = F.log10(F.col("seen") / PSEUDO_COUNT + 1).alias("base")
     as_words = words.select("key", "seen", F.lit(1).alias("known"), base, F.lit(0.0).alias("gain"))
     as_contexts = contexts.selectExpr("context", "occurrences", "0", "0D", "log10(followers / occurrences)")
-    predicted = reduce(DataFrame.union, levels).join(contexts.hint("merge"), "context", "semi")
-    gain = "log10(probability * occurrences / (followers * inherited))"
-    parts = as_words.union(as_contexts).union(predicted.selectExpr("key", "seen", "0", "0D", gain))
-    return parts.groupBy("key").agg(F.max("seen").alias("seen"), *(F.sum(name).alias(name) for name in _WEIGHTS))
+    parts = [as_words, as_contexts, *(grams.selectExpr("key", "seen", "0", "0D", "gain") for grams in predicted)]
+    # A key stands in each part at most once, so summing before the shuffle would save nothing.
+    dealt = reduce(DataFrame.union, parts).repartition("key")
+    return dealt.groupBy("key").agg(F.max("seen").alias("seen"), *(F.sum(name).alias(name) for name in _WEIGHTS))
 
 
 def _split_by_frequency(weights: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int, int]:
@@ -176,8 +202,8 @@ def _split_by_frequency(weights: DataFrame, most: int) -> tuple[DataFrame, DataF
     return weights.where(~is_rare).drop("seen"), weights.where(is_rare).drop("seen"), int(below[rare_bands]), rare_seen
 
 
-def _add_frequent(frequent: Broadcast, rare: Broadcast, longest: int, batches: Batches) -> Batches:
-    """Each document's sums over its frequent grams, and the keys of its other grams that may have a weight."""
+def _add_frequent(frequent: Broadcast, rare: Broadcast, longest: int, buckets: int, batches: Batches) -> Batches:
+    """By bucket: documents' ``sums`` over their frequent grams, and requests for others that may have a weight."""
     frequent_keys, *weights = frequent.value
     index = pd.Index(frequent_keys)
     weights = {name: np.append(values, 0) for name, values in zip(_WEIGHTS, weights)}
@@ -198,15 +224,46 @@ def _add_frequent(frequent: Broadcast, rare: Broadcast, longest: int, batches: B
             places = places[rows[places] < 0]
             asked[places, length - 1] = rare.value.passes(keys[-1][places])
             possible = (rows >= 0) | asked[:, length - 1]
-        cells = np.flatnonzero(asked)
-        others = list_array(np.column_stack(keys).take(cells), np.searchsorted(cells, tokens.bounds * longest))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(tokens.bounds), **sums, "rare": others})
-
-
-def _add_rare(sums: DataFrame, rare: DataFrame, rare_count: int) -> DataFrame:
-    """Each document's totals: its sums from `_add_frequent`, and the weights of the grams that those left open."""
-    tasks = max(2 * cores(sums), math.ceil(rare_count / _WEIGHTS_PER_TASK))
-    asked = sums.select("doc_id", F.explode("rare").alias("key")).repartition(tasks, "key")
-    joined = asked.join(rare.repartition(tasks, "key").hint("shuffle_hash"), "key")
-    terms = sums.drop("rare").unionByName(joined.drop("key"), allowMissingColumns=True)
-    return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", *_WEIGHTS)))
+        cells, doc_ids = np.flatnonzero(asked), chunk["doc_id"].to_numpy()
+        wanted, askers = np.column_stack(keys).take(cells), doc_ids[owners(tokens.bounds)[cells // longest]]
+        sums = pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(tokens.bounds), **sums}).to_struct_array()
+        of_keys, of_docs = _bucket_of(wanted, buckets), _bucket_of(mix(doc_ids), buckets)
+        used = np.flatnonzero(np.bincount(np.append(of_keys, of_docs)))
+        requests = _lists_by_bucket(used, of_keys, {"doc_id": askers, "key": wanted})
+        yield pa.record_batch({**requests, **_lists_by_bucket(used, of_docs, {"sums": sums})})
+
+
+def _deal_weights(buckets: int, batches: Batches) -> Batches:
+    """The weights by bucket, dealt from many batches at once so that the lists are long."""
+    for batch in batches:
+        weights = pa.concat_batches([batch, *islice(batches, _WEIGHTS_DEALT_AT_ONCE // max(len(batch), 1))])
+        bucket = _bucket_of(weights["key"].to_numpy(), buckets)
+        columns = {name: weights[name] for name in ("key", *_WEIGHTS)}
+        yield pa.record_batch(_lists_by_bucket(np.flatnonzero(np.bincount(bucket)), bucket, columns))
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each key, in the narrowest type, which sorts fastest."""
+    return (((keys & 0x7FFFFFFF) * buckets) >> 31).astype(np.min_scalar_type(buckets))
+
+
+def _lists_by_bucket(used: np.ndarray, bucket: np.ndarray, columns: dict) -> dict:
+    """For each ``used`` bucket, in rising order, a list of each column's values that fall in it."""
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.append(np.searchsorted(bucket[order], used), len(order))
+    lists = {name: list_array(values.take(order), bounds) for name, values in columns.items()}
+    return {"bucket": used.astype(np.int64), **lists}
+
+
+def _add_rare(requests: pa.Table, weights: pa.Table) -> pa.Table:
+    """A bucket's terms of the documents' totals: the sums that it was dealt, and the weights that it was asked for."""
+
+    def flat(table: pa.Table, name: str) -> np.ndarray:
+        return pc.list_flatten(table[name]).to_numpy()
+
+    rows = pd.Index(flat(weights, "key")).get_indexer(flat(requests, "key"))
+    owner, doc_ids = pd.factorize(flat(requests, "doc_id")[rows >= 0])
+    sums = {name: np.bincount(owner, flat(weights, name)[rows[rows >= 0]]) for name in _WEIGHTS}
+    rare = pa.table({"doc_id": doc_ids, "n_tokens": np.zeros_like(doc_ids), **sums})
+    frequent = pa.table(pc.list_flatten(requests["sums"]).flatten(), rare.column_names)
+    return pa.concat_tables([frequent, rare.cast(frequent.schema)]).combine_chunks()

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.llm import grams
 from kerbline.llm.jobs import score_documents
@@ -102,6 +103,21 @@ def test_several_passes_and_split_contexts_change_no_score(spark, monkeypatch):
     assert by_id(model.score(corpus(spark, texts), broadcast_grams=50)) == expected
 
 
+def test_the_texts_are_read_once_for_fitting_and_once_for_scoring(spark, monkeypatch):
+    monkeypatch.setattr(grams, "LEAST_GRAMS_PER_PASS", 1000)
+    draw = random.Random(9)
+    vocabulary = words(draw, 300)
+    texts, reads = [patterned_text(draw, vocabulary) for _ in range(100)], spark.sparkContext.accumulator(0)
+    docs = corpus(spark, texts).withColumn("text", F.udf(lambda text: reads.add(1) or text)("text"))
+
+    model = fit_suffix_tree(docs, max_depth=1)
+    assert reads.value == len(texts)
+    plain = PlainTree(texts, 1)
+    expected = {doc_id: pytest.approx(plain.scores(text)) for doc_id, text in enumerate(texts)}
+    assert by_id(model.score(docs, broadcast_grams=0)) == expected
+    assert reads.value == 2 * len(texts)
+
+
 def test_fitting_leaves_only_the_model_on_disk(spark, sample_dir):
     def tables():
         return set(find(spark, path_in(shared_folder(spark), "*", "*")))

@@ -1,6 +1,7 @@
 """Comparison of a job's result with DuckDB SQL over the same tables."""
 
 import io
+import uuid
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -49,3 +50,14 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def spark_jobs(spark, work) -> int:
+    """How many Spark jobs a call starts, in its own thread and in those that it opens."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

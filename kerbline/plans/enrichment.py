@@ -40,6 +40,9 @@ _SHOWN = {
 # Any ticket is taken to have this many copies, so that only the few with more need looking up.
 _USUAL_MOST_COPIES = 2
 
+# With this many uneven tasks for each core, little of a stage is spent waiting for the last one.
+_SPLITS_PER_CORE = 8
+
 
 def side_lookup(side: Side, rows: DataFrame) -> Lookup:
     """A side table with its flag, computed, measured and keyed for `enriched`."""
@@ -114,7 +117,8 @@ def enrich_tickets(
     tickets, lookups = _inputs(spark, data_dir, stored_dir, chosen)
     if ticket_fraction < 1:
         tickets = sample_fraction(tickets, ticket_fraction, seed)
-    return store(enriched(tickets, lookups), out_dir, _table_name(chosen), compression)
+    with session_settings(spark, _small_splits(spark)):
+        return store(enriched(tickets, lookups), out_dir, _table_name(chosen), compression)
 
 
 def enrich_with_businesses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -172,7 +176,7 @@ def sample_enriched_tickets(
         draw = partial(sample_fraction, read_stored(spark, stored_dir, name))
     else:
         draw = partial(enriched_sample, *_inputs(spark, data_dir, stored_dir, SIDES.values()))
-    with session_settings(spark, COMPILABLE_METHODS):
+    with session_settings(spark, COMPILABLE_METHODS | _small_splits(spark)):
         return _overview(store(draw(fraction, seed), out_dir, "enriched_sample"))
 
 
@@ -225,6 +229,16 @@ def _with_large_sides(tickets: DataFrame, lookups: Sequence[Lookup]) -> DataFram
     return joined
 
 
+def _small_splits(spark: SparkSession) -> dict[str, str]:
+    """The setting for reading the tickets in many small splits, unless the session has chosen their number.
+
+    Spark plans one split per core, by size on disk. The tickets of some months have far more matches than others, so
+    most cores would wait for the split that holds those.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    return {setting: spark.conf.get(setting, None) or str(_SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)}
+
+
 def _table_name(sides: Iterable[Side]) -> str:
     return "_".join(["tickets_with", *(side.name for side in sides)])
 

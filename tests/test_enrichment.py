@@ -15,7 +15,7 @@ from kerbline.session import session_settings
 from kerbline.sources.sinks import write_csv
 from kerbline.sources.tables import read_tickets
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import dictionary_line, ticket, write_tables
+from tests.tables import deliver, dictionary_line, ticket, write_tables
 
 
 @pytest.fixture
@@ -65,6 +65,23 @@ def test_sides_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir):
     assert_same_rows(wide, run_sql(enrichment_sql.TICKETS_WITH_ALL_SIDES, awkward_dir))
 
 
+def test_files_with_many_matches_are_not_left_to_one_task(spark, one_of_each, out_dir):
+    place = {"event_borough": "Manhattan", "event_location": "Oak Park"}
+    day = {"start_date_time": "2021-03-01", "end_date_time": "2021-03-01"}
+    write_tables(one_of_each, permitted_events=[{"event_id": number, **day, **place} for number in range(20)])
+    busy = [[ticket(summons_number=number) for number in [*range(47), 7, None, None]]] * 4
+    quiet = [[ticket(issue_date="2021-03-02")]] * 4 * spark.sparkContext.defaultParallelism
+    Path(one_of_each, "tickets.parquet").unlink()
+    for tickets in busy + quiet:
+        deliver(one_of_each, "tickets", tickets)
+
+    wide = enrichment.enrich_all_sides(spark, one_of_each, out_dir)
+    assert_same_rows(wide, run_sql(enrichment_sql.TICKETS_WITH_ALL_SIDES, one_of_each))
+    written = [pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/*.parquet")]
+    assert (sum(written), max(written)) == (4 * 50 * 20 + len(quiet), 50 * 20)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_without_the_fallback_a_first_code_of_zero_drops_the_ticket(spark, one_of_each):
     write_tables(one_of_each, tickets=[ticket(), ticket(), ticket(street_code1=0, street_code2=100)])
     assert enrichment.enrich_by_street_fallback(spark, one_of_each, fallback=False).count() == 1

@@ -75,8 +75,8 @@ def test_files_with_many_matches_are_not_left_to_one_task(spark, one_of_each, ou
     for tickets in busy + quiet:
         deliver(one_of_each, "tickets", tickets)
 
-    wide = enrichment.enrich_all_sides(spark, one_of_each, out_dir)
-    assert_same_rows(wide, run_sql(enrichment_sql.TICKETS_WITH_ALL_SIDES, one_of_each))
+    wide = enrichment.enrich_with_events(spark, one_of_each, out_dir)
+    assert_same_rows(wide, run_sql(enrichment_sql.TICKETS_WITH_EVENTS, one_of_each))
     written = [pq.read_metadata(file).num_rows for file in Path(out_dir).glob("*/*.parquet")]
     assert (sum(written), max(written)) == (4 * 50 * 20 + len(quiet), 50 * 20)
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import list_array, mix, run_bounds
+from kerbline.llm.arrays import list_array, mix, run_bounds, slices_of
+from kerbline.llm.buckets import place_of
 from kerbline.llm.execution import Batches, Scratch, map_batches, map_groups
 from kerbline.llm.key_filter import KeyFilter
 from kerbline.llm.words import folded_word_hashes, text_chunks
@@ -29,8 +31,11 @@ LEAST_GRAMS_PER_PASS = 5_000_000
 _END = -1
 # A shuffled gram takes about five times the disk of a token in a compressed text.
 _TOKENS_PER_SHUFFLED_GRAM = 3
-# The lower bits of a key choose its slot in a filter, so they must not choose its pass too.
-_PASS_SHIFT = 24
+# The other bits of a key place it in a filter, so they must not choose its pass too.
+_PASS_BITS = 0x3FFF << 32
+# The arrays derived from so many tokens stay in a core's cache.
+_CACHED_TOKENS = 2**15
+_CHUNKS_SUMMED_AT_ONCE = 8
 _PART_SCHEMA = "bucket long, context array<long>, suffix array<long>, seen array<int>"
 _SUM_SCHEMA = "context long, suffix long, key long, seen long, occurrences long, followers long, is_split boolean"
 
@@ -75,7 +80,9 @@ def tokenized(texts: DataFrame) -> DataFrame:
 
 def count_words(texts: DataFrame) -> DataFrame:
     """The ``key`` of each distinct token of `tokenized` texts, and how often it is ``seen``."""
-    return map_batches(texts, _count_words, "key long, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
+    # A task has summed its own words already, so summing before the shuffle would save nothing.
+    counts = map_batches(texts, _count_words, "key long, seen long").repartition("key")
+    return counts.groupBy("key").agg(F.sum("seen").alias("seen"))
 
 
 def repeated_grams(
@@ -97,9 +104,10 @@ def repeated_grams(
     )
 
     def one_pass(number: int) -> DataFrame:
-        chosen = contexts.where(F.pmod(F.shiftright("key", _PASS_SHIFT), F.lit(passes)) == number)
+        share = range(*((_PASS_BITS + 1) * end // passes for end in (number, number + 1)))
+        chosen = contexts.where(F.col("key").bitwiseAND(_PASS_BITS).between(share.start, share.stop - 1))
         wanted = context.broadcast(KeyFilter.of(chosen, count // passes))
-        parts = map_batches(texts, partial(_count_grams, depth, number, passes, wanted, buckets), _PART_SCHEMA)
+        parts = map_batches(texts, partial(_count_grams, depth, share, wanted, buckets), _PART_SCHEMA)
         sums = scratch.keep(map_groups(parts, ["bucket"], partial(_sum_grams, buckets, min_repeats), _SUM_SCHEMA))
         wanted.destroy()
         return sums
@@ -117,8 +125,10 @@ class _Buckets:
 
     def part_hashes(self, contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """A 31-bit hash of the context of each gram, or of its part of a crowded one."""
-        parts = np.append(self.parts, 1)[pd.Index(self.crowded).get_indexer(contexts)]
-        return mix(contexts + (suffixes & 0x7FFFFFFF) % parts) & 0x7FFFFFFF
+        if len(self.crowded):
+            parts = np.append(self.parts, 1).take(pd.Index(self.crowded).get_indexer(contexts))
+            contexts = contexts + place_of(suffixes, parts)
+        return mix(contexts) & 0x7FFFFFFF
 
     def of(self, part_hashes: np.ndarray) -> np.ndarray:
         """The bucket of each hash, which rises with it."""
@@ -140,29 +150,39 @@ def _tokenize(batches: Batches) -> Batches:
 def _chunks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The words, codes and bounds in each row of `tokenized` texts."""
     for batch in batches:
-        for row in batch.to_pylist():
-            yield tuple(map(np.frombuffer, row.values(), (np.int64, np.int32, np.int64)))
+        for row in zip(*batch.columns):
+            yield tuple(map(np.frombuffer, (cell.as_buffer() for cell in row), (np.int64, np.int32, np.int64)))
 
 
 def _count_words(batches: Batches) -> Batches:
-    for words, codes, _ in _chunks(batches):
-        yield pa.record_batch({"key": words, "seen": np.bincount(codes)})
-
-
-def _count_grams(
-    depth: int, number: int, passes: int, wanted: Broadcast, buckets: _Buckets, batches: Batches
-) -> Batches:
-    """For each chunk of texts and each bucket, the counts of the grams that belong to one pass."""
-    for words, codes, text_bounds in _chunks(batches):
-        tokens = Tokens(words.take(codes), text_bounds)
+    counted = ((words, np.bincount(codes)) for words, codes, _ in _chunks(batches))
+    for chunks in batched(counted, _CHUNKS_SUMMED_AT_ONCE):
+        words, counts = map(np.concatenate, zip(*chunks))
+        owner, distinct = pd.factorize(words)
+        yield pa.record_batch({"key": distinct, "seen": np.bincount(owner, counts).astype(np.int64)})
+
+
+def _wanted_grams(
+    depth: int, share: range, wanted: KeyFilter, words: np.ndarray, codes: np.ndarray, text_bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The contexts and suffixes of a chunk's grams that belong to one pass, for a few texts at a time."""
+    for rows in slices_of(np.diff(text_bounds), _CACHED_TOKENS):
+        bounds = text_bounds[rows.start : rows.stop + 1]
+        tokens = Tokens(words.take(codes[bounds[0] : bounds[-1]]), bounds - bounds[0])
         suffixes = tokens.keys
         for _ in range(1, depth):
             suffixes = longer_grams(suffixes)
         contexts = np.roll(suffixes, 1)
-        places = np.flatnonzero(tokens.fits(depth + 1) & ((contexts >> _PASS_SHIFT) % passes == number))
-        places = places[wanted.value.passes(contexts[places])]
-        contexts, suffixes = contexts[places], suffixes[places]
+        bits = contexts & _PASS_BITS
+        places = np.flatnonzero(tokens.fits(depth + 1) & (bits >= share.start) & (bits < share.stop))
+        places = places.compress(wanted.passes(contexts.take(places)))
+        yield contexts.take(places), suffixes.take(places)
 
+
+def _count_grams(depth: int, share: range, wanted: Broadcast, buckets: _Buckets, batches: Batches) -> Batches:
+    """For each chunk of texts and each bucket, the counts of the grams that belong to one pass."""
+    for chunk in _chunks(batches):
+        contexts, suffixes = map(np.concatenate, zip(*_wanted_grams(depth, share, wanted.value, *chunk)))
         keys, parts = _gram_keys(contexts, suffixes), buckets.part_hashes(contexts, suffixes)
         # Side by side, the grams of a context also compress better in the shuffle.
         order = np.argsort((parts << 32) | (keys & 0xFFFFFFFF))

@@ -1,12 +1,17 @@
 """A Bloom filter of bounded size, which spares a shuffle the keys that cannot be in a table."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from kerbline.llm.execution import collect_table
+from kerbline.llm.arrays import list_array
+from kerbline.llm.buckets import KEYS_PER_BUCKET, bucket_of, deal, long_batches, place_of
+from kerbline.llm.execution import Batches, collect_table, map_batches, map_groups
 
 _MOST_SLOTS = 2**23
 _KEYS_PER_SLOT = 6
@@ -21,14 +26,42 @@ class KeyFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, count: int) -> "KeyFilter":
-        """The filter for the 64-bit hashes in the column ``key`` of so many rows."""
-        slots = np.zeros(min(count // _KEYS_PER_SLOT + 1, _MOST_SLOTS), np.int64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in _BIT_FIELDS)
-        filled = collect_table(rows.groupBy(F.pmod("key", F.lit(len(slots))).cast("int")).agg(F.bit_or(F.expr(bits))))
-        slots[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(slots)
+        """The filter for so many 64-bit hashes, which stand in the column ``key`` one by one or in lists."""
+        buckets = count // KEYS_PER_BUCKET + 1
+        width = max(min(count // _KEYS_PER_SLOT, _MOST_SLOTS) // buckets, 1)
+        dealt = map_batches(rows.select("key"), partial(_deal_keys, buckets), "bucket long, key array<long>")
+        parts = map_groups(dealt, ["bucket"], partial(_fill_slots, buckets, width), "bucket long, slots array<long>")
+        filled = collect_table(parts, narrow=rows.schema["key"].dataType == LongType())
+        slots = np.zeros((buckets, width), np.int64)
+        for bucket, part in zip(filled["bucket"].to_pylist(), filled["slots"]):
+            slots[bucket] = part.values.to_numpy()
+        return cls(slots.ravel())
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """Which keys may be in the set."""
-        bits = np.bitwise_or.reduce([1 << ((keys >> field) & 63) for field in _BIT_FIELDS])
-        return self.slots[keys % len(self.slots)] & bits == bits
+        bits = _bits_of(keys)
+        return self.slots.take(place_of(keys, len(self.slots))) & bits == bits
+
+
+def _bits_of(keys: np.ndarray) -> np.ndarray:
+    bits = np.zeros_like(keys)
+    for field in _BIT_FIELDS:
+        bits |= 1 << ((keys >> field) & 63)
+    return bits
+
+
+def _deal_keys(buckets: int, batches: Batches) -> Batches:
+    for batch in long_batches(pa.record_batch({"key": _flat(batch["key"])}) for batch in batches):
+        yield deal(bucket_of(batch["key"].to_numpy(), buckets), {"key": batch["key"]})
+
+
+def _flat(keys: pa.Array) -> pa.Array:
+    return keys.flatten() if pa.types.is_nested(keys.type) else keys
+
+
+def _fill_slots(buckets: int, width: int, dealt: pa.Table) -> pa.Table:
+    """A bucket's own stretch of the slots: bucket and slot rise with the same bits of a key."""
+    keys, slots = pc.list_flatten(dealt["key"]).to_numpy(), np.zeros(width, np.int64)
+    bucket = dealt["bucket"][0].as_py()
+    np.bitwise_or.at(slots, place_of(keys, buckets * width) - bucket * width, _bits_of(keys))
+    return pa.table({"bucket": [bucket], "slots": list_array(slots, np.array([0, width]))})

@@ -7,9 +7,9 @@ others are shuffled into buckets by key, where they meet the documents' requests
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import bounds_of, list_array, mix, owners
+from kerbline.llm.arrays import bounds_of, list_array, mix, owners, run_bounds
+from kerbline.llm.buckets import KEYS_PER_BUCKET, bucket_of, deal, lists_by_bucket, long_batches
 from kerbline.llm.corpus import texts_of
 from kerbline.llm.execution import Batches, Scratch, checkpoint, map_batches, map_group_pairs
 from kerbline.llm.grams import Tokens, count_words, longer_grams, passes_for, repeated_grams, tokenized
@@ -30,15 +31,16 @@ from kerbline.operators.evaluation import cores
 PSEUDO_COUNT = 0.1
 
 _CHUNK_BYTES = 2**20
-_KEYS_PER_BUCKET = 1_000_000
-_WEIGHTS_DEALT_AT_ONCE = 500_000
 # A shuffled request takes a few times the disk of a token in a compressed text.
 _TOKENS_PER_REQUEST = 1.25
 _WEIGHTS = ("known", "base", "gain")
 _SUMS = ("n_tokens", *_WEIGHTS)
 _SUMS_SCHEMA = "doc_id long, n_tokens long, known long, base double, gain double"
-_REQUESTS_SCHEMA = f"bucket long, doc_id array<long>, key array<long>, sums array<struct<{_SUMS_SCHEMA}>>"
-_DEALT_SCHEMA = "bucket long, key array<long>, known array<long>, base array<double>, gain array<double>"
+_REQUESTS_SCHEMA = (
+    f"bucket long, doc_id array<long>, asks array<int>, key array<long>, sums array<struct<{_SUMS_SCHEMA}>>"
+)
+_BANDS_SCHEMA = "band long, key array<long>, seen array<long>, weight array<double>, size long, all_seen long"
+_DEALT_SCHEMA = "bucket long, key array<long>, weight array<double>, is_word boolean"
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,24 @@ class SuffixTreeModel:
 
     A text's log10 probability is a sum over its grams. Each token starts as an unknown word; a known word adds its
     ``base``, and each retained context, and each word that it predicts, adds a ``gain`` over the context's parent.
+
+    The weights are stored as ``bands``, lists of about equally frequent ones, which are far cheaper to read than rows.
+    A gram that is also a context stands there twice, both times in the same band.
     """
 
     contexts: DataFrame
-    weights: DataFrame
+    bands: DataFrame
     train_tokens: int
     vocabulary: int
 
+    @property
+    def weights(self) -> DataFrame:
+        """Per gram: its ``key``, how often it was ``seen``, 1 if it is a ``known`` word, ``base`` and ``gain``."""
+        terms = self.bands.selectExpr("is_word", "inline(arrays_zip(key, seen, weight))").selectExpr(
+            "key", "seen", "int(is_word) AS known", "if(is_word, weight, 0) AS base", "if(is_word, 0, weight) AS gain"
+        )
+        return terms.groupBy("key").agg(F.max("seen").alias("seen"), *(F.sum(name).alias(name) for name in _WEIGHTS))
+
     def score(self, docs: DataFrame, *, broadcast_grams: int = 500_000) -> DataFrame:
         """Per document: ``n_tokens``, ``n_known`` (seen in training) and two log10 probabilities of the text.
 
@@ -61,11 +74,11 @@ class SuffixTreeModel:
         empty text is its end token alone. A model of no documents gives every text 0. At most ``broadcast_grams``
         weights go to every task, which keeps hot keys out of the join for the rest and changes no result.
         """
-        frequent, rare, rare_count, rare_seen = _split_by_frequency(self.weights, broadcast_grams)
+        frequent, rare, rare_count, rare_seen = _split_by_frequency(self.bands, broadcast_grams)
         broadcast = docs.sparkSession.sparkContext.broadcast
-        table = broadcast([column.to_numpy() for column in frequent.toArrow().columns])
+        table = broadcast(_by_key(frequent.toArrow()))
         texts, passes = texts_of(docs), passes_for(rare_seen, self.train_tokens / _TOKENS_PER_REQUEST)
-        buckets = max(12 * cores(docs), (rare_count + rare_seen // passes) // _KEYS_PER_BUCKET)
+        buckets = max(12 * cores(docs), (rare_count + rare_seen // passes) // KEYS_PER_BUCKET)
         add_up = partial(_add_frequent, table, broadcast(KeyFilter.of(rare, rare_count)), self._longest_gram(), buckets)
         dealt = map_batches(rare, partial(_deal_weights, buckets), _DEALT_SCHEMA)
 
@@ -119,11 +132,8 @@ def fit_suffix_tree(
                 levels.append(grams)
 
         contexts = _retained_contexts(levels, min_divergence, lasting)
-        predicted = [
-            scratch.keep(_predicted(grams, contexts.where(F.col("depth") == depth)))
-            for depth, grams in enumerate(levels, 1)
-        ]
-        return SuffixTreeModel(contexts, lasting.keep(_weights(words, predicted, contexts)), tokens, vocabulary)
+        bands = [lasting.keep(part, narrow=True) for part in _bands(words, levels, contexts)]
+        return SuffixTreeModel(contexts, reduce(DataFrame.union, bands), tokens, vocabulary)
 
 
 def _root_mass(tokens: int, vocabulary: int) -> float:
@@ -140,7 +150,8 @@ def _at_root(words: DataFrame, mass: float) -> DataFrame:
 
 def _with_parents(grams: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add the ``parent`` of each gram's context, and the probabilities that it gives the gram's last word."""
-    parents = shorter.selectExpr(
+    # The suffix of a repeated gram is repeated too.
+    parents = shorter.where("seen > 1").selectExpr(
         "key AS suffix", "context AS parent", "probability AS inherited", "left_out AS inherited_left_out"
     )
     return grams.join(parents.hint("merge"), "suffix").drop("suffix")
@@ -180,90 +191,113 @@ def _predicted(grams: DataFrame, contexts: DataFrame) -> DataFrame:
     return gains.join(contexts.select("context").hint("shuffle_hash"), "context").drop("context")
 
 
-def _weights(words: DataFrame, predicted: list[DataFrame], contexts: DataFrame) -> DataFrame:
+def _bands(words: DataFrame, levels: list[DataFrame], contexts: DataFrame) -> Iterator[DataFrame]:
     """What each gram adds to the scores of a text: as a word, as a context, and as a word after a context."""
-    base = F.log10(F.col("seen") / PSEUDO_COUNT + 1).alias("base")
-    as_words = words.select("key", "seen", F.lit(1).alias("known"), base, F.lit(0.0).alias("gain"))
-    as_contexts = contexts.selectExpr("context", "occurrences", "0", "0D", "log10(followers / occurrences)")
-    parts = [as_words, as_contexts, *(grams.selectExpr("key", "seen", "0", "0D", "gain") for grams in predicted)]
-    # A key stands in each part at most once, so summing before the shuffle would save nothing.
-    dealt = reduce(DataFrame.union, parts).repartition("key")
-    return dealt.groupBy("key").agg(F.max("seen").alias("seen"), *(F.sum(name).alias(name) for name in _WEIGHTS))
-
-
-def _split_by_frequency(weights: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int, int]:
-    """At most so many of the most frequent grams, the others, the number of those, and how often they were seen."""
-    band = F.floor(4 * F.log2("seen"))
-    sizes = sorted(weights.groupBy(band).agg(F.count("*"), F.sum("seen")).collect())
+
+    def in_bands(weights: DataFrame, is_word: bool = False) -> DataFrame:
+        bands = map_batches(weights.toDF("key", "seen", "weight"), _deal_bands, _BANDS_SCHEMA)
+        return bands.withColumn("is_word", F.lit(is_word))
+
+    yield in_bands(words.select("key", "seen", F.log10(F.col("seen") / PSEUDO_COUNT + 1)), is_word=True)
+    yield in_bands(contexts.selectExpr("context", "occurrences", "log10(followers / occurrences)"))
+    for depth, grams in enumerate(levels, 1):
+        yield in_bands(_predicted(grams, contexts.where(F.col("depth") == depth)))
+
+
+def _deal_bands(batches: Batches) -> Batches:
+    """Lists of weights by ``band``, of which four double the frequency, with their ``size`` and sum of ``seen``."""
+    for weights in long_batches(batches):
+        seen = weights["seen"].to_numpy()
+        band = (4 * np.log2(seen)).astype(np.uint8)
+        lists = deal(band, dict(zip(weights.column_names, weights.columns)))
+        totals = (np.bincount(band, values).astype(np.int64)[lists["bucket"].to_numpy()] for values in (None, seen))
+        yield pa.record_batch([*lists.columns, *totals], ["band", *weights.column_names, "size", "all_seen"])
+
+
+def _split_by_frequency(bands: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int, int]:
+    """At most so many of the most frequent weights, the others, the number of those, and how often they were seen."""
+    sizes = sorted(bands.groupBy("band").sum("size", "all_seen").collect())
     below = bounds_of([size for _, size, _ in sizes])
     rare_bands = np.searchsorted(below, below[-1] - most)
-    is_rare = band <= (sizes[rare_bands - 1][0] if rare_bands else -1)
-    rare_seen = sum(seen for _, _, seen in sizes[:rare_bands])
-    return weights.where(~is_rare).drop("seen"), weights.where(is_rare).drop("seen"), int(below[rare_bands]), rare_seen
+    is_rare = F.col("band") <= (sizes[rare_bands - 1][0] if rare_bands else -1)
+    frequent, rare = (bands.where(chosen).select("key", "weight", "is_word") for chosen in (~is_rare, is_rare))
+    return frequent, rare, int(below[rare_bands]), sum(seen for _, _, seen in sizes[:rare_bands])
+
+
+def _flat(lists: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return pc.list_flatten(lists[name]).to_numpy()
+
+
+def _by_key(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in lists of weights, and the base and gain of each. A last 0 is for keys that are not found."""
+    owner, keys = pd.factorize(_flat(lists, "key"))
+    is_word = np.repeat(lists["is_word"].to_numpy(), pc.list_value_length(lists["key"]).to_numpy())
+    weights = _flat(lists, "weight")
+    return keys, *(np.append(np.bincount(owner, weights * chosen), 0.0) for chosen in (is_word, ~is_word))
 
 
 def _add_frequent(frequent: Broadcast, rare: Broadcast, longest: int, buckets: int, batches: Batches) -> Batches:
     """By bucket: documents' ``sums`` over their frequent grams, and requests for others that may have a weight."""
-    frequent_keys, *weights = frequent.value
+    frequent_keys, base, gain = frequent.value
     index = pd.Index(frequent_keys)
-    weights = {name: np.append(values, 0) for name, values in zip(_WEIGHTS, weights)}
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens = Tokens.of(chunk["text"])
-        keys, starts = [tokens.keys], tokens.bounds[:-1]
-        sums = dict.fromkeys(_WEIGHTS, 0)
-        asked = np.zeros((len(tokens.keys), longest), bool)
-        # A gram has a weight only if its suffix has one.
-        possible = np.ones(len(tokens.keys), bool)
+        tokens, doc_ids = Tokens.of(chunk["text"]), chunk["doc_id"].to_numpy()
+        grams, starts, places = tokens.keys, tokens.bounds[:-1], np.arange(len(tokens.keys))
+        sums, gains, asked = {"doc_id": doc_ids, "n_tokens": np.diff(tokens.bounds)}, np.zeros(len(grams)), []
         for length in range(1, longest + 1):
             if length > 1:
-                keys.append(longer_grams(keys[-1]))
-            places = np.flatnonzero(possible & tokens.fits(length))
-            rows = np.full(len(possible), -1)
-            rows[places] = index.get_indexer(keys[-1][places])
-            sums = {name: sums[name] + np.add.reduceat(values[rows], starts) for name, values in weights.items()}
-            places = places[rows[places] < 0]
-            asked[places, length - 1] = rare.value.passes(keys[-1][places])
-            possible = (rows >= 0) | asked[:, length - 1]
-        cells, doc_ids = np.flatnonzero(asked), chunk["doc_id"].to_numpy()
-        wanted, askers = np.column_stack(keys).take(cells), doc_ids[owners(tokens.bounds)[cells // longest]]
-        sums = pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(tokens.bounds), **sums}).to_struct_array()
-        of_keys, of_docs = _bucket_of(wanted, buckets), _bucket_of(mix(doc_ids), buckets)
-        used = np.flatnonzero(np.bincount(np.append(of_keys, of_docs)))
-        requests = _lists_by_bucket(used, of_keys, {"doc_id": askers, "key": wanted})
-        yield pa.record_batch({**requests, **_lists_by_bucket(used, of_docs, {"sums": sums})})
+                grams, places = longer_grams(grams), places.compress(tokens.fits(length).take(places))
+            keys = grams.take(places)
+            rows = index.get_indexer(keys)
+            has_weight = rows >= 0
+            if length == 1:
+                bases = base.take(rows)
+                sums |= {"known": np.add.reduceat(bases > 0, starts), "base": np.add.reduceat(bases, starts)}
+            gains[places] += gain.take(rows)
+            others = np.flatnonzero(~has_weight)
+            others = others.compress(rare.value.passes(keys.take(others)))
+            asked.append((places.take(others), keys.take(others)))
+            has_weight[others] = True
+            # A gram has a weight only if its suffix has one.
+            places = places.compress(has_weight)
+        places, wanted = map(np.concatenate, zip(*asked))
+        sums = pa.record_batch({**sums, "gain": np.add.reduceat(gains, starts)})
+        yield _deal_requests(buckets, sums, owners(tokens.bounds).take(places), wanted)
+
+
+def _deal_requests(buckets: int, sums: pa.RecordBatch, askers: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """By bucket: some ``sums``, and the keys that their rows want. Each ``doc_id`` in turn ``asks`` for so many."""
+    doc_ids, of_keys = sums["doc_id"].to_numpy(), bucket_of(keys, buckets)
+    cells = (of_keys * np.int64(len(doc_ids)) + askers).astype(np.min_scalar_type(buckets * len(doc_ids)))
+    order = np.argsort(cells, kind="stable")
+    runs = run_bounds(cells.take(order))
+    firsts = order.take(runs[:-1])
+    of_runs, of_docs = of_keys.take(firsts), bucket_of(mix(doc_ids), buckets)
+    used = np.flatnonzero(np.bincount(np.append(of_runs, of_docs)))
+    asks = {"doc_id": doc_ids.take(askers.take(firsts)), "asks": np.diff(runs).astype(np.int32)}
+    wanted = list_array(keys.take(order), np.append(runs[np.searchsorted(of_runs, used)], len(keys)))
+    dealt_sums = lists_by_bucket(used, of_docs, {"sums": sums.to_struct_array()})
+    return pa.record_batch({**lists_by_bucket(used, of_runs, asks), "key": wanted, **dealt_sums})
 
 
 def _deal_weights(buckets: int, batches: Batches) -> Batches:
-    """The weights by bucket, dealt from many batches at once so that the lists are long."""
+    """Lists of weights dealt anew, by the bucket of their keys."""
     for batch in batches:
-        weights = pa.concat_batches([batch, *islice(batches, _WEIGHTS_DEALT_AT_ONCE // max(len(batch), 1))])
-        bucket = _bucket_of(weights["key"].to_numpy(), buckets)
-        columns = {name: weights[name] for name in ("key", *_WEIGHTS)}
-        yield pa.record_batch(_lists_by_bucket(np.flatnonzero(np.bincount(bucket)), bucket, columns))
-
-
-def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each key, in the narrowest type, which sorts fastest."""
-    return (((keys & 0x7FFFFFFF) * buckets) >> 31).astype(np.min_scalar_type(buckets))
-
-
-def _lists_by_bucket(used: np.ndarray, bucket: np.ndarray, columns: dict) -> dict:
-    """For each ``used`` bucket, in rising order, a list of each column's values that fall in it."""
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.append(np.searchsorted(bucket[order], used), len(order))
-    lists = {name: list_array(values.take(order), bounds) for name, values in columns.items()}
-    return {"bucket": used.astype(np.int64), **lists}
+        for is_word in pc.unique(batch["is_word"]):
+            lists = batch.filter(pc.equal(batch["is_word"], is_word))
+            keys = _flat(lists, "key")
+            dealt = deal(bucket_of(keys, buckets), {"key": keys, "weight": _flat(lists, "weight")})
+            yield dealt.append_column("is_word", pa.repeat(is_word, len(dealt)))
 
 
 def _add_rare(requests: pa.Table, weights: pa.Table) -> pa.Table:
     """A bucket's terms of the documents' totals: the sums that it was dealt, and the weights that it was asked for."""
-
-    def flat(table: pa.Table, name: str) -> np.ndarray:
-        return pc.list_flatten(table[name]).to_numpy()
-
-    rows = pd.Index(flat(weights, "key")).get_indexer(flat(requests, "key"))
-    owner, doc_ids = pd.factorize(flat(requests, "doc_id")[rows >= 0])
-    sums = {name: np.bincount(owner, flat(weights, name)[rows[rows >= 0]]) for name in _WEIGHTS}
-    rare = pa.table({"doc_id": doc_ids, "n_tokens": np.zeros_like(doc_ids), **sums})
+    keys, base, gain = _by_key(weights)
+    rows = pd.Index(keys).get_indexer(_flat(requests, "key"))
+    starts, base = bounds_of(_flat(requests, "asks"))[:-1], base.take(rows)
+    terms = {"known": base > 0, "base": base, "gain": gain.take(rows)}
+    sums = {name: np.add.reduceat(values, starts) for name, values in terms.items()}
+    rare = pa.table({"doc_id": _flat(requests, "doc_id"), "n_tokens": np.zeros_like(starts), **sums})
+    rare = rare.filter(np.logical_or.reduceat(rows >= 0, starts))
     frequent = pa.table(pc.list_flatten(requests["sums"]).flatten(), rare.column_names)
     return pa.concat_tables([frequent, rare.cast(frequent.schema)]).combine_chunks()

@@ -118,6 +118,27 @@ def test_the_texts_are_read_once_for_fitting_and_once_for_scoring(spark, monkeyp
     assert reads.value == 2 * len(texts)
 
 
+def test_the_weights_are_stored_in_far_fewer_rows_than_there_are_grams(spark):
+    draw = random.Random(10)
+    vocabulary = words(draw, 20_000)
+    texts = [" ".join(draw.choices(vocabulary, k=2000)) for _ in range(10)] * 4
+    model = fit_suffix_tree(corpus(spark, texts), max_depth=2)
+
+    weights = model.weights.toPandas()
+    assert model.bands.count() < len(weights) / 100
+    assert list(weights) == ["key", "seen", "known", "base", "gain"] and weights["key"].is_unique
+    assert weights["known"].sum() == model.vocabulary
+    scores = model.score(corpus(spark, texts), broadcast_grams=1000).toPandas()
+    assert weights["seen"] @ weights["known"] == scores["n_known"].sum() == model.train_tokens
+    assert weights["seen"] @ weights["gain"] == pytest.approx((scores["score"] - scores["base_score"]).sum())
+
+
+def test_a_task_sends_each_word_once_for_several_chunks():
+    chunks = grams._tokenize(pa.record_batch({"text": [text]}) for text in ("a b a", "b a", "c"))
+    counts = pa.concat_batches(grams._count_words(chunks))
+    assert sorted(counts["seen"].to_pylist()) == [1, 2, 3, 3]
+
+
 def test_fitting_leaves_only_the_model_on_disk(spark, sample_dir):
     def tables():
         return set(find(spark, path_in(shared_folder(spark), "*", "*")))
